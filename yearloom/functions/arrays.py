@@ -1,0 +1,39 @@
+"""Arithmetic on short numeric arrays, such as one sheet row's figures. Nulls are left out."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Euclid's algorithm needs at most this many steps for two 64-bit numbers.
+_EUCLID_STEPS = 92
+
+
+def array_sum(values: Column) -> Column:
+    """The sum as a double; 0 for an array without values."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: F.coalesce(total + value, total))
+
+
+def array_mean(values: Column) -> Column:
+    """The mean; null for an array without values."""
+    return F.try_divide(array_sum(values), F.size(F.array_compact(values)))
+
+
+def sorted_median(ascending: Column) -> Column:
+    """The exact median of a sorted array without nulls; null if it is empty."""
+    size = F.size(ascending)
+    lower = F.get(ascending, F.shiftright(size - 1, 1)).cast("double")
+    return (lower + F.get(ascending, F.shiftright(size, 1))) / 2
+
+
+def array_gcd(values: Column) -> Column:
+    """The greatest common divisor of positive bigints."""
+    return F.aggregate(values, F.lit(0).cast("bigint"), _gcd)
+
+
+def _gcd(left: Column, right: Column) -> Column:
+    def step(pair: Column, _: Column) -> Column:
+        return F.when(pair[1] == 0, pair).otherwise(F.array(pair[1], pair[0] % pair[1]))
+
+    steps = F.sequence(F.lit(1), F.lit(_EUCLID_STEPS))
+    return F.when(left == 1, left).otherwise(F.aggregate(steps, F.array(left, right), step)[0])

@@ -1,0 +1,17 @@
+"""Adding costly columns to a frame."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are evaluated once per row, however often later steps use them.
+
+    When Spark pushes a filter below ``withColumn`` it pastes the column's expression into every
+    use, so a line would be parsed several times over. Filters on the output of a generator stay
+    above it, while filters on the other columns still reach the scan.
+    """
+    added = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(added)))
