@@ -10,7 +10,7 @@ from yearloom.functions.cells import without_markers
 from yearloom.operators.keys import years_to_load
 from yearloom.quality import profiles
 from yearloom.queries import sql
-from yearloom.queries.tables import STORED_TABLES, Tables, per_dataset
+from yearloom.queries.tables import SHEET_TABLES, STORED_TABLES, Tables, per_dataset
 from yearloom.session import union_all
 
 
@@ -73,19 +73,18 @@ def profile_sheet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_dataset(spark, lambda dataset: profiles.profile_sheet(tables.sheet(dataset)))
 
 
-PROFILE_SHEET_COLUMNS_SQL = f"""
-WITH texts AS (
-  SELECT 'state' AS dataset, column_name, cell FROM accident_sheet
-  UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (sl_no))))
-  UNION ALL SELECT 'people-killed', column_name, cell FROM fatality_sheet
-  UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (sl_no)))))
-SELECT dataset, column_name, count(*) AS row_count,
-  count(*) FILTER (cell NOT IN ({sql.MARKERS})) AS present,
-  CASE WHEN count(*) FILTER (regexp_full_match(cell, ' *[+-]?[0-9]+ *')) = row_count THEN 'integer'
-    WHEN count({sql.number("cell")}) = present THEN 'double'
-    ELSE 'string' END AS inferred_type
-FROM texts GROUP BY dataset, column_name
-"""
+PROFILE_SHEET_COLUMNS_SQL = " UNION ALL ".join(
+    f"""SELECT '{dataset.name}' AS dataset, column_name, count(sl_no) AS row_count,
+      count(*) FILTER (cell NOT IN ({sql.MARKERS})) AS present,
+      CASE WHEN count(*) FILTER (regexp_full_match(cell, ' *[+-]?[0-9]+ *')) = row_count
+        THEN 'integer'
+        WHEN count({sql.number("cell")}) = present THEN 'double'
+        ELSE 'string' END AS inferred_type
+    FROM (DESCRIBE SELECT * EXCLUDE (sl_no) FROM {table}) LEFT JOIN (
+      FROM {table} UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (sl_no))))
+    ) USING (column_name) GROUP BY column_name"""
+    for dataset, table in SHEET_TABLES.items()
+)
 
 
 def describe_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ def leaders(rows: DataFrame, places: int = 10) -> DataFrame:
     rank = (F.col("labels_above") + 1).cast("int").alias("rank")
     ranks = materialize(_ladder(totals).select("year", "total", rank))
     top = totals.join(ranks.where(F.col("rank") <= places), ["year", "total"])
-    looked_up = top.select("label", (F.col("year").cast("bigint") - 1).alias("year"))
+    looked_up = top.select("label", F.try_subtract("year", F.lit(1)).alias("year"))
     earlier = (
         totals.join(looked_up, ["year", "label"], "left_semi")
-        .join(ranks, ["year", "total"])
-        .select("label", (F.col("year") + 1).alias("year"), F.col("rank").alias("previous_rank"))
+        .join(ranks.withColumnRenamed("rank", "previous_rank"), ["year", "total"])
+        .select("label", F.try_add("year", F.lit(1)).alias("year"), "previous_rank")
     )
     return top.join(earlier, ["year", "label"], "left")
 
