@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 CellReader = Callable[[Column], Column]
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-LARGEST_PLAUSIBLE_COUNT = 999_999
 
 # The texts that spreadsheets and pandas use for a missing value.
 NULL_MARKERS = (
@@ -110,8 +109,3 @@ def whole_number(cell: Column) -> Column:
 def strict_int(cell: Column) -> Column:
     """The cell as a CSV reader with an integer schema sees it: ``12.0`` and padding give null."""
     return F.when(is_integer(cell), cell.try_cast("int"))
-
-
-def plausible(count: Column) -> Column:
-    """The count if a model may learn from it, else null."""
-    return F.when(count.between(0, LARGEST_PLAUSIBLE_COUNT), count)

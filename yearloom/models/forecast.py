@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.arrays import sorted_median
-from yearloom.models.levels import row_counts, to_count_scale, usable_counts
-from yearloom.operators.columns import computed_once
+from yearloom.functions.numbers import row_median
+from yearloom.models.levels import to_count_scale, usable_counts
+from yearloom.operators.columns import computed_once, replaced_once
 from yearloom.sources.sheets import Sheet
 
 # A count more than four times off its row's median is probably mistyped, and is pulled in.
@@ -20,63 +20,65 @@ _RIDGE = 1e-4
 
 
 def forecast_last_year(sheet: Sheet) -> DataFrame:
-    """Forecast the highest year from the earlier ones: ``sl_no, year, last_count, actual, forecast``.
+    """Forecast the highest year from the others: ``sl_no, year, last_count, actual, forecast``.
 
     A linear autoregression learns how the shape of a row's history foretold its step into the
     year before last, and is then moved on by one year. The highest year is only reported next to
     the forecast. Rows without a usable earlier count are left out. With fewer than four years
     there is nothing to learn from, and the forecast is the last count.
     """
-    rows = computed_once(row_counts(sheet), usable=F.array(*usable_counts(sheet)))
-    *earlier, actual = [F.get("usable", index) for index in range(len(sheet.years))]
-    last_count = F.coalesce(*reversed(earlier), F.lit(None).cast("int"))
-    known = rows.where(last_count.isNotNull())
-    forecast = last_count.cast("double")
-    if weights := _fit(rows, earlier):
-        known = _with_history(known, earlier, len(weights))
-        step = sum(weight * F.get("shape", index) for index, weight in enumerate(weights))
-        forecast = to_count_scale(F.col("latest") + _within_leeway(step, F.lit(0.0)))
-    return known.select(
+    *history, held_out = sheet.year_names
+    counts = usable_counts(sheet)
+    last_count = F.coalesce(*reversed(history), F.lit(None).cast("int"))
+    rows = counts.withColumn("last_count", last_count).dropna(subset="last_count")
+    forecast = F.col("last_count").cast("double")
+    if weights := _fit(counts, history):
+        rows, shape, latest = _with_shape(rows, history, len(weights))
+        step = sum(weight * lag for weight, lag in zip(weights, shape))
+        rows = rows.withColumn("level", latest + _within_leeway(step, F.lit(0.0)))
+        forecast = to_count_scale(F.col("level"))
+    return rows.select(
         "sl_no",
         F.lit(sheet.years[-1]).alias("year"),
-        last_count.alias("last_count"),
-        actual.alias("actual"),
+        "last_count",
+        F.col(held_out).alias("actual"),
         forecast.alias("forecast"),
     )
 
 
-def _fit(rows: DataFrame, counts: list[Column]) -> list[float]:
-    """Weights that predict the step to the last of ``counts``; none if no row shows that step."""
-    if len(counts) < 3:
+def _fit(counts: DataFrame, names: list[str]) -> list[float]:
+    """Weights that predict the step to the last of the named years; none if no row shows it."""
+    if len(names) < 3:
         return []
-    *history, target = counts
-    complete = rows.where(target.isNotNull() & F.coalesce(*history).isNotNull())
+    *history, target = names
+    complete = counts.dropna(subset=target).dropna("all", subset=history)
     if complete.isEmpty():
         return []
-    examples = _with_history(complete, history, len(history) - 1).select(
-        array_to_vector(F.col("shape")).alias("features"),
-        (F.log1p(target) - F.col("latest")).alias("label"),
+    rows, shape, latest = _with_shape(complete, history, len(history) - 1)
+    examples = rows.select(
+        array_to_vector(F.array(*shape)).alias("features"), (F.log1p(target) - latest).alias("label")
     )
-    regression = LinearRegression(solver="normal", regParam=_RIDGE, fitIntercept=False)
+    # Unlike LinearRegression, this estimator does not read the examples again for a summary.
+    regression = GeneralizedLinearRegression(regParam=_RIDGE, fitIntercept=False)
     return regression.fit(examples).coefficients.toArray().tolist()
 
 
-def _with_history(rows: DataFrame, counts: list[Column], lags: int) -> DataFrame:
-    """Add the ``latest`` level and the ``shape``: the ``lags`` levels before it, relative to it.
+def _with_shape(
+    rows: DataFrame, history: list[str], lags: int
+) -> tuple[DataFrame, list[Column], Column]:
+    """The rows, their ``lags`` levels before the latest one relative to it, and the latest.
 
     A gap takes the last count before it, or else the first one after it.
     """
-    bridged = [
-        F.log1p(F.coalesce(*counts[index::-1], *counts[index + 1 :]))
-        for index in range(len(counts) - lags - 1, len(counts))
-    ]
-    rows = computed_once(rows, levels=F.array(*bridged))
-    rows = computed_once(rows, median=sorted_median(F.sort_array("levels")))
-    *before, latest = [
-        _within_leeway(F.get("levels", index), F.col("median")) for index in range(lags + 1)
-    ]
-    rows = rows.withColumn("latest", latest)
-    return computed_once(rows, shape=F.array(*(level - F.col("latest") for level in before)))
+    levels = {
+        f"level_{index}": F.expr(f"log1p(coalesce({', '.join(history[index::-1])}, first_count))")
+        for index in range(len(history) - lags - 1, len(history))
+    }
+    rows = computed_once(rows.withColumn("first_count", F.coalesce(*history)), **levels)
+    rows = rows.withColumn("median", row_median(list(levels)))
+    rows = replaced_once(rows, list(levels), lambda level: _within_leeway(level, F.col("median")))
+    *earlier, latest = map(F.col, levels)
+    return rows, [level - latest for level in earlier], latest
 
 
 def _within_leeway(level: Column, centre: Column) -> Column:

@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.arrays import array_mean
+from yearloom.functions.numbers import row_mean, row_size
 from yearloom.functions.years import year_array
-from yearloom.models.levels import row_counts, to_count_scale, usable_counts
+from yearloom.models.levels import row_levels, to_count_scale
 from yearloom.operators.columns import computed_once
 from yearloom.sources.sheets import Sheet
 
@@ -21,18 +21,18 @@ def estimate_gaps(sheet: Sheet) -> DataFrame:
     equation per year, which is solved exactly: the sheet is read twice, with no iteration and no
     shuffle of rows. The estimate is null if no chain of usable cells links the row to the year.
     """
-    levels = F.array(*map(F.log1p, usable_counts(sheet)))
-    rows = computed_once(row_counts(sheet), levels=levels)
-    year_effects, linked_sets = map(F.lit, _solve(*_year_equations(rows, len(sheet.years))))
-
-    own_sets = F.zip_with("levels", linked_sets, lambda level, no: F.when(level.isNotNull(), no))
+    rows, names = row_levels(sheet), sheet.year_names
+    effects, sets = _solve(*_year_equations(rows, names))
+    year_effects, linked_sets = F.lit(effects), F.lit(sets)
     fitted = computed_once(
-        rows.where(F.exists("levels", F.isnull)),
-        row_effect=array_mean(F.zip_with("levels", year_effects, lambda level, by: level - by)),
-        linked_set=F.array_min(own_sets),
+        rows.where(row_size(names) < len(names)).withColumns(
+            {name: F.col(name) - effect for name, effect in zip(names, effects)}
+        ),
+        row_effect=row_mean(names),
+        linked_set=F.coalesce(*(F.when(F.isnotnull(name), no) for name, no in zip(names, sets))),
     )
     cells = fitted.select(
-        "sl_no", "row_effect", "linked_set", F.posexplode("levels").alias("index", "level")
+        "sl_no", "row_effect", "linked_set", F.posexplode(F.array(*names)).alias("index", "level")
     )
     estimate = to_count_scale(F.col("row_effect") + F.get(year_effects, "index"))
     return cells.where(F.col("level").isNull()).select(
@@ -42,28 +42,28 @@ def estimate_gaps(sheet: Sheet) -> DataFrame:
     )
 
 
-def _year_equations(rows: DataFrame, years: int) -> tuple[np.ndarray, np.ndarray]:
+def _year_equations(rows: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """How strongly rows tie each two years together, and how far each lies above its rows' means.
 
     Rows with gaps in the same years tie them alike, so these are added up first.
     """
-    levels = [F.get("levels", index) for index in range(years)]
-    filled = [f"filled_{index}" for index in range(years)]
+    filled = [f"has_{name}" for name in names]
     patterns = (
-        computed_once(rows, mean=array_mean(F.col("levels")))
-        .groupBy(*(level.isNotNull().cast("int").alias(f) for level, f in zip(levels, filled)))
+        computed_once(rows, mean=row_mean(names))
+        .groupBy(*(F.isnotnull(name).cast("int").alias(flag) for name, flag in zip(names, filled)))
         .agg(
             F.count("*").alias("rows"),
-            F.array(*(F.sum(level - F.col("mean")) for level in levels)).alias("pulls"),
+            F.array(*(F.sum(F.col(name) - F.col("mean")) for name in names)).alias("pulls"),
         )
-        .withColumn("weight", F.try_divide("rows", F.expr(" + ".join(filled))))
+        .withColumn("weight", F.try_divide("rows", sum(map(F.col, filled))))
     )
     per_year = (
         patterns.select("*", F.posexplode("pulls").alias("index", "pull"))
         .where(F.col("pull").isNotNull())
         .groupBy("index")
-        .agg(F.sum("pull"), F.array(*(F.sum(F.col("weight") * F.col(f)) for f in filled)))
+        .agg(F.sum("pull"), F.array(*(F.sum(F.col("weight") * F.col(flag)) for flag in filled)))
     )
+    years = len(names)
     ties, pulls = np.zeros((years, years)), np.zeros(years)
     for index, pull, tie in per_year.collect():
         ties[index], pulls[index] = tie, pull

@@ -9,23 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.cells import count_of, plausible
-from yearloom.operators.columns import computed_once
+from yearloom.operators.columns import replaced_once
 from yearloom.sources.sheets import Sheet
 
+LARGEST_USABLE_COUNT = 999_999
 
-def row_counts(sheet: Sheet) -> DataFrame:
-    """``sl_no, label, counts``: each row's counts in year order, null where a cell has none."""
-    counts = F.array(*(count_of(sheet.cell(year)) for year in sheet.years))
-    rows = computed_once(sheet.frame, _counts=counts)
-    return rows.select(sheet.serial, sheet.label, F.col("_counts").alias("counts"))
 
+def usable_counts(sheet: Sheet) -> DataFrame:
+    """The sheet's counts without those that no model should learn from: negative or absurd ones."""
+    return replaced_once(sheet.counts(), sheet.year_names, _usable)
 
-def usable_counts(sheet: Sheet) -> list[Column]:
-    """One column per year over :func:`row_counts`: the count if it is plausible, else null."""
-    return [plausible(F.get("counts", index)) for index in range(len(sheet.years))]
+
+def row_levels(sheet: Sheet) -> DataFrame:
+    """The levels of the sheet's usable counts."""
+    return replaced_once(sheet.counts(), sheet.year_names, lambda count: F.log1p(_usable(count)))
 
 
 def to_count_scale(level: Column) -> Column:
     """The count that a level stands for, at least 0."""
     return F.when(level < 0, 0.0).otherwise(F.expm1(level))
+
+
+def _usable(count: Column) -> Column:
+    return F.when(count.between(0, LARGEST_USABLE_COUNT), count)

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.arrays import array_mean, array_sum
-from yearloom.models.levels import row_counts, usable_counts
+from yearloom.functions.numbers import row_mean
+from yearloom.models.levels import row_levels
 from yearloom.operators.columns import computed_once
 from yearloom.session import small_frame
 from yearloom.sources.sheets import Sheet
@@ -16,27 +16,26 @@ from yearloom.sources.storage import materialize
 
 
 def trend_shapes(sheet: Sheet) -> DataFrame:
-    """``label, shape`` for labels with counts in every year: mean levels less their average."""
-    means = F.array(*(F.avg(F.log1p(count)) for count in usable_counts(sheet)))
-    labels = row_counts(sheet).where(F.col("label") != "").groupBy("label").agg(means.alias("means"))
-    complete = labels.where(~F.exists("means", F.isnull))
-    centred = computed_once(complete, average=array_mean(F.col("means")))
-    shape = F.transform("means", lambda mean: mean - F.col("average"))
-    return centred.select("label", shape.alias("shape"))
+    """For labels with counts in every year: each year's mean level, less the average of these."""
+    names = sheet.year_names
+    labels = row_levels(sheet).where(F.col("label") != "").groupBy("label")
+    means = labels.agg(*(F.avg(name).alias(name) for name in names)).dropna()
+    centred = computed_once(means, average=row_mean(names))
+    return centred.select("label", *((F.col(name) - F.col("average")).alias(name) for name in names))
 
 
 def cluster_shapes(sheet: Sheet, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Cluster the shapes by k-means: ``label, cluster_no, distance`` to the cluster's mean."""
-    shapes = materialize(trend_shapes(sheet))
+    shapes, names = materialize(trend_shapes(sheet)), sheet.year_names
     if shapes.isEmpty():
         return small_frame(shapes.sparkSession, [], "label string, cluster_no int, distance double")
-    points = shapes.withColumn("features", array_to_vector(F.col("shape")))
+    points = shapes.withColumn("features", array_to_vector(F.array(*names)))
     k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no")
     assigned = k_means.fit(points).transform(points)
 
     # The fitted centres lag one step behind the final assignment, so the means are taken anew.
-    mean = F.array(*(F.avg(F.get("shape", index)) for index in range(len(sheet.years))))
-    means = dict(assigned.groupBy("cluster_no").agg(mean).collect())
+    means = dict(assigned.groupBy("cluster_no").agg(F.array(*map(F.avg, names))).collect())
     centres = F.map_from_arrays(F.lit(list(means)), F.lit(list(means.values())))
-    squares = F.zip_with("shape", centres[F.col("cluster_no")], lambda a, b: (a - b) * (a - b))
-    return assigned.select("label", "cluster_no", F.sqrt(array_sum(squares)).alias("distance"))
+    placed = assigned.withColumn("centre", centres[F.col("cluster_no")])
+    squares = sum((F.col(name) - F.get("centre", index)) ** 2 for index, name in enumerate(names))
+    return placed.select("label", "cluster_no", F.sqrt(squares).alias("distance"))

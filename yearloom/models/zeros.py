@@ -7,6 +7,7 @@ whose sheet is gone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -14,9 +15,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.arrays import array_mean
+from yearloom.functions.numbers import row_mean, row_size
 from yearloom.functions.years import year_array
-from yearloom.models.levels import row_counts
 from yearloom.operators.columns import computed_once
 from yearloom.sources.sheets import Sheet
 from yearloom.sources.storage import materialize
@@ -43,7 +43,7 @@ class GapModel:
             array_to_vector(F.array(*CLUES)).alias("features"),
             F.col("was_gap").cast("double").alias("label"),
         )
-        fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
+        fitted = LogisticRegression(regParam=1e-3, tol=1e-3).fit(labelled)
         return cls(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
     def probability(self) -> Column:
@@ -52,27 +52,33 @@ class GapModel:
         return 1 / (1 + F.exp(-score - self.intercept))
 
 
-def zero_clues(rows: DataFrame) -> DataFrame:
-    """One row per zero in the array ``figures``, with its ``index`` and the :data:`CLUES`."""
-    levels = F.transform("figures", lambda figure: F.when(figure != 0, F.log1p(F.abs(figure * 1.0))))
-    rows = computed_once(rows.where(F.array_contains("figures", 0)), levels=levels)
-    cells = rows.select("*", F.posexplode("figures").alias("index", "figure"))
-    index, years = F.col("index"), F.size("levels")
-    zeros = computed_once(
-        cells.where(F.col("figure") == 0),
-        before=F.try_element_at(F.array_compact(F.slice("levels", 1, index)), F.lit(-1)),
-        after=F.get(F.array_compact(F.slice("levels", index + 1, years)), 0),
+def zero_clues(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per zero in the named columns, with the column's ``index`` and the :data:`CLUES`.
+
+    The columns hold a row's filled figures in year order.
+    """
+    levels = {f"level_{name}": F.expr(f"log1p(abs(double(nullif({name}, 0))))") for name in names}
+    in_order = list(levels)
+    rows = computed_once(rows.where(F.lit(0).isin(*map(F.col, names))), **levels)
+    rows = computed_once(
+        rows,
+        mean_level=row_mean(in_order),
+        lowest_level=F.array_min(F.array(*in_order)),
+        zero_share=1 - row_size(in_order) / len(names),
+    )
+    rows = computed_once(rows, forward=_carried_on(in_order))
+    rows = computed_once(rows, backward=_carried_on(in_order[::-1]))
+    cells = rows.select("*", F.posexplode(F.array(*names)).alias("index", "figure"))
+    before, after = F.get("forward", "index"), F.get("backward", len(names) - 1 - F.col("index"))
+    zeros = cells.where(F.col("figure") == 0).withColumns(
+        {
+            "nearest_level": F.least(before, after),
+            "all_zero": before.isNull() & after.isNull(),
+            "at_an_end": before.isNull() | after.isNull(),
+        }
     )
-    clues = {
-        "mean_level": array_mean(F.col("levels")),
-        "lowest_level": F.array_min("levels"),
-        "nearest_level": F.least("before", "after"),
-        "zero_share": 1 - F.size(F.array_compact("levels")) / years,
-        "all_zero": F.isnull("before") & F.isnull("after"),
-        "at_an_end": F.isnull("before") | F.isnull("after"),
-    }
-    known = zeros.withColumns({name: F.zeroifnull(clues[name].cast("double")) for name in CLUES})
-    return known.drop("figure", "levels", "before", "after")
+    numbers = zeros.withColumns({clue: F.zeroifnull(F.col(clue).cast("double")) for clue in CLUES})
+    return numbers.drop("figure", "forward", "backward", *levels)
 
 
 def classify_zeros(sheet: Sheet, from_year: int) -> DataFrame:
@@ -81,12 +87,13 @@ def classify_zeros(sheet: Sheet, from_year: int) -> DataFrame:
     Returns ``sl_no, year, was_gap, gap_probability``. The truth is shown next to the verdict but
     has no part in it.
     """
-    filled = computed_once(row_counts(sheet), figures=F.transform("counts", F.zeroifnull))
+    names = sheet.year_names
+    filled = sheet.counts().withColumn("gaps", F.array(*map(F.isnull, names))).fillna(0, names)
     zeros = materialize(
-        zero_clues(filled).select(
+        zero_clues(filled, names).select(
             "sl_no",
             F.get(year_array(sheet.years), "index").alias("year"),
-            F.get("counts", "index").isNull().alias("was_gap"),
+            F.get("gaps", "index").alias("was_gap"),
             *CLUES,
         )
     )
@@ -94,3 +101,9 @@ def classify_zeros(sheet: Sheet, from_year: int) -> DataFrame:
     return zeros.where(F.col("year") >= from_year).select(
         "sl_no", "year", "was_gap", model.probability().alias("gap_probability")
     )
+
+
+def _carried_on(names: list[str]) -> Column:
+    """An array of the columns in which each null is replaced by the last value before it."""
+    latest = (f"coalesce({', '.join(names[index::-1])})" for index in range(len(names)))
+    return F.expr(f"array({', '.join(latest)})")

@@ -1,17 +1,35 @@
-"""Adding costly columns to a frame."""
+"""Costly columns that are evaluated once per row, however often later steps use them.
+
+When Spark pushes a filter below ``withColumn`` it pastes the column's expression into every use,
+so a line would be parsed several times over. Filters on the output of a generator stay above it,
+while filters on the other columns still reach the scan.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The JVM does not compile a generated method that is too long, so wide rows go in several steps.
+_COLUMNS_PER_STEP = 14
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are evaluated once per row, however often later steps use them.
-
-    When Spark pushes a filter below ``withColumn`` it pastes the column's expression into every
-    use, so a line would be parsed several times over. Filters on the output of a generator stay
-    above it, while filters on the other columns still reach the scan.
-    """
-    added = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(added)))
+    """Add new columns."""
+    return rows.select("*", _generated(columns))
+
+
+def replaced_once(
+    rows: DataFrame, names: Sequence[str], convert: Callable[[Column], Column]
+) -> DataFrame:
+    """Convert each of the named columns. They end up after the others, in the order given."""
+    for start in range(0, len(names), _COLUMNS_PER_STEP):
+        step = {name: convert(F.col(name)) for name in names[start : start + _COLUMNS_PER_STEP]}
+        rows = rows.select(*(name for name in rows.columns if name not in step), _generated(step))
+    return rows
+
+
+def _generated(columns: dict[str, Column]) -> Column:
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

@@ -54,13 +54,13 @@ def offered_years(files: DataFrame) -> DataFrame:
 def chosen_cells(files: DataFrame, chosen: DataFrame, keep: Iterable[str]) -> DataFrame:
     """Reshape just the ``file_id, year`` pairs in ``chosen``; no other file's rows are parsed."""
     years = chosen.groupBy("file_id").agg(F.collect_list("year").alias("chosen_years"))
-    picked = usable_files(files.join(years, "file_id"))
+    picked = usable_files(_spread(files).join(years, "file_id"))
     return file_cells(only_years(picked, F.col("chosen_years")), keep)
 
 
 def edition_figures(files: DataFrame) -> DataFrame:
     """Each usable file's figure per year and label, a label's repeated rows added up."""
-    return _edition_figures(files.repartition(task_count(files), "file_id"))
+    return _edition_figures(_spread(files))
 
 
 def latest_figures(figures: DataFrame) -> DataFrame:
@@ -108,6 +108,15 @@ def header_changes(files: DataFrame, slices: int | None = None) -> DataFrame:
     )
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Partition files by id, at a fixed width.
+
+    Adaptive execution sizes partitions by compressed bytes, and would leave a few tasks with the
+    millions of cells that so much CSV unfolds into.
+    """
+    return files.repartition(task_count(files), "file_id")
+
+
 def _edition_figures(placed_files: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Sum each file's cells per year and label.
 

@@ -71,4 +71,5 @@ def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
+    # Were the salt nullable, the join would push a test of it, hash and all, down to the scan.
+    return rows.withColumn(_SALT, F.coalesce(F.pmod(F.xxhash64(*spread_by), salts), F.lit(0)))

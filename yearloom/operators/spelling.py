@@ -9,6 +9,7 @@ from yearloom.functions.labels import folded
 from yearloom.operators.columns import computed_once
 from yearloom.operators.components import connected_components
 from yearloom.operators.skew import with_group_totals
+from yearloom.session import task_count
 from yearloom.sources.storage import materialize
 
 
@@ -22,7 +23,8 @@ def spelling_groups(rows: DataFrame) -> DataFrame:
     counted = rows.groupBy("label").agg(F.count("*").alias("sheet_rows"))
     formed = computed_once(counted, form=folded(F.col("label")))
     labels = materialize(formed.where(F.col("form").isNotNull()))
-    roots = connected_components(one_edit_links(labels.select("form").distinct()))
+    forms = labels.select("form").repartition(task_count(labels), "form").distinct()
+    roots = connected_components(one_edit_links(forms))
     grouped = labels.join(roots, F.col("form") == F.col("node"), "left").select(
         "label", "sheet_rows", F.coalesce("root", "form").alias("group")
     )

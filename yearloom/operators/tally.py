@@ -8,6 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_PIECES = range(0, 64, 16)
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -39,10 +41,14 @@ def tally_years(rows: DataFrame, fill: int | None = None) -> dict[int, Tally]:
     totals = rows.groupBy("year").agg(
         F.count("*"),
         F.zeroifnull(F.sum(figure)),
-        F.sum(row_hash.cast("decimal(28, 0)")),
+        # Sums of 16-bit pieces cannot overflow, and cost far less than one sum of decimals.
+        F.array(*(F.sum(F.shiftright(row_hash, bit).bitwiseAND(0xFFFF)) for bit in _PIECES)),
         F.count(figure) - F.count("figure"),
     )
-    return {year: Tally(*map(int, numbers)) for year, *numbers in sorted(totals.collect())}
+    return {
+        year: Tally(count, total, sum(part << bit for part, bit in zip(parts, _PIECES)), filled)
+        for year, count, total, parts, filled in sorted(totals.collect())
+    }
 
 
 def differing_years(expected: Mapping[int, Tally], found: Mapping[int, Tally]) -> list[int]:

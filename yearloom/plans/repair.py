@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.arrays import array_gcd
+from yearloom.functions.numbers import array_gcd
 from yearloom.operators.keys import rows_of_missing_pairs
 from yearloom.operators.skew import repeat_rows
 from yearloom.operators.tally import differing_years, tally_years

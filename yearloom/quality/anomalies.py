@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearloom.functions.arrays import sorted_median
-from yearloom.functions.cells import count_of
+from yearloom.functions.numbers import row_median, row_size
 from yearloom.functions.years import year_array
 from yearloom.operators.columns import computed_once
 from yearloom.operators.skew import with_group_totals
@@ -17,10 +16,8 @@ _COUNTS_FOR_A_SPIKE = 3
 
 def silent_spans(sheet: Sheet) -> DataFrame:
     """Per label: each longest run of years in which none of its rows has a count."""
-    reported = F.array(*(F.count(count_of(sheet.cell(year))) > 0 for year in sheet.years))
-    labels = (
-        sheet.frame.where(sheet.label != "").groupBy(sheet.label).agg(reported.alias("reported"))
-    )
+    reported = F.array(*(F.count(name) > 0 for name in sheet.year_names)).alias("reported")
+    labels = sheet.counts().where(F.col("label") != "").groupBy("label").agg(reported)
     last = len(sheet.years) - 1
 
     def silent(index: Column) -> Column:
@@ -47,21 +44,18 @@ def silent_spans(sheet: Sheet) -> DataFrame:
 
 def unlikely_counts(sheet: Sheet, factor: int = 5, floor: int = 5) -> DataFrame:
     """Negative counts, and counts above ``factor`` times the row's median (at least ``floor``)."""
-    counts = F.array(*(count_of(sheet.cell(year)) for year in sheet.years))
-    rows = computed_once(sheet.frame, _counts=counts).select(sheet.serial, "_counts")
-    rows = computed_once(rows, ordered=F.sort_array("_counts", asc=False))
-    known = F.size(F.array_compact("ordered"))
-    rows = computed_once(rows, known=known)
-    rows = computed_once(rows, row_median=sorted_median(F.slice("ordered", 1, F.col("known"))))
+    names = sheet.year_names
+    medians = sheet.counts().withColumn("row_median", row_median(names))
+    rows = computed_once(medians, counts=F.array(*names), known=row_size(names))
 
     def reason(count: Column) -> Column:
         limit = factor * F.greatest(F.col("row_median"), F.lit(floor))
         spike = (F.col("known") >= _COUNTS_FOR_A_SPIKE) & (count > limit)
         return F.when(count < 0, "negative").when(spike, "spike")
 
-    extremes = F.coalesce(reason(F.array_min("_counts")), reason(F.array_max("_counts")))
+    extremes = F.coalesce(reason(F.array_min("counts")), reason(F.array_max("counts")))
     cells = rows.where(extremes.isNotNull()).select(
-        "sl_no", "known", "row_median", F.posexplode("_counts").alias("index", "figure")
+        "sl_no", "known", "row_median", F.posexplode("counts").alias("index", "figure")
     )
     judged = cells.select(
         "sl_no",
@@ -91,9 +85,13 @@ def sample_cells(sheet: Sheet, per_year: int, seed: int = 0) -> DataFrame:
     """Draw ``per_year`` cells from every year, each row with the same chance.
 
     A cell's lot is a hash of seed, year and serial number, and the lowest lots win, so the sample
-    does not depend on how the sheet is split. Each task passes on only its own lowest lots.
+    does not depend on how the sheet is split. Only lots under a bar are sorted. The bar lets
+    ``2 * per_year + 200`` through on average; that fewer than ``per_year`` pass has a chance
+    below ``exp(-190)``.
     """
+    passing_share = (2 * per_year + 200) / max(sheet.frame.count(), 1)
     lot = F.xxhash64(F.lit(seed), "year", "sl_no")
+    hopeful = sheet.cells().where(lot / 2.0**64 + 0.5 <= passing_share)
     place = F.row_number().over(Window.partitionBy("year").orderBy(lot, "sl_no"))
-    drawn = sheet.cells().withColumn("place", place).where(F.col("place") <= per_year)
+    drawn = hopeful.withColumn("place", place).where(F.col("place") <= per_year)
     return drawn.select("year", "sl_no", "label", "cell")

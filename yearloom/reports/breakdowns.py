@@ -20,7 +20,7 @@ def subtotals(rows: DataFrame, label_name: str = "label") -> DataFrame:
     expand every input row four times.
     """
     finest = rows.groupBy("year", "label").agg(
-        F.count("*").alias("row_count"), F.sum(F.zeroifnull("figure")).alias("total")
+        F.count("*").alias("row_count"), F.zeroifnull(F.sum("figure")).alias("total")
     )
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "total")]
     grains = {
@@ -77,7 +77,7 @@ def dashboard_charts(
 
 
 def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum(F.zeroifnull("figure")).alias("figure"))
+    return rows.groupBy(*keys).agg(F.zeroifnull(F.sum("figure")).alias("figure"))
 
 
 def _with_share(rows: DataFrame, keys: list[str], spread_by: str = "label") -> DataFrame:

@@ -17,7 +17,7 @@ from yearloom.sources.sheets import Sheet
 def label_totals(rows: DataFrame) -> DataFrame:
     """``year, label, total`` over the rows that have both; null figures count as 0."""
     placed = rows.dropna(subset=["year", "label"])
-    return placed.groupBy("year", "label").agg(F.sum(F.zeroifnull("figure")).alias("total"))
+    return placed.groupBy("year", "label").agg(F.zeroifnull(F.sum("figure")).alias("total"))
 
 
 def completed(stored: DataFrame, sheet: Sheet) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from yearloom.datasets import Dataset
-from yearloom.functions.cells import CellReader, filled_count, whole_number
+from yearloom.functions.cells import CellReader, count_of, filled_count, whole_number
 from yearloom.functions.labels import null_if_empty
-from yearloom.functions.years import year_positions
+from yearloom.functions.years import year_array, year_positions
+from yearloom.operators.columns import replaced_once
 
 SERIAL_HEADER = "Sl. No."
 
@@ -59,6 +60,11 @@ class Sheet:
         """The years on offer, ascending."""
         return sorted(self.year_columns)
 
+    @property
+    def year_names(self) -> list[str]:
+        """Plain column names for :attr:`years`, whatever the header calls them."""
+        return [f"y{year}" for year in self.years]
+
     @property
     def serial(self) -> Column:
         """The serial number, named ``sl_no``."""
@@ -77,6 +83,12 @@ class Sheet:
         """A row's cells in the order of :attr:`years`."""
         return F.array(*map(self.cell, self.years))
 
+    def counts(self) -> DataFrame:
+        """``sl_no, label`` and the count of each cell, or null, under :attr:`year_names`."""
+        cells = (self.cell(year).alias(name) for year, name in zip(self.years, self.year_names))
+        texts = self.frame.select(self.serial, self.label, *cells)
+        return replaced_once(texts, self.year_names, count_of)
+
     def cells(self, years: Iterable[int] | None = None) -> DataFrame:
         """Reshape to ``sl_no, year, label, cell``, keeping null cells and repeated rows.
 
@@ -86,11 +98,13 @@ class Sheet:
         chosen = self.years if years is None else sorted(years)
         if not chosen:
             return self.cells(self.years[:1]).limit(0)
-        wide = self.frame.select(
-            self.serial, self.label, *(self.cell(year).alias(str(year)) for year in chosen)
+        cells = F.posexplode(F.array(*map(self.cell, chosen))).alias("_index", "_cell")
+        return self.frame.select(self.serial, self.label, cells).select(
+            "sl_no",
+            F.get(year_array(chosen), "_index").alias("year"),
+            "label",
+            F.col("_cell").alias("cell"),
         )
-        long = wide.unpivot(["sl_no", "label"], None, "year", "cell")
-        return long.select("sl_no", F.col("year").cast("int"), "label", "cell")
 
     def figures(
         self, years: Iterable[int] | None = None, read_cell: CellReader = filled_count

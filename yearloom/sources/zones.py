@@ -22,7 +22,6 @@ from yearloom.sources.layout import in_files_per_year
 from yearloom.sources.sheets import CSV_DIALECT
 
 _FOLDER_PREFIX = "folder_year="
-_RAW_SCHEMA = "year_text string, label string, cell string, ragged_line string"
 
 # Files that may hold quoted line ends are read by one task each, so their size is kept in check.
 _ROWS_PER_RAW_FILE = 4_000_000
@@ -70,7 +69,7 @@ class RawZone:
         empty fields are null, extra ones are ignored, and ``year`` is null unless the first
         field is a year. Cells stay text, so that ``12.0`` is not lost to an integer schema.
         """
-        fields = self._fields(years)
+        fields = self._fields(years).toDF("year_text", "label", "cell", "ragged_line", "folder_year")
         rewritten = F.to_csv(F.struct("year_text", "label", "cell"), CSV_DIALECT)
         lines = fields.select(
             F.lit(self.dataset.name).alias("dataset"),
@@ -88,8 +87,9 @@ class RawZone:
         chosen = sorted(folders if years is None else years)
         if absent := [year for year in chosen if year not in folders]:
             raise FileNotFoundError(f"{self.root} has no folder for {absent}")
+        texts = ", ".join(f"`{name}` string" for name in (*self.dataset.columns, "ragged_line"))
         if not chosen:
-            return small_frame(self.spark, [], f"{_RAW_SCHEMA}, folder_year int")
+            return small_frame(self.spark, [], f"{texts}, folder_year int")
 
         def scan(schema: str, paths: list[str], **options: str) -> DataFrame:
             reader = self.spark.read.schema(schema).options(**CSV_DIALECT, **options)
@@ -99,13 +99,13 @@ class RawZone:
 
         keyed = [year for year in chosen if folders[year].endswith(f"={year}")]
         scans = [
-            scan(_RAW_SCHEMA, [folders[year]]).withColumn("folder_year", F.lit(year))
+            scan(texts, [folders[year]]).withColumn("folder_year", F.lit(year))
             for year in chosen
             if year not in keyed
         ]
         if keyed:
             paths = [folders[year] for year in keyed]
-            scans.append(scan(f"{_RAW_SCHEMA}, folder_year int", paths, basePath=self.root))
+            scans.append(scan(f"{texts}, folder_year int", paths, basePath=self.root))
         return union_all(scans)
 
 
