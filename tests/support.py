@@ -15,8 +15,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from yearloom import ACCIDENTS, Sheet
-from yearloom.operators.deliveries import FILES_SCHEMA
 from yearloom.session import small_frame
+from yearloom.sources.inbox import FILES_SCHEMA
 
 
 def _sheet_schema(label: str, years: range, other: str) -> pa.Schema:

@@ -2,7 +2,7 @@
 
 from yearloom.datasets import ACCIDENTS, DATASETS, FATALITIES, Dataset, dataset_named
 from yearloom.operators.tally import Tally, YearsNotLanded
-from yearloom.plans.load import backfill, load_missing_years
+from yearloom.plans.load import append_missing_years, backfill, load_missing_years
 from yearloom.plans.publish import audit_and_append, publish_missing_years, publish_year
 from yearloom.session import build_session
 from yearloom.sources.lake import Lake
@@ -23,6 +23,7 @@ __all__ = [
     "Tally",
     "UnusableSheet",
     "YearsNotLanded",
+    "append_missing_years",
     "audit_and_append",
     "backfill",
     "build_session",

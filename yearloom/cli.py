@@ -1,0 +1,296 @@
+"""The command line. A scheduler calls one command per run and needs only its exit status."""
+
+from __future__ import annotations
+
+import json
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Mapping, Sequence
+
+from yearloom.datasets import DATASETS, Dataset, dataset_named
+from yearloom.functions.cells import filled_count, strict_int
+from yearloom.operators.staged import with_mended_years
+from yearloom.operators.tally import Tally
+from yearloom.plans import repair
+from yearloom.plans.inbox import load_files
+from yearloom.plans.load import backfill, load_missing_years
+from yearloom.plans.publish import audit_and_append, publish_missing_years, publish_year
+from yearloom.quality.reconcile import compare_years
+from yearloom.queries.catalog import all_queries
+from yearloom.session import build_session, union_all
+from yearloom.sources.inbox import read_inbox, stream_inbox
+from yearloom.sources.lake import Lake
+from yearloom.sources.sheets import Sheet, read_sheet
+from yearloom.sources.warehouse import CatalogTable, ConnectorTable, Table
+from yearloom.streaming import inbox as inbox_streams
+from yearloom.streaming import lines as line_streams
+from yearloom.streaming.runner import StreamRunner, await_all
+
+Command = Callable[[Namespace], int | None]
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("yearloom").setLevel(logging.INFO)
+    args.spark = build_session(args.local_cores)
+    return args.command(args) or 0
+
+
+def check(args: Namespace) -> None:
+    """List the years that a load would add, without writing anything."""
+    _report(missing_years=_table(args).missing(_sheet(args).years))
+
+
+def load(args: Namespace) -> None:
+    """Take the sheet's missing years through raw CSV and Parquet into the table."""
+    fill = None if args.keep_nulls else 0
+    loaded = load_missing_years(
+        _sheet(args), _lake(args), _table(args), fill=fill, files_per_year=args.files_per_year
+    )
+    _report(loaded=_summary(loaded))
+
+
+def backfill_raw(args: Namespace) -> None:
+    """Write every year of the sheet to the raw zone."""
+    _report(unreadable_cells=backfill(_sheet(args), _lake(args)).count())
+
+
+def publish(args: Namespace) -> None:
+    """Clean one raw folder, write it as Parquet and hand it to the table."""
+    rows = publish_year(
+        _lake(args),
+        args.dataset,
+        args.year,
+        _table(args),
+        read_cell=strict_int if args.strict else filled_count,
+        replace=args.replace,
+        files_per_year=args.files_per_year,
+    )
+    _report(published_rows=rows.count())
+
+
+def publish_missing(args: Namespace) -> None:
+    """Publish every staged year that its table lacks."""
+    lake, tables = _lake(args), _all_tables(args)
+    parsed = union_all(lake.raw(dataset).read() for dataset in DATASETS)
+    published = publish_missing_years(parsed, lake, tables, args.files_per_year)
+    _report(**{name: _summary(years) for name, years in published.items()})
+
+
+def publish_audited(args: Namespace) -> int:
+    """Append each raw folder whole if few of its lines are faulty; fail if one is held back."""
+    lake, tables = _lake(args), _all_tables(args)
+    parsed = union_all(
+        lake.raw(table.dataset).read(table.missing(lake.raw(table.dataset).folders()))
+        for table in tables
+    )
+    if args.mend_years:
+        parsed = with_mended_years(parsed)
+    staging = args.staging or lake.path("staging")
+    audit = audit_and_append(parsed, lake, tables, staging, args.max_rejected_percent).collect()
+    _report(folders=[folder.asDict() for folder in audit])
+    return int(not all(folder.committed for folder in audit))
+
+
+def reconcile(args: Namespace) -> int:
+    """Compare the sheet's years with the table's; fail if one is missing or differs."""
+    sheet = _sheet(args)
+    years = compare_years(sheet, _table(args).rows(sheet.years)).orderBy("year").collect()
+    _report(years=[year.asDict() for year in years])
+    return int(any(year.status != "match" for year in years))
+
+
+def reload_drifted(args: Namespace) -> None:
+    """Rewrite the years whose rows differ from the sheet's."""
+    _report(years=repair.reload_drifted(_sheet(args), _lake(args).table(args.dataset)))
+
+
+def append_missing_labels(args: Namespace) -> None:
+    """Complete half-loaded years with the labels that they lack."""
+    _report(appended_rows=repair.append_missing_pairs(_sheet(args), _table(args)).count())
+
+
+def undo_repeats(args: Namespace) -> None:
+    """Reduce the years that were appended several times to one copy."""
+    _report(times_appended=repair.undo_repeats(_lake(args).table(args.dataset)))
+
+
+def compact(args: Namespace) -> None:
+    """Rewrite each year of the table as a fixed number of even files."""
+    table = _lake(args).table(args.dataset)
+    folders = repair.compact(table.rows(), table, args.files_per_year or 4).orderBy("year")
+    _report(folders=[folder.asDict() for folder in folders.collect()])
+
+
+def load_inbox(args: Namespace) -> None:
+    """Reshape all usable files of an inbox into a new long data set."""
+    rows = load_files(read_inbox(args.spark, args.inbox), _lake(args), args.target)
+    _report(loaded_rows=rows.count())
+
+
+def watch_inbox(args: Namespace) -> None:
+    """Load new years from an inbox as files arrive, raise alerts and count the deliveries."""
+    lake, files = _lake(args), stream_inbox(args.spark, args.inbox)
+    stored = {table.dataset: table.rows() for table in _all_tables(args)}
+    runner = StreamRunner(lake.path("checkpoints", "inbox"), args.every)
+    await_all(
+        [
+            *inbox_streams.load_new_years(files, stored, lake.path("inbox", "new_years"), runner),
+            *inbox_streams.alert_new_years(files, stored, lake.path("inbox", "alerts"), runner),
+            *inbox_streams.monitor_deliveries(files, lake.path("inbox", "deliveries"), runner),
+        ]
+    )
+
+
+def watch_raw(args: Namespace) -> None:
+    """Publish the raw zone's lines as they land, and keep count of them."""
+    lake = _lake(args)
+    parsed = union_all(lake.raw(dataset).stream() for dataset in DATASETS)
+    runner = StreamRunner(lake.path("checkpoints", "raw"), args.every)
+    await_all(
+        [
+            *line_streams.publish_lines(parsed, lake.path("streamed"), runner),
+            *line_streams.track_progress(parsed, lake.path("progress"), runner),
+        ]
+    )
+
+
+def query(args: Namespace) -> None:
+    """Run a named query on a folder of Parquet tables."""
+    result = all_queries()[args.name](args.spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _parser() -> ArgumentParser:
+    lake = ArgumentParser(add_help=False)
+    lake.add_argument("--lake", required=True, help="root of the zones: a path or URI")
+    lake.add_argument(
+        "--one-line-records",
+        action="store_true",
+        help="no CSV field holds a line end, so that large files can be split between tasks",
+    )
+    dataset = ArgumentParser(add_help=False, parents=[lake])
+    names = ", ".join(known.name for known in DATASETS)
+    dataset.add_argument("--dataset", required=True, type=_dataset, help=f"one of {names}")
+    sheet = ArgumentParser(add_help=False, parents=[dataset])
+    sheet.add_argument("--sheet", required=True, help="wide CSV file, or folder of such files")
+    inbox = ArgumentParser(add_help=False, parents=[lake])
+    inbox.add_argument("--inbox", required=True, help="folder of <dataset>/<sheet>/<date>.csv")
+    layout = ArgumentParser(add_help=False)
+    layout.add_argument("--files-per-year", type=int, help="fixed number of Parquet files")
+    stream = ArgumentParser(add_help=False)
+    stream.add_argument("--every", help='keep running, such as "1 minute"; else catch up and stop')
+    table = _table_parser()
+
+    parser = ArgumentParser(prog="yearloom", description=__doc__)
+    parser.add_argument("--local-cores", type=int, help="run on this machine alone")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(command: Command, *parents: ArgumentParser) -> ArgumentParser:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
+        added.set_defaults(command=command)
+        return added
+
+    add(check, sheet, table)
+    loading = add(load, sheet, layout, table)
+    loading.add_argument("--keep-nulls", action="store_true", help="do not store gaps as 0")
+    add(backfill_raw, sheet)
+    publishing = add(publish, dataset, layout, table)
+    publishing.add_argument("--year", required=True, type=int)
+    publishing.add_argument("--replace", action="store_true", help="replace the year, not append")
+    publishing.add_argument("--strict", action="store_true", help="all but plain integers is null")
+    add(publish_missing, lake, layout, table)
+    auditing = add(publish_audited, lake, table)
+    auditing.add_argument("--max-rejected-percent", type=float, default=2)
+    auditing.add_argument("--mend-years", action="store_true", help="accept 2022.0 and FY22")
+    add(reconcile, sheet, table)
+    add(reload_drifted, sheet)
+    add(append_missing_labels, sheet, table)
+    add(undo_repeats, dataset)
+    add(compact, dataset, layout)
+    add(load_inbox, inbox).add_argument("--target", required=True, help="new folder for the rows")
+    add(watch_inbox, inbox, stream, table)
+    add(watch_raw, lake, stream)
+    querying = add(query)
+    querying.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
+    querying.add_argument("--tables", required=True, help="folder of <table>.parquet")
+    querying.add_argument("--output", help="new folder for the result; else it is shown")
+    return parser
+
+
+def _table_parser() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    group = parser.add_argument_group(
+        "warehouse table",
+        "By default a folder in the lake. {dataset} stands for the dataset's name, with _ for -.",
+    )
+    kind = group.add_mutually_exclusive_group()
+    kind.add_argument("--catalog-table", help="name of a table in the session's catalog")
+    kind.add_argument("--format", help="name of a Spark connector")
+    group.add_argument("--option", action="append", default=[], type=_option, metavar="KEY=VALUE")
+    group.add_argument("--staging", help="URI under which rows wait for the connector or audit")
+    group.add_argument(
+        "--absent-pattern",
+        default=ConnectorTable.absent_pattern,
+        help="regular expression for the connector's error that the table does not exist",
+    )
+    return parser
+
+
+def _dataset(name: str) -> Dataset:
+    try:
+        return dataset_named(name)
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
+def _option(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError("an option is written as KEY=VALUE")
+    return key, value
+
+
+def _lake(args: Namespace) -> Lake:
+    return Lake(args.spark, args.lake, multiline=not args.one_line_records)
+
+
+def _sheet(args: Namespace) -> Sheet:
+    return read_sheet(args.spark, args.sheet, args.dataset, multiline=not args.one_line_records)
+
+
+def _table(args: Namespace, dataset: Dataset | None = None) -> Table:
+    dataset = dataset or args.dataset
+
+    def filled_in(text: str) -> str:
+        return text.replace("{dataset}", dataset.name.replace("-", "_"))
+
+    options = {key: filled_in(value) for key, value in args.option}
+    if args.catalog_table:
+        return CatalogTable(args.spark, dataset, filled_in(args.catalog_table), options=options)
+    if args.format:
+        return ConnectorTable(
+            args.spark, dataset, args.format, options, args.staging, args.absent_pattern
+        )
+    return _lake(args).table(dataset)
+
+
+def _all_tables(args: Namespace) -> list[Table]:
+    places = [args.catalog_table or "", *(value for _, value in args.option)]
+    if (args.catalog_table or args.format) and not any("{dataset}" in text for text in places):
+        raise SystemExit("each dataset needs a table of its own: put {dataset} into the name")
+    return [_table(args, dataset) for dataset in DATASETS]
+
+
+def _summary(years: Mapping[int, Tally]) -> dict[int, dict[str, int]]:
+    return {year: {"rows": tally.rows, "total": tally.total} for year, tally in years.items()}
+
+
+def _report(**outcome: object) -> None:
+    print(json.dumps(outcome))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +24,13 @@ def year_of(text: Column) -> Column:
 
 def year_array(years: Iterable[int]) -> Column:
     """A constant ``array<int>`` of the years."""
-    return F.lit(list(years)).cast("array<int>")
+    return F.expr(f"array({', '.join(f'{year:d}' for year in years)})").cast("array<int>")
+
+
+def years_by_dataset(years: Mapping[str, Iterable[int]]) -> Column:
+    """The years listed under the name in a row's ``dataset`` column; null for any other name."""
+    arrays = (year_array(sorted(listed)) for listed in years.values())
+    return F.map_from_arrays(F.lit(list(years)), F.array(*arrays))[F.col("dataset")]
 
 
 def year_positions(header: Sequence[str], prefix: str = "") -> dict[int, int]:

@@ -7,14 +7,13 @@ of edges never grows. Between passes each task also contracts the edges that it
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.operators.chunks import shrink_chunks
 from yearloom.operators.skew import with_group_totals
 from yearloom.sources.storage import materialize
 
@@ -58,16 +57,11 @@ def _is_star_forest(links: DataFrame) -> bool:
 
 
 def _contract_locally(links: DataFrame, edges_in_memory: int) -> DataFrame:
-    """Replace each chunk of edges by stars that connect the same nodes.
-
-    The task functions are nested so that they travel by value: executors need numpy and pyarrow,
-    but not this package.
-    """
+    """Replace each chunk of edges by stars that connect the same nodes."""
 
-    def stars(chunk: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(chunk)
-        nodes = pc.unique(pa.chunked_array(table["node"].chunks + table["root"].chunks)).sort()
-        one, other = (pc.index_in(end, nodes).to_numpy() for end in table.columns)
+    def stars(chunk: pa.Table) -> pa.Table:
+        nodes = pc.unique(pa.chunked_array(chunk["node"].chunks + chunk["root"].chunks)).sort()
+        one, other = (pc.index_in(end, nodes).to_numpy() for end in chunk.columns)
         root = np.arange(len(nodes))
         while (root[one] != root[other]).any():
             ends = root[one], root[other]
@@ -75,18 +69,6 @@ def _contract_locally(links: DataFrame, edges_in_memory: int) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         below = np.flatnonzero(root != np.arange(len(nodes)))
-        return pa.table({"node": nodes.take(below), "root": nodes.take(root[below])}).to_batches()
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, size = [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, edges_in_memory):
-                chunk.append(batch.slice(start, edges_in_memory))
-                size += chunk[-1].num_rows
-                if size >= edges_in_memory:
-                    yield from stars(chunk)
-                    chunk, size = [], 0
-        if chunk:
-            yield from stars(chunk)
-
-    return links.hint("rebalance", "node").mapInArrow(contract, links.schema)
+        return pa.table({"node": nodes.take(below), "root": nodes.take(root[below])})
+
+    return shrink_chunks(links.hint("rebalance", "node"), stars, edges_in_memory)

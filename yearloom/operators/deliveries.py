@@ -17,11 +17,6 @@ from yearloom.functions.years import is_year
 from yearloom.operators.columns import computed_once
 from yearloom.operators.staged import is_known
 
-FILES_SCHEMA = (
-    "file_id bigint, dataset string, file_path string, "
-    "issued_at timestamp_ntz, received_at timestamp_ntz, content string"
-)
-
 _LABEL_INDEX = 1
 
 

@@ -58,6 +58,12 @@ def chosen_cells(files: DataFrame, chosen: DataFrame, keep: Iterable[str]) -> Da
     return file_cells(only_years(picked, F.col("chosen_years")), keep)
 
 
+def edition_totals(files: DataFrame) -> DataFrame:
+    """Each usable file's ``total`` per year."""
+    cells = file_cells(usable_files(files), ["file_path", "dataset", *EDITION_ORDER])
+    return cells.groupBy(*SHEET_YEAR, *EDITION_ORDER).agg(F.sum("figure").alias("total"))
+
+
 def edition_figures(files: DataFrame) -> DataFrame:
     """Each usable file's figure per year and label, a label's repeated rows added up."""
     return _edition_figures(_spread(files))
@@ -76,7 +82,7 @@ def figure_history(
     tasks = slices or task_count(files)
     editions = files.select("dataset", "file_path", *EDITION_ORDER, "content")
     sliced = in_slices(editions, "file_path", EDITION_ORDER, tasks, scratch)
-    figures = _edition_figures(sliced.repartition(tasks, "file_path", SLICE), [SLICE, SPLIT])
+    figures = _edition_figures(sliced.repartitionById(tasks, SLICE), [SLICE, SPLIT])
     return value_runs(figures, FIGURE_KEY, EDITION_ORDER, "figure", scratch).select(
         "dataset",
         "file_path",
@@ -120,7 +126,7 @@ def _spread(files: DataFrame) -> DataFrame:
 def _edition_figures(placed_files: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """Sum each file's cells per year and label.
 
-    The files come hash-partitioned by some of the grouping columns. The sum then needs no
+    The files come partitioned by one of the grouping columns. The sum then needs no
     shuffle, and what crossed the network was the compact CSV text rather than its cells.
     """
     cells = file_cells(usable_files(placed_files), ["file_path", "dataset", *EDITION_ORDER, *keep])

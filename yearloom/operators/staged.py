@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from yearloom.datasets import DATASETS, Dataset
 from yearloom.functions.cells import CellReader, filled_count, is_number
 from yearloom.functions.csv_text import field_at, split_fields
-from yearloom.functions.years import year_of
+from yearloom.functions.years import is_year, year_of
 from yearloom.operators.columns import computed_once
 
 LINES_SCHEMA = "object_id bigint, line_no bigint, dataset string, folder_year int, line string"
 
+_LOOSE_YEAR = r"\A *+(?:FY ?)?([0-9]{4}|[0-9]{2})(?:\.0*+)? *+\z"
+
 
 def is_data_line() -> Column:
     """Whether a line is neither its object's header nor blank."""
@@ -37,28 +39,65 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.drop("fields")
 
 
+def with_mended_years(parsed: DataFrame) -> DataFrame:
+    """Give a line its folder's year if it spells that year loosely: ``2022.0``, ``FY22``.
+
+    Line and folder have to agree, so a line with an empty or another year stays as it is.
+    """
+    spelled = F.regexp_extract("year_text", _LOOSE_YEAR, 1)
+    folder = F.col("folder_year").cast("string")
+    agrees = is_year(folder) & spelled.isin(folder, F.right(folder, F.lit(2)))
+    marked = computed_once(parsed, _mend=F.col("year").isNull() & agrees)
+    return marked.withColumns(
+        {
+            "year_text": F.when(F.col("_mend"), folder).otherwise(F.col("year_text")),
+            "year": F.when(F.col("_mend"), F.col("folder_year")).otherwise(F.col("year")),
+        }
+    ).drop("_mend")
+
+
 def is_known(datasets: Iterable[Dataset] = DATASETS) -> Column:
     """Whether the ``dataset`` column names one of the datasets exactly; false for null."""
     dataset = F.col("dataset")
     return dataset.isNotNull() & dataset.isin([known.name for known in datasets])
 
 
-def accepted_rows(
-    parsed: DataFrame, dataset: Dataset, read_cell: CellReader = filled_count
+def judge_lines(
+    parsed: DataFrame,
+    datasets: Iterable[Dataset] = DATASETS,
+    *,
+    own_folder_only: bool = False,
+    read_cell: CellReader = filled_count,
 ) -> DataFrame:
-    """``folder_year, year, label, figure`` of a dataset's lines that have a year."""
-    accepted = parsed.where((F.col("dataset") == dataset.name) & F.col("year").isNotNull())
-    return accepted.select("folder_year", "year", "label", read_cell(F.col("cell")).alias("figure"))
+    """Read each line's ``figure`` and name the ``fault``, if any, that keeps it out of a table.
 
-
-def rejected_lines(
-    parsed: DataFrame, datasets: Iterable[Dataset] = DATASETS, own_folder_only: bool = False
-) -> DataFrame:
-    """The lines that no table takes, with the ``fault`` that keeps each out."""
-    fault = F.when(~is_known(datasets), "unknown_dataset").when(F.col("year").isNull(), "bad_year")
+    A line needs a known dataset and a year, which with ``own_folder_only`` must be its folder's.
+    Only faulty lines keep their text, so the result is small enough to be stored and split up with
+    :func:`accepted_rows` and :func:`rejected_lines` without parsing anything again.
+    """
+    year = F.col("year")
     if own_folder_only:
-        fault = fault.when(F.col("year") != F.col("folder_year"), "wrong_folder")
-    return _faulty(parsed, fault)
+        folder = F.col("folder_year")
+        year = F.when(F.col("year_text") == folder.cast("string"), folder)
+    fault = (
+        F.when(~is_known(datasets), "unknown_dataset")
+        .when(year.isNull() & F.col("year").isNull(), "bad_year")
+        .when(year.isNull(), "wrong_folder")
+    )
+    judged = parsed.withColumns({"year": year, "figure": read_cell(F.col("cell")), "fault": fault})
+    with_text = judged.withColumn("line", F.when(F.col("fault").isNotNull(), F.col("line")))
+    return with_text.drop("year_text", "cell", "width")
+
+
+def accepted_rows(judged: DataFrame, dataset: Dataset) -> DataFrame:
+    """``folder_year, year, label, figure`` of a dataset's sound lines."""
+    accepted = judged.where((F.col("dataset") == dataset.name) & F.col("fault").isNull())
+    return accepted.select("folder_year", "year", "label", "figure")
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    """The faulty lines: where each came from, its text and its ``fault``."""
+    return judged.where(F.col("fault").isNotNull()).drop("year", "label", "figure")
 
 
 def line_faults(parsed: DataFrame, datasets: Iterable[Dataset] = DATASETS) -> DataFrame:
@@ -73,9 +112,4 @@ def line_faults(parsed: DataFrame, datasets: Iterable[Dataset] = DATASETS) -> Da
         .when(F.col("label").isNull(), "no_label")
         .when((F.trim(cell) != "") & ~is_number(cell), "bad_number")
     )
-    return _faulty(parsed, fault)
-
-
-def _faulty(parsed: DataFrame, fault: Column) -> DataFrame:
-    judged = parsed.withColumn("fault", fault).where(F.col("fault").isNotNull())
-    return judged.drop("year_text", "year", "label", "cell", "width")
+    return rejected_lines(parsed.withColumn("fault", fault).drop("year_text", "cell", "width"))

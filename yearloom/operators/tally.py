@@ -20,9 +20,9 @@ class Tally:
     ``filled`` counts the gaps behind the figures, which only the source can know.
     """
 
-    rows: int
-    total: int
-    checksum: int
+    rows: int = 0
+    total: int = 0
+    checksum: int = 0
     filled: int = field(default=0, compare=False)
 
 

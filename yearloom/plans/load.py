@@ -1,4 +1,4 @@
-"""From a wide sheet to the warehouse: the monthly load and the one-off backfill."""
+"""From a source to the warehouse: the monthly load and the one-off backfill."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions.cells import count_of, whole_number, without_markers
-from yearloom.operators.staged import accepted_rows
+from yearloom.functions.years import FIRST_YEAR, LAST_YEAR
+from yearloom.operators.staged import accepted_rows, judge_lines
 from yearloom.operators.tally import Tally, confirm_landed, differing_years, tally_years
 from yearloom.session import in_parallel
 from yearloom.sources.lake import Lake
@@ -57,7 +58,7 @@ def load_missing_years(
         return {}
 
     def cleaned(years: list[int]) -> DataFrame:
-        rows = accepted_rows(raw.read(years), dataset, count_of)
+        rows = accepted_rows(judge_lines(raw.read(years), [dataset], read_cell=count_of), dataset)
         return rows if fill is None else rows.fillna({"figure": fill})
 
     to_clean = _unfinished(expected, curated.folders(), curated.read)
@@ -71,17 +72,27 @@ def load_missing_years(
         fresh = {year: expected[year] for year in to_clean}
         confirm_landed(fresh, curated.read(to_clean), curated.root)
 
-    landed = append_curated_years(lake, table, expected, on_step)
+    landed = _append_curated(lake, table, expected, on_step)
     return {year: replace(landed[year], filled=expected[year].filled) for year in expected}
 
 
-def append_curated_years(
-    lake: Lake, table: Table, expected: Mapping[int, Tally], on_step: StepListener = log_step
+def append_missing_years(
+    rows: DataFrame, lake: Lake, table: Table, files_per_year: int | None = None
 ) -> dict[int, Tally]:
-    """Add curated years to a table that lacks them, and fail unless all landed as expected."""
-    rows = lake.curated(table.dataset).read(expected)
-    table.add_years(rows, list(expected), lambda year: on_step(APPENDED, [year]))
-    return confirm_landed(expected, table.rows(expected), f"the table of {table.dataset.name}")
+    """The load for a source that is long already: ``year, label, figure`` rows.
+
+    The years that the table lacks go through Parquet into the table, and their tallies are
+    returned. Rows without a four-digit year are left out. The source is read twice.
+    """
+    offered = tally_years(rows.where(F.col("year").between(FIRST_YEAR, LAST_YEAR)))
+    expected = {year: offered[year] for year in table.missing(offered)}
+    if not expected:
+        return {}
+    curated = lake.curated(table.dataset)
+    fresh = rows.where(F.col("year").isin(list(expected)))
+    curated.write(fresh.withColumn("folder_year", F.col("year")), files_per_year)
+    confirm_landed(expected, curated.read(expected), curated.root)
+    return _append_curated(lake, table, expected, log_step)
 
 
 def backfill(sheet: Sheet, lake: Lake) -> DataFrame:
@@ -106,6 +117,15 @@ def backfill(sheet: Sheet, lake: Lake) -> DataFrame:
     return reported
 
 
+def _append_curated(
+    lake: Lake, table: Table, expected: Mapping[int, Tally], on_step: StepListener
+) -> dict[int, Tally]:
+    """Add curated years to a table that lacks them, and fail unless all landed as expected."""
+    rows = lake.curated(table.dataset).read(expected)
+    table.add_years(rows, list(expected), lambda year: on_step(APPENDED, [year]))
+    return confirm_landed(expected, table.rows(expected), f"the table of {table.dataset.name}")
+
+
 def _unfinished(
     expected: Mapping[int, Tally],
     folders: Mapping[int, str],

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.datasets import Dataset, dataset_named
 from yearloom.functions.cells import CellReader, filled_count
-from yearloom.operators.staged import accepted_rows, is_known, rejected_lines
-from yearloom.operators.tally import Tally, confirm_landed, tally_years
-from yearloom.plans.load import append_curated_years
-from yearloom.session import in_parallel, small_frame
+from yearloom.functions.years import years_by_dataset
+from yearloom.operators.staged import accepted_rows, is_known, judge_lines, rejected_lines
+from yearloom.operators.tally import Tally, YearsNotLanded, tally_years
+from yearloom.plans.load import append_missing_years
+from yearloom.session import for_each, in_parallel, small_frame
 from yearloom.sources import storage
 from yearloom.sources.lake import Lake
 from yearloom.sources.warehouse import FolderTable, Table
 
+Outcome = TypeVar("Outcome")
+
 _AUDIT_SCHEMA = (
     "dataset string, folder_year int, accepted bigint, rejected bigint, "
     "committed boolean, table_rows bigint, table_total bigint"
@@ -46,9 +50,8 @@ def publish_year(
     if replace and not isinstance(table, FolderTable):
         raise TypeError("only a table with a folder per year can have a year replaced")
     lines = lake.raw(dataset).read([year])
-    accepted = accepted_rows(lines, dataset, read_cell)
-    if replace:
-        accepted = accepted.where(F.col("year") == year)
+    judged = judge_lines(lines, [dataset], own_folder_only=replace, read_cell=read_cell)
+    accepted = accepted_rows(judged, dataset)
 
     def publish() -> DataFrame:
         if accepted.isEmpty():
@@ -62,8 +65,9 @@ def publish_year(
             table.append(rows)
         return rows
 
-    rejects = rejected_lines(lines, [dataset], own_folder_only=replace)
-    return in_parallel(lake.spark, publish, lambda: lake.quarantine("lines", rejects))[0]
+    rejects = rejected_lines(judged)
+    published, _ = in_parallel(lake.spark, publish, lambda: lake.quarantine("lines", rejects))
+    return published
 
 
 def publish_missing_years(
@@ -74,26 +78,16 @@ def publish_missing_years(
     A line counts for its own year, whichever folder it lies in. Returns the tallies of the
     published years by dataset name. Lines without a year or a table are quarantined.
     """
+    names = [table.dataset.name for table in tables]
+    held = years_by_dataset(dict(zip(names, for_each(lake.spark, lambda t: t.years(), tables))))
+    is_loaded = F.array_contains(held, F.col("year")).eqNullSafe(True)
+    judged = judge_lines(parsed.where(~is_loaded), [table.dataset for table in tables])
+
+    def publish(staged: DataFrame, table: Table) -> dict[int, Tally]:
+        rows = accepted_rows(staged, table.dataset)
+        return append_missing_years(rows, lake, table, files_per_year)
 
-    def publish(table: Table) -> dict[int, Tally]:
-        accepted = accepted_rows(parsed, table.dataset)
-        staged = tally_years(accepted)
-        expected = {year: staged[year] for year in table.missing(staged)}
-        if not expected:
-            return {}
-        curated = lake.curated(table.dataset)
-        rows = accepted.where(F.col("year").isin(list(expected)))
-        curated.write(rows.withColumn("folder_year", F.col("year")), files_per_year)
-        confirm_landed(expected, curated.read(expected), curated.root)
-        return append_curated_years(lake, table, expected)
-
-    rejects = rejected_lines(parsed, [table.dataset for table in tables])
-    *published, _ = in_parallel(
-        lake.spark,
-        *(partial(publish, table) for table in tables),
-        lambda: lake.quarantine("lines", rejects),
-    )
-    return {table.dataset.name: years for table, years in zip(tables, published)}
+    return dict(zip(names, _stage_once(judged, lake, tables, publish)))
 
 
 def audit_and_append(
@@ -101,49 +95,57 @@ def audit_and_append(
     lake: Lake,
     tables: Sequence[Table],
     staging: str,
-    max_rejected_percent: int = 2,
+    max_rejected_percent: float = 2,
 ) -> DataFrame:
-    """Stage the raw folders, audit what was staged, and append each whole or not at all.
+    """Stage the raw folders in ``staging``, audit them there, and append each whole or not at all.
 
     A line is accepted if its year is that of its folder. A folder is committed if no more than
-    ``max_rejected_percent`` of its lines are rejected and the table lacks its year. The lines are
-    parsed once, into a scratch folder inside ``staging`` that is removed however the job ends.
-    Returns one row per folder with the audit and with what the table gained.
+    ``max_rejected_percent`` of its lines are rejected and the table lacks its year. Returns one
+    row per folder with the audit and with what the table gained.
+    """
+    datasets = [table.dataset for table in tables]
+    judged = judge_lines(parsed.where(is_known(datasets)), datasets, own_folder_only=True)
+    commit = partial(_commit_sound_folders, percent=max_rejected_percent)
+    audits = _stage_once(judged, lake, tables, commit, staging)
+    return small_frame(lake.spark, [folder for audit in audits for folder in audit], _AUDIT_SCHEMA)
+
+
+def _stage_once(
+    judged: DataFrame,
+    lake: Lake,
+    tables: Sequence[Table],
+    publish: Callable[[DataFrame, Table], Outcome],
+    staging: str | None = None,
+) -> list[Outcome]:
+    """Parse the lines once, then feed every table and the quarantine from the stored result.
+
+    That lies in a scratch folder, which is removed however the job ends.
     """
-    spark = lake.spark
-    accepted = F.col("year_text").eqNullSafe(F.col("folder_year").cast("string"))
-    fault = F.when(F.col("year").isNull(), "bad_year").otherwise("wrong_folder")
-    judged = parsed.where(is_known(table.dataset for table in tables)).select(
-        "dataset",
-        "folder_year",
-        "label",
-        filled_count(F.col("cell")).alias("figure"),
-        F.when(~accepted, F.col("line")).alias("line"),
-        F.when(~accepted, fault).alias("fault"),
-    )
-    with storage.scratch_folder(spark, staging) as scratch:
+    with storage.scratch_folder(lake.spark, staging) as scratch:
         staged = storage.materialize(judged, scratch)
-        rejects = staged.where(F.col("fault").isNotNull()).drop("label", "figure")
-        *audits, _ = in_parallel(
-            spark,
-            *(partial(_commit_sound_folders, staged, t, max_rejected_percent) for t in tables),
-            lambda: lake.quarantine("lines", rejects),
+        *outcomes, _ = in_parallel(
+            lake.spark,
+            *(partial(publish, staged, table) for table in tables),
+            lambda: lake.quarantine("lines", rejected_lines(staged)),
         )
-    return small_frame(spark, [folder for audit in audits for folder in audit], _AUDIT_SCHEMA)
+    return outcomes
 
 
-def _commit_sound_folders(staged: DataFrame, table: Table, percent: int) -> list[tuple]:
+def _commit_sound_folders(staged: DataFrame, table: Table, percent: float) -> list[tuple]:
     """Append the table's folders that pass the audit; returns one report row per folder."""
     name = table.dataset.name
-    lines = staged.where(F.col("dataset") == name).withColumnRenamed("folder_year", "year")
-    audit = lines.groupBy("year").agg(F.count("*"), F.count("fault")).collect()
-    sound = table.missing([year for year, seen, bad in audit if 100 * bad <= percent * seen])
+    folders = staged.where(F.col("dataset") == name).groupBy("folder_year")
+    audit = sorted(folders.agg(F.count("year"), F.count("fault")).collect())
+    passed = {year: good for year, good, bad in audit if 100 * bad <= percent * (good + bad)}
     gained: dict[int, Tally] = {}
-    if sound:
-        table.add_years(lines.where(F.col("fault").isNull() & F.col("year").isin(sound)), sound)
+    if sound := table.missing(passed):
+        accepted = accepted_rows(staged, table.dataset)
+        table.add_years(accepted.where(F.col("year").isin(sound)), sound)
         gained = tally_years(table.rows(sound))
+        if short := [year for year in sound if gained.get(year, Tally()).rows != passed[year]]:
+            raise YearsNotLanded(f"the table of {name}", short)
     report = []
-    for year, seen, bad in sorted(audit):
-        tally = gained.get(year, Tally(0, 0, 0))
-        report.append((name, year, seen - bad, bad, year in sound, tally.rows, tally.total))
+    for year, good, bad in audit:
+        tally = gained.get(year, Tally())
+        report.append((name, year, good, bad, year in gained, tally.rows, tally.total))
     return report

@@ -10,6 +10,7 @@ from yearloom.functions.years import year_array
 from yearloom.operators.columns import computed_once
 from yearloom.operators.skew import with_group_totals
 from yearloom.sources.sheets import Sheet
+from yearloom.sources.storage import materialize
 
 _COUNTS_FOR_A_SPIKE = 3
 
@@ -85,13 +86,18 @@ def sample_cells(sheet: Sheet, per_year: int, seed: int = 0) -> DataFrame:
     """Draw ``per_year`` cells from every year, each row with the same chance.
 
     A cell's lot is a hash of seed, year and serial number, and the lowest lots win, so the sample
-    does not depend on how the sheet is split. Only lots under a bar are sorted. The bar lets
-    ``2 * per_year + 200`` through on average; that fewer than ``per_year`` pass has a chance
-    below ``exp(-190)``.
+    does not depend on how the sheet is split. Only the lots under a bar are sorted at first. If
+    too few of them pass, which takes repeated serial numbers, all lots are.
     """
-    passing_share = (2 * per_year + 200) / max(sheet.frame.count(), 1)
+    rows, cells = sheet.frame.count(), sheet.cells()
     lot = F.xxhash64(F.lit(seed), "year", "sl_no")
-    hopeful = sheet.cells().where(lot / 2.0**64 + 0.5 <= passing_share)
-    place = F.row_number().over(Window.partitionBy("year").orderBy(lot, "sl_no"))
-    drawn = hopeful.withColumn("place", place).where(F.col("place") <= per_year)
+
+    def lowest(hopeful: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("year").orderBy(lot, "sl_no"))
+        return hopeful.withColumn("place", place).where(F.col("place") <= per_year).drop("place")
+
+    passing_share = (2 * per_year + 200) / max(rows, 1)
+    drawn = materialize(lowest(cells.where(lot / 2.0**64 + 0.5 <= passing_share)))
+    if drawn.count() < min(per_year, rows) * len(sheet.years):
+        drawn = lowest(cells)
     return drawn.select("year", "sl_no", "label", "cell")

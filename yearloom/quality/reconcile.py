@@ -6,6 +6,8 @@ no special care, and a hot label is reduced before the shuffle like any other.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from yearloom.functions.cells import count_of
 from yearloom.functions.labels import null_if_empty
 from yearloom.functions.years import year_array
 from yearloom.operators.keys import years_held
-from yearloom.operators.staged import is_data_line
+from yearloom.operators.staged import accepted_rows, is_data_line, judge_lines
 from yearloom.session import small_frame, union_all
 from yearloom.sources.sheets import Sheet
 
@@ -80,6 +82,29 @@ def explain_zeros(sheet: Sheet, stored: DataFrame) -> DataFrame:
     return counted.where(F.col("stored_zeros") > 0).withColumn("verdict", verdict)
 
 
+def compare_raw_folders(sheet: Sheet, parsed: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Per staged year: whether publishing its folder would store what the sheet says today.
+
+    ``matching_rows`` pairs lines and sheet rows of the same label and figure one to one. The
+    ``verdict`` is ``outdated`` if a line is left over, else ``incomplete`` if a sheet row is, else
+    ``current``.
+    """
+    years = list(years)
+    in_folders = parsed.where(F.col("folder_year").isin(years))
+    staged = accepted_rows(judge_lines(in_folders, own_folder_only=True), sheet.dataset)
+    sides = {"sheet_rows": sheet.figures(years), "staged_rows": staged.drop("folder_year")}
+    sums = [F.zeroifnull(F.sum(side)).alias(side) for side in sides]
+    stacked = union_all(rows.withColumn(side, F.lit(1)) for side, rows in sides.items())
+    alike = stacked.groupBy("year", "label", "figure").agg(*sums)
+    folders = alike.groupBy("year").agg(*sums, F.sum(F.least(*sides)).alias("matching_rows"))
+    verdict = (
+        F.when(F.col("matching_rows") < F.col("staged_rows"), "outdated")
+        .when(F.col("matching_rows") < F.col("sheet_rows"), "incomplete")
+        .otherwise("current")
+    )
+    return folders.withColumn("verdict", verdict)
+
+
 def progress_by_zone(sheet: Sheet, lines: DataFrame, stored: DataFrame) -> DataFrame:
     """Per year: its rows in sheet, raw zone and table, and the ``next_step`` for a restart."""
     in_sheet = sheet.frame.agg(F.count("*").alias("sheet_rows")).withColumn(

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, FATALITIES, Dataset
+from yearloom.operators.keys import years_held
 from yearloom.operators.staged import line_faults, parse_lines
 from yearloom.quality import anomalies, cleaning, reconcile
 from yearloom.queries import sql
@@ -84,6 +86,38 @@ FROM zones WHERE {sql.KNOWN} AND year IS NOT NULL GROUP BY dataset, year
 """
 
 
+def stale_raw_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each raw folder still agrees with its sheet or has to be staged again."""
+    tables = Tables(spark, data_dir)
+
+    def compared(dataset: Dataset) -> DataFrame:
+        sheet, lines = tables.sheet(dataset), tables.lines().where(F.col("dataset") == dataset.name)
+        staged = years_held(lines.withColumnRenamed("folder_year", "year"), sheet.years)
+        return reconcile.compare_raw_folders(sheet, parse_lines(lines), staged)
+
+    return per_dataset(spark, compared)
+
+
+STALE_RAW_FOLDERS_SQL = f"""
+WITH {sql.CELLS}, {sql.OFFERED}, {sql.LINES}, wanted AS (
+  SELECT dataset, year, nullif(label, '') AS label, figure FROM cells
+  SEMI JOIN (SELECT dataset, folder_year AS year FROM staged_lines) USING (dataset, year)),
+staged AS (
+  SELECT dataset, year, label, figure FROM lines SEMI JOIN offered USING (dataset, year)
+  WHERE year = folder_year),
+places AS (
+  SELECT *, 'sheet' AS place FROM wanted
+  UNION ALL SELECT *, 'raw' FROM staged
+  UNION ALL SELECT *, 'both' FROM (FROM wanted INTERSECT ALL FROM staged))
+SELECT dataset, year, count(*) FILTER (place = 'sheet') AS sheet_rows,
+  count(*) FILTER (place = 'raw') AS staged_rows, count(*) FILTER (place = 'both') AS matching_rows,
+  CASE WHEN matching_rows < staged_rows THEN 'outdated'
+    WHEN matching_rows < sheet_rows THEN 'incomplete'
+    ELSE 'current' END AS verdict
+FROM places GROUP BY dataset, year
+"""
+
+
 def figure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states whose figures in a loaded year no longer agree with the sheet."""
     tables = Tables(spark, data_dir)

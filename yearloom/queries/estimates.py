@@ -11,7 +11,7 @@ from yearloom.models.shapes import cluster_shapes
 from yearloom.models.zeros import classify_zeros
 from yearloom.operators.spelling import spelling_groups
 from yearloom.queries.tables import Tables, new_lake
-from yearloom.reports import sketches
+from yearloom.reports import breakdowns, sketches
 
 
 def approx_distinct_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +38,11 @@ def label_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ACCIDENTS.rename(spelling_groups(sheet.frame.select(sheet.label)))
 
 
+def canonical_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's yearly accidents, including those stored under a misspelling of its name."""
+    return ACCIDENTS.rename(breakdowns.canonical_totals(Tables(spark, data_dir).stored(ACCIDENTS)))
+
+
 def impute_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the accident sheet's gaps from each row's level and each year's level."""
     return estimate_gaps(Tables(spark, data_dir).sheet(ACCIDENTS))

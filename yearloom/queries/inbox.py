@@ -9,6 +9,7 @@ from yearloom.operators import deliveries, editions
 from yearloom.plans import inbox
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake
+from yearloom.reports import revisions
 from yearloom.session import task_count
 from yearloom.sources.derived import SheetTable, VersionedTable
 
@@ -16,6 +17,14 @@ _EDITION_FIGURES = f"""{sql.FILE_CELLS}, figures AS (
   SELECT dataset, file_path, year, label, issued_at, file_id, sum(figure)::BIGINT AS figure
   FROM file_cells WHERE label IS NOT NULL GROUP BY ALL)"""
 
+_FIRST_LOADED = f"""{sql.FILE_CELLS}, seen AS (
+  SELECT * FROM file_cells
+  QUALIFY rank() OVER (PARTITION BY dataset, file_path, date_trunc('month', received_at)
+    ORDER BY received_at DESC, file_id DESC) = 1),
+first_loaded AS (
+  SELECT * FROM seen
+  QUALIFY rank() OVER (PARTITION BY dataset, file_path, year ORDER BY received_at) = 1)"""
+
 
 def header_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year columns of every delivered file, from its header alone."""
@@ -88,12 +97,47 @@ def monthly_load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_LOAD_REPLAY_SQL = f"""
-WITH {sql.FILE_CELLS}, seen AS (
-  SELECT * FROM file_cells
-  QUALIFY rank() OVER (PARTITION BY dataset, file_path, date_trunc('month', received_at)
-    ORDER BY received_at DESC, file_id DESC) = 1)
-SELECT dataset, file_path, file_id, year, label, figure FROM seen
-QUALIFY rank() OVER (PARTITION BY dataset, file_path, year ORDER BY received_at) = 1
+WITH {_FIRST_LOADED} SELECT dataset, file_path, file_id, year, label, figure FROM first_loaded
+"""
+
+
+def missed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years of each sheet whose total has been revised since the monthly load took them."""
+    return revisions.unloaded_revisions(Tables(spark, data_dir).files())
+
+
+MISSED_REVISIONS_SQL = f"""
+WITH {_FIRST_LOADED}, loaded AS (
+  SELECT dataset, file_path, year, file_id AS loaded_file_id, sum(figure)::BIGINT AS loaded_total
+  FROM first_loaded GROUP BY ALL),
+newest AS (
+  SELECT dataset, file_path, year, file_id AS newest_file_id, sum(figure)::BIGINT AS newest_total
+  FROM file_cells GROUP BY dataset, file_path, year, issued_at, file_id
+  QUALIFY rank() OVER (
+    PARTITION BY dataset, file_path, year ORDER BY issued_at DESC, file_id DESC) = 1)
+SELECT * FROM loaded RIGHT JOIN newest USING (dataset, file_path, year)
+WHERE loaded_total IS DISTINCT FROM newest_total
+"""
+
+
+def overdue_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offices to remind: sheets that lack a year which most of their dataset has delivered."""
+    return revisions.lagging_sheets(Tables(spark, data_dir).files())
+
+
+OVERDUE_SHEETS_SQL = f"""
+WITH {sql.FILES}, reach AS (
+  SELECT file_id, max(year) AS year FROM files JOIN file_years USING (file_id)
+  WHERE header[2] = {sql.LABEL_HEADER} AND len(records) > 1 GROUP BY file_id),
+sheets AS (
+  SELECT dataset, file_path, max(year) AS newest_year, max(received_at) AS last_received_at,
+    count(*) - count(year) AS unusable_files
+  FROM files LEFT JOIN reach USING (file_id) WHERE {sql.KNOWN} GROUP BY ALL),
+medians AS (
+  SELECT dataset,
+    list(newest_year ORDER BY newest_year DESC NULLS LAST)[(count(*) + 1) // 2] AS expected_year
+  FROM sheets GROUP BY dataset)
+SELECT * FROM sheets JOIN medians USING (dataset) WHERE coalesce(newest_year, -1) < expected_year
 """
 
 
@@ -132,3 +176,25 @@ SELECT dataset, file_path, year, label, (row_number() OVER versions)::INTEGER AS
 FROM changes
 WINDOW versions AS (PARTITION BY dataset, file_path, year, label ORDER BY issued_at, file_id)
 """
+
+
+def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's total as it stood month by month, while figures came in and were revised."""
+    return revisions.totals_as_published(editions.figure_history(Tables(spark, data_dir).files()))
+
+
+RESTATED_TOTALS_SQL = f"""
+WITH history AS ({FIGURE_REVISION_HISTORY_SQL}), months AS (
+  SELECT dataset, year, date_trunc('month', valid_from)::DATE AS month,
+    count(*) FILTER (version_no = 1) AS new_figures,
+    count(*) FILTER (version_no > 1) AS revised_figures
+  FROM history GROUP BY ALL),
+totals AS (
+  SELECT months.*, sum(figure)::BIGINT AS total FROM months JOIN history USING (dataset, year)
+  WHERE valid_from < month + INTERVAL 1 MONTH
+    AND (valid_to IS NULL OR valid_to >= month + INTERVAL 1 MONTH)
+  GROUP BY ALL)
+SELECT * EXCLUDE (total),
+  total - lag(total, 1, 0) OVER (PARTITION BY dataset, year ORDER BY month) AS change, total
+FROM totals
+"""

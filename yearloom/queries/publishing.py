@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, DATASETS, FATALITIES, Dataset
 from yearloom.functions.cells import strict_int
-from yearloom.operators.staged import is_data_line, parse_lines
+from yearloom.operators.staged import is_data_line, parse_lines, with_mended_years
 from yearloom.plans.publish import audit_and_append, publish_missing_years, publish_year
 from yearloom.quality.reconcile import year_totals
 from yearloom.queries import sql
@@ -97,21 +97,39 @@ WHERE {sql.KNOWN} AND year IS NOT NULL
 
 def audited_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit each raw folder and append it to an empty warehouse either whole or not at all."""
-    lake = new_lake(spark)
-    parsed = parse_lines(Tables(spark, data_dir).lines())
-    return audit_and_append(parsed, lake, list(map(lake.table, DATASETS)), lake.path("staging"))
+    return _audit_into_new_lake(parse_lines(Tables(spark, data_dir).lines()))
 
 
-AUDITED_APPEND_SQL = f"""
-WITH {sql.LINES}, audit AS (
-  SELECT dataset, folder_year, count(*) AS seen,
-    count(*) FILTER (year_text = folder_year::VARCHAR) AS accepted,
-    coalesce(sum(figure) FILTER (year_text = folder_year::VARCHAR), 0)::BIGINT AS total
-  FROM lines WHERE {sql.KNOWN} GROUP BY ALL)
+_AUDIT_OF_CHECKED_LINES = f"""
 SELECT dataset, folder_year, accepted, seen - accepted AS rejected,
   50 * rejected <= seen AS committed,
   if(committed, accepted, 0) AS table_rows, if(committed, total, 0) AS table_total
-FROM audit
+FROM (
+  SELECT dataset, folder_year, count(*) AS seen, count(*) FILTER (in_place) AS accepted,
+    coalesce(sum(figure) FILTER (in_place), 0)::BIGINT AS total
+  FROM checked WHERE {sql.KNOWN} GROUP BY ALL)"""
+
+AUDITED_APPEND_SQL = f"""
+WITH {sql.LINES}, checked AS (SELECT *, year_text = folder_year::VARCHAR AS in_place FROM lines)
+{_AUDIT_OF_CHECKED_LINES}
+"""
+
+
+def audited_append_mended_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audited append after years such as ``2022.0`` and ``FY22`` have been put right.
+
+    A folder is then no longer held back just because a spreadsheet reformatted its years.
+    """
+    return _audit_into_new_lake(with_mended_years(parse_lines(Tables(spark, data_dir).lines())))
+
+
+AUDITED_APPEND_MENDED_YEARS_SQL = rf"""
+WITH {sql.LINES}, checked AS (
+  SELECT *, folder_year::VARCHAR AS folder,
+    year_text = folder OR (length(folder) = 4 AND folder_year > 0 AND regexp_full_match(
+      year_text, ' *(FY ?)?(' || folder || '|' || folder[3:] || ')(\.0*)? *')) AS in_place
+  FROM lines)
+{_AUDIT_OF_CHECKED_LINES}
 """
 
 
@@ -147,6 +165,11 @@ FROM lines WHERE {sql.KNOWN} AND year IS NOT NULL GROUP BY ALL
 """
 
 
+def _audit_into_new_lake(parsed: DataFrame) -> DataFrame:
+    lake = new_lake(parsed.sparkSession)
+    return audit_and_append(parsed, lake, list(map(lake.table, DATASETS)), lake.path("staging"))
+
+
 def _lake_with_staged_year(tables: Tables, dataset: Dataset, year: int) -> Lake:
     """A lake with a copy of the dataset's table, and with one of its raw folders as CSV files."""
     lake = new_lake(tables.spark, multiline=False)

@@ -1 +1 @@
-"""Reports on long ``year, label, figure`` rows. They work on the table of any dataset."""
+"""Reports on delivered files and on the long ``year, label, figure`` rows of any dataset."""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from yearloom.datasets import ACCIDENTS, FATALITIES
 from yearloom.functions.labels import folded, null_if_empty
 from yearloom.operators.skew import with_group_totals
-from yearloom.reports.trends import overview
+from yearloom.operators.spelling import spelling_groups
+from yearloom.reports.trends import label_totals, overview
 from yearloom.session import union_all
 from yearloom.sources.storage import materialize
 
@@ -39,6 +40,18 @@ def folded_shares(rows: DataFrame) -> DataFrame:
     return _with_share(merged, ["year"])
 
 
+def canonical_totals(rows: DataFrame) -> DataFrame:
+    """Yearly totals in which all ``spellings`` of a label count for its canonical one."""
+    placed = rows.dropna(subset=["year", "label"])
+    canonical = spelling_groups(placed).select("label", "canonical")
+    return (
+        label_totals(placed)
+        .join(canonical, "label")
+        .groupBy("year", F.col("canonical").alias("label"))
+        .agg(F.count("*").alias("spellings"), F.sum("total").alias("total"))
+    )
+
+
 def dashboard_charts(
     accidents: DataFrame, fatalities: DataFrame, scratch: str | None = None
 ) -> DataFrame:

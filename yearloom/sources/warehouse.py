@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.datasets import Dataset
+from yearloom.functions.years import FIRST_YEAR, LAST_YEAR
 from yearloom.operators.keys import years_held
 from yearloom.session import small_frame
 from yearloom.sources import storage
@@ -45,9 +46,13 @@ class Table(ABC):
         rows = self.dataset.from_table(self.read())
         return rows if years is None else rows.where(F.col("year").isin(list(years)))
 
+    def years(self, among: Collection[int] | None = None) -> set[int]:
+        """The years that have a row, out of ``among`` or else out of all four-digit ones."""
+        return years_held(self.rows(), among)
+
     def missing(self, offered: Collection[int]) -> list[int]:
         """Those of the offered years of which the table holds no row, ascending."""
-        return sorted(set(offered) - years_held(self.rows(), offered))
+        return sorted(set(offered) - self.years(offered))
 
     def add_years(
         self, rows: DataFrame, years: Collection[int], on_year: YearListener = lambda year: None
@@ -79,14 +84,14 @@ class FolderTable(Table):
         chosen = [folders[year] for year in years if year in folders]
         return self.dataset.from_table(self._scan(*chosen) if chosen else self._empty())
 
-    def missing(self, offered: Collection[int]) -> list[int]:
+    def years(self, among: Collection[int] | None = None) -> set[int]:
         """Answer from the folder listing; no data file is opened."""
-        folders = self._folders()
-        return sorted(
+        wanted = range(FIRST_YEAR, LAST_YEAR + 1) if among is None else among
+        return {
             year
-            for year in set(offered)
-            if year not in folders or not storage.holds_data(self.spark, folders[year])
-        )
+            for year, folder in self._folders().items()
+            if year in wanted and storage.holds_data(self.spark, folder)
+        }
 
     def append(self, rows: DataFrame) -> None:
         self.dataset.to_table(rows).write.mode("append").partitionBy("year").parquet(self.path)

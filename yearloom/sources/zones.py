@@ -11,8 +11,9 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from yearloom.datasets import Dataset
 from yearloom.functions.years import year_of
@@ -69,7 +70,42 @@ class RawZone:
         empty fields are null, extra ones are ignored, and ``year`` is null unless the first
         field is a year. Cells stay text, so that ``12.0`` is not lost to an integer schema.
         """
-        fields = self._fields(years).toDF("year_text", "label", "cell", "ragged_line", "folder_year")
+        folders = self.folders()
+        chosen = sorted(folders if years is None else years)
+        if absent := [year for year in chosen if year not in folders]:
+            raise FileNotFoundError(f"{self.root} has no folder for {absent}")
+        keyed = [year for year in chosen if folders[year].endswith(f"={year}")]
+        scans = [
+            self._scan(self.spark.read, [folders[year]]).withColumn("folder_year", F.lit(year))
+            for year in chosen
+            if year not in keyed
+        ]
+        if keyed:
+            scans.append(self._scan(self.spark.read, [folders[year] for year in keyed], keyed=True))
+        nothing = f"{self._texts}, folder_year int"
+        return self._parsed(union_all(scans or [small_frame(self.spark, [], nothing)]))
+
+    def stream(self) -> DataFrame:
+        """The parsed lines of the ``folder_year=`` folders, as their files land."""
+        folders = storage.join(self.root, f"{_FOLDER_PREFIX}*")
+        return self._parsed(self._scan(self.spark.readStream, folders, keyed=True))
+
+    @property
+    def _texts(self) -> str:
+        return ", ".join(f"`{name}` string" for name in (*self.dataset.columns, "ragged_line"))
+
+    def _scan(
+        self, reader: DataFrameReader | DataStreamReader, path: str | list[str], keyed: bool = False
+    ) -> DataFrame:
+        if keyed:
+            reader = reader.schema(f"{self._texts}, folder_year int").option("basePath", self.root)
+        else:
+            reader = reader.schema(self._texts)
+        options = {"multiLine": self.multiline, "columnNameOfCorruptRecord": "ragged_line"}
+        return reader.options(**CSV_DIALECT, **options).csv(path)
+
+    def _parsed(self, scan: DataFrame) -> DataFrame:
+        fields = scan.toDF("year_text", "label", "cell", "ragged_line", "folder_year")
         rewritten = F.to_csv(F.struct("year_text", "label", "cell"), CSV_DIALECT)
         lines = fields.select(
             F.lit(self.dataset.name).alias("dataset"),
@@ -82,32 +118,6 @@ class RawZone:
         )
         return lines.where(F.col("year").isNotNull() | (F.trim("line") != ""))
 
-    def _fields(self, years: Iterable[int] | None) -> DataFrame:
-        folders = self.folders()
-        chosen = sorted(folders if years is None else years)
-        if absent := [year for year in chosen if year not in folders]:
-            raise FileNotFoundError(f"{self.root} has no folder for {absent}")
-        texts = ", ".join(f"`{name}` string" for name in (*self.dataset.columns, "ragged_line"))
-        if not chosen:
-            return small_frame(self.spark, [], f"{texts}, folder_year int")
-
-        def scan(schema: str, paths: list[str], **options: str) -> DataFrame:
-            reader = self.spark.read.schema(schema).options(**CSV_DIALECT, **options)
-            return reader.csv(
-                paths, multiLine=self.multiline, columnNameOfCorruptRecord="ragged_line"
-            )
-
-        keyed = [year for year in chosen if folders[year].endswith(f"={year}")]
-        scans = [
-            scan(texts, [folders[year]]).withColumn("folder_year", F.lit(year))
-            for year in chosen
-            if year not in keyed
-        ]
-        if keyed:
-            paths = [folders[year] for year in keyed]
-            scans.append(scan(f"{texts}, folder_year int", paths, basePath=self.root))
-        return union_all(scans)
-
 
 @dataclass(frozen=True)
 class CuratedZone:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yearloom.datasets import Dataset
-from yearloom.functions.years import year_array
+from yearloom.functions.years import years_by_dataset
 from yearloom.operators import deliveries
 from yearloom.operators.keys import years_held
 from yearloom.operators.staged import is_known
@@ -62,7 +62,7 @@ def alert_new_years(
     headed = deliveries.with_header(files.where(is_known(stored)))
     year = F.explode(_new_years(files.sparkSession, stored, runner)).alias("year")
     offers = headed.select("dataset", "file_path", year)
-    return [runner.append_first_seen("alerts", offers, offers.columns, target)]
+    return [runner.append_first_seen("alerts", offers, target)]
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:
@@ -87,8 +87,7 @@ def drop_resent(files: DataFrame, target: str, runner: StreamRunner) -> list[Str
         F.sha2("content", 256).alias("content_sha256"),
         F.octet_length("content").cast("bigint").alias("content_bytes"),
     )
-    keys = ["file_path", "issued_at", "content_sha256"]
-    return [runner.append_first_seen("editions", editions, keys, target)]
+    return [runner.append_first_seen("editions", editions, target)]
 
 
 def read_editions(spark: SparkSession, target: str) -> DataFrame:
@@ -135,5 +134,4 @@ def _new_years(
         years = for_each(spark, years_held, stored.values())
         held = {dataset.name: sorted(found) for dataset, found in zip(stored, years)}
         baseline.write(small_frame(spark, held.items(), "dataset string, years array<int>"))
-    by_dataset = F.map_from_arrays(F.lit(list(held)), F.array(*map(year_array, held.values())))
-    return F.array_except("year_columns.year", by_dataset[F.col("dataset")])
+    return F.array_except("year_columns.year", years_by_dataset(held))

@@ -1,4 +1,4 @@
-"""Jobs on a stream of raw-zone lines."""
+"""Jobs on a stream of parsed raw-zone lines, from ``RawZone.stream`` or ``parse_lines``."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yearloom.datasets import DATASETS, Dataset
 from yearloom.functions.cells import count_of
-from yearloom.operators.staged import accepted_rows, parse_lines, rejected_lines
+from yearloom.operators.staged import accepted_rows, judge_lines, rejected_lines
 from yearloom.sources import storage
 from yearloom.streaming.runner import StreamRunner, latest_updates, read_output
 
@@ -18,20 +18,20 @@ _PROGRESS_SCHEMA = (
 )
 
 
-def publish_lines(lines: DataFrame, target: str, runner: StreamRunner) -> list[StreamingQuery]:
-    """Clean lines into ``<target>/<dataset>/year=...``, and rejects into ``<target>/quarantine``."""
-    parsed = parse_lines(lines)
+def publish_lines(parsed: DataFrame, target: str, runner: StreamRunner) -> list[StreamingQuery]:
+    """Clean lines into ``<target>/<dataset>/year=...``; rejects go to ``<target>/quarantine``."""
+    judged = judge_lines(parsed)
     tables = [
         runner.append(
             dataset.name,
-            dataset.to_table(accepted_rows(parsed, dataset)),
+            dataset.to_table(accepted_rows(judged, dataset)),
             storage.join(target, dataset.name),
             ["year"],
         )
         for dataset in DATASETS
     ]
     quarantine = storage.join(target, "quarantine")
-    return [*tables, runner.append("quarantine", rejected_lines(parsed), quarantine)]
+    return [*tables, runner.append("quarantine", rejected_lines(judged), quarantine)]
 
 
 def read_published(spark: SparkSession, target: str, dataset: Dataset) -> DataFrame:
@@ -40,10 +40,10 @@ def read_published(spark: SparkSession, target: str, dataset: Dataset) -> DataFr
     return dataset.from_table(table)
 
 
-def track_progress(lines: DataFrame, target: str, runner: StreamRunner) -> list[StreamingQuery]:
+def track_progress(parsed: DataFrame, target: str, runner: StreamRunner) -> list[StreamingQuery]:
     """Keep count of each raw folder's accepted and rejected lines, its gaps and its total."""
     accepted = F.col("year").isNotNull()
-    counted = parse_lines(lines).withColumn("count", F.when(accepted, count_of(F.col("cell"))))
+    counted = parsed.withColumn("count", F.when(accepted, count_of(F.col("cell"))))
     totals = counted.groupBy(_FOLDER).agg(
         F.count_if(accepted).alias("accepted"),
         F.count_if(~accepted).alias("rejected"),

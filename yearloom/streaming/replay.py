@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from yearloom.operators.staged import parse_lines
 from yearloom.session import shuffle_partitions, task_count
 from yearloom.sources import storage
 from yearloom.streaming.runner import StreamRunner, await_all
@@ -34,8 +35,12 @@ def replay_files(files: DataFrame, job: StreamJob, waves: int = 3) -> None:
 
 
 def replay_lines(lines: DataFrame, job: StreamJob, waves: int = 3) -> None:
-    """Replay raw-zone lines, which carry no time of arrival, in about equal waves."""
-    _replay(lines, F.pmod(F.xxhash64("object_id", "line_no"), F.lit(waves)), job)
+    """Replay raw-zone lines in about equal waves. The job gets them parsed.
+
+    Lines carry no time of arrival, so their position decides which wave they come in.
+    """
+    wave = F.pmod(F.xxhash64("object_id", "line_no"), F.lit(waves))
+    _replay(lines, wave, lambda stream, runner: job(parse_lines(stream), runner=runner))
 
 
 def _replay(rows: DataFrame, wave: Column, job: StreamJob) -> None:

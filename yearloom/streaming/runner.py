@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from yearloom.operators.chunks import without_nearby_copies
 from yearloom.session import small_frame
 from yearloom.sources import storage
 
@@ -42,12 +43,10 @@ class StreamRunner:
         writer = rows.writeStream.format("parquet").option("path", path)
         return self._start(name, rows, writer.partitionBy(*partition_by))
 
-    def append_first_seen(
-        self, name: str, rows: DataFrame, keys: Sequence[str], path: str
-    ) -> StreamingQuery:
-        """Append each key once. There is no watermark, so a copy is known however late it comes."""
+    def append_first_seen(self, name: str, rows: DataFrame, path: str) -> StreamingQuery:
+        """Append each distinct row once. Without a watermark, no copy is too late to be known."""
         with _settings(rows.sparkSession, _STATE_ON_DISK):
-            return self.append(name, rows.dropDuplicates(list(keys)), path)
+            return self.append(name, without_nearby_copies(rows).dropDuplicates(), path)
 
     def each_batch(
         self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]
