@@ -9,6 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.frames import has_rows
 from yearloom.functions.numbers import row_median
 from yearloom.models.levels import to_count_scale, usable_counts
 from yearloom.operators.columns import computed_once, replaced_once
@@ -52,11 +53,12 @@ def _fit(counts: DataFrame, names: list[str]) -> list[float]:
         return []
     *history, target = names
     complete = counts.dropna(subset=target).dropna("all", subset=history)
-    if complete.isEmpty():
+    if not has_rows(complete):
         return []
     rows, shape, latest = _with_shape(complete, history, len(history) - 1)
     examples = rows.select(
-        array_to_vector(F.array(*shape)).alias("features"), (F.log1p(target) - latest).alias("label")
+        array_to_vector(F.array(*shape)).alias("features"),
+        (F.log1p(target) - latest).alias("label"),
     )
     # Unlike LinearRegression, this estimator does not read the examples again for a summary.
     regression = GeneralizedLinearRegression(regParam=_RIDGE, fitIntercept=False)

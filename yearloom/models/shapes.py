@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.frames import has_rows, small_frame
 from yearloom.functions.numbers import row_mean
 from yearloom.models.levels import row_levels
 from yearloom.operators.columns import computed_once
-from yearloom.session import small_frame
 from yearloom.sources.sheets import Sheet
 from yearloom.sources.storage import materialize
 
@@ -20,14 +20,14 @@ def trend_shapes(sheet: Sheet) -> DataFrame:
     names = sheet.year_names
     labels = row_levels(sheet).where(F.col("label") != "").groupBy("label")
     means = labels.agg(*(F.avg(name).alias(name) for name in names)).dropna()
-    centred = computed_once(means, average=row_mean(names))
-    return centred.select("label", *((F.col(name) - F.col("average")).alias(name) for name in names))
+    centred = {name: F.col(name) - F.col("average") for name in names}
+    return computed_once(means, average=row_mean(names)).withColumns(centred).drop("average")
 
 
 def cluster_shapes(sheet: Sheet, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Cluster the shapes by k-means: ``label, cluster_no, distance`` to the cluster's mean."""
     shapes, names = materialize(trend_shapes(sheet)), sheet.year_names
-    if shapes.isEmpty():
+    if not has_rows(shapes):
         return small_frame(shapes.sparkSession, [], "label string, cluster_no int, distance double")
     points = shapes.withColumn("features", array_to_vector(F.array(*names)))
     k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_no")

@@ -55,6 +55,19 @@ def salted_lookup(
     return salted.join(answers, [*keys, _SALT], "left").drop(_SALT)
 
 
+def short_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    broadcast_rows: int = 100_000,
+) -> DataFrame:
+    """The same for a lookup of a few numbers per key: broadcast if it proves short, else salted."""
+    if lookup.count() <= broadcast_rows:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    return salted_lookup(rows, lookup, keys, spread_by)
+
+
 def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
     """Emit each row as often as its column ``times`` says, without that column.
 

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.datasets import Dataset
-from yearloom.functions.labels import null_if_empty
 from yearloom.functions.years import year_array
-from yearloom.operators.keys import years_held
 from yearloom.reports.breakdowns import dashboard_charts
 from yearloom.sources import storage
 from yearloom.sources.derived import VersionedTable
-from yearloom.sources.sheets import CSV_DIALECT, Sheet, column_named, read_csv_text, read_header
+from yearloom.sources.sheets import CSV_DIALECT, column_named, read_csv_text, read_header
 
 GAP = "NA"
 MAX_SHEET_YEARS = 10_000
@@ -52,56 +50,3 @@ def publish_dashboard(
     """Store the dashboard's series as the next version of its extract, and return them."""
     with storage.scratch_folder(extract.spark) as scratch:
         return extract.write(dashboard_charts(accidents, fatalities, scratch))
-
-
-def build_summary(rows: DataFrame, summary: VersionedTable) -> None:
-    """Summarize long rows per label.
-
-    Each row of the summary lists the years that went into it, and rows without a label get one as
-    well. The summary thus knows by itself which years it covers.
-    """
-    summary.write(_merged(_per_year(rows)))
-
-
-def refresh_summary(sheet: Sheet, summary: VersionedTable) -> list[int]:
-    """Merge in the sheet's years that the summary lacks, and return them.
-
-    The warehouse table is not read. With no new year, nothing is written.
-    """
-    held = summary.read()
-    covered = years_held(held.select(F.explode("years").alias("year")), sheet.years)
-    new_years = [year for year in sheet.years if year not in covered]
-    if new_years:
-        summary.write(_merged(held.unionByName(_per_year(sheet.figures(new_years)))))
-    return new_years
-
-
-def read_summary(summary: VersionedTable) -> DataFrame:
-    """Per label: its first and last year, and its numbers of years, rows and the total."""
-    labelled = summary.read().where(F.col("label").isNotNull())
-    return labelled.select(
-        "label",
-        F.array_min("years").alias("first_year"),
-        F.array_max("years").alias("last_year"),
-        F.size("years").alias("year_count"),
-        "row_count",
-        "total",
-    )
-
-
-def _per_year(rows: DataFrame) -> DataFrame:
-    totals = (
-        rows.where(F.col("year").isNotNull())
-        .groupBy(null_if_empty(F.col("label")).alias("label"), "year")
-        .agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum("figure")).alias("total"))
-    )
-    return totals.select("label", F.array("year").alias("years"), "row_count", "total")
-
-
-def _merged(parts: DataFrame) -> DataFrame:
-    """Add up summaries of different years; a label has at most one part per year."""
-    return parts.groupBy("label").agg(
-        F.sort_array(F.flatten(F.collect_list("years"))).alias("years"),
-        F.sum("row_count").alias("row_count"),
-        F.sum("total").alias("total"),
-    )

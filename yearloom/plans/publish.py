@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.datasets import Dataset, dataset_named
+from yearloom.frames import has_rows, small_frame
 from yearloom.functions.cells import CellReader, filled_count
 from yearloom.functions.years import years_by_dataset
 from yearloom.operators.staged import accepted_rows, is_known, judge_lines, rejected_lines
 from yearloom.operators.tally import Tally, YearsNotLanded, tally_years
 from yearloom.plans.load import append_missing_years
-from yearloom.session import for_each, in_parallel, small_frame
+from yearloom.session import for_each, in_parallel
 from yearloom.sources import storage
 from yearloom.sources.lake import Lake
-from yearloom.sources.warehouse import FolderTable, Table
+from yearloom.sources.warehouse import PartitionedTable, Table
 
 Outcome = TypeVar("Outcome")
 
@@ -47,14 +48,14 @@ def publish_year(
     """
     dataset = dataset_named(dataset)
     table = table or lake.table(dataset)
-    if replace and not isinstance(table, FolderTable):
-        raise TypeError("only a table with a folder per year can have a year replaced")
+    if replace and not isinstance(table, PartitionedTable):
+        raise TypeError("only a table that is partitioned by year can have a year replaced")
     lines = lake.raw(dataset).read([year])
     judged = judge_lines(lines, [dataset], own_folder_only=replace, read_cell=read_cell)
     accepted = accepted_rows(judged, dataset)
 
     def publish() -> DataFrame:
-        if accepted.isEmpty():
+        if not has_rows(accepted):
             return accepted.drop("folder_year").limit(0)
         curated = lake.curated(dataset)
         curated.write(accepted, files_per_year)

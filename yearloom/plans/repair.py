@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.frames import has_rows
 from yearloom.functions.numbers import array_gcd
 from yearloom.operators.keys import rows_of_missing_pairs
 from yearloom.operators.skew import repeat_rows
@@ -17,12 +18,12 @@ from yearloom.operators.tally import differing_years, tally_years
 from yearloom.session import for_each
 from yearloom.sources import storage
 from yearloom.sources.sheets import Sheet
-from yearloom.sources.warehouse import FolderTable, Table
+from yearloom.sources.warehouse import FolderTable, PartitionedTable, Table
 
 log = logging.getLogger(__name__)
 
 
-def reload_drifted(sheet: Sheet, table: FolderTable) -> dict[int, str]:
+def reload_drifted(sheet: Sheet, table: PartitionedTable) -> dict[int, str]:
     """Rewrite the years whose rows differ from the sheet's; years that it lacks are left alone.
 
     Returns ``added``, ``replaced`` or ``kept`` for each year of the sheet. The two sides are
@@ -43,12 +44,12 @@ def append_missing_pairs(sheet: Sheet, table: Table) -> DataFrame:
     Returns the appended rows. They are fixed before the append, which changes what is absent.
     """
     rows = storage.materialize(rows_of_missing_pairs(sheet, table.rows(sheet.years)))
-    if not rows.isEmpty():
+    if has_rows(rows):
         table.append(rows)
     return rows
 
 
-def undo_repeats(table: FolderTable) -> dict[int, int]:
+def undo_repeats(table: PartitionedTable) -> dict[int, int]:
     """Reduce years that were appended several times to one copy; returns how often each was.
 
     Equal rows are normal in these tables, so dropping duplicates would lose data. A year that was

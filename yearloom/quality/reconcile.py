@@ -11,12 +11,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.frames import small_frame, union_all
 from yearloom.functions.cells import count_of
 from yearloom.functions.labels import null_if_empty
 from yearloom.functions.years import year_array
 from yearloom.operators.keys import years_held
 from yearloom.operators.staged import accepted_rows, is_data_line, judge_lines
-from yearloom.session import small_frame, union_all
 from yearloom.sources.sheets import Sheet
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from yearloom.datasets import ACCIDENTS, FATALITIES, Dataset
 from yearloom.operators.keys import years_held
 from yearloom.operators.staged import line_faults, parse_lines
-from yearloom.quality import anomalies, cleaning, reconcile
+from yearloom.quality import anomalies, cleaning, health, reconcile
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake, per_dataset
 
@@ -16,7 +16,8 @@ from yearloom.queries.tables import Tables, new_lake, per_dataset
 def staged_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine and list the raw lines that a lenient read would mangle, zero or misfile."""
     faults = line_faults(parse_lines(Tables(spark, data_dir).lines()))
-    return new_lake(spark).quarantine("lines", faults).select("object_id", "line_no", "line", "fault")
+    quarantined = new_lake(spark).quarantine("lines", faults)
+    return quarantined.select("object_id", "line_no", "line", "fault")
 
 
 STAGED_LINE_FAULTS_SQL = f"""
@@ -36,14 +37,17 @@ FROM lines WHERE fault IS NOT NULL
 def reconcile_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each sheet with its table by rows and total per year."""
     tables = Tables(spark, data_dir)
-    return per_dataset(
-        spark, lambda dataset: reconcile.compare_years(tables.sheet(dataset), tables.stored(dataset))
-    )
+
+    def compared(dataset: Dataset) -> DataFrame:
+        return reconcile.compare_years(tables.sheet(dataset), tables.stored(dataset))
+
+    return per_dataset(spark, compared)
 
 
 RECONCILE_YEARS_SQL = f"""
 WITH {sql.CELLS}, {sql.OFFERED}, {sql.HELD}, sheet_side AS (
-  SELECT dataset, year, count(sl_no) AS source_rows, coalesce(sum(figure), 0)::BIGINT AS source_total
+  SELECT dataset, year, count(sl_no) AS source_rows,
+    coalesce(sum(figure), 0)::BIGINT AS source_total
   FROM offered LEFT JOIN cells USING (dataset, year) GROUP BY ALL),
 table_side AS (
   SELECT dataset, year, count(*) AS stored_rows, coalesce(sum(figure), 0)::BIGINT AS stored_total
@@ -57,6 +61,27 @@ FROM sheet_side FULL JOIN table_side USING (dataset, year)
 """
 
 
+def stored_year_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find doubled, partial, zeroed and overflowed years in both tables without their sheets."""
+    tables = Tables(spark, data_dir)
+    return per_dataset(spark, lambda dataset: health.year_health(tables.stored(dataset)))
+
+
+STORED_YEAR_HEALTH_SQL = f"""
+WITH {sql.HELD}
+SELECT dataset, year, count(*) AS row_count, count(*) FILTER (figure = 0) AS zeros,
+  count(*) - count(figure) AS nulls,
+  count(*) FILTER (figure IN (-2147483648, 2147483647)) AS clamped,
+  median(count(*)::DOUBLE) OVER (PARTITION BY dataset) AS usual_rows,
+  CASE WHEN count(*) FILTER (figure <> 0) = 0 THEN 'zeroed'
+    WHEN 4 * row_count > 5 * usual_rows THEN 'repeated'
+    WHEN 4 * row_count < 3 * usual_rows THEN 'partial'
+    WHEN clamped > 0 THEN 'overflowed'
+    ELSE 'sound' END AS verdict
+FROM held WHERE year BETWEEN 0 AND 9999 GROUP BY dataset, year
+"""
+
+
 def zone_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each year got from sheet through raw zone to table, and what has to happen next."""
     tables = Tables(spark, data_dir)
@@ -245,6 +270,6 @@ QUALIFY sl_no > first_sl_no
 
 
 def audit_sample_per_year(spark: SparkSession, data_dir: str, per_year: int = 200) -> DataFrame:
-    """A repeatable random sample of each year's cells, for checking against the original returns."""
+    """A repeatable random sample of each year's cells, to check against the original returns."""
     sheet = Tables(spark, data_dir).sheet(ACCIDENTS)
     return anomalies.sample_cells(sheet, per_year).withColumnRenamed("label", sheet.label_column)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, FATALITIES
+from yearloom.frames import union_all
 from yearloom.functions.cells import without_markers
 from yearloom.operators.keys import years_to_load
 from yearloom.quality import profiles
 from yearloom.queries import sql
 from yearloom.queries.tables import SHEET_TABLES, STORED_TABLES, Tables, per_dataset
-from yearloom.session import union_all
 
 
 def missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,8 @@ def missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSING_YEARS_SQL = f"""
 WITH {sql.OFFERED}, {sql.HELD}
-SELECT dataset, year, (row_number() OVER (PARTITION BY dataset ORDER BY year))::INTEGER AS load_order
+SELECT dataset, year,
+  (row_number() OVER (PARTITION BY dataset ORDER BY year))::INTEGER AS load_order
 FROM offered ANTI JOIN held USING (dataset, year)
 """
 

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, FATALITIES, Dataset
+from yearloom.frames import small_frame
 from yearloom.plans.load import APPENDED, PARQUET_WRITTEN, RAW_WRITTEN, backfill, load_missing_years
 from yearloom.quality.reconcile import year_totals
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake, per_dataset
-from yearloom.session import in_parallel, small_frame
+from yearloom.session import in_parallel
+from yearloom.sources import storage
 from yearloom.sources.sheets import read_sheet, write_sheet
 
 
@@ -41,7 +43,7 @@ FROM loaded WHERE dataset = 'people-killed'
 
 
 def first_load_without_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both sheets into an empty warehouse; report rows, total and zero-filled cells by year."""
+    """Load both sheets into an empty warehouse; report rows, total and filled gaps by year."""
     tables, lake = Tables(spark, data_dir), new_lake(spark)
 
     def load(dataset: Dataset) -> DataFrame:
@@ -103,13 +105,14 @@ SELECT dataset, year, nullif(label, '') AS label, {sql.whole("cell")} AS figure
 def _load_from_csv(tables: Tables, dataset: Dataset) -> DataFrame:
     """Run the load as it runs every month: on the sheet in CSV form, against a filled table."""
     spark, lake = tables.spark, new_lake(tables.spark)
-    sheet_path = lake.path(dataset.name, "sheet")
-    table, _ = in_parallel(
-        spark,
-        lambda: tables.copy_stored(dataset, lake),
-        lambda: write_sheet(tables.sheet(dataset), sheet_path),
-    )
-    load_missing_years(read_sheet(spark, sheet_path, dataset, multiline=True), lake, table)
+    with storage.scratch_folder(spark) as scratch:
+        sheet_path = storage.join(scratch, "sheet")
+        table, _ = in_parallel(
+            spark,
+            lambda: tables.copy_stored(dataset, lake),
+            lambda: write_sheet(tables.sheet(dataset), sheet_path),
+        )
+        load_missing_years(read_sheet(spark, sheet_path, dataset, multiline=True), lake, table)
     return table.read()
 
 

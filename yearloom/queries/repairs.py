@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, FATALITIES, Dataset
+from yearloom.frames import small_frame
 from yearloom.plans import repair
 from yearloom.quality.reconcile import year_totals
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake, per_dataset
-from yearloom.session import small_frame
 
 
 def reload_drifted_years(spark: SparkSession, data_dir: str) -> DataFrame:

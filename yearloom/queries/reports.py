@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.datasets import ACCIDENTS, FATALITIES, Dataset
 from yearloom.plans import extracts
+from yearloom.plans.summary import build_summary, refresh_summary
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake
 from yearloom.reports import breakdowns, rankings, trends
@@ -76,7 +77,8 @@ COLLISION_TYPE_SHARES_SQL = """
 SELECT *, people_killed / nullif(sum(people_killed) OVER (PARTITION BY year), 0)::DOUBLE AS share
 FROM (
   SELECT year,
-    nullif(trim(regexp_replace(lower(type_of_collision), ' +', ' ', 'g'), ' '), '') AS collision_type,
+    nullif(trim(regexp_replace(lower(type_of_collision), ' +', ' ', 'g'), ' '), '')
+      AS collision_type,
     coalesce(sum(people_killed), 0)::BIGINT AS people_killed
   FROM stored_fatalities WHERE year IS NOT NULL GROUP BY ALL)
 """
@@ -151,9 +153,9 @@ def refresh_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the stored accidents per state, then merge in only the sheet's new years."""
     tables = Tables(spark, data_dir)
     summary = VersionedTable(spark, new_lake(spark).path("state_summary"))
-    extracts.build_summary(tables.stored(ACCIDENTS), summary)
-    extracts.refresh_summary(tables.sheet(ACCIDENTS), summary)
-    return ACCIDENTS.rename(extracts.read_summary(summary))
+    build_summary(tables.stored(ACCIDENTS), summary)
+    refresh_summary(tables.sheet(ACCIDENTS), summary)
+    return ACCIDENTS.rename(summary.read())
 
 
 REFRESH_STATE_SUMMARY_SQL = f"""

@@ -28,7 +28,7 @@ def whole(cell: str) -> str:
 
 def strict(cell: str) -> str:
     """The cell as an integer schema reads it."""
-    return f"CASE WHEN regexp_full_match({cell}, '[+-]?[0-9]+') THEN try_cast({cell} AS INTEGER) END"
+    return f"CASE WHEN regexp_full_match({cell}, '[+-]?[0-9]+') THEN try_cast({cell} AS INT) END"
 
 
 def fields(record: str) -> str:
@@ -58,7 +58,8 @@ OFFERED = """offered AS (
 
 HELD = """held AS (
   SELECT 'state' AS dataset, year, state_ut AS label, accident AS figure FROM stored_accidents
-  UNION ALL SELECT 'people-killed', year, type_of_collision, people_killed FROM stored_fatalities)"""
+  UNION ALL
+  SELECT 'people-killed', year, type_of_collision, people_killed FROM stored_fatalities)"""
 
 LOADED = f"""{CELLS}, {HELD}, loaded AS (
   SELECT * FROM held

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, DATASETS, FATALITIES, Dataset
+from yearloom.frames import union_all
 from yearloom.operators.staged import LINES_SCHEMA
-from yearloom.session import for_each, union_all
+from yearloom.session import for_each
 from yearloom.sources import storage
 from yearloom.sources.inbox import FILES_SCHEMA
 from yearloom.sources.lake import Lake

@@ -6,38 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, FATALITIES
+from yearloom.frames import small_frame, union_all
 from yearloom.functions.labels import folded, null_if_empty
-from yearloom.operators.skew import with_group_totals
+from yearloom.operators.skew import short_lookup, with_group_totals
 from yearloom.operators.spelling import spelling_groups
 from yearloom.reports.trends import label_totals, overview
-from yearloom.session import union_all
 from yearloom.sources.storage import materialize
 
 
 def subtotals(rows: DataFrame, label_name: str = "label") -> DataFrame:
-    """Rows and totals by year and label, by year, by label and overall, told apart by ``grain``.
-
-    The coarser grains are summed from the finest one, whose shuffle Spark reuses. A cube would
-    expand every input row four times.
-    """
-    finest = rows.groupBy("year", "label").agg(
-        F.count("*").alias("row_count"), F.zeroifnull(F.sum("figure")).alias("total")
+    """Rows and totals by year and label, by year, by label and overall, told apart by ``grain``."""
+    grains = F.lit([f"year_{label_name}", "year", label_name, "all"])
+    # A row that counts for nothing gives an empty table its overall line.
+    blank = small_frame(rows.sparkSession, [(None,)], "counted boolean")
+    cube = union_all([rows.withColumn("counted", F.lit(True)), blank]).cube("year", "label")
+    totals = cube.agg(
+        F.get(grains, F.grouping_id().cast("int")).alias("grain"),
+        F.count("counted").alias("row_count"),
+        F.zeroifnull(F.sum("figure")).alias("total"),
     )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("row_count", "total")]
-    grains = {
-        f"year_{label_name}": finest,
-        "year": finest.groupBy("year").agg(*sums),
-        label_name: finest.groupBy("label").agg(*sums),
-        "all": finest.agg(*sums),
-    }
-    return union_all(part.select(F.lit(name).alias("grain"), "*") for name, part in grains.items())
+    shown = totals.select("grain", "year", "label", "row_count", "total")
+    return shown.where((F.col("row_count") > 0) | (F.col("grain") == "all"))
 
 
 def folded_shares(rows: DataFrame) -> DataFrame:
     """Each label's ``figure`` and ``share`` of the year, with case and spacing folded together."""
     as_typed = _sum_by(rows.where(F.col("year").isNotNull()), "year", "label")
     merged = _sum_by(as_typed.withColumn("label", folded(F.col("label"))), "year", "label")
-    return _with_share(merged, ["year"])
+    known = with_group_totals(merged, ["year"], "label", {"whole": (F.sum, F.col("figure"))})
+    return _with_share(known)
 
 
 def canonical_totals(rows: DataFrame) -> DataFrame:
@@ -75,12 +72,15 @@ def dashboard_charts(
     dated = stacked.where(F.col("year").isNotNull())
     labelled = dated.withColumn("label", null_if_empty(F.col("label")))
     finest = materialize(_sum_by(labelled, "dataset", "year", "label"), scratch)
-    years = _sum_by(finest, "dataset", "year")
+    years = materialize(_sum_by(finest, "dataset", "year"), scratch)
+    of_year = years.withColumnRenamed("figure", "whole")
+    # There is one row per dataset to broadcast.
+    of_dataset = F.broadcast(_sum_by(years, "dataset").withColumnRenamed("figure", "whole"))
     severity = overview(*(years.where(F.col("dataset") == d.name) for d in (ACCIDENTS, FATALITIES)))
     charts = {
-        "by_year_label": _with_share(finest, ["dataset", "year"]),
-        "by_label": _with_share(_sum_by(finest, "dataset", "label"), ["dataset"]),
-        "by_year": _with_share(years, ["dataset"], spread_by="year"),
+        "by_year_label": _with_share(short_lookup(finest, of_year, ["dataset", "year"], ["label"])),
+        "by_label": _with_share(_sum_by(finest, "dataset", "label").join(of_dataset, "dataset")),
+        "by_year": _with_share(years.join(of_dataset, "dataset")),
         "killed_per_100": severity.select("year", F.col("killed_per_100").alias("figure")).dropna(),
     }
     series = union_all(chart.withColumn("chart", F.lit(name)) for name, chart in charts.items())
@@ -93,6 +93,5 @@ def _sum_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.zeroifnull(F.sum("figure")).alias("figure"))
 
 
-def _with_share(rows: DataFrame, keys: list[str], spread_by: str = "label") -> DataFrame:
-    known = with_group_totals(rows, keys, spread_by, {"whole": (F.sum, F.col("figure"))})
-    return known.withColumn("share", F.try_divide("figure", "whole")).drop("whole")
+def _with_share(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("share", F.try_divide("figure", "whole")).drop("whole")

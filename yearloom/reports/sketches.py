@@ -62,7 +62,7 @@ def figure_percentiles(rows: DataFrame, fractions: Mapping[str, float]) -> DataF
 
 
 def heavy_labels(rows: DataFrame, share: float = 0.01) -> DataFrame:
-    """``label, estimated_rows`` of every label with ``share`` of the rows, and none below half that.
+    """``label, estimated_rows`` of all labels with ``share`` of the rows; none below half that.
 
     The sketches of the scan's tasks are merged in two levels, so no task reads all of them.
     """
@@ -74,7 +74,8 @@ def heavy_labels(rows: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy("part")
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
     )
-    merged = parts.agg(
+    # An aggregate without groups would make a task that has no sketch emit one, and Spark fails.
+    merged = parts.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters)).alias("sketch"),
     )

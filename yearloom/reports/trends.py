@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearloom.frames import union_all
 from yearloom.operators.keys import years_held
-from yearloom.session import union_all
 from yearloom.sources.sheets import Sheet
 
 

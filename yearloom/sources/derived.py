@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.session import small_frame
+from yearloom.frames import small_frame
 from yearloom.sources import storage
 
 

@@ -49,10 +49,13 @@ class Lake:
         return FolderTable(self.spark, dataset, self.path(dataset.name, "table"))
 
     def quarantine(self, kind: str, rejects: DataFrame) -> DataFrame:
-        """Set rejects aside in a folder of this run's own, and return them as stored."""
+        """Set rejects aside in a folder of this run's own, and return them as stored.
+
+        Nearly every task of a scan finds a few, so they are rebalanced into files of a useful size.
+        """
         run = f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
         folder = storage.new_folder(self.spark, self.path("quarantine", kind), run)
-        rejects.write.parquet(folder)
+        rejects.hint("rebalance").write.parquet(folder)
         return self.spark.read.schema(rejects.schema).parquet(folder)
 
     def quarantined(self, kind: str) -> DataFrame:

@@ -6,6 +6,7 @@ import csv
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -135,7 +136,12 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
     Spark's own header reading renames repeats, which turns ``2018, 2018`` into ``20182, 20183``.
     """
-    lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    try:
+        lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"{path} does not exist") from error
+        raise
     first = lines.where(F.trim("value") != "").first()
     return next(csv.reader([first.value.removeprefix("\ufeff")])) if first else []
 
@@ -154,7 +160,12 @@ def read_csv_text(
         names.append(f"_c{position}" if taken or not name else name)
     schema = StructType([StructField(name, StringType()) for name in names])
     reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    return reader.csv(path, multiLine=multiline, enforceSchema=names != header)
+    rows = reader.csv(path, multiLine=multiline, enforceSchema=names != header)
+    if not multiline:
+        return rows
+    # Spark skips lines of nothing but spaces only when it reads line by line.
+    first, *others = map(column_named, names)
+    return rows.where(~F.trim(first).eqNullSafe("") | F.coalesce(*others, F.lit(None)).isNotNull())
 
 
 def read_sheet(spark: SparkSession, path: str, dataset: Dataset, multiline: bool = False) -> Sheet:

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.datasets import Dataset
+from yearloom.frames import small_frame
 from yearloom.functions.years import FIRST_YEAR, LAST_YEAR
 from yearloom.operators.keys import years_held
-from yearloom.session import small_frame
 from yearloom.sources import storage
 from yearloom.sources.layout import in_files_per_year
 
@@ -67,7 +67,16 @@ class Table(ABC):
 
 
 @dataclass(frozen=True)
-class FolderTable(Table):
+class PartitionedTable(Table):
+    """A table that keeps its years apart, so that each can be replaced on its own."""
+
+    @abstractmethod
+    def replace_years(self, rows: DataFrame) -> None:
+        """Let the rows, which may be the table's own, replace all earlier rows of their years."""
+
+
+@dataclass(frozen=True)
+class FolderTable(PartitionedTable):
     """Parquet with one folder per year. Years can be added whole and replaced one by one."""
 
     path: str
@@ -80,7 +89,7 @@ class FolderTable(Table):
     def rows(self, years: Iterable[int] | None = None) -> DataFrame:
         if years is None:
             return super().rows()
-        folders = self._folders()
+        folders = self.folders()
         chosen = [folders[year] for year in years if year in folders]
         return self.dataset.from_table(self._scan(*chosen) if chosen else self._empty())
 
@@ -89,7 +98,7 @@ class FolderTable(Table):
         wanted = range(FIRST_YEAR, LAST_YEAR + 1) if among is None else among
         return {
             year
-            for year, folder in self._folders().items()
+            for year, folder in self.folders().items()
             if year in wanted and storage.holds_data(self.spark, folder)
         }
 
@@ -101,24 +110,28 @@ class FolderTable(Table):
     ) -> None:
         """Write all years out of sight in one job, then show each with a single rename.
 
-        A half-visible year would pass for a loaded one and never be completed.
+        A half-visible year would pass for a loaded one and never be completed. Where someone has
+        emptied a year's folder to have it loaded again, Spark swaps the new one in.
         """
         with storage.scratch_folder(self.spark, self.path) as scratch:
             hidden = FolderTable(self.spark, self.dataset, storage.join(scratch, "years"))
             hidden.append(rows)
-            for year, folder in hidden._folders().items():
-                storage.move_into_place(self.spark, folder, storage.join(self.path, f"year={year}"))
+            emptied = self.folders().keys() - self.years(years)
+            for year, folder in hidden.folders().items():
+                if year in emptied:
+                    self.replace_years(hidden.rows([year]))
+                else:
+                    target = storage.join(self.path, f"year={year}")
+                    storage.move_into_place(self.spark, folder, target)
                 on_year(year)
 
     def replace_years(self, rows: DataFrame, files_per_year: int | None = None) -> None:
-        """Let the rows replace all earlier rows of their years; other years' files stay.
-
-        The rows may be read from this table: folders are swapped after the last task has ended.
-        """
+        """Swap the years' folders after the last task has ended; other years' files stay."""
         arranged = in_files_per_year(self.dataset.to_table(rows), "year", files_per_year)
         storage.replacing_partitions(arranged, "year").parquet(self.path)
 
-    def _folders(self) -> dict[int, str]:
+    def folders(self) -> dict[int, str]:
+        """The folder of each year; that of the null year is not among them."""
         return storage.numbered_folders(self.spark, self.path, "year=")
 
     def _scan(self, *paths: str) -> DataFrame:
@@ -127,7 +140,7 @@ class FolderTable(Table):
 
 
 @dataclass(frozen=True)
-class CatalogTable(Table):
+class CatalogTable(PartitionedTable):
     """A table in the session's catalog, such as ``statistics.accidents``.
 
     A new one is created in ``format`` and partitioned by year; an existing one keeps its layout.
@@ -149,6 +162,23 @@ class CatalogTable(Table):
         else:
             named.write.saveAsTable(self.name, self.format, partitionBy="year", **self.options)
 
+    def replace_years(self, rows: DataFrame) -> None:
+        """Overwrite one named partition at a time; all rows must have a year.
+
+        Spark refuses that for a table that is not partitioned by year, whereas a dynamic overwrite
+        would silently empty such a table.
+        """
+        if not self.spark.catalog.tableExists(self.name):
+            self.append(rows)
+            return
+        with storage.scratch_folder(self.spark) as scratch:
+            staged = FolderTable(self.spark, self.dataset, storage.join(scratch, "years"))
+            staged.append(rows)
+            for year in staged.folders():
+                partition = f"{self.name} PARTITION (year = {year})"
+                fresh = self.dataset.to_table(staged.rows([year])).drop("year")
+                self.spark.sql(f"INSERT OVERWRITE {partition} BY NAME TABLE {{fresh}}", fresh=fresh)
+
 
 @dataclass(frozen=True)
 class ConnectorTable(Table):

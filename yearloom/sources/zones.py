@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from yearloom.datasets import Dataset
+from yearloom.frames import small_frame, union_all
 from yearloom.functions.years import year_of
-from yearloom.session import small_frame, union_all
+from yearloom.operators.columns import computed_once
 from yearloom.sources import storage
 from yearloom.sources.layout import in_files_per_year
 from yearloom.sources.sheets import CSV_DIALECT
@@ -86,9 +87,12 @@ class RawZone:
         return self._parsed(union_all(scans or [small_frame(self.spark, [], nothing)]))
 
     def stream(self) -> DataFrame:
-        """The parsed lines of the ``folder_year=`` folders, as their files land."""
-        folders = storage.join(self.root, f"{_FOLDER_PREFIX}*")
-        return self._parsed(self._scan(self.spark.readStream, folders, keyed=True))
+        """The parsed lines of all years, as their files land."""
+        folders = storage.join(self.root, f"{{{_FOLDER_PREFIX},}}[0-9]*")
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        year = F.substring_index(folder, "=", -1).try_cast("int")
+        scan = self._scan(self.spark.readStream, folders).withColumn("folder_year", year)
+        return self._parsed(scan.dropna(subset="folder_year"))
 
     @property
     def _texts(self) -> str:
@@ -107,15 +111,16 @@ class RawZone:
     def _parsed(self, scan: DataFrame) -> DataFrame:
         fields = scan.toDF("year_text", "label", "cell", "ragged_line", "folder_year")
         rewritten = F.to_csv(F.struct("year_text", "label", "cell"), CSV_DIALECT)
-        lines = fields.select(
+        lines = computed_once(fields, year=year_of(F.col("year_text"))).select(
             F.lit(self.dataset.name).alias("dataset"),
             "folder_year",
             F.coalesce("ragged_line", rewritten).alias("line"),
             "year_text",
-            year_of(F.col("year_text")).alias("year"),
+            "year",
             "label",
             "cell",
         )
+        # Testing the year first spares sound lines from being written out again.
         return lines.where(F.col("year").isNotNull() | (F.trim("line") != ""))
 
 

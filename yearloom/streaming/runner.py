@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from yearloom.frames import small_frame
 from yearloom.operators.chunks import without_nearby_copies
-from yearloom.session import small_frame
 from yearloom.sources import storage
 
 # State that grows with the data belongs on the executors' disks rather than on their heaps.
