@@ -15,9 +15,10 @@ from yearloom import Lake, build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    if running := SparkSession.getActiveSession():
-        return running
     settings = {
+        # Eight threads, and a second attempt for a task that fails, as on a cluster.
+        "spark.master": "local[8,2]",
+        "spark.default.parallelism": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows whether local timestamps are taken as written.

@@ -7,15 +7,19 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearloom import ACCIDENTS, Sheet
-from yearloom.session import small_frame
+from yearloom.frames import small_frame
+from yearloom.operators.staged import LINES_SCHEMA
 from yearloom.sources.inbox import FILES_SCHEMA
 
 
@@ -92,7 +96,10 @@ def _same_value(found, expected) -> bool:
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset."""
-    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+    return Counter(
+        tuple(tuple(value) if isinstance(value, list) else value for value in row)
+        for row in (rows.collect() if isinstance(rows, DataFrame) else rows)
+    )
 
 
 def long_rows(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
@@ -103,6 +110,25 @@ def files_frame(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return small_frame(spark, rows, FILES_SCHEMA)
 
 
+def edition(file_id: int, issued: str, *records: str, received: str = "", path: str = "a") -> tuple:
+    """A delivered accident sheet: ``"2020,2021"`` for its years, then rows like ``"North,1,2"``."""
+    years, *rows = records
+    numbered = (f"{no},{row}" for no, row in enumerate(rows, start=1))
+    content = "\n".join([f"Sl. No.,States/UTs,{years}", *numbered])
+    times = datetime.fromisoformat(issued), datetime.fromisoformat(received or issued)
+    return file_id, "state", path, *times, content
+
+
+def lines_frame(spark: SparkSession, folders: Mapping[tuple[str, int], list[str]]) -> DataFrame:
+    """A raw zone with one object, header added, for each dataset and folder year."""
+    rows = [
+        (object_id, line_no, *folder, line)
+        for object_id, (folder, lines) in enumerate(folders.items())
+        for line_no, line in enumerate(["year,label,figure", *lines], start=1)
+    ]
+    return small_frame(spark, rows, LINES_SCHEMA)
+
+
 def sheet_of(spark: SparkSession, years: Iterable[int], rows: Iterable[Sequence]) -> Sheet:
     """An accident sheet of ``(label, *cells)`` rows, numbered from 1."""
     schema = ", ".join(["sl_no bigint", "state string", *(f"`{year}` string" for year in years)])
@@ -139,6 +165,30 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but each task dies after its first attempt has handed them all on."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    return rows.mapInArrow(hand_on, rows.schema)
+
+
+def fullest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage handles."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def write_text(path: str | Path, text: str) -> str:
+    """Write a file exactly as given, making its folder if need be."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_bytes(text.encode())
+    return str(path)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str):
     before = spark.conf.get(key)

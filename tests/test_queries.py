@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
-from yearloom.queries import audits, inbox, inspection, loads, publishing, repairs, reports, streams
+from yearloom.queries.catalog import all_queries, sql_of
+
+QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start the selected comparisons side by side, since each alone leaves most cores idle."""
 
-PAIRS = [
-    pytest.param(getattr(module, name), statement, id=name)
-    for module in (loads, publishing, repairs, inbox, inspection, audits, reports, streams)
-    for constant, statement in vars(module).items()
-    if (name := constant.removesuffix("_SQL").lower()) != constant.lower()
-]
+    def compare(name: str, data_dir: str) -> None:
+        query = QUERIES[name]
+        assert_matches_sql(query(spark.newSession(), data_dir), sql_of(query), data_dir)
+
+    items = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(max_workers=6), {}
+    for item in items:
+        name, folder = item.callspec.params["name"], item.callspec.params["folder"]
+        started[name, folder] = pool.submit(compare, name, request.getfixturevalue(folder))
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "statement"), PAIRS)
-def test_query_matches_its_sql(spark, request, query, statement, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name, folder):
+    comparisons[name, folder].result()
+
+
+def test_every_query_says_what_it_does():
+    assert [name for name, query in all_queries().items() if not query.__doc__] == []
