@@ -14,6 +14,7 @@ ONE_LINE_LABELS = [
     *(None, "", " ", "   ", "NA", "null", "2020", "#1", "back\\slash", 'ends in \\"', "tab\tbed"),
     *("Gamma, East", ",", '"', '""', '"Old Town"', 'a ""b"", c', "\N{NO-BREAK SPACE}Alpha"),
     *("Caf\N{LATIN SMALL LETTER E WITH ACUTE}", "Cafe\N{COMBINING ACUTE ACCENT}"),
+    *("\N{NULL}", "a\N{NULL}, b", "\N{BOM}Alpha", "a\N{LINE SEPARATOR}b"),
     *("\N{AUTOMOBILE} lane", "\N{BUS} lane", "ward, " * 900, "ward, " * 899 + "word, "),
 ]
 LABELS = [*ONE_LINE_LABELS, "two\nlines", "two\r\nlines", "bare\rreturn", "\n", "ends\r"]

@@ -46,7 +46,7 @@ def sheet(spark):
     return sheet_of(spark, YEARS, CELLS)
 
 
-def test_only_missing_years_are_loaded_and_a_second_run_writes_nothing(spark, sheet, lake):
+def test_only_missing_years_are_loaded_and_a_second_run_does_nothing(spark, sheet, lake):
     table, earlier = lake.table(ACCIDENTS), [(2020, "Outdated", None), (None, "Undated", 7)]
     table.append(long_rows(spark, earlier))
     old_files = files_below(table.path)
@@ -62,7 +62,7 @@ def test_only_missing_years_are_loaded_and_a_second_run_writes_nothing(spark, sh
     assert leftovers(lake.root) == []
 
     written = files_below(lake.root)
-    assert load_missing_years(sheet, lake) == {}
+    assert load_missing_years(replace(sheet, open_frame=pytest.fail), lake) == {}
     assert files_below(lake.root) == written
 
 
@@ -123,7 +123,7 @@ def test_the_load_fails_if_the_table_drops_rows(spark, sheet, lake):
 
 
 def test_tasks_that_are_run_again_double_nothing(sheet, lake):
-    load_missing_years(replace(sheet, frame=failing_once(sheet.frame)), lake)
+    load_missing_years(sheet.with_frame(failing_once(sheet.frame)), lake)
     assert bag(lake.table(ACCIDENTS).read()) == bag(EVERYTHING)
 
 

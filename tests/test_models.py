@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -83,7 +82,7 @@ def test_the_forecast_beats_the_last_count(spark, request, folder):
 
 def test_the_held_out_year_has_no_part_in_the_forecast(spark, small_dir):
     sheet = Tables(spark, small_dir).sheet(ACCIDENTS)
-    blanked = replace(sheet, frame=sheet.frame.withColumn("y2024", F.lit("NA")))
+    blanked = sheet.with_frame(sheet.frame.withColumn("y2024", F.lit("NA")))
     seeing, blind = (
         dict(forecast_last_year(each).select("sl_no", "forecast").collect())
         for each in (sheet, blanked)
@@ -147,7 +146,7 @@ def test_gaps_are_told_from_true_zeros(spark, request, folder):
 
 def test_the_truth_about_judged_years_has_no_part_in_the_verdict(spark, small_dir):
     sheet = Tables(spark, small_dir).sheet(ACCIDENTS)
-    filled = replace(sheet, frame=sheet.frame.replace("NA", "0", ["y2022", "y2023", "y2024"]))
+    filled = sheet.with_frame(sheet.frame.replace("NA", "0", ["y2022", "y2023", "y2024"]))
     seeing, blind = (
         {row[:2]: row.gap_probability for row in classify_zeros(each, 2022).collect()}
         for each in (sheet, filled)

@@ -58,6 +58,14 @@ def test_repeated_appends_are_undone_without_losing_equal_rows(spark, table):
     assert files_below(table.folders()[2021]) == untouched
 
 
+def test_a_year_that_only_looks_repeated_on_piles_is_left_alone(spark, table, monkeypatch):
+    monkeypatch.setattr(repair, "_PILES", 1)
+    rows = [(2020, "a", 1), (2020, "b", 1), (2021, "a", 1)]
+    table.append(long_rows(spark, [*rows, rows[-1]]))
+    assert repair.undo_repeats(table) == {2021: 2}
+    assert bag(table.read()) == bag(rows)
+
+
 def test_compaction_fills_files_evenly_even_with_equal_rows_and_lost_tasks(spark, table):
     rows = [(2020, "hot", 0), (2021, "hot", 0), (None, None, None)] * 600 + [(2022, "a", 1)]
     repair.compact(failing_once(long_rows(spark, rows)), table, files_per_year=5)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.awkward import CELLS, LABELS
-from tests.support import bag, sheet_of, write_text
+from tests.support import bag, fullest_partition_share, setting, sheet_of, write_text
 from yearloom import ACCIDENTS, FATALITIES, UnusableSheet, dataset_named, read_sheet
 from yearloom.functions.cells import count_of
+from yearloom.sources import csv_files
 from yearloom.sources.sheets import write_sheet
 
 SHEET = 'Sl. No.,States/UTs,2018,2019\r\n1,Alpha,10,20\r\n2,NA,NA,5.0\r\n3,"Gamma, East",0,7.9'
@@ -73,6 +74,18 @@ def test_any_text_survives_being_written_and_read(spark, tmp_path):
     assert bag(cells.select("label", "cell")) == bag((a or None, b or None) for a, b in rows)
 
 
+@pytest.mark.parametrize(("remark", "is_split"), [('"a ""b"", c"', True), ('"two\nlines"', False)])
+def test_a_large_file_is_split_unless_a_field_spans_lines(
+    spark, tmp_path, monkeypatch, remark, is_split
+):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    text = "Sl. No.,States/UTs,2020,Notes\n" + "1,Alpha,2,\n" * 400 + f"2,Beta,3,{remark}\n"
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        figures = read_sheet(spark, write_text(tmp_path / "sheet.csv", text), ACCIDENTS).figures()
+        assert bag(figures) == {(2020, "Alpha", 2): 400, (2020, "Beta", 3): 1}
+        assert (fullest_partition_share(figures) < 0.3) == is_split
+
+
 def test_datasets_are_found_by_their_exact_name():
     assert dataset_named("people-killed") is FATALITIES
     with pytest.raises(ValueError, match="unknown dataset 'State'"):

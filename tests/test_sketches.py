@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -88,7 +87,7 @@ def test_the_sample_holds_true_cells_from_all_over_the_sheet(spark, data_dir):
 def test_the_sample_depends_on_seed_and_year_but_not_on_the_layout(spark, small_dir):
     sheet = Tables(spark, small_dir).sheet(ACCIDENTS)
     drawn = bag(sample_cells(sheet, 20))
-    assert drawn == bag(sample_cells(replace(sheet, frame=sheet.frame.repartition(7)), 20))
+    assert drawn == bag(sample_cells(sheet.with_frame(sheet.frame.repartition(7)), 20))
     assert drawn != bag(sample_cells(sheet, 20, seed=1))
     assert len({sl_no for _, sl_no, _, _ in drawn}) > 150
 
@@ -96,4 +95,4 @@ def test_the_sample_depends_on_seed_and_year_but_not_on_the_layout(spark, small_
 def test_the_sample_is_full_even_if_serial_numbers_repeat(spark):
     sheet = sheet_of(spark, range(2015, 2025), [("a", *["1"] * 10)] * 2000)
     same_serial = sheet.frame.selectExpr("7L AS sl_no", "* EXCEPT (sl_no)")
-    assert sample_cells(replace(sheet, frame=same_serial), 5).count() == 50
+    assert sample_cells(sheet.with_frame(same_serial), 5).count() == 50

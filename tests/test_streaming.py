@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from functools import partial
 
 import pytest
 
-from tests.support import bag, edition, files_frame, lines_frame, long_rows
+from tests.support import bag, edition, files_frame, lines_frame, long_rows, write_text
 from yearloom import ACCIDENTS, FATALITIES
 from yearloom.operators.staged import parse_lines
 from yearloom.plans.inbox import LATEST_YEARS_SCHEMA
 from yearloom.sources.derived import SheetTable
+from yearloom.sources.inbox import stream_inbox
 from yearloom.streaming import inbox, lines
 from yearloom.streaming.runner import StreamRunner, await_all
 
@@ -121,6 +123,15 @@ def test_a_late_old_edition_fills_only_the_years_that_no_newer_one_has(spark, de
     )
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_not_missed(spark, tmp_path, target):
+    runner = StreamRunner(str(tmp_path / "checkpoint"), state_partitions=1)
+    for name, modified in (("recent", 1_700_000_000), ("old", 1_000_000_000)):
+        path = write_text(tmp_path / f"inbox/state/roads/{name}.csv", OLD[5])
+        os.utime(path, (modified, modified))
+        await_all(inbox.drop_resent(stream_inbox(spark, str(tmp_path / "inbox")), target, runner))
+    assert inbox.read_editions(spark, target).count() == 2
+
+
 def test_one_failing_query_stops_the_others(spark, tmp_path):
     def fail(batch, number):
         raise OSError("made-up failure")

@@ -51,7 +51,7 @@ class Run:
     @property
     def lake(self) -> Lake:
         """The lake that the command works in."""
-        return Lake(self.spark, self.args.lake, multiline=not self.args.one_line_records)
+        return Lake(self.spark, self.args.lake, False if self.args.one_line_records else None)
 
     def sheet(self) -> Sheet:
         """Open the wide sheet."""
@@ -113,7 +113,7 @@ def lake_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--one-line-records",
         action="store_true",
-        help="no CSV field holds a line end, so that large files can be split between tasks",
+        help="no CSV field holds a line end, so large files need not be searched for one",
     )
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.datasets import Dataset
+from yearloom.frames import column_named
 from yearloom.functions.years import year_array
 from yearloom.reports.breakdowns import dashboard_charts
 from yearloom.sources import storage
+from yearloom.sources.csv_files import CSV_DIALECT, read_csv_text, read_header
 from yearloom.sources.derived import VersionedTable
-from yearloom.sources.sheets import CSV_DIALECT, column_named, read_csv_text, read_header
 
 GAP = "NA"
 MAX_SHEET_YEARS = 10_000

@@ -22,6 +22,8 @@ from yearloom.sources.warehouse import FolderTable, PartitionedTable, Table
 
 log = logging.getLogger(__name__)
 
+_PILES = 64
+
 
 def reload_drifted(sheet: Sheet, table: PartitionedTable) -> dict[int, str]:
     """Rewrite the years whose rows differ from the sheet's; years that it lacks are left alone.
@@ -55,25 +57,23 @@ def undo_repeats(table: PartitionedTable) -> dict[int, int]:
     Equal rows are normal in these tables, so dropping duplicates would lose data. A year that was
     appended ``k`` times holds every distinct row a multiple of ``k`` times instead, and ``k`` is
     taken to be the greatest common divisor of these numbers.
-    """
 
-    def copies(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("year", "label", "figure").agg(F.count("*").alias("copies"))
-
-    # n different numbers of copies take n * (n + 1) / 2 rows, so a year's list of them is short.
-    divisors = (
-        copies(table.rows().where(F.col("year").isNotNull()))
-        .select("year", "copies")
-        .distinct()
-        .groupBy("year")
-        .agg(array_gcd(F.sort_array(F.collect_list("copies"))).alias("times"))
-    )
-    repeated = dict(sorted(divisors.where(F.col("times") > 1).collect()))
-    if repeated:
-        times = F.map_from_arrays(F.lit(list(repeated)), F.lit(list(repeated.values())))
-        counted = copies(table.rows(repeated)).withColumn("times", times[F.col("year")])
-        once = counted.withColumn("copies", F.expr("copies div times")).drop("times")
-        table.replace_years(repeat_rows(once, "copies"))
+    Counting every distinct row would shuffle the whole table. But ``k`` also divides the size of
+    each pile if rows are put on piles by their hash, which clears the sound years in one scan.
+    """
+    dated = table.rows().where(F.col("year").isNotNull())
+    pile = F.pmod(F.xxhash64("label", "figure"), F.lit(_PILES))
+    suspects = _common_divisors(dated.groupBy("year", pile).count())
+    if not suspects:
+        return {}
+    with storage.scratch_folder(table.spark) as scratch:
+        distinct = table.rows(suspects).groupBy("year", "label", "figure").count()
+        counted = storage.materialize(distinct, scratch)
+        if repeated := _common_divisors(counted):
+            times = F.map_from_arrays(F.lit(list(repeated)), F.lit(list(repeated.values())))
+            once = F.call_function("div", F.col("count"), times[F.col("year")])
+            affected = counted.where(F.col("year").isin(list(repeated)))
+            table.replace_years(repeat_rows(affected.withColumn("count", once), "count"))
     for year, count in repeated.items():
         log.warning("%s: %d had been appended %d times", table.dataset.name, year, count)
     return repeated
@@ -97,3 +97,11 @@ def compact(rows: DataFrame, table: FolderTable, files_per_year: int) -> DataFra
         F.count("*").cast("int").alias("file_count"),
         F.max("rows").alias("largest_file_rows"),
     )
+
+
+def _common_divisors(counted: DataFrame) -> dict[int, int]:
+    """The years whose values of ``count`` have a common divisor above 1, with the greatest one."""
+    # n different counts take n * (n + 1) / 2 rows, so a year's list of them is short.
+    counts = counted.select("year", "count").distinct().groupBy("year")
+    divisors = counts.agg(array_gcd(F.sort_array(F.collect_list("count"))).alias("divisor"))
+    return dict(sorted(divisors.where(F.col("divisor") > 1).collect()))

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.frames import small_frame, union_all
+from yearloom.frames import column_named, small_frame, union_all
 from yearloom.functions.cells import is_integer, is_number, without_markers
 from yearloom.functions.years import year_array
-from yearloom.sources.sheets import Sheet, column_named
+from yearloom.sources.sheets import Sheet
 
 # A column is read as the widest type that one of its cells needs.
 _TYPES = ["integer", "double", "string"]

@@ -34,7 +34,7 @@ def read_inbox(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_inbox(spark: SparkSession, root: str) -> DataFrame:
     """The same rows, as the files arrive."""
-    return _files(spark, spark.readStream, root)
+    return _files(spark, storage.file_stream(spark), root)
 
 
 def _files(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:

@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from yearloom.datasets import Dataset
+from yearloom.frames import column_named
 from yearloom.functions.cells import CellReader, count_of, filled_count, whole_number
 from yearloom.functions.labels import null_if_empty
 from yearloom.functions.years import year_array, year_positions
 from yearloom.operators.columns import replaced_once
+from yearloom.sources import csv_files
 
 SERIAL_HEADER = "Sl. No."
 
-# Standard CSV with a header. Left alone, Spark escapes with backslashes and trims what it writes.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 class UnusableSheet(ValueError):
     """The header lacks the label column or has no year."""
@@ -37,24 +29,34 @@ class Sheet:
     """A wide frame together with what its header says about it.
 
     The years always come from the header, so a new year needs no change of code or settings.
+    The rows are opened only when they are first needed, which most monthly runs never come to.
     """
 
     dataset: Dataset
-    frame: DataFrame
+    open_frame: Callable[[], DataFrame]
     serial_column: str
     label_column: str
     year_columns: Mapping[int, str]
 
     def __post_init__(self) -> None:
         if not self.year_columns:
-            raise UnusableSheet(f"no year among the columns {self.frame.columns}")
+            raise UnusableSheet(f"the sheet of {self.dataset.name} has no year column")
 
     @classmethod
     def of(cls, frame: DataFrame, dataset: Dataset, year_prefix: str = "") -> Sheet:
         """Describe a frame whose first two columns are the serial number and the label."""
         names = frame.columns
         years = {year: names[at] for year, at in year_positions(names, year_prefix).items()}
-        return cls(dataset, frame, names[0], names[1], years)
+        return cls(dataset, lambda: frame, names[0], names[1], years)
+
+    def with_frame(self, frame: DataFrame) -> Sheet:
+        """The same header over other rows, such as corrected ones."""
+        return replace(self, open_frame=lambda: frame)
+
+    @cached_property
+    def frame(self) -> DataFrame:
+        """The wide rows."""
+        return self.open_frame()
 
     @property
     def years(self) -> list[int]:
@@ -126,61 +128,25 @@ class Sheet:
         )
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots, as ``Sl. No.`` does."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The header of a CSV file or folder as written.
-
-    Spark's own header reading renames repeats, which turns ``2018, 2018`` into ``20182, 20183``.
-    """
-    try:
-        lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"{path} does not exist") from error
-        raise
-    first = lines.where(F.trim("value") != "").first()
-    return next(csv.reader([first.value.removeprefix("\ufeff")])) if first else []
-
-
-def read_csv_text(
-    spark: SparkSession, path: str, header: list[str], multiline: bool = False
-) -> DataFrame:
-    """Read CSV files that share ``header`` as text columns, without an inference pass.
-
-    A file with another header fails the read rather than shifting figures between years. Spark
-    can check that only if no name is empty or repeated; such columns are named by position.
-    """
-    names: list[str] = []
-    for position, name in enumerate(header):
-        taken = name.lower() in map(str.lower, names)
-        names.append(f"_c{position}" if taken or not name else name)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    rows = reader.csv(path, multiLine=multiline, enforceSchema=names != header)
-    if not multiline:
-        return rows
-    # Spark skips lines of nothing but spaces only when it reads line by line.
-    first, *others = map(column_named, names)
-    return rows.where(~F.trim(first).eqNullSafe("") | F.coalesce(*others, F.lit(None)).isNotNull())
-
-
-def read_sheet(spark: SparkSession, path: str, dataset: Dataset, multiline: bool = False) -> Sheet:
+def read_sheet(
+    spark: SparkSession, path: str, dataset: Dataset, multiline: bool | None = None
+) -> Sheet:
     """Open a wide CSV sheet, held in one file or in a folder of files with the same header.
 
-    Of a repeated year the first column counts. ``multiline`` allows line ends inside quoted
-    fields, at the price that Spark no longer splits a single file between tasks.
+    Of a repeated year the first column counts. ``multiline`` says whether quoted fields may hold
+    line ends; left open, that is found out.
     """
-    header = read_header(spark, path)
+    header = csv_files.read_header(spark, path)
     if dataset.label_header not in header:
         raise UnusableSheet(f"{path} has no column {dataset.label_header!r}")
-    frame = read_csv_text(spark, path, header, multiline)
-    names = frame.columns
+
+    def open_frame() -> DataFrame:
+        whole = csv_files.needs_multiline(spark, [path]) if multiline is None else multiline
+        return csv_files.read_csv_text(spark, path, header, whole)
+
+    names = csv_files.column_names(header)
     years = {year: names[at] for year, at in year_positions(header).items()}
-    return Sheet(dataset, frame, names[0], names[header.index(dataset.label_header)], years)
+    return Sheet(dataset, open_frame, names[0], names[header.index(dataset.label_header)], years)
 
 
 def write_sheet(sheet: Sheet, path: str) -> None:
@@ -188,4 +154,4 @@ def write_sheet(sheet: Sheet, path: str) -> None:
     headers = {sheet.serial_column: SERIAL_HEADER, sheet.label_column: sheet.dataset.label_header}
     headers.update({name: f"{year:04d}" for year, name in sheet.year_columns.items()})
     renamed = sheet.frame.toDF(*(headers.get(name, name) for name in sheet.frame.columns))
-    renamed.write.options(**CSV_DIALECT).csv(path)
+    renamed.write.options(**csv_files.CSV_DIALECT).csv(path)

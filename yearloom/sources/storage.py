@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -113,6 +114,15 @@ def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that misses none.
+
+    Left alone, Spark skips a file whose timestamp is a week older than the newest that it has
+    seen, as happens when a late delivery is copied in with its date kept.
+    """
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

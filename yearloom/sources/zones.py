@@ -11,19 +11,19 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from yearloom.datasets import Dataset
 from yearloom.frames import small_frame, union_all
 from yearloom.functions.years import year_of
 from yearloom.operators.columns import computed_once
 from yearloom.sources import storage
+from yearloom.sources.csv_files import CSV_DIALECT, needs_multiline
 from yearloom.sources.layout import in_files_per_year
-from yearloom.sources.sheets import CSV_DIALECT
 
 _FOLDER_PREFIX = "folder_year="
+_READING = CSV_DIALECT | {"columnNameOfCorruptRecord": "ragged_line"}
 
 # Files that may hold quoted line ends are read by one task each, so their size is kept in check.
 _ROWS_PER_RAW_FILE = 4_000_000
@@ -34,14 +34,14 @@ class RawZone:
     """Long CSV files with a header: year, label and cell, by position.
 
     Folders that other tools staged under the bare year (``2022/2022.csv``) are read as well.
-    With ``multiline=False`` every line is a record: large files are then split between tasks, and
-    an unclosed quote spoils only its own line.
+    ``multiline`` says whether quoted fields may hold line ends; left open, that is found out. If
+    they may not, an unclosed quote spoils only its own line.
     """
 
     spark: SparkSession
     root: str
     dataset: Dataset
-    multiline: bool = True
+    multiline: bool | None = None
 
     def folders(self) -> dict[int, str]:
         """The folder of each staged year."""
@@ -75,14 +75,18 @@ class RawZone:
         chosen = sorted(folders if years is None else years)
         if absent := [year for year in chosen if year not in folders]:
             raise FileNotFoundError(f"{self.root} has no folder for {absent}")
-        keyed = [year for year in chosen if folders[year].endswith(f"={year}")]
+        paths = [folders[year] for year in chosen]
+        multiline = needs_multiline(self.spark, paths) if self.multiline is None else self.multiline
+        reader = self.spark.read.options(**_READING, multiLine=multiline)
+        keyed = [path for path in paths if path.startswith(storage.join(self.root, _FOLDER_PREFIX))]
         scans = [
-            self._scan(self.spark.read, [folders[year]]).withColumn("folder_year", F.lit(year))
-            for year in chosen
-            if year not in keyed
+            reader.csv(path, self._texts).withColumn("folder_year", F.lit(year))
+            for year, path in zip(chosen, paths)
+            if path not in keyed
         ]
         if keyed:
-            scans.append(self._scan(self.spark.read, [folders[year] for year in keyed], keyed=True))
+            partitioned = reader.option("basePath", self.root)
+            scans.append(partitioned.csv(keyed, f"{self._texts}, folder_year int"))
         nothing = f"{self._texts}, folder_year int"
         return self._parsed(union_all(scans or [small_frame(self.spark, [], nothing)]))
 
@@ -91,23 +95,15 @@ class RawZone:
         folders = storage.join(self.root, f"{{{_FOLDER_PREFIX},}}[0-9]*")
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         year = F.substring_index(folder, "=", -1).try_cast("int")
-        scan = self._scan(self.spark.readStream, folders).withColumn("folder_year", year)
+        multiline = self.multiline is not False
+        reader = storage.file_stream(self.spark).options(**_READING, multiLine=multiline)
+        scan = reader.csv(folders, self._texts).withColumn("folder_year", year)
         return self._parsed(scan.dropna(subset="folder_year"))
 
     @property
     def _texts(self) -> str:
         return ", ".join(f"`{name}` string" for name in (*self.dataset.columns, "ragged_line"))
 
-    def _scan(
-        self, reader: DataFrameReader | DataStreamReader, path: str | list[str], keyed: bool = False
-    ) -> DataFrame:
-        if keyed:
-            reader = reader.schema(f"{self._texts}, folder_year int").option("basePath", self.root)
-        else:
-            reader = reader.schema(self._texts)
-        options = {"multiLine": self.multiline, "columnNameOfCorruptRecord": "ragged_line"}
-        return reader.options(**CSV_DIALECT, **options).csv(path)
-
     def _parsed(self, scan: DataFrame) -> DataFrame:
         fields = scan.toDF("year_text", "label", "cell", "ragged_line", "folder_year")
         rewritten = F.to_csv(F.struct("year_text", "label", "cell"), CSV_DIALECT)

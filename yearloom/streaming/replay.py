@@ -52,5 +52,5 @@ def _replay(rows: DataFrame, wave: Column, job: StreamJob) -> None:
         rows.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting)
         for number, folder in storage.numbered_folders(spark, waiting, "wave=").items():
             storage.move_into_place(spark, folder, storage.join(inbox, f"wave-{number}"))
-            source = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
-            await_all(job(source.parquet(inbox), runner=runner))
+            source = storage.file_stream(spark).schema(rows.schema)
+            await_all(job(source.parquet(inbox, recursiveFileLookup=True), runner=runner))
