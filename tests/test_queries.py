@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -37,3 +38,8 @@ def test_query_matches_its_sql(comparisons, name, folder):
 
 def test_every_query_says_what_it_does():
     assert [name for name, query in all_queries().items() if not query.__doc__] == []
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in text] == []

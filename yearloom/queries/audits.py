@@ -14,7 +14,11 @@ from yearloom.queries.tables import Tables, new_lake, per_dataset
 
 
 def staged_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine and list the raw lines that a lenient read would mangle, zero or misfile."""
+    """Quarantine and list the raw lines that a lenient read would mangle, zero or misfile.
+
+    The ``fault`` is the first that applies of ``unknown_dataset``, ``too_few_fields``,
+    ``too_many_fields``, ``bad_year``, ``wrong_folder``, ``no_label`` and ``bad_number``.
+    """
     faults = line_faults(parse_lines(Tables(spark, data_dir).lines()))
     quarantined = new_lake(spark).quarantine("lines", faults)
     return quarantined.select("object_id", "line_no", "line", "fault")
@@ -35,7 +39,11 @@ FROM lines WHERE fault IS NOT NULL
 
 
 def reconcile_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each sheet with its table by rows and total per year."""
+    """Confirm that every year landed, by comparing rows and totals of sheet and table.
+
+    The ``status`` is ``match``, ``rows_differ``, ``total_differs``, ``missing`` from the table, or
+    ``extra`` in it. A side that lacks the year has nulls.
+    """
     tables = Tables(spark, data_dir)
 
     def compared(dataset: Dataset) -> DataFrame:
@@ -62,7 +70,11 @@ FROM sheet_side FULL JOIN table_side USING (dataset, year)
 
 
 def stored_year_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find doubled, partial, zeroed and overflowed years in both tables without their sheets."""
+    """Find doubled, partial, zeroed and overflowed years in both tables without their sheets.
+
+    Offices drop old years from their sheets, after which there is nothing to reconcile with. Each
+    year is therefore judged against the table's other years.
+    """
     tables = Tables(spark, data_dir)
     return per_dataset(spark, lambda dataset: health.year_health(tables.stored(dataset)))
 
@@ -83,7 +95,11 @@ FROM held WHERE year BETWEEN 0 AND 9999 GROUP BY dataset, year
 
 
 def zone_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each year got from sheet through raw zone to table, and what has to happen next."""
+    """Show how far each year got from sheet through raw zone to table.
+
+    ``next_step`` tells whoever restarts a load what the year needs: ``stage``, ``publish``,
+    ``replace``, nothing (``done``), or a ``review`` because the sheet does not have it.
+    """
     tables = Tables(spark, data_dir)
 
     def progress(dataset: Dataset) -> DataFrame:
@@ -112,7 +128,11 @@ FROM zones WHERE {sql.KNOWN} AND year IS NOT NULL GROUP BY dataset, year
 
 
 def stale_raw_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each raw folder still agrees with its sheet or has to be staged again."""
+    """Say whether each raw folder still agrees with its sheet, before it is published.
+
+    It is ``outdated`` if it has a line that the sheet no longer has, ``incomplete`` if it only
+    lacks some, and else ``current``.
+    """
     tables = Tables(spark, data_dir)
 
     def compared(dataset: Dataset) -> DataFrame:
@@ -144,7 +164,11 @@ FROM places GROUP BY dataset, year
 
 
 def figure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The states whose figures in a loaded year no longer agree with the sheet."""
+    """Find the states whose figures in a loaded year no longer agree with the sheet.
+
+    The monthly load never looks at such a year again. A row gives both sides' rows and total for
+    one year and state; all unlabelled rows count as one null state.
+    """
     tables = Tables(spark, data_dir)
     drift = reconcile.drifted_labels(tables.sheet(ACCIDENTS), tables.stored(ACCIDENTS))
     return ACCIDENTS.rename(drift)
@@ -166,7 +190,11 @@ HAVING source_rows <> stored_rows OR source_total <> stored_total
 
 
 def cell_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year of both sheets: what the integer cast and the zero fill do to the cells."""
+    """Count, per year of both sheets, what the integer cast and the zero fill do to the cells.
+
+    A cell is ``kept``, ``truncated`` to a whole number, ``clamped`` to the int range, or ``filled``
+    with 0. Each outcome comes with the total and range of the figures that it yields.
+    """
     tables = Tables(spark, data_dir)
     return per_dataset(spark, lambda dataset: cleaning.cleaning_outcomes(tables.sheet(dataset)))
 
@@ -184,7 +212,11 @@ FROM (SELECT *, {sql.number("cell")} AS x FROM cells) GROUP BY ALL
 
 
 def filled_zero_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell the accidents table's true zeros from zero-filled gaps by looking at the sheet."""
+    """Tell the accidents table's true zeros from zero-filled gaps by looking at the sheet.
+
+    For each year and state with a stored 0, the sheet's cells show it to be a ``true_zero``,
+    ``filled``, ``mixed`` or ``unexplained``.
+    """
     tables = Tables(spark, data_dir)
     zeros = reconcile.explain_zeros(tables.sheet(ACCIDENTS), tables.stored(ACCIDENTS))
     return ACCIDENTS.rename(zeros)
@@ -205,7 +237,11 @@ FROM zeros LEFT JOIN cells USING (dataset, year, label) GROUP BY year, label, st
 
 
 def integer_schema_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deaths that each staged year loses if cells such as ``12.0`` are read as integers."""
+    """Measure the deaths that each staged year would lose to an integer CSV schema.
+
+    Such a schema reads ``12.0`` as null, which the zero fill then hides. ``total`` is what this
+    library stores, ``strict_total`` what would be left.
+    """
     return cleaning.strict_reading_loss(parse_lines(Tables(spark, data_dir).lines()), FATALITIES)
 
 
@@ -219,7 +255,11 @@ WHERE dataset = 'people-killed' AND year IS NOT NULL GROUP BY folder_year
 
 
 def label_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of years in which a state reported nothing."""
+    """List the spans of years in which a state reported nothing; a 0 is a report.
+
+    The ``kind`` hints at the cause: ``before_first`` for a new state, ``after_last`` for a merged
+    one, ``between`` for lost returns, and ``never``.
+    """
     return ACCIDENTS.rename(anomalies.silent_spans(Tables(spark, data_dir).sheet(ACCIDENTS)))
 
 
@@ -241,7 +281,11 @@ FROM placed WHERE NOT reported GROUP BY label, reports_before, reports
 
 
 def suspect_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely typing errors: negative counts, and counts far above the rest of their row."""
+    """Flag likely typing errors in the accident sheet.
+
+    A count is ``negative``, or a ``spike`` if it exceeds both 25 and five times the median of its
+    row, which must have at least three counts.
+    """
     return ACCIDENTS.rename(anomalies.unlikely_counts(Tables(spark, data_dir).sheet(ACCIDENTS)))
 
 
@@ -256,7 +300,11 @@ WHERE n < 0 OR (counts >= 3 AND n > 5 * greatest(row_median, 5))
 
 
 def repeated_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that were pasted into the accident sheet again and would be counted double."""
+    """Find the rows that were pasted into the accident sheet again and would be counted double.
+
+    Rows are copies if label and year cells have the same text. Each but the first is listed, with
+    the serial number of the first and the size of the group.
+    """
     return ACCIDENTS.rename(anomalies.pasted_rows(Tables(spark, data_dir).sheet(ACCIDENTS)))
 
 
@@ -270,6 +318,9 @@ QUALIFY sl_no > first_sl_no
 
 
 def audit_sample_per_year(spark: SparkSession, data_dir: str, per_year: int = 200) -> DataFrame:
-    """A repeatable random sample of each year's cells, to check against the original returns."""
+    """Draw a random sample of each year's cells, to check against the original returns.
+
+    Years are drawn independently, and the same sheet always gives the same sample.
+    """
     sheet = Tables(spark, data_dir).sheet(ACCIDENTS)
     return anomalies.sample_cells(sheet, per_year).withColumnRenamed("label", sheet.label_column)

@@ -15,49 +15,84 @@ from yearloom.reports import breakdowns, sketches
 
 
 def approx_distinct_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the state labels in each year and up to each year, from stored sketches."""
+    """Estimate how many state labels the table holds in each year and up to each year.
+
+    One small sketch per year is stored, and both numbers come from these alone. The standard error
+    is under 1 percent.
+    """
     rows = Tables(spark, data_dir).stored(ACCIDENTS)
     stored = sketches.store_label_sketches(rows, new_lake(spark).path("label_sketches"))
     return sketches.distinct_labels(stored).toDF("year", "row_count", "states", "states_to_date")
 
 
 def approx_accident_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median and upper percentiles of each year's stored accident figures."""
+    """Estimate the median and upper percentiles of each year's stored accident figures.
+
+    Each is a figure of that year whose rank is within a thousandth of the one asked for. Nothing
+    has to be sorted.
+    """
     rows = Tables(spark, data_dir).stored(ACCIDENTS)
     return sketches.figure_percentiles(rows, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
 
 
 def approx_heavy_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state labels that hold a hundredth or more of the table's rows."""
+    """Find the state labels that hold a hundredth or more of the table's rows.
+
+    These are the ones that would skew a join or a rewrite. A label with at least half that share
+    may be listed too.
+    """
     return ACCIDENTS.rename(sketches.heavy_labels(Tables(spark, data_dir).stored(ACCIDENTS), 0.01))
 
 
 def label_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each spelling of a state to a canonical one, following chains of typing errors."""
+    """Map each spelling of a state to a canonical one, following chains of typing errors.
+
+    Spellings belong together if, case and spacing aside, steps of one added, dropped or changed
+    character lead from one to the other. The most frequent one is canonical.
+    """
     sheet = Tables(spark, data_dir).sheet(ACCIDENTS)
     return ACCIDENTS.rename(spelling_groups(sheet.frame.select(sheet.label)))
 
 
 def canonical_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's yearly accidents, including those stored under a misspelling of its name."""
+    """Total each state's yearly accidents, including those stored under a misspelt name.
+
+    Spellings are grouped as in :func:`label_spelling_groups`; ``spellings`` counts those of the
+    year.
+    """
     return ACCIDENTS.rename(breakdowns.canonical_totals(Tables(spark, data_dir).stored(ACCIDENTS)))
 
 
 def impute_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the accident sheet's gaps from each row's level and each year's level."""
+    """Estimate the accident sheet's gaps, as an alternative to filling them with zero.
+
+    An estimate combines how large the row is with how bad the year was. Negative and absurdly large
+    counts are treated as gaps too.
+    """
     return estimate_gaps(Tables(spark, data_dir).sheet(ACCIDENTS))
 
 
 def forecast_next_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each sheet row's newest year from the earlier ones, next to what it reported."""
+    """Forecast each sheet row's newest year from the earlier ones, next to what it reported.
+
+    A delivered figure that is far from its forecast deserves a second look. ``last_count`` is the
+    naive forecast that the model has to beat.
+    """
     return forecast_last_year(Tables(spark, data_dir).sheet(ACCIDENTS))
 
 
 def cluster_trend_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the states into five groups by the shape of their accident trend."""
+    """Put the states into five groups by the shape of their accident trend, whatever their size.
+
+    ``distance`` says how untypical a state is of its group. States with a silent year are left out.
+    """
     return ACCIDENTS.rename(cluster_shapes(Tables(spark, data_dir).sheet(ACCIDENTS), clusters=5))
 
 
 def classify_filled_zeros(spark: SparkSession, data_dir: str, from_year: int = 2022) -> DataFrame:
-    """How likely each zero from ``from_year`` on is a filled gap, learnt from the years before."""
+    """Say how likely each zero from ``from_year`` on is a filled gap rather than a true zero.
+
+    The model learns from the earlier years and sees only filled figures, as it would in a table
+    whose sheet is gone. ``was_gap`` is the truth, for measuring it.
+    """
     return classify_zeros(Tables(spark, data_dir).sheet(ACCIDENTS), from_year)

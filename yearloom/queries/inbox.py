@@ -27,7 +27,11 @@ first_loaded AS (
 
 
 def header_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year columns of every delivered file, from its header alone."""
+    """List the year columns of every delivered file, from its header alone.
+
+    A row is one year of one file, with the number of the first column that it heads, counted from
+    1, and how many columns it heads.
+    """
     return deliveries.header_years(Tables(spark, data_dir).files())
 
 
@@ -35,7 +39,12 @@ HEADER_YEARS_SQL = f"WITH {sql.FILES} SELECT * FROM file_years"
 
 
 def check_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivered file can be loaded, with counts of its years and rows."""
+    """Say for each delivered file whether it can be loaded, and if not, why.
+
+    The ``verdict`` is the first of ``unknown_dataset``, ``empty``, ``no_year_column``,
+    ``wrong_label_column`` and ``no_rows`` that applies, or else ``ok``. Repeated years and rows of
+    the wrong width do not stop a load, but are counted so that the office can be told.
+    """
     return deliveries.check_files(Tables(spark, data_dir).files())
 
 
@@ -61,7 +70,11 @@ FROM files LEFT JOIN years USING (file_id) LEFT JOIN data_rows USING (file_id)
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years that each edition of a sheet added or dropped against the edition before it."""
+    """Show the years that each edition of a sheet added or dropped against the one before it.
+
+    A dropped year can no longer be reloaded from the sheet. Files without years, first editions and
+    editions with unchanged years give no row.
+    """
     return editions.header_changes(Tables(spark, data_dir).files())
 
 
@@ -80,7 +93,11 @@ FROM pairs WHERE years <> earlier
 
 
 def load_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all usable files, each by its own header, into one long data set."""
+    """Load all usable files, each by its own header, into one long data set.
+
+    There is a row for every data row and year of every such file, resent ones included, so this is
+    the complete record of what was delivered. Other files are quarantined with the reason.
+    """
     lake = new_lake(spark)
     return inbox.load_files(Tables(spark, data_dir).files(), lake, lake.path("delivered"))
 
@@ -91,7 +108,11 @@ WITH {sql.FILE_CELLS} SELECT file_id, dataset, year, label, figure FROM file_cel
 
 
 def monthly_load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the monthly load would have stored of each sheet: the first edition seen of a year."""
+    """Rebuild what a monthly load of each delivered sheet would have stored by now.
+
+    A month's run sees only the sheet's last usable download of that month, and takes the years that
+    no earlier run took. Every row names the file that it came from.
+    """
     files = Tables(spark, data_dir).files()
     return inbox.replay_monthly_loads(files, new_lake(spark).path("monthly"))
 
@@ -102,7 +123,11 @@ WITH {_FIRST_LOADED} SELECT dataset, file_path, file_id, year, label, figure FRO
 
 
 def missed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The years of each sheet whose total has been revised since the monthly load took them."""
+    """List the years of each sheet whose total was revised after the monthly load took them.
+
+    These are the years worth reloading. The loaded file and total are null if no run ever saw the
+    year.
+    """
     return revisions.unloaded_revisions(Tables(spark, data_dir).files())
 
 
@@ -121,7 +146,11 @@ WHERE loaded_total IS DISTINCT FROM newest_total
 
 
 def overdue_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offices to remind: sheets that lack a year which most of their dataset has delivered."""
+    """List the sheets whose offices should be reminded.
+
+    ``expected_year`` is the latest year that at least half of the dataset's sheets have reached. A
+    sheet is listed if none of its usable files gets that far.
+    """
     return revisions.lagging_sheets(Tables(spark, data_dir).files())
 
 
@@ -142,7 +171,12 @@ SELECT * FROM sheets JOIN medians USING (dataset) WHERE coalesce(newest_year, -1
 
 
 def upsert_latest_editions(spark: SparkSession, data_dir: str, since: str = "2024") -> DataFrame:
-    """Build a table of each figure's newest edition, then merge in the files received ``since``."""
+    """Keep a table of the newest figure for each sheet, year and label, and return it.
+
+    The table is built from the files received before ``since``, and the others are then merged in.
+    The time of issue decides, so an old edition that comes late overwrites nothing. A label's rows
+    within a file are added up, and a figure stays if later editions leave it out.
+    """
     files = Tables(spark, data_dir).files()
     path = new_lake(spark).path("latest_figures")
     table = SheetTable(spark, path, inbox.LATEST_FIGURES_SCHEMA, buckets=task_count(files))
@@ -161,7 +195,11 @@ QUALIFY row_number() OVER (
 
 
 def figure_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each published figure, with its period of validity."""
+    """Store every version of each delivered figure with its period of validity.
+
+    With these, a report can be restated as it stood on any day. A new version starts with the
+    edition that changes the figure; ``valid_to`` is null for the current one.
+    """
     table = VersionedTable(spark, new_lake(spark).path("figure_history"))
     return inbox.record_history(Tables(spark, data_dir).files(), table)
 
@@ -179,7 +217,11 @@ WINDOW versions AS (PARTITION BY dataset, file_path, year, label ORDER BY issued
 
 
 def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's total as it stood month by month, while figures came in and were revised."""
+    """Follow each year's total month by month, while figures came in and were revised.
+
+    This shows how long a total takes to settle. A row is a month in which a figure of that dataset
+    and year was new or revised, with the net change and the total at the month's end.
+    """
     return revisions.totals_as_published(editions.figure_history(Tables(spark, data_dir).files()))
 
 

@@ -15,7 +15,11 @@ from yearloom.queries.tables import SHEET_TABLES, STORED_TABLES, Tables, per_dat
 
 
 def missing_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the monthly check: the years that each sheet offers and its table lacks."""
+    """A dry run of the monthly check: the years that each sheet offers and its table lacks.
+
+    Only headers and stored years are read. One stored row is enough for a year to count as loaded.
+    ``load_order`` numbers a dataset's missing years from the lowest.
+    """
     tables = Tables(spark, data_dir)
     return per_dataset(
         spark, lambda dataset: years_to_load(tables.sheet(dataset).years, tables.stored(dataset))
@@ -31,7 +35,11 @@ FROM offered ANTI JOIN held USING (dataset, year)
 
 
 def read_sheet_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fatality sheet with every year in its header as a nullable whole number."""
+    """Read the fatality sheet with every year in its header as a nullable whole number.
+
+    A gap does not turn its column into doubles, and a cell that is not whole becomes null. Columns
+    that are no year are left out, apart from serial number and label.
+    """
     return Tables(spark, data_dir).sheet(FATALITIES).typed()
 
 
@@ -41,7 +49,10 @@ SELECT sl_no, type_of_collision, {sql.whole(sql.YEAR_COLUMNS)} FROM fatality_she
 
 
 def sheet_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accident sheet in long form, null markers as nulls and all other cells as text."""
+    """Reshape the accident sheet to one row per cell, without interpreting any figure.
+
+    Markers such as ``NA`` become null and their rows are kept. Labels stay as typed, even ``NA``.
+    """
     cells = Tables(spark, data_dir).sheet(ACCIDENTS).cells()
     cell = without_markers(F.col("cell")).alias("cell")
     return ACCIDENTS.rename(cells.select("year", "label", cell))
@@ -55,7 +66,11 @@ FROM cells WHERE dataset = 'state'
 
 
 def preview_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five rows of the accident sheet."""
+    """Show the five rows of the accident sheet with the lowest serial numbers, uncleaned.
+
+    Years and cells come as two arrays in the same order, so the columns stay the same as years are
+    added.
+    """
     sheet = Tables(spark, data_dir).sheet(ACCIDENTS)
     return profiles.preview(sheet).withColumnRenamed("label", sheet.label_column)
 
@@ -69,7 +84,11 @@ FROM cells WHERE dataset = 'state' GROUP BY ALL ORDER BY sl_no LIMIT 5
 
 
 def profile_sheet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per text column of both sheets: the cells present and the type it would be read as."""
+    """Profile each text column of both sheets: the cells present and the type they fit.
+
+    The type is the one that pandas would infer. It warns of years that would be written as ``12.0``
+    because they have a gap, and of years with cells that are no number.
+    """
     tables = Tables(spark, data_dir)
     return per_dataset(spark, lambda dataset: profiles.profile_sheet(tables.sheet(dataset)))
 
@@ -89,7 +108,10 @@ PROFILE_SHEET_COLUMNS_SQL = " UNION ALL ".join(
 
 
 def describe_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema of both warehouse tables, with row, non-null and distinct counts per column."""
+    """Describe both warehouse tables, one row per column.
+
+    Next to position and type stand the exact numbers of rows, of values, and of different values.
+    """
     tables = Tables(spark, data_dir)
     return union_all(
         profiles.describe_table(tables.read(name)).select(F.lit(name).alias("table_name"), "*")

@@ -20,7 +20,12 @@ from yearloom.sources.sheets import read_sheet, write_sheet
 
 
 def load_accidents_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accidents table after the monthly load has added the years that it lacked."""
+    """Run the monthly load of the accidents and return the whole table afterwards.
+
+    The sheet is read as wide CSV. Each year of which the table has no row gains one row per sheet
+    row, by way of the raw and curated zones, with gaps stored as 0. What the table held before
+    stays as it is, right or wrong.
+    """
     return _load_from_csv(Tables(spark, data_dir), ACCIDENTS)
 
 
@@ -31,7 +36,11 @@ SELECT year, label AS state_ut, figure AS accident FROM loaded WHERE dataset = '
 
 
 def load_fatalities_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fatalities table after the monthly load has added the years that it lacked."""
+    """Run the monthly load of the fatalities and return the whole table afterwards.
+
+    This is the job of :func:`load_accidents_incremental` for the other dataset. Cells are read as
+    leniently here, so a year in which a spreadsheet wrote ``12.0`` is not lost.
+    """
     return _load_from_csv(Tables(spark, data_dir), FATALITIES)
 
 
@@ -43,7 +52,12 @@ FROM loaded WHERE dataset = 'people-killed'
 
 
 def first_load_without_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both sheets into an empty warehouse; report rows, total and filled gaps by year."""
+    """Load both sheets into a warehouse that has no tables yet.
+
+    A table that does not exist lacks every year, so the first run needs no set-up. Per dataset and
+    year the report has the rows and total found in the new table, and as ``filled`` the number of
+    gaps that became 0.
+    """
     tables, lake = Tables(spark, data_dir), new_lake(spark)
 
     def load(dataset: Dataset) -> DataFrame:
@@ -65,7 +79,9 @@ FROM cells GROUP BY ALL
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: break the load off after each of its steps, then let it finish.
 
-    Returns the rows and total of each year in the final table.
+    The attempts stop once the raw files are written, once the Parquet files are, and once the first
+    year is visible. Each starts from what is in storage. The rows and total per year of the final
+    table equal those of an undisturbed run.
     """
     tables, lake = Tables(spark, data_dir), new_lake(spark)
     table = tables.copy_stored(ACCIDENTS, lake)
@@ -85,7 +101,11 @@ FROM loaded WHERE dataset = 'state' GROUP BY year
 
 
 def backfill_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every year of both sheets to the raw zone, gaps left empty, and read the zone back."""
+    """Write every year of both sheets to the raw zone, and read the zone back.
+
+    This seeds a new lake with all history. Nothing is rounded or filled: a cell that is no whole
+    number gives a null figure, and is quarantined unless it is a plain null marker.
+    """
     tables, lake = Tables(spark, data_dir), new_lake(spark)
 
     def stage(dataset: Dataset) -> DataFrame:

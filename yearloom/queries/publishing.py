@@ -19,7 +19,12 @@ from yearloom.sources.warehouse import ConnectorTable
 
 
 def publish_accidents_year(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
-    """The accidents table after one staged year has been cleaned and appended."""
+    """Clean one staged year of accidents, append it, and return the whole table.
+
+    Only that year's raw folder is read. Every line with a four-digit year becomes a row of that
+    year, with a gap as 0, and the others are quarantined. The job does not ask whether the table
+    has the year already.
+    """
     lake = _lake_with_staged_year(Tables(spark, data_dir), ACCIDENTS, year)
     publish_year(lake, ACCIDENTS, year)
     return lake.table(ACCIDENTS).read()
@@ -34,7 +39,10 @@ WHERE dataset = 'state' AND folder_year = 2022 AND year IS NOT NULL
 
 
 def publish_fatalities_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """The fatalities table after one staged year has been cleaned and appended."""
+    """Clean one staged year of fatalities, append it, and return the whole table.
+
+    This is the job of :func:`publish_accidents_year` for the other dataset.
+    """
     lake = _lake_with_staged_year(Tables(spark, data_dir), FATALITIES, year)
     publish_year(lake, FATALITIES, year)
     return lake.table(FATALITIES).read()
@@ -49,7 +57,11 @@ WHERE dataset = 'people-killed' AND folder_year = 2024 AND year IS NOT NULL
 
 
 def publish_year_keeping_nulls(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """Append a staged year of fatalities read as strict integers, unknown figures staying null."""
+    """Append a staged year of fatalities without guessing, and return the whole table.
+
+    For readers who must not take an unknown figure for zero deaths: only plain integers count, and
+    any other cell, even ``12.0``, gives a row with a null figure.
+    """
     lake = _lake_with_staged_year(Tables(spark, data_dir), FATALITIES, year)
     publish_year(lake, FATALITIES, year, read_cell=strict_int)
     return lake.table(FATALITIES).read()
@@ -64,7 +76,11 @@ WHERE dataset = 'people-killed' AND folder_year = 2023 AND year IS NOT NULL
 
 
 def republish_year_replace(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
-    """The accidents table after a staged year has replaced the stored one, twice over."""
+    """Let a staged year of accidents replace the stored one, and return the whole table.
+
+    Lines of other years are rejected, so no other year is touched. The year is published twice to
+    show that a rerun doubles nothing.
+    """
     lake = _lake_with_staged_year(Tables(spark, data_dir), ACCIDENTS, year)
     publish_year(lake, ACCIDENTS, year, replace=True)
     publish_year(lake, ACCIDENTS, year, replace=True)
@@ -81,7 +97,11 @@ UNION ALL SELECT * FROM fresh
 
 
 def publish_missing_staged_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every staged year that its table lacks; returns the rows that the tables gained."""
+    """Publish every staged year that its table lacks, and return the rows that were gained.
+
+    One run catches both datasets up with the raw zone. A line counts for the year that it names,
+    whichever folder it lies in.
+    """
     tables, lake = Tables(spark, data_dir), new_lake(spark)
     targets = for_each(spark, lambda dataset: tables.copy_stored(dataset, lake), DATASETS)
     published = publish_missing_years(parse_lines(tables.lines()), lake, targets)
@@ -96,7 +116,11 @@ WHERE {sql.KNOWN} AND year IS NOT NULL
 
 
 def audited_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each raw folder and append it to an empty warehouse either whole or not at all."""
+    """Audit each raw folder and append it to an empty warehouse either whole or not at all.
+
+    A folder in which more than 2 percent of the lines do not carry its year is probably broken in
+    other ways too, and is held back. Each folder's row has the audit and what its table gained.
+    """
     return _audit_into_new_lake(parse_lines(Tables(spark, data_dir).lines()))
 
 

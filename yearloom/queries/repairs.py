@@ -13,7 +13,11 @@ from yearloom.queries.tables import Tables, new_lake, per_dataset
 
 
 def reload_drifted_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the fatalities table in line with its sheet; report what was done to each year."""
+    """Bring the fatalities table in line with its sheet, rewriting only the years that differ.
+
+    Per year of the final table, ``action`` says whether it was ``added``, ``replaced``, ``kept``
+    because all its rows agree, or ``left`` because the sheet does not have it.
+    """
     tables = Tables(spark, data_dir)
     table = tables.copy_stored(FATALITIES, new_lake(spark))
     done = repair.reload_drifted(tables.sheet(FATALITIES), table)
@@ -43,7 +47,11 @@ FROM years
 
 
 def append_missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the sheet's accidents for each year and state that the table lacks; return them."""
+    """Complete half-loaded years of the accidents table, and return the appended rows.
+
+    For a warehouse that allows nothing but appends. A state of which a year has no row gets all its
+    sheet rows for that year. Rows without a label cannot be matched and are not appended.
+    """
     tables = Tables(spark, data_dir)
     table = tables.copy_stored(ACCIDENTS, new_lake(spark))
     return ACCIDENTS.to_table(repair.append_missing_pairs(tables.sheet(ACCIDENTS), table))
@@ -85,6 +93,10 @@ FROM (SELECT *, unnest(range(copies // coalesce(times, 1)))
 
 
 def compact_year_folders(spark: SparkSession, data_dir: str, files_per_year: int = 4) -> DataFrame:
-    """Rewrite the accidents table as evenly filled files per year, and describe each folder."""
+    """Rewrite the accidents table as a fixed number of evenly filled files per year.
+
+    Repeated appends leave many small files. Each folder, that of the null year too, is then
+    described from what was written: rows, total, files, and the rows in the fullest file.
+    """
     rows = Tables(spark, data_dir).stored(ACCIDENTS)
     return repair.compact(rows, new_lake(spark).table(ACCIDENTS), files_per_year)

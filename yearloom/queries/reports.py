@@ -15,7 +15,11 @@ from yearloom.sources.derived import VersionedTable
 
 
 def yearly_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accidents, deaths and deaths per hundred accidents, over stored and newly offered years."""
+    """Give the headline figures by year: accidents, deaths, and deaths per hundred accidents.
+
+    They cover the stored years and those that the next load will add. A figure is null where its
+    dataset does not have the year.
+    """
     tables = Tables(spark, data_dir)
 
     def completed(dataset: Dataset) -> DataFrame:
@@ -35,7 +39,10 @@ FROM loaded WHERE year IS NOT NULL GROUP BY year
 
 
 def top_states_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten states with the most accidents in each year, with their rank the year before."""
+    """List the ten states with the most accidents in each year, with their rank the year before.
+
+    Tied states share a rank and are all listed. The earlier rank is among all states.
+    """
     top = rankings.leaders(Tables(spark, data_dir).stored(ACCIDENTS), places=10)
     return ACCIDENTS.rename(top).withColumnRenamed("rank", "state_rank")
 
@@ -52,7 +59,10 @@ WHERE this.state_rank <= 10
 
 
 def state_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's yearly accidents with the change, a three-year mean and a running total."""
+    """Give each state's yearly accidents with the change, a three-year mean and a running total.
+
+    Years are calendar years: after a year without rows the change is null.
+    """
     return ACCIDENTS.rename(trends.year_over_year(Tables(spark, data_dir).stored(ACCIDENTS)))
 
 
@@ -68,7 +78,10 @@ FROM pairs GROUP BY state_ut, year, total
 
 
 def collision_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each collision type's share of the year's deaths, with case and spacing folded together."""
+    """Give each collision type's deaths and its share of the year's.
+
+    Types that differ only in case and spacing are shown as one, in lower case.
+    """
     shares = breakdowns.folded_shares(Tables(spark, data_dir).stored(FATALITIES))
     return FATALITIES.rename(shares.withColumnRenamed("label", "collision_type"))
 
@@ -85,7 +98,10 @@ FROM (
 
 
 def accident_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accidents by year and state, by year, by state and overall, in one table."""
+    """Total the accidents by year and state, by year, by state and overall, in one table.
+
+    A dashboard filters it on ``grain``, which also tells a null year or state from a subtotal.
+    """
     rows = Tables(spark, data_dir).stored(ACCIDENTS)
     return ACCIDENTS.rename(breakdowns.subtotals(rows, label_name="state"))
 
@@ -98,7 +114,10 @@ FROM stored_accidents GROUP BY CUBE (year, state_ut)
 
 
 def accident_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How few states account for half, and for four fifths, of each year's accidents."""
+    """Count how few states account for half, and for four fifths, of each year's accidents.
+
+    The fewer, the more can be gained by targeted measures. Only states with a positive total count.
+    """
     years = rankings.concentration(Tables(spark, data_dir).stored(ACCIDENTS))
     return years.toDF(*(name.replace("labels", "states") for name in years.columns))
 
@@ -116,7 +135,11 @@ FROM running GROUP BY year, whole
 
 
 def state_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's long-run trend in accidents per year, with its peak year."""
+    """Fit a straight line through each state's yearly accidents, and name its peak year.
+
+    ``slope`` is in accidents per year, and ``r_squared`` says how well the line fits. Years without
+    rows are left out.
+    """
     return ACCIDENTS.rename(trends.trend_lines(Tables(spark, data_dir).stored(ACCIDENTS)))
 
 
@@ -131,7 +154,11 @@ FROM totals GROUP BY state_ut
 
 
 def export_wide_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the fatalities table as a wide CSV sheet, and read the sheet back."""
+    """Write the fatalities table as a wide CSV sheet for spreadsheet users, and read it back.
+
+    There is a row per collision type and a column per stored year. A cell without any figure is
+    written as ``NA`` and comes back as null.
+    """
     path = new_lake(spark).path("export")
     extracts.export_sheet(Tables(spark, data_dir).stored(FATALITIES), FATALITIES, path)
     return FATALITIES.rename(extracts.read_exported_sheet(spark, path))
@@ -150,7 +177,11 @@ SELECT type_of_collision, years, list_transform(years, lambda y: by_year[y]) AS
 
 
 def refresh_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize the stored accidents per state, then merge in only the sheet's new years."""
+    """Summarize the stored accidents per state, then merge in only the sheet's new years.
+
+    The result is that of summarizing the table anew after the load, at the cost of the new years
+    alone.
+    """
     tables = Tables(spark, data_dir)
     summary = VersionedTable(spark, new_lake(spark).path("state_summary"))
     build_summary(tables.stored(ACCIDENTS), summary)
@@ -168,7 +199,11 @@ FROM loaded WHERE dataset = 'state' AND year IS NOT NULL AND label <> '' GROUP B
 
 
 def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the series behind the dashboard's charts as one table."""
+    """Publish the series behind the dashboard's charts as one table.
+
+    ``chart`` picks a series: totals and shares ``by_year``, ``by_label`` and ``by_year_label`` for
+    both datasets, and ``killed_per_100`` accidents by year.
+    """
     tables = Tables(spark, data_dir)
     extract = VersionedTable(spark, new_lake(spark).path("dashboard"))
     return extracts.publish_dashboard(tables.stored(ACCIDENTS), tables.stored(FATALITIES), extract)

@@ -20,7 +20,10 @@ from yearloom.streaming.replay import replay_files, replay_lines
 
 
 def stream_publish_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and publish raw-zone lines as they land, each exactly once; returns both tables."""
+    """Clean and publish raw-zone lines as they land, and return both tables.
+
+    Each line with a year and a known dataset is published exactly once; the others are quarantined.
+    """
     target = new_lake(spark).path("published")
     replay_lines(Tables(spark, data_dir).lines(), partial(lines.publish_lines, target=target))
     return per_dataset(spark, partial(lines.read_published, spark, target))
@@ -33,7 +36,11 @@ SELECT dataset, year, label, figure FROM lines WHERE {sql.KNOWN} AND year IS NOT
 
 
 def stream_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live counts of accepted and rejected lines, gaps and totals for each raw folder."""
+    """Keep live counts for each raw folder while its lines land.
+
+    They show a bad folder before it is complete: accepted and rejected lines, gaps among the
+    accepted, and the total so far.
+    """
     target = new_lake(spark).path("progress")
     replay_lines(Tables(spark, data_dir).lines(), partial(lines.track_progress, target=target))
     return lines.read_progress(spark, target)
@@ -49,7 +56,11 @@ FROM lines GROUP BY dataset, folder_year
 
 
 def stream_load_new_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the inbox and load, as files arrive, only the years that the warehouse lacked."""
+    """Watch the inbox and load, as files arrive, only the years that the warehouse lacked.
+
+    Which years these are is fixed at the first start. All editions are kept, each row naming its
+    file.
+    """
     tables, target = Tables(spark, data_dir), new_lake(spark).path("new_years")
     stored = {dataset: tables.stored(dataset) for dataset in DATASETS}
     replay_files(tables.files(), partial(inbox.load_new_years, stored=stored, target=target))
@@ -63,7 +74,10 @@ SELECT file_id, dataset, year, label, figure FROM file_cells ANTI JOIN held USIN
 
 
 def stream_new_year_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each sheet and year that it offers and the warehouse lacks."""
+    """Raise an alert as soon as a sheet offers a year that the warehouse lacks.
+
+    Nobody has to wait for the monthly check, and later editions do not raise the alert again.
+    """
     tables, target = Tables(spark, data_dir), new_lake(spark).path("alerts")
     stored = {dataset: tables.stored(dataset) for dataset in DATASETS}
     replay_files(tables.files(), partial(inbox.alert_new_years, stored=stored, target=target))
@@ -79,7 +93,11 @@ WHERE {sql.KNOWN}
 
 
 def stream_replace_year_editions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table at the newest edition of each sheet's years while files stream in."""
+    """Keep a table at the newest edition of each sheet's years while files stream in.
+
+    A year is replaced as a whole, so a row that the newer edition dropped disappears. An older
+    edition that comes late supplies only years that no newer one has.
+    """
     files, path = Tables(spark, data_dir).files(), new_lake(spark).path("latest_years")
     table = SheetTable(spark, path, LATEST_YEARS_SCHEMA, buckets=task_count(files))
     replay_files(files, partial(inbox.keep_newest_years, table=table))
@@ -95,7 +113,11 @@ QUALIFY rank() OVER (
 
 
 def stream_drop_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each distinct edition on once, however often and however late it comes again."""
+    """Pass each distinct edition on once, however often and however late it comes again.
+
+    An edition is known by its path, its time of issue and a digest of its content. Failed downloads
+    are dropped.
+    """
     target = new_lake(spark).path("editions")
     replay_files(Tables(spark, data_dir).files(), partial(inbox.drop_resent, target=target))
     return inbox.read_editions(spark, target)
@@ -109,7 +131,10 @@ FROM sheet_files WHERE content <> ''
 
 
 def stream_monthly_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By month of issue: how many files came, how many came late, and how many downloads failed."""
+    """Count delivered files by month of issue, with the late ones and the failed downloads.
+
+    A file is late after 30 days. It updates its month however long ago that was.
+    """
     target = new_lake(spark).path("deliveries")
     replay_files(Tables(spark, data_dir).files(), partial(inbox.monitor_deliveries, target=target))
     return inbox.read_deliveries(spark, target)
