@@ -10,8 +10,7 @@ from yearloom.plans import inbox
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake
 from yearloom.reports import revisions
-from yearloom.session import task_count
-from yearloom.sources.derived import SheetTable, VersionedTable
+from yearloom.sources.derived import SheetTable, VersionedTable, buckets_for
 
 _EDITION_FIGURES = f"""{sql.FILE_CELLS}, figures AS (
   SELECT dataset, file_path, year, label, issued_at, file_id, sum(figure)::BIGINT AS figure
@@ -179,7 +178,7 @@ def upsert_latest_editions(spark: SparkSession, data_dir: str, since: str = "202
     """
     files = Tables(spark, data_dir).files()
     path = new_lake(spark).path("latest_figures")
-    table = SheetTable(spark, path, inbox.LATEST_FIGURES_SCHEMA, buckets=task_count(files))
+    table = SheetTable(spark, path, inbox.LATEST_FIGURES_SCHEMA, buckets_for(files))
     recent = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
     inbox.merge_latest_figures(files.where(~recent), table)
     inbox.merge_latest_figures(files.where(recent), table)

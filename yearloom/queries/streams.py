@@ -13,8 +13,7 @@ from yearloom.datasets import DATASETS
 from yearloom.plans.inbox import LATEST_YEARS_SCHEMA
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake, per_dataset
-from yearloom.session import task_count
-from yearloom.sources.derived import SheetTable
+from yearloom.sources.derived import SheetTable, buckets_for
 from yearloom.streaming import inbox, lines
 from yearloom.streaming.replay import replay_files, replay_lines
 
@@ -99,7 +98,7 @@ def stream_replace_year_editions(spark: SparkSession, data_dir: str) -> DataFram
     edition that comes late supplies only years that no newer one has.
     """
     files, path = Tables(spark, data_dir).files(), new_lake(spark).path("latest_years")
-    table = SheetTable(spark, path, LATEST_YEARS_SCHEMA, buckets=task_count(files))
+    table = SheetTable(spark, path, LATEST_YEARS_SCHEMA, buckets_for(files))
     replay_files(files, partial(inbox.keep_newest_years, table=table))
     return table.read().select("dataset", "file_path", "year", "file_id", "label", "figure")
 

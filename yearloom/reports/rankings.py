@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.operators.ordered import SLICE, descending_band, with_running_sums
+from yearloom.operators.skew import short_lookup
 from yearloom.reports.trends import label_totals
 from yearloom.sources.storage import materialize
 
@@ -22,12 +23,15 @@ def leaders(rows: DataFrame, places: int = 10) -> DataFrame:
     totals = materialize(label_totals(rows))
     rank = (F.col("labels_above") + 1).cast("int").alias("rank")
     ranks = materialize(_ladder(totals).select("year", "total", rank))
-    top = totals.join(ranks.where(F.col("rank") <= places), ["year", "total"])
+
+    def ranked(some: DataFrame, known: DataFrame) -> DataFrame:
+        # Most labels are small, so a great many of them share a total.
+        return short_lookup(some, known, ["year", "total"], ["label"]).dropna(subset="rank")
+
+    top = materialize(ranked(totals, ranks.where(F.col("rank") <= places)))
     looked_up = top.select("label", F.try_subtract("year", F.lit(1)).alias("year"))
-    earlier = (
-        totals.join(looked_up, ["year", "label"], "left_semi")
-        .join(ranks.withColumnRenamed("rank", "previous_rank"), ["year", "total"])
-        .select("label", F.try_add("year", F.lit(1)).alias("year"), "previous_rank")
+    earlier = ranked(totals.join(looked_up, ["year", "label"], "left_semi"), ranks).select(
+        "label", F.try_add("year", F.lit(1)).alias("year"), F.col("rank").alias("previous_rank")
     )
     return top.join(earlier, ["year", "label"], "left")
 

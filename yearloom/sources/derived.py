@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.frames import small_frame
+from yearloom.session import task_count
 from yearloom.sources import storage
 
+_MOST_BUCKETS = 16_384
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -44,6 +47,11 @@ class VersionedTable:
         return self.spark.read.schema(rows.schema).parquet(target)
 
 
+def buckets_for(files: DataFrame) -> int:
+    """A number of buckets that suits a table built from these files and is still quick to list."""
+    return min(task_count(files), _MOST_BUCKETS)
+
+
 @dataclass(frozen=True)
 class SheetTable:
     """Figures of many sheets, in folders by a hash of ``file_path``.

@@ -116,12 +116,11 @@ class FolderTable(PartitionedTable):
         with storage.scratch_folder(self.spark, self.path) as scratch:
             hidden = FolderTable(self.spark, self.dataset, storage.join(scratch, "years"))
             hidden.append(rows)
-            emptied = self.folders().keys() - self.years(years)
             for year, folder in hidden.folders().items():
-                if year in emptied:
+                target = storage.join(self.path, f"year={year}")
+                if storage.exists(self.spark, target) and not self.years([year]):
                     self.replace_years(hidden.rows([year]))
                 else:
-                    target = storage.join(self.path, f"year={year}")
                     storage.move_into_place(self.spark, folder, target)
                 on_year(year)
 
