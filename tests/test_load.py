@@ -53,7 +53,7 @@ def test_only_missing_years_are_loaded_and_a_second_run_does_nothing(spark, shee
 
     loaded = load_missing_years(sheet, lake)
 
-    report = {year: (tally.rows, tally.total, tally.filled) for year, tally in loaded.items()}
+    report = {year: (tally.rows, tally.total, tally.gaps) for year, tally in loaded.items()}
     assert report == {2019: (3, 16, 0), 2021: (3, 2**31 - 4, 1)}
     assert bag(table.read()) == bag(earlier + LOADED[2019] + LOADED[2021])
     assert list(lake.raw(ACCIDENTS).folders()) == [2019, 2021]
@@ -73,6 +73,12 @@ def test_gaps_can_stay_null_and_the_number_of_files_can_be_fixed(spark, lake):
     assert len(lake.curated(ACCIDENTS).read([2020]).inputFiles()) == 3
 
 
+def test_a_year_that_is_not_filled_in_yet_can_be_left_for_a_later_run(spark, lake):
+    early = sheet_of(spark, [2020, 2021], [("Alpha", "1", None), ("Beta", "NA", "awaited")])
+    assert list(load_missing_years(early, lake, max_gap_percent=50)) == [2020]
+    assert lake.table(ACCIDENTS).missing(early.years) == [2021]
+
+
 def test_a_sheet_without_rows_loads_nothing(spark, lake):
     assert load_missing_years(sheet_of(spark, YEARS, []), lake) == {}
     assert files_below(lake.root) == {}

@@ -35,9 +35,14 @@ def check(run: Run) -> Outcome:
 
 def load(run: Run) -> Outcome:
     """Take the sheet's missing years through raw CSV and Parquet into the table."""
-    fill = None if run.args.keep_nulls else 0
+    args = run.args
     loaded = load_missing_years(
-        run.sheet(), run.lake, run.table(), fill=fill, files_per_year=run.args.files_per_year
+        run.sheet(),
+        run.lake,
+        run.table(),
+        fill=None if args.keep_nulls else 0,
+        max_gap_percent=args.max_gap_percent,
+        files_per_year=args.files_per_year,
     )
     return {"loaded": _totals(loaded)}
 
@@ -101,7 +106,14 @@ _files = option("--files-per-year", type=int, help="fixed number of Parquet file
 
 COMMANDS = (
     (check, sheet_options, table_options),
-    (load, sheet_options, table_options, _files, flag("--keep-nulls", "do not store gaps as 0")),
+    (
+        load,
+        sheet_options,
+        table_options,
+        _files,
+        flag("--keep-nulls", "do not store gaps as 0"),
+        option("--max-gap-percent", type=float, default=100, help="leave emptier years for later"),
+    ),
     (backfill_raw, sheet_options),
     (
         publish,

@@ -17,13 +17,13 @@ class Tally:
 
     The checksum adds up a 64-bit hash of every row. It ignores the order of rows but not how
     often each occurs, so figures that moved between labels show even if the sum is the same.
-    ``filled`` counts the gaps behind the figures, which only the source can know.
+    ``gaps`` counts the cells without a count, which only the source knows once they are filled.
     """
 
     rows: int = 0
     total: int = 0
     checksum: int = 0
-    filled: int = field(default=0, compare=False)
+    gaps: int = field(default=0, compare=False)
 
 
 class YearsNotLanded(RuntimeError):
@@ -43,7 +43,7 @@ def tally_years(rows: DataFrame, fill: int | None = None) -> dict[int, Tally]:
         F.zeroifnull(F.sum(figure)),
         # Sums of 16-bit pieces cannot overflow, and cost far less than one sum of decimals.
         F.array(*(F.sum(F.shiftright(row_hash, bit).bitwiseAND(0xFFFF)) for bit in _PIECES)),
-        F.count(figure) - F.count("figure"),
+        F.count("*") - F.count("figure"),
     )
     return {
         year: Tally(count, total, sum(part << bit for part, bit in zip(parts, _PIECES)), filled)

@@ -36,6 +36,7 @@ def load_missing_years(
     table: Table | None = None,
     *,
     fill: int | None = 0,
+    max_gap_percent: float = 100,
     files_per_year: int | None = None,
     on_step: StepListener = log_step,
 ) -> dict[int, Tally]:
@@ -43,6 +44,8 @@ def load_missing_years(
 
     Returns what the table now holds of each loaded year. If no year is missing, no cell is read
     and nothing is written. Cells without a count are stored as ``fill``; ``None`` keeps them null.
+    A year with more than ``max_gap_percent`` of such cells is left for a later run: once loaded,
+    a column that the offices have yet to fill in would never be looked at again.
 
     All missing years travel together and no rows are shuffled. The load keeps no state of its
     own, so after a failure at any point it is simply run again: folders that already agree with
@@ -52,7 +55,8 @@ def load_missing_years(
     table = table or lake.table(dataset)
     raw, curated = lake.raw(dataset), lake.curated(dataset)
     missing = table.missing(sheet.years)
-    expected = tally_years(sheet.figures(missing, count_of), fill) if missing else {}
+    offered = tally_years(sheet.figures(missing, count_of), fill) if missing else {}
+    expected = _filled_in(offered, max_gap_percent)
     if not expected:
         log.info("%s: no year to load", dataset.name)
         return {}
@@ -73,7 +77,7 @@ def load_missing_years(
         confirm_landed(fresh, curated.read(to_clean), curated.root)
 
     landed = _append_curated(lake, table, expected, on_step)
-    return {year: replace(landed[year], filled=expected[year].filled) for year in expected}
+    return {year: replace(landed[year], gaps=expected[year].gaps) for year in expected}
 
 
 def append_missing_years(
@@ -126,6 +130,17 @@ def _append_curated(
     return confirm_landed(expected, table.rows(expected), f"the table of {table.dataset.name}")
 
 
+def _filled_in(offered: Mapping[int, Tally], max_gap_percent: float) -> dict[int, Tally]:
+    """The years that have few enough gaps to be loaded."""
+    ready = {}
+    for year, tally in offered.items():
+        if 100 * tally.gaps <= max_gap_percent * tally.rows:
+            ready[year] = tally
+        else:
+            log.warning("%d has to wait: %d of its %d cells are gaps", year, tally.gaps, tally.rows)
+    return ready
+
+
 def _unfinished(
     expected: Mapping[int, Tally],
     folders: Mapping[int, str],

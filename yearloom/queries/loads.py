@@ -62,7 +62,7 @@ def first_load_without_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load(dataset: Dataset) -> DataFrame:
         loaded = load_missing_years(tables.sheet(dataset), lake)
-        report = [(year, tally.rows, tally.total, tally.filled) for year, tally in loaded.items()]
+        report = [(year, tally.rows, tally.total, tally.gaps) for year, tally in loaded.items()]
         return small_frame(spark, report, "year int, row_count bigint, total bigint, filled bigint")
 
     return per_dataset(spark, load)
