@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from yearloom.frames import has_rows
 from yearloom.functions.numbers import row_median
+from yearloom.functions.once import computed_once, replaced_once
 from yearloom.models.levels import to_count_scale, usable_counts
-from yearloom.operators.columns import computed_once, replaced_once
 from yearloom.sources.sheets import Sheet
 
 # A count more than four times off its row's median is probably mistyped, and is pulled in.

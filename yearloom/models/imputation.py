@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions.numbers import row_mean, row_size
+from yearloom.functions.once import computed_once
 from yearloom.functions.years import year_array
 from yearloom.models.levels import row_levels, to_count_scale
-from yearloom.operators.columns import computed_once
 from yearloom.sources.sheets import Sheet
 
 

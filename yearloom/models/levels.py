@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.operators.columns import replaced_once
+from yearloom.functions.once import replaced_once
 from yearloom.sources.sheets import Sheet
 
 LARGEST_USABLE_COUNT = 999_999

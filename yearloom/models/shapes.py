@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from yearloom.frames import has_rows, small_frame
 from yearloom.functions.numbers import row_mean
+from yearloom.functions.once import computed_once
 from yearloom.models.levels import row_levels
-from yearloom.operators.columns import computed_once
 from yearloom.sources.sheets import Sheet
 from yearloom.sources.storage import materialize
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions.numbers import row_mean, row_size
+from yearloom.functions.once import computed_once
 from yearloom.functions.years import year_array
-from yearloom.operators.columns import computed_once
 from yearloom.sources.sheets import Sheet
 from yearloom.sources.storage import materialize
 

@@ -10,12 +10,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.datasets import DATASETS, Dataset
+from yearloom.datasets import DATASETS, Dataset, is_known
 from yearloom.functions import csv_text
 from yearloom.functions.cells import filled_count
+from yearloom.functions.once import computed_once
 from yearloom.functions.years import is_year
-from yearloom.operators.columns import computed_once
-from yearloom.operators.staged import is_known
 
 _LABEL_INDEX = 1
 

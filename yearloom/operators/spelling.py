@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearloom.functions.labels import folded
-from yearloom.operators.columns import computed_once
+from yearloom.functions.once import computed_once
 from yearloom.operators.components import connected_components
 from yearloom.operators.skew import with_group_totals
 from yearloom.session import task_count

@@ -12,11 +12,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.datasets import DATASETS, Dataset
+from yearloom.datasets import DATASETS, Dataset, is_known
 from yearloom.functions.cells import CellReader, filled_count, is_number
 from yearloom.functions.csv_text import field_at, split_fields
+from yearloom.functions.once import computed_once
 from yearloom.functions.years import is_year, year_of
-from yearloom.operators.columns import computed_once
 
 LINES_SCHEMA = "object_id bigint, line_no bigint, dataset string, folder_year int, line string"
 
@@ -56,12 +56,6 @@ def with_mended_years(parsed: DataFrame) -> DataFrame:
     ).drop("_mend")
 
 
-def is_known(datasets: Iterable[Dataset] = DATASETS) -> Column:
-    """Whether the ``dataset`` column names one of the datasets exactly; false for null."""
-    dataset = F.col("dataset")
-    return dataset.isNotNull() & dataset.isin([known.name for known in datasets])
-
-
 def judge_lines(
     parsed: DataFrame,
     datasets: Iterable[Dataset] = DATASETS,

@@ -9,11 +9,11 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.datasets import Dataset, dataset_named
+from yearloom.datasets import Dataset, dataset_named, is_known
 from yearloom.frames import has_rows, small_frame
 from yearloom.functions.cells import CellReader, filled_count
 from yearloom.functions.years import years_by_dataset
-from yearloom.operators.staged import accepted_rows, is_known, judge_lines, rejected_lines
+from yearloom.operators.staged import accepted_rows, judge_lines, rejected_lines
 from yearloom.operators.tally import Tally, YearsNotLanded, tally_years
 from yearloom.plans.load import append_missing_years
 from yearloom.session import for_each, in_parallel

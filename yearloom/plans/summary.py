@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.frames import has_rows, union_all
-from yearloom.operators.keys import years_held
 from yearloom.sources.derived import VersionedTable
 from yearloom.sources.sheets import Sheet
+from yearloom.sources.warehouse import years_held
 
 _COVERED = "covered_years"
 

@@ -15,9 +15,9 @@ from yearloom.frames import small_frame, union_all
 from yearloom.functions.cells import count_of
 from yearloom.functions.labels import null_if_empty
 from yearloom.functions.years import year_array
-from yearloom.operators.keys import years_held
 from yearloom.operators.staged import accepted_rows, is_data_line, judge_lines
 from yearloom.sources.sheets import Sheet
+from yearloom.sources.warehouse import years_held
 
 
 def year_totals(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, FATALITIES, Dataset
-from yearloom.operators.keys import years_held
 from yearloom.operators.staged import line_faults, parse_lines
 from yearloom.quality import anomalies, cleaning, health, reconcile
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake, per_dataset
+from yearloom.sources.warehouse import years_held
 
 
 def staged_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:

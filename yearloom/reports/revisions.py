@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearloom.datasets import is_known
 from yearloom.operators import editions
 from yearloom.operators.deliveries import with_verdict
 from yearloom.operators.editions import EDITION_ORDER, SHEET_YEAR
-from yearloom.operators.staged import is_known
 from yearloom.sources.storage import materialize
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearloom.frames import union_all
-from yearloom.operators.keys import years_held
 from yearloom.sources.sheets import Sheet
+from yearloom.sources.warehouse import years_held
 
 
 def label_totals(rows: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from yearloom.datasets import Dataset
 from yearloom.frames import column_named
 from yearloom.functions.cells import CellReader, count_of, filled_count, whole_number
 from yearloom.functions.labels import null_if_empty
+from yearloom.functions.once import replaced_once
 from yearloom.functions.years import year_array, year_positions
-from yearloom.operators.columns import replaced_once
 from yearloom.sources import csv_files
 
 SERIAL_HEADER = "Sl. No."

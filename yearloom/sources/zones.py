@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from yearloom.datasets import Dataset
 from yearloom.frames import small_frame, union_all
+from yearloom.functions.once import computed_once
 from yearloom.functions.years import year_of
-from yearloom.operators.columns import computed_once
 from yearloom.sources import storage
 from yearloom.sources.csv_files import CSV_DIALECT, needs_multiline
 from yearloom.sources.layout import in_files_per_year

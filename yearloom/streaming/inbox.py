@@ -9,16 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yearloom.datasets import Dataset
+from yearloom.datasets import Dataset, is_known
 from yearloom.frames import small_frame
 from yearloom.functions.years import years_by_dataset
 from yearloom.operators import deliveries
-from yearloom.operators.keys import years_held
-from yearloom.operators.staged import is_known
 from yearloom.plans.inbox import replace_superseded_years
 from yearloom.session import for_each
 from yearloom.sources import storage
 from yearloom.sources.derived import SheetTable, VersionedTable
+from yearloom.sources.warehouse import years_held
 from yearloom.streaming.runner import StreamRunner, latest_updates, read_output
 
 _MONTH = ["dataset", "issue_month"]
