@@ -41,6 +41,11 @@ def test_the_monthly_routine(run, sheet, tmp_path):
     assert run("export-sheet", *sheet[:2], "--target", tmp_path / "wide") == {"years": [2020, 2021]}
 
 
+def test_mended_cells_count_as_filled_in(run, sheet):
+    loaded = run("load", *sheet, "--mend-cells", "--max-gap-percent", 50)["loaded"]
+    assert loaded["2021"] == {"rows": 3, "total": 9}
+
+
 def test_finding_and_repairing_damage(spark, lake, run, sheet):
     damaged = [(2020, "North", 10), (2020, "South", 4)] * 2 + [(2021, "East", 2)]
     lake.table(ACCIDENTS).append(long_rows(spark, damaged))

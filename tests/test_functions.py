@@ -57,6 +57,13 @@ def test_counts_agree_with_python_on_every_short_text(spark):
     assert evaluate(spark, texts, cells.count_of, cells.filled_count) == expected
 
 
+def test_only_cells_with_one_plain_meaning_are_mended(spark):
+    meant = {"1,012": 1012, "4,70,403": 470403, " 12* ": 12, "nil": 0, "12.9": 12}
+    meant["\N{FULLWIDTH DIGIT TWO}\N{FULLWIDTH DIGIT NINE}"] = 29
+    meant |= dict.fromkeys(["1,5", "1,0123", "1*2", "*", "-", "awaited", "NA", None])
+    assert evaluate(spark, meant, cells.mended_count) == list(zip(meant.values()))
+
+
 def test_only_exact_markers_become_null(spark):
     texts = [*cells.NULL_MARKERS, " NA", "na", "nil", "0"]
     kept = [text for (text,) in evaluate(spark, texts, cells.without_markers) if text is not None]

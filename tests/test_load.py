@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import random
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from tests.support import bag, failing_once, files_below, leftovers, long_rows, sheet_of
+from tests import awkward
+from tests.support import (
+    bag,
+    failing_once,
+    files_below,
+    leftovers,
+    long_rows,
+    plain_count,
+    sheet_of,
+)
 from yearloom import (
     ACCIDENTS,
     FolderTable,
+    Sheet,
     YearsNotLanded,
     append_missing_years,
     backfill,
@@ -66,6 +77,20 @@ def test_only_missing_years_are_loaded_and_a_second_run_does_nothing(spark, shee
     assert files_below(lake.root) == written
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_however_the_years_arrive_the_table_ends_up_the_same(spark, lake, seed):
+    chance, years = random.Random(seed), list(range(2015, 2021))
+    rows = [(label, *chance.choices(awkward.CELLS, k=len(years))) for label in awkward.LABELS]
+    whole = sheet_of(spark, years, rows)
+    for withheld in (chance.sample(years, 4), chance.sample(years, 3), []):
+        load_missing_years(Sheet.of(whole.frame.drop(*map(str, withheld)), ACCIDENTS), lake)
+    assert bag(lake.table(ACCIDENTS).read()) == bag(
+        (year, label or None, plain_count(cell) or 0)
+        for label, *cells in rows
+        for year, cell in zip(years, cells)
+    )
+
+
 def test_gaps_can_stay_null_and_the_number_of_files_can_be_fixed(spark, lake):
     sheet = sheet_of(spark, [2020], [("Alpha", "NA"), *[("Beta", "0")] * 20])
     load_missing_years(sheet, lake, fill=None, files_per_year=3)

@@ -42,6 +42,12 @@ def test_trends_do_not_bridge_a_missing_year(spark):
     assert single == ("b", 1, 2020, 0, None, None)
 
 
+def test_a_row_that_stops_reporting_is_no_improvement(spark):
+    rows = [("a", "10", "12", "1"), ("b", "30", "NA", "1"), ("mistyped", "10", "-10", "1")]
+    changes = trends.matched_changes(sheet_of(spark, [2019, 2020, 2022], rows))
+    assert bag(changes) == bag([(2020, 1, -96.0, 20.0)])
+
+
 def test_the_grain_tells_null_groups_from_subtotals(spark):
     found = breakdowns.subtotals(long_rows(spark, [(2020, None, 3), (None, None, None)]))
     assert bag(found) == bag(

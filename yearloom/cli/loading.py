@@ -19,7 +19,7 @@ from yearloom.cli.options import (
 )
 from yearloom.datasets import DATASETS
 from yearloom.frames import union_all
-from yearloom.functions.cells import filled_count, strict_int
+from yearloom.functions.cells import count_of, filled_count, mended_count, strict_int
 from yearloom.operators.staged import with_mended_years
 from yearloom.operators.tally import Tally
 from yearloom.plans.load import backfill, load_missing_years
@@ -40,6 +40,7 @@ def load(run: Run) -> Outcome:
         run.sheet(),
         run.lake,
         run.table(),
+        read_cell=mended_count if args.mend_cells else count_of,
         fill=None if args.keep_nulls else 0,
         max_gap_percent=args.max_gap_percent,
         files_per_year=args.files_per_year,
@@ -111,6 +112,7 @@ COMMANDS = (
         sheet_options,
         table_options,
         _files,
+        flag("--mend-cells", "read 1,012 and 12* as numbers instead of as gaps"),
         flag("--keep-nulls", "do not store gaps as 0"),
         option("--max-gap-percent", type=float, default=100, help="leave emptier years for later"),
     ),

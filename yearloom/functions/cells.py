@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 CellReader = Callable[[Column], Column]
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+LARGEST_USABLE_COUNT = 999_999
 
 # The texts that spreadsheets and pandas use for a missing value.
 NULL_MARKERS = (
@@ -55,6 +56,10 @@ _SIGNED = r"\A[+-]?[0-9]++\z"
 _WHOLE = r"\A *+([+-]?[0-9]{1,18})(?:\.0*+)? *+\z"
 _DECIMAL = r"\A *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|Infinity) *+\z"
 
+# Thousands may be grouped as in 1,234,567 or as in 12,34,567. 1,5 could be a decimal comma.
+_GROUPED = r"\A[0-9]{1,3}(?:,[0-9]{2,3}){0,8},[0-9]{3}\z"
+_FULL_WIDTH_DIGITS = "".join(chr(ord("\N{FULLWIDTH DIGIT ZERO}") + digit) for digit in range(10))
+
 
 def without_markers(cell: Column) -> Column:
     """The cell's text, or null where it is exactly a null marker."""
@@ -99,6 +104,25 @@ def filled_count(cell: Column) -> Column:
     return F.coalesce(count_of(cell), F.lit(0))
 
 
+def usable(count: Column) -> Column:
+    """The count unless no reporting unit can have had it: negative and absurd ones give null."""
+    return F.when(count.between(0, LARGEST_USABLE_COUNT), count)
+
+
+def mended_count(cell: Column) -> Column:
+    """Like :func:`count_of`, but also read cells whose meaning is plain to a person.
+
+    These are ``1,012``, ``12*`` with its footnote mark, full-width digits, and ``nil`` for 0.
+    """
+    bare = F.btrim(F.translate(cell, _FULL_WIDTH_DIGITS, "0123456789"), F.lit(" *"))
+    mended = (
+        F.when(bare.isin("nil", "Nil", "NIL"), "0")
+        .when(bare.rlike(_GROUPED), F.replace(bare, F.lit(",")))
+        .when(bare.rlike(_PLAIN), bare)
+    )
+    return F.coalesce(count_of(cell), mended.try_cast("int"))
+
+
 def whole_number(cell: Column) -> Column:
     """The cell as a bigint if nothing is lost by that (``007``, ``7.0``), else null."""
     return F.when(cell.rlike(_PLAIN), cell.try_cast("bigint")).when(

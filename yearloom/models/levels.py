@@ -9,26 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.functions.cells import usable
 from yearloom.functions.once import replaced_once
 from yearloom.sources.sheets import Sheet
 
-LARGEST_USABLE_COUNT = 999_999
-
 
 def usable_counts(sheet: Sheet) -> DataFrame:
     """The sheet's counts without those that no model should learn from: negative or absurd ones."""
-    return replaced_once(sheet.counts(), sheet.year_names, _usable)
+    return replaced_once(sheet.counts(), sheet.year_names, usable)
 
 
 def row_levels(sheet: Sheet) -> DataFrame:
     """The levels of the sheet's usable counts."""
-    return replaced_once(sheet.counts(), sheet.year_names, lambda count: F.log1p(_usable(count)))
+    return replaced_once(sheet.counts(), sheet.year_names, lambda count: F.log1p(usable(count)))
 
 
 def to_count_scale(level: Column) -> Column:
     """The count that a level stands for, at least 0."""
     return F.when(level < 0, 0.0).otherwise(F.expm1(level))
-
-
-def _usable(count: Column) -> Column:
-    return F.when(count.between(0, LARGEST_USABLE_COUNT), count)

@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.cells import count_of, whole_number, without_markers
+from yearloom.functions.cells import CellReader, count_of, whole_number, without_markers
 from yearloom.functions.years import FIRST_YEAR, LAST_YEAR
 from yearloom.operators.staged import accepted_rows, judge_lines
 from yearloom.operators.tally import Tally, confirm_landed, differing_years, tally_years
@@ -35,6 +35,7 @@ def load_missing_years(
     lake: Lake,
     table: Table | None = None,
     *,
+    read_cell: CellReader = count_of,
     fill: int | None = 0,
     max_gap_percent: float = 100,
     files_per_year: int | None = None,
@@ -55,14 +56,14 @@ def load_missing_years(
     table = table or lake.table(dataset)
     raw, curated = lake.raw(dataset), lake.curated(dataset)
     missing = table.missing(sheet.years)
-    offered = tally_years(sheet.figures(missing, count_of), fill) if missing else {}
+    offered = tally_years(sheet.figures(missing, read_cell), fill) if missing else {}
     expected = _filled_in(offered, max_gap_percent)
     if not expected:
         log.info("%s: no year to load", dataset.name)
         return {}
 
     def cleaned(years: list[int]) -> DataFrame:
-        rows = accepted_rows(judge_lines(raw.read(years), [dataset], read_cell=count_of), dataset)
+        rows = accepted_rows(judge_lines(raw.read(years), [dataset], read_cell=read_cell), dataset)
         return rows if fill is None else rows.fillna({"figure": fill})
 
     to_clean = _unfinished(expected, curated.folders(), curated.read)

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.datasets import Dataset
-from yearloom.functions.cells import INT_MAX, INT_MIN, filled_count, number_of, strict_int, to_count
+from yearloom.functions.cells import (
+    INT_MAX,
+    INT_MIN,
+    filled_count,
+    is_number,
+    mended_count,
+    number_of,
+    strict_int,
+    to_count,
+    without_markers,
+)
 from yearloom.sources.sheets import Sheet
 
 
@@ -31,6 +41,13 @@ def cleaning_outcomes(sheet: Sheet) -> DataFrame:
     )
 
 
+def unreadable_cells(sheet: Sheet) -> DataFrame:
+    """The cells that are neither a number nor a null marker, and the count that was ``meant``."""
+    cell = F.col("cell")
+    unreadable = sheet.cells().where(~is_number(cell) & without_markers(cell).isNotNull())
+    return unreadable.withColumn("meant", mended_count(cell))
+
+
 def strict_reading_loss(parsed: DataFrame, dataset: Dataset) -> DataFrame:
     """Per raw folder: what is lost if cells are read by an integer schema and then zero-filled."""
     accepted = parsed.where((F.col("dataset") == dataset.name) & F.col("year").isNotNull())

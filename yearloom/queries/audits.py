@@ -211,6 +211,27 @@ FROM (SELECT *, {sql.number("cell")} AS x FROM cells) GROUP BY ALL
 """
 
 
+def mistyped_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the cells of both sheets that a load would zero although something was typed in.
+
+    ``meant`` is the count behind ``1,012``, ``12*``, full-width digits or ``nil``, which a load
+    with ``--mend-cells`` stores. Where it is null, only the office can tell.
+    """
+    tables = Tables(spark, data_dir)
+    return per_dataset(spark, lambda dataset: cleaning.unreadable_cells(tables.sheet(dataset)))
+
+
+MISTYPED_CELLS_SQL = f"""
+WITH {sql.CELLS}
+SELECT dataset, sl_no, year, label, cell,
+  CASE WHEN bare IN ('nil', 'Nil', 'NIL') THEN 0
+    WHEN regexp_full_match(bare, '[0-9]{{1,9}}|[0-9]{{1,3}}(,[0-9]{{2,3}}){{0,8}},[0-9]{{3}}')
+    THEN try_cast(replace(bare, ',', '') AS INTEGER) END AS meant
+FROM (SELECT *, trim(translate(cell, '０１２３４５６７８９', '0123456789'), ' *') AS bare FROM cells)
+WHERE n IS NULL AND cell NOT IN ({sql.MARKERS})
+"""
+
+
 def filled_zero_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the accidents table's true zeros from zero-filled gaps by looking at the sheet.
 

@@ -8,7 +8,7 @@ from yearloom.datasets import ACCIDENTS, FATALITIES, Dataset
 from yearloom.plans import extracts
 from yearloom.plans.summary import build_summary, refresh_summary
 from yearloom.queries import sql
-from yearloom.queries.tables import Tables, new_lake
+from yearloom.queries.tables import Tables, new_lake, per_dataset
 from yearloom.reports import breakdowns, rankings, trends
 from yearloom.session import for_each
 from yearloom.sources.derived import VersionedTable
@@ -38,6 +38,29 @@ FROM loaded WHERE year IS NOT NULL GROUP BY year
 """
 
 
+def like_for_like_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell a real change in accidents and deaths from a change in who reported.
+
+    With gaps stored as 0, a unit that stops reporting looks like an improvement, and one mistyped
+    ``4e9`` swamps a year. Next to that apparent change on the year before stands the one among the
+    rows that have a count from 0 to 999,999 in both years.
+    """
+    tables = Tables(spark, data_dir)
+    return per_dataset(spark, lambda dataset: trends.matched_changes(tables.sheet(dataset)))
+
+
+LIKE_FOR_LIKE_CHANGE_SQL = f"""
+WITH {sql.CELLS}, earlier AS (SELECT dataset, sl_no, year + 1 AS year, n::BIGINT AS was FROM cells)
+SELECT dataset, year, count(*) FILTER (is_matched) AS matched_rows,
+  100 * (sum(figure) - sum(was)) / nullif(sum(was), 0) AS apparent_change_pct,
+  100 * sum(n - was) FILTER (is_matched) / nullif(sum(was) FILTER (is_matched), 0)
+    AS matched_change_pct
+FROM (SELECT *, n BETWEEN 0 AND 999999 AND was BETWEEN 0 AND 999999 AS is_matched
+  FROM cells JOIN earlier USING (dataset, sl_no, year))
+GROUP BY dataset, year
+"""
+
+
 def top_states_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten states with the most accidents in each year, with their rank the year before.
 

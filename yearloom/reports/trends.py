@@ -6,10 +6,13 @@ one row for each year, however frequent the label is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearloom.frames import union_all
+from yearloom.functions.cells import usable
+from yearloom.functions.once import computed_once
+from yearloom.functions.years import year_array
 from yearloom.sources.sheets import Sheet
 from yearloom.sources.warehouse import years_held
 
@@ -67,6 +70,38 @@ def year_over_year(rows: DataFrame) -> DataFrame:
     )
 
 
+def matched_changes(sheet: Sheet) -> DataFrame:
+    """Each year's change on the calendar year before: over all rows, and over matched ones.
+
+    A row is matched if it has a usable count in both years. These sit side by side in the wide
+    sheet, so pairing them takes no join.
+    """
+    now, before = F.col("now"), F.col("before")
+    matched = usable(now).isNotNull() & usable(before).isNotNull()
+    cells = computed_once(sheet.counts(), counts=F.array(*sheet.year_names)).select(
+        "counts", F.posexplode("counts").alias("index", "now")
+    )
+    pairs = cells.select(
+        F.get(year_array(sheet.years), "index").alias("year"),
+        "now",
+        F.get("counts", F.col("index") - 1).alias("before"),
+    )
+
+    def change_pct(change: Column, base: Column) -> Column:
+        return F.try_divide(F.sum(change) * 100.0, F.sum(base))
+
+    step = F.zeroifnull(now).cast("bigint") - F.zeroifnull(before)
+    return (
+        pairs.where((F.col("year") - 1).isin(sheet.years))
+        .groupBy("year")
+        .agg(
+            F.count_if(matched).alias("matched_rows"),
+            change_pct(step, before).alias("apparent_change_pct"),
+            change_pct(F.when(matched, step), F.when(matched, before)).alias("matched_change_pct"),
+        )
+    )
+
+
 def trend_lines(rows: DataFrame) -> DataFrame:
     """Each label's peak year, and the least-squares line through its yearly totals."""
     peak = F.min(F.struct((-F.col("total")).alias("negated"), "year"))
