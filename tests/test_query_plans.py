@@ -50,9 +50,10 @@ def test_delivered_files_are_reshaped_where_they_lie(tables):
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
-def test_the_preview_does_not_sort_the_sheet(tables):
+def test_the_preview_neither_sorts_the_sheet_nor_reads_all_its_cells(tables):
     plan = final_plan(inspection.preview_sheet(tables.spark, tables.folder))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(sl_no,", plan)
 
 
 @pytest.mark.parametrize(

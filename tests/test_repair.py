@@ -78,6 +78,15 @@ def test_compaction_fills_files_evenly_even_with_equal_rows_and_lost_tasks(spark
     assert [pq.read_metadata(file).num_rows for file in files] == pytest.approx([200] * 3, abs=5)
 
 
+def test_rows_are_dealt_to_the_same_files_in_whatever_order_a_task_reads_them(spark, table):
+    rows, dealt = [(2020, "a", figure) for figure in range(50)], []
+    for ordered in (rows, rows[::-1]):
+        table.replace_years(long_rows(spark, ordered).coalesce(1), files_per_year=3)
+        files = sorted(Path(table.folders()[2020]).glob("*.parquet"))
+        dealt.append([set(pq.read_table(file)["accident"].to_pylist()) for file in files])
+    assert dealt[0] == dealt[1]
+
+
 def test_a_year_needs_a_file(table):
     with pytest.raises(ValueError, match="at least one file"):
         repair.compact(table.rows(), table, files_per_year=0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from yearloom.operators.deliveries import file_cells, only_years, usable_files, with_header
 from yearloom.operators.ordered import SLICE, SPLIT, in_slices, value_runs, with_previous
 from yearloom.session import task_count
+from yearloom.sources.storage import materialize
 
 EDITION_ORDER = ["issued_at", "file_id"]
 
@@ -97,12 +98,13 @@ def figure_history(
 
 def header_changes(files: DataFrame, slices: int | None = None) -> DataFrame:
     """The files whose set of years differs from that of the sheet's edition before them."""
-    headers = (
+    # Slicing reads its input twice, and the headers are a sliver of the files.
+    headers = materialize(
         with_header(files)
         .where(F.size("year_columns") > 0)
         .select("file_path", *EDITION_ORDER, F.sort_array("year_columns.year").alias("years"))
     )
-    sliced = in_slices(headers, "file_path", EDITION_ORDER, slices or task_count(files))
+    sliced = in_slices(headers, "file_path", EDITION_ORDER, slices)
     edition = F.struct("file_id", "years")
     paired = with_previous(sliced, ["file_path"], EDITION_ORDER, edition, "previous")
     return paired.where(F.col("years") != F.col("previous.years")).select(

@@ -15,10 +15,16 @@ _TYPES = ["integer", "double", "string"]
 
 
 def preview(sheet: Sheet, rows: int = 5) -> DataFrame:
-    """The rows with the lowest serial numbers, uncleaned, their cells next to their years."""
+    """The rows with the lowest serial numbers, uncleaned, their cells next to their years.
+
+    The serial numbers are scanned alone first, so that Parquet can skip nearly all the cells.
+    """
+    number = column_named(sheet.serial_column).try_cast("bigint")
+    lowest = sheet.frame.select(number.alias("number")).dropna().orderBy("number").take(rows)
+    near = sheet.frame.where(number <= lowest[-1].number) if len(lowest) == rows else sheet.frame
+    first = near.orderBy(number.asc_nulls_last()).limit(rows)
     years = year_array(sheet.years).alias("years")
-    shown = sheet.frame.select(sheet.serial, sheet.label, years, sheet.cell_array().alias("cells"))
-    return shown.orderBy(F.col("sl_no").try_cast("bigint").asc_nulls_last()).limit(rows)
+    return first.select(sheet.serial, sheet.label, years, sheet.cell_array().alias("cells"))
 
 
 def profile_sheet(sheet: Sheet) -> DataFrame:
