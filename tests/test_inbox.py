@@ -30,6 +30,7 @@ def test_the_inbox_folder_names_dataset_sheet_and_time_of_issue(spark, tmp_path)
     assert files["b"][1:4] == ("people-killed", "people-killed/south", datetime(2023, 1, 2))
     assert files["c"].issued_at == files["c"].received_at
     assert len({file.file_id for file in files.values()}) == 3
+    assert read_inbox(spark, str(root), since=datetime(2200, 1, 1)).collect() == []
 
 
 def test_unusable_files_are_set_aside_and_do_not_stop_the_load(spark, lake):

@@ -1,4 +1,4 @@
-"""The monthly load and the backfill."""
+"""The monthly load and the backfill. The sheets, mistyped cells included, are made up."""
 
 from __future__ import annotations
 
@@ -17,15 +17,18 @@ from tests.support import (
     long_rows,
     plain_count,
     sheet_of,
+    write_text,
 )
 from yearloom import (
     ACCIDENTS,
+    Dataset,
     FolderTable,
     Sheet,
     YearsNotLanded,
     append_missing_years,
     backfill,
     load_missing_years,
+    read_sheet,
 )
 from yearloom.operators.tally import differing_years, tally_years
 from yearloom.plans.load import APPENDED, PARQUET_WRITTEN, RAW_WRITTEN
@@ -133,6 +136,12 @@ def test_folders_left_by_an_attempt_on_an_older_edition_are_replaced(spark, lake
     assert bag(lake.table(ACCIDENTS).read()) == bag([(2020, "Alpha", 2), (2020, "Beta", 1)])
 
 
+def test_a_misfiled_line_in_an_otherwise_complete_folder_is_not_loaded(spark, lake):
+    write_text(f"{lake.raw(ACCIDENTS).root}/2020/2020.csv", "y,l,c\n2020,Alpha,1\n2019,Stray,2\n")
+    load_missing_years(sheet_of(spark, [2020], [("Alpha", "1")]), lake)
+    assert bag(lake.table(ACCIDENTS).read()) == bag([(2020, "Alpha", 1)])
+
+
 def test_a_year_that_lost_a_raw_file_never_reaches_the_table(sheet, lake):
     def lose_a_file(step, years):
         if step == RAW_WRITTEN:
@@ -158,6 +167,14 @@ def test_tasks_that_are_run_again_double_nothing(sheet, lake):
     assert bag(lake.table(ACCIDENTS).read()) == bag(EVERYTHING)
 
 
+def test_a_dataset_of_ones_own(spark, lake, tmp_path):
+    injuries = Dataset("injuries", "Road Class", "road_class", "injured")
+    path = write_text(tmp_path / "injuries.csv", "No,Road Class,2020\n1,Motorway,4\n")
+    load_missing_years(read_sheet(spark, path, injuries), lake)
+    (row,) = lake.table(injuries).read().collect()
+    assert row.asDict() == {"year": 2020, "road_class": "Motorway", "injured": 4}
+
+
 def test_a_source_that_is_long_already(spark, lake):
     table = lake.table(ACCIDENTS)
     table.append(long_rows(spark, LOADED[2020]))

@@ -1,4 +1,4 @@
-"""Reports, extracts and audits on a few rows that can be worked out by hand."""
+"""Reports, extracts and audits on a few made-up rows that can be worked out by hand."""
 
 from __future__ import annotations
 
@@ -122,6 +122,12 @@ def test_one_gap_makes_an_integer_column_double(spark):
     )
 
 
+def test_a_sheet_whose_years_are_numbers_already_can_be_profiled(spark):
+    sheet = sheet_of(spark, [2020], [("a", "1"), ("b", "2")])
+    profile = profiles.profile_sheet(sheet.with_frame(sheet.typed()))
+    assert bag(profile) == bag([("state", 2, 2, "string"), ("2020", 2, 2, "integer")])
+
+
 def test_places_to_look_at_in_a_sheet(spark):
     rows = [
         ("new", "NA", "0", "NA", "3", None),

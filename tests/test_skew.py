@@ -48,7 +48,7 @@ def test_a_lookup_is_broadcast_only_if_it_proves_short(rows, limit, broadcasts):
 
 def test_many_repeats_of_one_row_are_made_by_several_tasks(rows):
     counted = small_frame(rows.sparkSession, [("a", 5003), ("b", 1), ("c", 0)], "a string, n int")
-    repeated = skew.repeat_rows(counted, "n", chunk=50)
+    repeated = skew.repeat_rows(counted, "n", tasks=8, chunk=50)
     assert bag(repeated) == {("a",): 5003, ("b",): 1}
     assert fullest_partition_share(repeated) < 0.25
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+from datetime import datetime
 
 from yearloom.cli.options import Outcome, Run, lake_options, option, stream_options, table_options
 from yearloom.plans import inbox as jobs
@@ -21,11 +21,8 @@ def load_inbox(run: Run) -> Outcome:
 def merge_inbox(run: Run) -> Outcome:
     """Merge delivered files into the table that holds each figure's newest edition."""
     args, path = run.args, run.lake.path("inbox", "latest_figures")
-    files = read_inbox(run.spark, args.inbox)
-    if args.since:
-        files = files.where(F.col("received_at") >= F.lit(args.since).cast("timestamp_ntz"))
     table = SheetTable(run.spark, path, jobs.LATEST_FIGURES_SCHEMA, args.buckets)
-    jobs.merge_latest_figures(files, table)
+    jobs.merge_latest_figures(read_inbox(run.spark, args.inbox, args.since), table)
     return {"latest_figures": path}
 
 
@@ -69,7 +66,7 @@ COMMANDS = (
         lake_options,
         _inbox,
         _buckets,
-        option("--since", help="leave out files received before this date; overlap does no harm"),
+        option("--since", type=datetime.fromisoformat, help="take only files received later"),
     ),
     (record_history, lake_options, _inbox),
     (watch_inbox, lake_options, _inbox, _buckets, stream_options, table_options),

@@ -68,15 +68,16 @@ def short_lookup(
     return salted_lookup(rows, lookup, keys, spread_by)
 
 
-def repeat_rows(rows: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, tasks: int, chunk: int = 100_000) -> DataFrame:
     """Emit each row as often as its column ``times`` says, without that column.
 
     A large number is cut into chunks that go to different tasks before they are expanded.
+    Choose ``tasks`` by the size of the result, which Spark cannot tell from that of the input.
     """
     wanted = F.col(times).cast("bigint")
     starts = F.sequence(F.lit(0).cast("bigint"), wanted - 1, F.lit(chunk))
     chunks = rows.where(wanted > 0).withColumn("_start", F.explode(starts))
-    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    spread = chunks.repartition(tasks, *chunks.columns)
     size = F.least(wanted - F.col("_start"), F.lit(chunk)).cast("int")
     copies = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
     return copies.drop(times, "_start", "_copy")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from yearloom.functions.cells import CellReader, count_of, whole_number, without_markers
 from yearloom.functions.years import FIRST_YEAR, LAST_YEAR
 from yearloom.operators.staged import accepted_rows, judge_lines
-from yearloom.operators.tally import Tally, confirm_landed, differing_years, tally_years
+from yearloom.operators.tally import Tally, confirm_landed, tally_years
 from yearloom.session import in_parallel
 from yearloom.sources.lake import Lake
 from yearloom.sources.sheets import Sheet
@@ -147,6 +147,12 @@ def _unfinished(
     folders: Mapping[int, str],
     read: Callable[[list[int]], DataFrame],
 ) -> list[int]:
-    """The expected years for which an earlier attempt did not leave a complete folder."""
-    left_behind = [year for year in expected if year in folders]
-    return differing_years(expected, tally_years(read(left_behind)) if left_behind else {})
+    """The expected years for which an earlier attempt did not leave a complete folder.
+
+    Folders that are there are trusted all together or not at all, since a row that spoils one
+    year's tally may lie in another year's folder.
+    """
+    left_behind = {year: tally for year, tally in expected.items() if year in folders}
+    if left_behind and tally_years(read(list(left_behind))) == left_behind:
+        return sorted(expected.keys() - left_behind.keys())
+    return sorted(expected)

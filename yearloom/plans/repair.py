@@ -15,7 +15,7 @@ from yearloom.functions.numbers import array_gcd
 from yearloom.operators.keys import rows_of_missing_pairs
 from yearloom.operators.skew import repeat_rows
 from yearloom.operators.tally import differing_years, tally_years
-from yearloom.session import for_each
+from yearloom.session import for_each, task_count
 from yearloom.sources import storage
 from yearloom.sources.sheets import Sheet
 from yearloom.sources.warehouse import FolderTable, PartitionedTable, Table
@@ -72,8 +72,8 @@ def undo_repeats(table: PartitionedTable) -> dict[int, int]:
         if repeated := _common_divisors(counted):
             times = F.map_from_arrays(F.lit(list(repeated)), F.lit(list(repeated.values())))
             once = F.call_function("div", F.col("count"), times[F.col("year")])
-            affected = counted.where(F.col("year").isin(list(repeated)))
-            table.replace_years(repeat_rows(affected.withColumn("count", once), "count"))
+            kept = counted.where(F.col("year").isin(list(repeated))).withColumn("count", once)
+            table.replace_years(repeat_rows(kept, "count", task_count(table.rows(repeated))))
     for year, count in repeated.items():
         log.warning("%s: %d had been appended %d times", table.dataset.name, year, count)
     return repeated

@@ -33,7 +33,8 @@ def profile_sheet(sheet: Sheet) -> DataFrame:
     As in pandas, a single gap turns a column of integers into one of doubles.
     """
     names = [name for name in sheet.frame.columns if name != sheet.serial_column]
-    cells = sheet.frame.unpivot([], list(map(column_named, names)), "column_name", "cell")
+    texts = [column_named(name).cast("string").alias(name) for name in names]
+    cells = sheet.frame.unpivot([], texts, "column_name", "cell")
     present, trimmed = without_markers(F.col("cell")).isNotNull(), F.trim("cell")
     needs = (
         F.when(is_integer(trimmed), _TYPES.index("integer"))

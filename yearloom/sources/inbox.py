@@ -12,6 +12,8 @@ issued then if its name does not start with a date. Spark does not see files of
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -27,9 +29,10 @@ _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, conten
 _ISSUED = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2})(?:T([0-9]{2})([0-9]{2})([0-9]{2}))?"
 
 
-def read_inbox(spark: SparkSession, root: str) -> DataFrame:
-    """One row per delivered file, in :data:`FILES_SCHEMA`."""
-    return _files(spark, spark.read, root)
+def read_inbox(spark: SparkSession, root: str, since: datetime | None = None) -> DataFrame:
+    """One row per delivered file, in :data:`FILES_SCHEMA`; those up to ``since`` are not opened."""
+    recent = {"modifiedAfter": f"{since:%Y-%m-%dT%H:%M:%S}"} if since else {}
+    return _files(spark, spark.read.options(**recent), root)
 
 
 def stream_inbox(spark: SparkSession, root: str) -> DataFrame:
