@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bag, files_below, lines_frame, long_rows, write_text
+from tests.support import bag, files_below, lines_frame, long_rows, sheet_of, write_text
 from yearloom import (
     ACCIDENTS,
     DATASETS,
@@ -15,6 +15,7 @@ from yearloom import (
     FolderTable,
     YearsNotLanded,
     audit_and_append,
+    backfill,
     publish_missing_years,
     publish_year,
 )
@@ -68,6 +69,16 @@ def test_a_folder_without_a_sound_line_replaces_nothing(spark, lake):
     assert bag(table.read()) == bag([(2021, "Kept", 1)])
 
 
+def test_an_unclosed_quote_spoils_only_its_own_line(lake):
+    stage(lake, 2021, '2021,"Alpha,1', "2021,Beta,2", "2021,Gamma,3")
+    assert bag(publish_year(lake, ACCIDENTS, 2021).select("figure")) == bag([(0,), (2,), (3,)])
+
+
+def test_labels_with_line_ends_survive_backfill_and_publishing(spark, lake):
+    backfill(sheet_of(spark, [2021], [("two\nlines", "1")]), lake)
+    assert bag(publish_year(lake, ACCIDENTS, 2021)) == bag([(2021, "two\nlines", 1)])
+
+
 def test_impossible_requests_fail_before_anything_is_written(spark, lake):
     with pytest.raises(ValueError, match="unknown dataset"):
         publish_year(lake, "deaths", 2021)

@@ -6,9 +6,8 @@ import pytest
 
 from tests.awkward import CELLS, LABELS
 from tests.support import bag, fullest_partition_share, setting, sheet_of, write_text
-from yearloom import ACCIDENTS, FATALITIES, UnusableSheet, dataset_named, read_sheet
+from yearloom import ACCIDENTS, FATALITIES, BrokenQuoting, UnusableSheet, dataset_named, read_sheet
 from yearloom.functions.cells import count_of
-from yearloom.sources import csv_files
 from yearloom.sources.sheets import write_sheet
 
 SHEET = 'Sl. No.,States/UTs,2018,2019\r\n1,Alpha,10,20\r\n2,NA,NA,5.0\r\n3,"Gamma, East",0,7.9'
@@ -70,15 +69,22 @@ def test_parts_with_different_headers_fail_rather_than_mix_years_up(spark, tmp_p
 def test_any_text_survives_being_written_and_read(spark, tmp_path):
     rows = [(label, "1") for label in LABELS] + [("Alpha", cell) for cell in CELLS]
     write_sheet(sheet_of(spark, [2020], rows), str(tmp_path / "sheet"))
-    cells = read_sheet(spark, str(tmp_path / "sheet"), ACCIDENTS, multiline=True).cells()
+    cells = read_sheet(spark, str(tmp_path / "sheet"), ACCIDENTS).cells()
     assert bag(cells.select("label", "cell")) == bag((a or None, b or None) for a, b in rows)
 
 
-@pytest.mark.parametrize(("remark", "is_split"), [('"a ""b"", c"', True), ('"two\nlines"', False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(
-    spark, tmp_path, monkeypatch, remark, is_split
-):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+def test_an_unclosed_quote_never_swallows_the_rows_after_it(spark, tmp_path):
+    text = 'Sl. No.,States/UTs,2020,Notes\n1,Alpha,2,"provisional\n2,Beta,3,\n'
+    path = write_text(tmp_path / "sheet.csv", text)
+    assert read_sheet(spark, path, ACCIDENTS, multiline=False).figures().count() == 2
+    with pytest.raises(BrokenQuoting, match="sheet.csv has a quote that is never closed"):
+        read_sheet(spark, path, ACCIDENTS).figures()
+
+
+@pytest.mark.parametrize(
+    ("remark", "is_split"), [('"a ""b"", c"', True), ('a 5" kerb', True), ('"two\nlines"', False)]
+)
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, remark, is_split):
     text = "Sl. No.,States/UTs,2020,Notes\n" + "1,Alpha,2,\n" * 400 + f"2,Beta,3,{remark}\n"
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
         figures = read_sheet(spark, write_text(tmp_path / "sheet.csv", text), ACCIDENTS).figures()

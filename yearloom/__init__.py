@@ -5,6 +5,7 @@ from yearloom.operators.tally import Tally, YearsNotLanded
 from yearloom.plans.load import append_missing_years, backfill, load_missing_years
 from yearloom.plans.publish import audit_and_append, publish_missing_years, publish_year
 from yearloom.session import build_session
+from yearloom.sources.csv_files import BrokenQuoting
 from yearloom.sources.lake import Lake
 from yearloom.sources.sheets import Sheet, UnusableSheet, read_sheet
 from yearloom.sources.warehouse import CatalogTable, ConnectorTable, FolderTable, Table
@@ -13,6 +14,7 @@ __all__ = [
     "ACCIDENTS",
     "DATASETS",
     "FATALITIES",
+    "BrokenQuoting",
     "CatalogTable",
     "ConnectorTable",
     "Dataset",

@@ -11,6 +11,7 @@ from yearloom.cli import deliveries, loading, reporting, upkeep
 from yearloom.cli.options import CheckFailed, Run, UsageError
 from yearloom.operators.tally import YearsNotLanded
 from yearloom.session import build_session
+from yearloom.sources.csv_files import BrokenQuoting
 from yearloom.sources.sheets import UnusableSheet
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except CheckFailed as failure:
         log.error("%s", failure)
         status, outcome = 1, failure.outcome
-    except (UnusableSheet, YearsNotLanded, FileNotFoundError) as error:
+    except (UnusableSheet, BrokenQuoting, YearsNotLanded, FileNotFoundError) as error:
         log.error("%s", error)
         status, outcome = 1, {"error": str(error)}
     print(json.dumps(outcome, default=str))

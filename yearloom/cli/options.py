@@ -6,7 +6,7 @@ commands in ``COMMANDS``, every one followed by the groups of options that it ta
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -51,11 +51,11 @@ class Run:
     @property
     def lake(self) -> Lake:
         """The lake that the command works in."""
-        return Lake(self.spark, self.args.lake, False if self.args.one_line_records else None)
+        return Lake(self.spark, self.args.lake, bool(self.args.multiline))
 
     def sheet(self) -> Sheet:
         """Open the wide sheet."""
-        return read_sheet(self.spark, self.args.sheet, self.dataset, self.lake.multiline)
+        return read_sheet(self.spark, self.args.sheet, self.dataset, self.args.multiline)
 
     def table(self, dataset: Dataset | None = None) -> Table:
         """The warehouse table of a dataset, by default of the command's own."""
@@ -111,9 +111,10 @@ def lake_options(parser: ArgumentParser) -> None:
     """Where the zones are."""
     parser.add_argument("--lake", required=True, help="root of the zones: a path or URI")
     parser.add_argument(
-        "--one-line-records",
-        action="store_true",
-        help="no CSV field holds a line end, so large files need not be searched for one",
+        "--multiline",
+        action=BooleanOptionalAction,
+        help="whether quoted CSV fields hold line ends; by default a sheet is searched for them, "
+        "and other tools' raw files are taken to have none",
     )
 
 

@@ -132,7 +132,7 @@ def _load_from_csv(tables: Tables, dataset: Dataset) -> DataFrame:
             lambda: tables.copy_stored(dataset, lake),
             lambda: write_sheet(tables.sheet(dataset), sheet_path),
         )
-        load_missing_years(read_sheet(spark, sheet_path, dataset, multiline=True), lake, table)
+        load_missing_years(read_sheet(spark, sheet_path, dataset), lake, table)
     return table.read()
 
 

@@ -196,7 +196,7 @@ def _audit_into_new_lake(parsed: DataFrame) -> DataFrame:
 
 def _lake_with_staged_year(tables: Tables, dataset: Dataset, year: int) -> Lake:
     """A lake with a copy of the dataset's table, and with one of its raw folders as CSV files."""
-    lake = new_lake(tables.spark, multiline=False)
+    lake = new_lake(tables.spark)
     in_folder = (F.col("dataset") == dataset.name) & (F.col("folder_year") == year)
     in_parallel(
         tables.spark,

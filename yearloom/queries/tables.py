@@ -67,9 +67,9 @@ class Tables:
         return table
 
 
-def new_lake(spark: SparkSession, multiline: bool = True) -> Lake:
+def new_lake(spark: SparkSession) -> Lake:
     """An empty lake in the cluster's shared folder."""
-    return Lake(spark, storage.new_folder(spark), multiline)
+    return Lake(spark, storage.new_folder(spark))
 
 
 def per_dataset(spark: SparkSession, job: Callable[[Dataset], DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from yearloom.frames import column_named, has_rows
+from yearloom.frames import column_named
 
 # Standard CSV with a header. Left alone, Spark escapes with backslashes, trims what it writes, and
 # drops NUL characters from quoted fields.
@@ -21,8 +21,12 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file above this size is too much for one task.
-LARGE_FILE_BYTES = 256 * 2**20
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_ENDS_IN_OPEN_FIELD = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+
+
+class BrokenQuoting(ValueError):
+    """It cannot be told where the records of a file end."""
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -49,17 +53,25 @@ def column_names(header: list[str]) -> list[str]:
     return names
 
 
-def needs_multiline(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether to read files in the mode that allows line ends inside quoted fields.
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field holds a line end, so that Spark must not split the files.
 
-    That mode is always right, but it gives a file to one task. So if there is a large file, the
-    lines are searched for a quote that stays open, and the files are split if there is none.
+    A quote that is never closed would swallow all later rows in that mode, and raises instead.
     """
-    lines = spark.read.text(paths)
-    if not has_rows(lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)):
-        return True
-    quoted = lines.where(F.col("value").contains('"'))
-    return not quoted.where(~F.col("value").rlike(r'\A(?:[^"]++|"[^"]*+")*+\z')).isEmpty()
+    line = F.col("value")
+    files = (
+        spark.read.text(path)
+        .where(line.contains('"'))
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .agg(
+            F.bool_or(line.rlike(_ENDS_IN_OPEN_FIELD)).alias("spans"),
+            F.bit_xor(F.regexp_count(line, F.lit('"')).bitwiseAND(1)).alias("unpaired"),
+        )
+    )
+    worst = files.where("spans").orderBy(F.desc("unpaired")).first()
+    if worst and worst.unpaired:
+        raise BrokenQuoting(f"{worst.file} has a quote that is never closed")
+    return worst is not None
 
 
 def read_csv_text(spark: SparkSession, path: str, header: list[str], multiline: bool) -> DataFrame:

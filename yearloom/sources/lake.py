@@ -25,13 +25,12 @@ from yearloom.sources.zones import CuratedZone, RawZone
 class Lake:
     """All zones below one root, which is a path or the URI of any Hadoop file system.
 
-    ``multiline`` says whether quoted fields in raw files may hold line ends; left open, that is
-    found out.
+    ``multiline`` says whether quoted fields in other tools' raw files may hold line ends.
     """
 
     spark: SparkSession
     root: str
-    multiline: bool | None = None
+    multiline: bool = False
 
     def path(self, *names: str) -> str:
         """A path inside the lake."""

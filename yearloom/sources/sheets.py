@@ -134,14 +134,14 @@ def read_sheet(
     """Open a wide CSV sheet, held in one file or in a folder of files with the same header.
 
     Of a repeated year the first column counts. ``multiline`` says whether quoted fields may hold
-    line ends; left open, that is found out.
+    line ends; left open, that is found out with a quick scan.
     """
     header = csv_files.read_header(spark, path)
     if dataset.label_header not in header:
         raise UnusableSheet(f"{path} has no column {dataset.label_header!r}")
 
     def open_frame() -> DataFrame:
-        whole = csv_files.needs_multiline(spark, [path]) if multiline is None else multiline
+        whole = csv_files.spans_lines(spark, path) if multiline is None else multiline
         return csv_files.read_csv_text(spark, path, header, whole)
 
     names = csv_files.column_names(header)

@@ -19,7 +19,7 @@ from yearloom.frames import small_frame, union_all
 from yearloom.functions.once import computed_once
 from yearloom.functions.years import year_of
 from yearloom.sources import storage
-from yearloom.sources.csv_files import CSV_DIALECT, needs_multiline
+from yearloom.sources.csv_files import CSV_DIALECT
 from yearloom.sources.layout import in_files_per_year
 
 _FOLDER_PREFIX = "folder_year="
@@ -33,15 +33,15 @@ _ROWS_PER_RAW_FILE = 4_000_000
 class RawZone:
     """Long CSV files with a header: year, label and cell, by position.
 
-    Folders that other tools staged under the bare year (``2022/2022.csv``) are read as well.
-    ``multiline`` says whether quoted fields may hold line ends; left open, that is found out. If
-    they may not, an unclosed quote spoils only its own line.
+    Other tools stage their files under the bare year, as in ``2022/2022.csv``. Unless ``multiline``
+    is set, those are read line by line: a large file is then split between tasks, and an unclosed
+    quote spoils only its own line. Where a year has both kinds of folder, this library's counts.
     """
 
     spark: SparkSession
     root: str
     dataset: Dataset
-    multiline: bool | None = None
+    multiline: bool = False
 
     def folders(self) -> dict[int, str]:
         """The folder of each staged year."""
@@ -57,12 +57,12 @@ class RawZone:
         writer.options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_RAW_FILE).csv(self.root)
 
     def add_lines(self, lines: DataFrame, year: int) -> None:
-        """Add ready-made CSV records (column ``line``) to a year's folder, byte for byte."""
+        """Stage another tool's CSV records (column ``line``) under a year, byte for byte."""
         # One unquoted column named after the header gives text files that each start with it.
         text = lines.select(F.col("line").alias(",".join(self.dataset.columns)))
         verbatim = {"quote": "", "escapeQuotes": "false", "sep": uuid.uuid4().hex}
         writer = text.write.mode("append").options(**CSV_DIALECT | verbatim)
-        writer.csv(storage.join(self.root, f"{_FOLDER_PREFIX}{year}"))
+        writer.csv(storage.join(self.root, str(year)))
 
     def read(self, years: Iterable[int] | None = None) -> DataFrame:
         """Read the given years' folders, and no others, as parsed lines.
@@ -75,30 +75,31 @@ class RawZone:
         chosen = sorted(folders if years is None else years)
         if absent := [year for year in chosen if year not in folders]:
             raise FileNotFoundError(f"{self.root} has no folder for {absent}")
-        paths = [folders[year] for year in chosen]
-        multiline = needs_multiline(self.spark, paths) if self.multiline is None else self.multiline
-        reader = self.spark.read.options(**_READING, multiLine=multiline)
-        keyed = [path for path in paths if path.startswith(storage.join(self.root, _FOLDER_PREFIX))]
+        own_prefix = storage.join(self.root, _FOLDER_PREFIX)
+        own = [folders[year] for year in chosen if folders[year].startswith(own_prefix)]
+        reader = self.spark.read.options(**_READING, multiLine=self.multiline)
         scans = [
-            reader.csv(path, self._texts).withColumn("folder_year", F.lit(year))
-            for year, path in zip(chosen, paths)
-            if path not in keyed
+            reader.csv(folders[year], self._texts).withColumn("folder_year", F.lit(year))
+            for year in chosen
+            if folders[year] not in own
         ]
-        if keyed:
-            partitioned = reader.option("basePath", self.root)
-            scans.append(partitioned.csv(keyed, f"{self._texts}, folder_year int"))
-        nothing = f"{self._texts}, folder_year int"
-        return self._parsed(union_all(scans or [small_frame(self.spark, [], nothing)]))
+        schema = f"{self._texts}, folder_year int"
+        if own:
+            scans.append(reader.options(multiLine=True, basePath=self.root).csv(own, schema))
+        return self._parsed(union_all(scans or [small_frame(self.spark, [], schema)]))
 
     def stream(self) -> DataFrame:
-        """The parsed lines of all years, as their files land."""
-        folders = storage.join(self.root, f"{{{_FOLDER_PREFIX},}}[0-9]*")
+        """The parsed lines of all folders of both kinds, as their files land."""
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         year = F.substring_index(folder, "=", -1).try_cast("int")
-        multiline = self.multiline is not False
-        reader = storage.file_stream(self.spark).options(**_READING, multiLine=multiline)
-        scan = reader.csv(folders, self._texts).withColumn("folder_year", year)
-        return self._parsed(scan.dropna(subset="folder_year"))
+        scans = (
+            storage.file_stream(self.spark)
+            .options(**_READING, multiLine=multiline)
+            .csv(storage.join(self.root, pattern), self._texts)
+            .withColumn("folder_year", year)
+            for pattern, multiline in ((f"{_FOLDER_PREFIX}*", True), ("[0-9]*", self.multiline))
+        )
+        return self._parsed(union_all(scans).dropna(subset="folder_year"))
 
     @property
     def _texts(self) -> str:
