@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import bag, files_below, long_rows
-from yearloom import ACCIDENTS, CatalogTable, ConnectorTable, FolderTable
+from tests.support import bag, files_below, long_rows, sheet_of
+from yearloom import ACCIDENTS, CatalogTable, ConnectorTable, FolderTable, load_missing_years
 
 ROWS = [(2020, "a", 1), (2020, "a", 1), (2022, None, None), (None, "b", 2)]
 
@@ -66,6 +66,19 @@ def test_connector_options_pass_through_and_staging_is_left_empty(spark, tmp_pat
     assert "gzip" not in repr(table)
 
 
+@pytest.mark.parametrize("kind", ["json", "csv"], ids=["as bigint", "as text"])
+def test_a_warehouse_that_returns_numbers_in_other_types_is_loaded_once(spark, lake, kind):
+    table = ConnectorTable(spark, ACCIDENTS, kind, {"path": lake.path("table"), "header": "true"})
+    sheet = sheet_of(spark, [2020], [("a", "1")])
+    assert [list(load_missing_years(sheet, lake, table)) for _ in range(2)] == [[2020], []]
+    assert bag(table.rows()) == bag([(2020, "a", 1)])
+
+
+def test_the_empty_folder_of_a_failed_first_append_is_an_empty_table(spark, tmp_path):
+    table = ConnectorTable(spark, ACCIDENTS, "orc", {"path": str(tmp_path)})
+    assert table.missing([2020]) == [2020]
+
+
 def test_an_unreachable_warehouse_is_not_taken_for_an_empty_one(spark):
     with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
         ConnectorTable(spark, ACCIDENTS, "no_such_connector").missing([2020])

@@ -42,8 +42,13 @@ class Dataset:
         return rows.select("year", "label", "figure").toDF(*self.columns)
 
     def from_table(self, rows: DataFrame) -> DataFrame:
-        """Turn the columns of the warehouse table into ``year, label, figure``."""
-        return rows.select(*self.columns).toDF("year", "label", "figure")
+        """Turn the columns of the warehouse table into ``year, label, figure``.
+
+        Some warehouses have only 64-bit integers, which would give the same rows other checksums.
+        """
+        year, label, figure = map(F.col, self.columns)
+        typed = rows.select(year.cast("int"), label.cast("string"), figure.cast("int"))
+        return typed.toDF("year", "label", "figure")
 
     def rename(self, report: DataFrame) -> DataFrame:
         """Give a report's ``label`` and ``figure`` columns, if any, this dataset's names."""

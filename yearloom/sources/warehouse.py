@@ -52,12 +52,13 @@ class Table(ABC):
 
     def rows(self, years: Iterable[int] | None = None) -> DataFrame:
         """The ``year, label, figure`` rows of the given years, or of the whole table."""
-        rows = self.dataset.from_table(self.read())
-        return rows if years is None else rows.where(F.col("year").isin(list(years)))
+        table = self.read()
+        chosen = table if years is None else table.where(F.col("year").isin(list(years)))
+        return self.dataset.from_table(chosen)
 
     def years(self, among: Collection[int] | None = None) -> set[int]:
         """The years that have a row, out of ``among`` or else out of all four-digit ones."""
-        return years_held(self.rows(), among)
+        return years_held(self.rows(among), among)
 
     def missing(self, offered: Collection[int]) -> list[int]:
         """Those of the offered years of which the table holds no row, ascending."""
@@ -202,7 +203,7 @@ class ConnectorTable(Table):
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     staging: str | None = None
-    absent_pattern: str = "PATH_NOT_FOUND|TABLE_OR_VIEW_NOT_FOUND"
+    absent_pattern: str = "PATH_NOT_FOUND|TABLE_OR_VIEW_NOT_FOUND|UNABLE_TO_INFER_SCHEMA"
 
     def read(self) -> DataFrame:
         try:
