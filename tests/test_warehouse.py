@@ -92,6 +92,14 @@ def test_an_emptied_folder_counts_as_missing_and_can_be_filled(spark, lake):
     assert bag(table.read()) == bag(ROWS[:2])
 
 
+def test_an_append_does_not_commit_the_finished_tasks_of_a_killed_one(spark, lake):
+    table, rows = lake.table(ACCIDENTS), long_rows(spark, ROWS)
+    left_behind = f"{table.path}/_temporary/0/task_202401010000_0001_m_000000"
+    FolderTable(spark, ACCIDENTS, left_behind).append(rows)
+    table.append(rows)
+    assert bag(table.read()) == bag(ROWS)
+
+
 def test_a_year_that_another_job_added_meanwhile_is_not_doubled(spark, lake):
     table = lake.table(ACCIDENTS)
     table.append(long_rows(spark, ROWS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
@@ -30,6 +31,11 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def with_values(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows that have all the named columns. Unlike ``dropna``, this reaches the scan."""
+    return rows.where(reduce(operator.and_, (F.col(name).isNotNull() for name in names)))
+
+
 def has_rows(rows: DataFrame) -> bool:
     """Whether there is a row. Unlike ``isEmpty``, this stops at the first partition with one."""
     return bool(rows.select(F.lit(True)).take(1))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, FATALITIES
-from yearloom.frames import small_frame, union_all
+from yearloom.frames import small_frame, union_all, with_values
 from yearloom.functions.labels import folded, null_if_empty
 from yearloom.operators.skew import short_lookup, with_group_totals
 from yearloom.operators.spelling import spelling_groups
@@ -39,7 +39,7 @@ def folded_shares(rows: DataFrame) -> DataFrame:
 
 def canonical_totals(rows: DataFrame) -> DataFrame:
     """Yearly totals in which all ``spellings`` of a label count for its canonical one."""
-    placed = rows.dropna(subset=["year", "label"])
+    placed = with_values(rows, "year", "label")
     canonical = spelling_groups(placed).select("label", "canonical")
     return (
         label_totals(placed)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearloom.frames import with_values
 from yearloom.sources import storage
 
 # 2**14 registers take 16 kB and give a standard error of 0.8 percent.
@@ -26,7 +27,7 @@ def store_label_sketches(rows: DataFrame, path: str) -> DataFrame:
     Only the years in ``rows`` are replaced, so after a load it is enough to pass the new years.
     """
     sketches = (
-        rows.dropna(subset=["year", "label"])
+        with_values(rows, "year", "label")
         .groupBy("year")
         .agg(
             F.count("*").alias("row_count"),
@@ -53,7 +54,7 @@ def figure_percentiles(rows: DataFrame, fractions: Mapping[str, float]) -> DataF
     """Per year: its number of figures, and for each named fraction a figure of about that rank."""
     found = F.percentile_approx("figure", list(fractions.values()), _PERCENTILE_ACCURACY)
     years = (
-        rows.dropna(subset=["year", "figure"])
+        with_values(rows, "year", "figure")
         .groupBy("year")
         .agg(F.count("*").alias("row_count"), found.alias("found"))
     )

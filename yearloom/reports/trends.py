@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearloom.frames import union_all
+from yearloom.frames import union_all, with_values
 from yearloom.functions.cells import usable
 from yearloom.functions.once import computed_once
 from yearloom.functions.years import year_array
@@ -19,7 +19,7 @@ from yearloom.sources.warehouse import years_held
 
 def label_totals(rows: DataFrame) -> DataFrame:
     """``year, label, total`` over the rows that have both; null figures count as 0."""
-    placed = rows.dropna(subset=["year", "label"])
+    placed = with_values(rows, "year", "label")
     return placed.groupBy("year", "label").agg(F.zeroifnull(F.sum("figure")).alias("total"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -108,6 +109,16 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder.
+
+    Hadoop commits all finished tasks of the same attempt number, which by default includes those
+    that a killed job left behind. So every append gets a number of its own.
+    """
+    attempt = secrets.randbits(31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partition folders that ``rows`` fall into, and no others."""
     writer = rows.write.partitionBy(*columns)

@@ -113,7 +113,7 @@ class FolderTable(PartitionedTable):
         }
 
     def append(self, rows: DataFrame) -> None:
-        self.dataset.to_table(rows).write.mode("append").partitionBy("year").parquet(self.path)
+        storage.appending(self.dataset.to_table(rows)).partitionBy("year").parquet(self.path)
 
     def add_years(
         self, rows: DataFrame, years: Collection[int], on_year: YearListener = lambda year: None

@@ -61,7 +61,7 @@ class RawZone:
         # One unquoted column named after the header gives text files that each start with it.
         text = lines.select(F.col("line").alias(",".join(self.dataset.columns)))
         verbatim = {"quote": "", "escapeQuotes": "false", "sep": uuid.uuid4().hex}
-        writer = text.write.mode("append").options(**CSV_DIALECT | verbatim)
+        writer = storage.appending(text).options(**CSV_DIALECT | verbatim)
         writer.csv(storage.join(self.root, str(year)))
 
     def read(self, years: Iterable[int] | None = None) -> DataFrame:
