@@ -36,14 +36,16 @@ def test_the_monthly_routine(run, sheet, tmp_path):
     assert run("load", *sheet) == {"loaded": TOTALS}
     assert run("load", *sheet) == {"loaded": {}}
     assert [year["status"] for year in run("reconcile", *sheet)["years"]] == ["match"] * 2
-    assert run("refresh-summary", *sheet)["merged_years"] == []
     assert run("publish-dashboard")["rows"] == 6 + 3 + 2
     assert run("export-sheet", *sheet[:2], "--target", tmp_path / "wide") == {"years": [2020, 2021]}
 
 
-def test_mended_cells_count_as_filled_in(run, sheet):
-    loaded = run("load", *sheet, "--mend-cells", "--max-gap-percent", 50)["loaded"]
-    assert loaded["2021"] == {"rows": 3, "total": 9}
+def test_a_year_waits_until_it_is_filled_in_and_so_does_the_summary(run, sheet):
+    assert list(run("load", *sheet, "--max-gap-percent", 50)["loaded"]) == ["2020"]
+    assert run("refresh-summary", *sheet[:2])["merged_years"] == []
+    mended = run("load", *sheet, "--max-gap-percent", 50, "--mend-cells")
+    assert mended == {"loaded": {"2021": {"rows": 3, "total": 9}}}
+    assert run("refresh-summary", *sheet[:2])["merged_years"] == [2021]
 
 
 def test_finding_and_repairing_damage(spark, lake, run, sheet):

@@ -70,13 +70,13 @@ def test_a_refreshed_summary_equals_a_fresh_one(spark, tmp_path):
     years, rows = [2018, 2019, 2020, 2021], [("a", "9", "1", "9", "NA"), ("b", "9", "2", "9", "3")]
     sheet, summary = sheet_of(spark, years, rows * 2), VersionedTable(spark, str(tmp_path))
     build_summary(stored, summary)
-    assert refresh_summary(sheet_of(spark, years, []), summary) == []
-    assert refresh_summary(sheet, summary) == [2019, 2021]
+    assert refresh_summary(summary, years, sheet_of(spark, years, []).figures) == []
+    assert refresh_summary(summary, years, sheet.figures) == [2019, 2021]
     assert bag(summary.read()) == bag(
         [("a", 2018, 2021, 3, 6, 7), ("b", 2019, 2021, 2, 4, 10), ("z", 2010, 2010, 1, 1, 1)]
     )
     written = files_below(tmp_path)
-    assert refresh_summary(sheet, summary) == []
+    assert refresh_summary(summary, years, sheet.figures) == []
     assert files_below(tmp_path) == written
 
 

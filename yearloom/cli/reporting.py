@@ -6,6 +6,7 @@ from yearloom.cli.options import (
     Outcome,
     Run,
     dataset_options,
+    flag,
     lake_options,
     option,
     records,
@@ -34,11 +35,13 @@ def export_sheet(run: Run) -> Outcome:
 
 
 def refresh_summary(run: Run) -> Outcome:
-    """Merge the sheet's new years into the summary per label, first building it if need be."""
-    table = VersionedTable(run.spark, run.lake.path(run.dataset.name, "summary"))
-    if not table.versions():
-        summary.build_summary(run.table().rows(), table)
-    return {"summary": table.path, "merged_years": summary.refresh_summary(run.sheet(), table)}
+    """Merge the table's new years into the summary per label, first building it if need be."""
+    table = run.table()
+    totals = VersionedTable(run.spark, run.lake.path(run.dataset.name, "summary"))
+    if run.args.rebuild or not totals.versions():
+        summary.build_summary(table.rows(), totals)
+    merged = summary.refresh_summary(totals, table.years(), table.rows)
+    return {"summary": totals.path, "merged_years": merged}
 
 
 def publish_dashboard(run: Run) -> Outcome:
@@ -67,7 +70,12 @@ COMMANDS = (
         table_options,
         option("--target", required=True, help="a new folder"),
     ),
-    (refresh_summary, sheet_options, table_options),
+    (
+        refresh_summary,
+        dataset_options,
+        table_options,
+        flag("--rebuild", "sum all years again, as is needed after a repair"),
+    ),
     (publish_dashboard, lake_options, table_options),
     (
         query,

@@ -7,14 +7,13 @@ without a year or a label are left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.frames import has_rows, union_all
+from yearloom.frames import has_rows
 from yearloom.sources.derived import VersionedTable
-from yearloom.sources.sheets import Sheet
 from yearloom.sources.warehouse import years_held
 
 _COVERED = "covered_years"
@@ -22,44 +21,30 @@ _COVERED = "covered_years"
 
 def build_summary(rows: DataFrame, summary: VersionedTable) -> None:
     """Summarize a table's long rows afresh."""
-    placed = rows.where(F.col("year").isNotNull() & (F.col("label") != ""))
-    labels = placed.groupBy("label").agg(
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.count_distinct("year").cast("int").alias("year_count"),
-        F.count("*").alias("row_count"),
-        F.zeroifnull(F.sum("figure")).alias("total"),
-    )
-    _store(labels, years_held(rows), summary)
+    _store(_per_label(rows), years_held(rows), summary)
 
 
-def refresh_summary(sheet: Sheet, summary: VersionedTable) -> list[int]:
-    """Merge in the sheet's years that the summary lacks, and return them.
+def refresh_summary(
+    summary: VersionedTable, offered: Iterable[int], rows_of: Callable[[list[int]], DataFrame]
+) -> list[int]:
+    """Merge in those of the offered years that the summary lacks, and return them.
 
-    The warehouse table is not read. With no new year, nothing is written.
+    ``rows_of`` is asked for the long rows of just these years; pass ``table.rows`` or
+    ``sheet.figures``. With no new row, nothing is written.
     """
     held = summary.read()
     covered = held.schema["year_count"].metadata[_COVERED]
-    new_years = sorted(set(sheet.years) - set(covered))
-    if not new_years or not has_rows(sheet.frame):
+    new_years = sorted(set(offered) - set(covered))
+    if not new_years or not has_rows(fresh := rows_of(new_years)):
         return []
-    # Every row of a sheet has a cell in every year, so all its labels gain the same years.
-    cells = sheet.figures(new_years).where(F.col("label").isNotNull())
-    fresh = cells.select(
-        "label",
-        F.col("year").alias("first_year"),
-        F.col("year").alias("last_year"),
-        F.lit(len(new_years)).alias("gained"),
-        F.lit(1).alias("row_count"),
-        F.col("figure").alias("total"),
-    )
+    # The two parts have no year in common, so their numbers of years add up.
     merged = (
-        union_all([held, fresh])
+        held.unionByName(_per_label(fresh))
         .groupBy("label")
         .agg(
             F.min("first_year").alias("first_year"),
             F.max("last_year").alias("last_year"),
-            (F.zeroifnull(F.max("year_count")) + F.zeroifnull(F.max("gained"))).alias("year_count"),
+            F.sum("year_count").cast("int").alias("year_count"),
             F.sum("row_count").alias("row_count"),
             F.sum("total").alias("total"),
         )
@@ -68,5 +53,16 @@ def refresh_summary(sheet: Sheet, summary: VersionedTable) -> list[int]:
     return new_years
 
 
+def _per_label(rows: DataFrame) -> DataFrame:
+    placed = rows.where(F.col("year").isNotNull() & (F.col("label") != ""))
+    return placed.groupBy("label").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count_distinct("year").cast("int").alias("year_count"),
+        F.count("*").alias("row_count"),
+        F.zeroifnull(F.sum("figure")).alias("total"),
+    )
+
+
 def _store(labels: DataFrame, covered: Iterable[int], summary: VersionedTable) -> None:
     summary.write(labels.withMetadata("year_count", {_COVERED: sorted(covered)}))

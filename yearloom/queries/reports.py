@@ -208,7 +208,8 @@ def refresh_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     summary = VersionedTable(spark, new_lake(spark).path("state_summary"))
     build_summary(tables.stored(ACCIDENTS), summary)
-    refresh_summary(tables.sheet(ACCIDENTS), summary)
+    sheet = tables.sheet(ACCIDENTS)
+    refresh_summary(summary, sheet.years, sheet.figures)
     return ACCIDENTS.rename(summary.read())
 
 
