@@ -23,6 +23,7 @@ from yearloom import (
     ACCIDENTS,
     Dataset,
     FolderTable,
+    Lake,
     Sheet,
     YearsNotLanded,
     append_missing_years,
@@ -167,6 +168,14 @@ def test_tasks_that_are_run_again_double_nothing(sheet, lake):
     assert bag(lake.table(ACCIDENTS).read()) == bag(EVERYTHING)
 
 
+def test_a_lake_on_a_file_system_that_only_the_session_knows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.roads.link./data", tmp_path.as_uri())
+    lake = Lake(session, "viewfs://roads/data/lake")
+    load_missing_years(sheet_of(session, YEARS, CELLS), lake)
+    assert bag(Lake(spark, str(tmp_path / "lake")).table(ACCIDENTS).read()) == bag(EVERYTHING)
+
+
 def test_a_dataset_of_ones_own(spark, lake, tmp_path):
     injuries = Dataset("injuries", "Road Class", "road_class", "injured")
     path = write_text(tmp_path / "injuries.csv", "No,Road Class,2020\n1,Motorway,4\n")

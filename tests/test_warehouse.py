@@ -84,6 +84,12 @@ def test_an_unreachable_warehouse_is_not_taken_for_an_empty_one(spark):
         ConnectorTable(spark, ACCIDENTS, "no_such_connector").missing([2020])
 
 
+def test_unpartitioned_files_are_not_taken_for_a_table_without_years(spark, tmp_path):
+    ConnectorTable(spark, ACCIDENTS, "parquet", {"path": tmp_path}).append(long_rows(spark, ROWS))
+    with pytest.raises(ValueError, match="one folder per year"):
+        FolderTable(spark, ACCIDENTS, str(tmp_path))
+
+
 def test_an_emptied_folder_counts_as_missing_and_can_be_filled(spark, lake):
     table = lake.table(ACCIDENTS)
     Path(table.path, "year=2020").mkdir(parents=True)

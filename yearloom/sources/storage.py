@@ -135,5 +135,6 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """A path's Hadoop file system and its ``Path``, by the settings that the session reads with."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

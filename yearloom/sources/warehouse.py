@@ -91,6 +91,11 @@ class FolderTable(PartitionedTable):
 
     path: str
 
+    def __post_init__(self) -> None:
+        for name in storage.names_in(self.spark, self.path):
+            if not name.startswith(("year=", "_", ".")):
+                raise ValueError(f"{self.path} should have one folder per year, but holds {name}")
+
     def read(self) -> DataFrame:
         if not storage.exists(self.spark, self.path):
             return self._empty()
