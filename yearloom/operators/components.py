@@ -15,22 +15,28 @@ from pyspark.sql import functions as F
 
 from yearloom.operators.chunks import shrink_chunks
 from yearloom.operators.skew import with_group_totals
-from yearloom.sources.storage import materialize
+from yearloom.sources.storage import materialize, scratch_folder
 
 
-def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) -> DataFrame:
+def connected_components(
+    edges: DataFrame, edges_in_memory: int = 1_000_000, scratch: str | None = None
+) -> DataFrame:
     """Map each node to the lowest node of its component: ``node, root``.
 
     ``edges`` has two columns of the same type. Roots, and nodes without an edge, get no row. A
-    task holds about ``edges_in_memory`` edges at a time, however large a component is.
+    task holds about ``edges_in_memory`` edges at a time, however large a component is. All files
+    go to ``scratch`` if it is given; otherwise only those of the result remain.
     """
+    if scratch is None:
+        with scratch_folder(edges.sparkSession) as own:
+            return materialize(connected_components(edges, edges_in_memory, own))
     left, right = edges.columns
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     while True:
-        links = materialize(_contract_locally(links, edges_in_memory))
+        links = materialize(_contract_locally(links, edges_in_memory), scratch)
         if _is_star_forest(links):
             return links
-        links = _small_star(materialize(_large_star(links)))
+        links = _small_star(materialize(_large_star(links), scratch))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
