@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -74,8 +74,8 @@ def read_table(folder: str, name: str) -> list[dict]:
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """The result has the statement's columns, types and rows; doubles may differ in far digits."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         database.register("found", result.toArrow())
         database.execute(f"CREATE TABLE expected AS {statement}")
         layouts, contents = [], []
@@ -148,6 +148,14 @@ def leftovers(folder: str | Path) -> list[Path]:
     return [path for path in Path(folder).rglob("*") if path.name.startswith(prefixes)]
 
 
+def assert_leaves_only_its_result(spark: SparkSession, job: Callable[[], DataFrame]) -> None:
+    """Of the folders that a job makes in the shared one, only those of its result remain."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    read = " ".join(job().inputFiles())
+    assert [folder for folder in set(shared.iterdir()) - before if folder.name not in read] == []
+
+
 def plain_count(cell: str | None) -> int | None:
     """A cell's count, worked out without Spark."""
     text = (cell or "").strip(" ")

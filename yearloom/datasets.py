@@ -37,6 +37,10 @@ class Dataset:
         """The schema of the warehouse table."""
         return f"year int, `{self.label_column}` string, `{self.figure_column}` int"
 
+    def filled_in(self, template: str) -> str:
+        """Replace ``{dataset}`` in the name of a table by this dataset's name, with _ for -."""
+        return template.replace("{dataset}", self.name.replace("-", "_"))
+
     def to_table(self, rows: DataFrame) -> DataFrame:
         """Turn ``year, label, figure`` into the columns of the warehouse table."""
         return rows.select("year", "label", "figure").toDF(*self.columns)

@@ -104,6 +104,11 @@ def filled_count(cell: Column) -> Column:
     return F.coalesce(count_of(cell), F.lit(0))
 
 
+def filling(read_cell: CellReader, fill: int | None) -> CellReader:
+    """A reading that gives ``fill`` where ``read_cell`` finds no count; ``None`` keeps the null."""
+    return lambda cell: F.coalesce(read_cell(cell), F.lit(fill).cast("int"))
+
+
 def usable(count: Column) -> Column:
     """The count unless no reporting unit can have had it: negative and absurd ones give null."""
     return F.when(count.between(0, LARGEST_USABLE_COUNT), count)

@@ -22,6 +22,11 @@ def year_of(text: Column) -> Column:
     return F.when(is_year(text), text.try_cast("int"))
 
 
+def proper_year() -> Column:
+    """The column ``year`` where four digits can spell it, else null."""
+    return F.when(F.col("year").between(FIRST_YEAR, LAST_YEAR), F.col("year"))
+
+
 def year_array(years: Iterable[int]) -> Column:
     """A constant ``array<int>`` of the years."""
     return F.expr(f"array({', '.join(f'{year:d}' for year in years)})").cast("array<int>")

@@ -6,8 +6,11 @@ import re
 import secrets
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,12 +18,19 @@ from pyspark.sql.streaming import DataStreamReader
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_DIVERTED: ContextVar[str | None] = ContextVar("diverted", default=None)
+
 
 def join(root: str, *names: str) -> str:
     """A path below ``root``, which may be a URI."""
     return "/".join((str(root).rstrip("/"), *names))
 
 
+def resolve(root: str, path: str) -> str:
+    """An absolute path or URI as it is, and any other path below ``root``."""
+    return path if re.match(r"/|\w+:/", path) else join(root, path)
+
+
 def address_of(spark: SparkSession, path: str) -> str:
     """The path as a full URI, scheme included."""
     system, located = _locate(spark, path)
@@ -33,6 +43,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, located = _locate(spark, path)
+    with closing(system.open(located)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    with scratch_folder(spark, folder) as scratch:
+        system, located = _locate(spark, join(scratch, name))
+        with closing(system.create(located)) as stream:
+            stream.write(text.encode())
+        move_into_place(spark, join(scratch, name), join(folder, name))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder does not exist."""
     system, located = _locate(spark, folder)
@@ -76,28 +108,45 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="yearloom-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
 
 
 def new_folder(spark: SparkSession, parent: str | None = None, prefix: str = "yearloom") -> str:
     """A path that is not in use, in ``parent`` or else in the shared folder."""
-    return join(parent or shared_folder(spark), f"{prefix}-{uuid.uuid4().hex}")
+    return join(parent or _DIVERTED.get() or shared_folder(spark), f"{prefix}-{uuid.uuid4().hex}")
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+def scratch_folder(
+    spark: SparkSession, parent: str | None = None, keep_on_failure: bool = False
+) -> Iterator[str]:
     """Make a new folder that readers of ``parent`` do not see, and remove just it afterwards."""
     folder = new_folder(spark, parent, "_scratch")
     system, made = _locate(spark, folder)
     system.mkdirs(made)
+    needed = keep_on_failure
     try:
         yield folder
+        needed = False
     finally:
-        system.delete(made, True)
+        if not needed:
+            system.delete(made, True)
 
 
-def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Send all that this thread stores in the shared folder meanwhile to one scratch folder."""
+    with scratch_folder(spark) as scratch:
+        token = _DIVERTED.set(scratch)
+        try:
+            yield
+        finally:
+            _DIVERTED.reset(token)
+
+
+def materialize(
+    rows: DataFrame, parent: str | None = None, partition_by: Sequence[str] | None = None
+) -> DataFrame:
     """Compute rows once and read them from shared storage from here on.
 
     This cuts the lineage in a way that survives lost executors, and it gives Spark the true size
@@ -105,7 +154,7 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, parent)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -134,6 +183,11 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
+@cache
+def _folder_on_this_machine() -> str:
+    return Path(tempfile.mkdtemp(prefix="yearloom-")).as_uri()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """A path's Hadoop file system and its ``Path``, by the settings that the session reads with."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
