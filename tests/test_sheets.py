@@ -2,15 +2,33 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
+
 import pytest
 
 from tests.awkward import CELLS, LABELS
-from tests.support import bag, fullest_partition_share, setting, sheet_of, write_text
-from yearloom import ACCIDENTS, FATALITIES, BrokenQuoting, UnusableSheet, dataset_named, read_sheet
+from tests.support import bag, files_below, fullest_partition_share, sheet_of, write_text
+from yearloom import (
+    ACCIDENTS,
+    FATALITIES,
+    BrokenQuoting,
+    UnusableSheet,
+    dataset_named,
+    load_missing_years,
+    read_sheet,
+)
 from yearloom.functions.cells import count_of
+from yearloom.session import with_settings
 from yearloom.sources.sheets import write_sheet
 
 SHEET = 'Sl. No.,States/UTs,2018,2019\r\n1,Alpha,10,20\r\n2,NA,NA,5.0\r\n3,"Gamma, East",0,7.9'
+TINY_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": "150",
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 @pytest.mark.parametrize("multiline", [False, True])
@@ -59,37 +77,79 @@ def test_a_sheet_that_is_not_there(spark, tmp_path):
         read_sheet(spark, str(tmp_path / "sheet.csv"), ACCIDENTS)
 
 
-def test_parts_with_different_headers_fail_rather_than_mix_years_up(spark, tmp_path):
-    write_text(tmp_path / "a.csv", "Sl. No.,States/UTs,2018,2019\n1,Alpha,1,2\n")
-    write_text(tmp_path / "b.csv", "Sl. No.,States/UTs,2019,2018\n2,Beta,3,4\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_sheet(spark, str(tmp_path), ACCIDENTS).figures([2018]).collect()
+def test_each_part_is_read_by_its_own_header(spark, tmp_path):
+    write_text(tmp_path / "a b.csv", "Sl. No.,States/UTs,2018,2019,\n1,Alpha,1,2,\n")
+    write_text(tmp_path / "c.csv", "Sl. No.,States/UTs,2019,2018,\n2,Beta,3,4,\n")
+    write_text(tmp_path / "empty.csv", "")
+    assert bag(read_sheet(spark, str(tmp_path), ACCIDENTS).figures()) == bag(
+        [(2018, "Alpha", 1), (2019, "Alpha", 2), (2019, "Beta", 3), (2018, "Beta", 4)]
+    )
+
+
+def test_a_year_that_only_one_part_has_is_never_overlooked(spark, tmp_path):
+    write_text(tmp_path / "a.csv", "Sl. No.,States/UTs,2018\n" + "1,Alpha,1\n" * 9)
+    write_text(tmp_path / "b.csv", "Sl. No.,States/UTs,2018,2019\n2,Beta,3,4\n")
+    with pytest.raises(UnusableSheet, match=r"a.csv lacks \[2019\]"):
+        read_sheet(spark, str(tmp_path), ACCIDENTS)
+    figures = read_sheet(spark, str(tmp_path), ACCIDENTS, partial_years=True).figures()
+    assert bag(figures) == {(2018, "Alpha", 1): 9, (2018, "Beta", 3): 1, (2019, "Beta", 4): 1}
+
+
+def test_a_header_that_comes_again_is_no_row(spark, tmp_path):
+    path = write_text(tmp_path / "joined.csv", f"{SHEET}\r\n{SHEET}")
+    assert read_sheet(spark, path, ACCIDENTS).frame.count() == 6
 
 
 def test_any_text_survives_being_written_and_read(spark, tmp_path):
     rows = [(label, "1") for label in LABELS] + [("Alpha", cell) for cell in CELLS]
-    write_sheet(sheet_of(spark, [2020], rows), str(tmp_path / "sheet"))
-    cells = read_sheet(spark, str(tmp_path / "sheet"), ACCIDENTS).cells()
+    assert write_sheet(sheet_of(spark, [2020], rows), str(tmp_path / "sheet"))
+    assert not write_sheet(sheet_of(spark, [2020], rows[:30]), str(tmp_path / "plain"))
+    cells = read_sheet(spark, str(tmp_path / "sheet"), ACCIDENTS, multiline=True).cells()
     assert bag(cells.select("label", "cell")) == bag((a or None, b or None) for a, b in rows)
 
 
-def test_an_unclosed_quote_never_swallows_the_rows_after_it(spark, tmp_path):
-    text = 'Sl. No.,States/UTs,2020,Notes\n1,Alpha,2,"provisional\n2,Beta,3,\n'
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("second", ["", '"provisional', 'a 5" kerb'])
+def test_stray_quotes_fail_the_load_before_it_writes(spark, lake, tmp_path, multiline, second):
+    text = f'Sl. No.,States/UTs,2020,Notes\n1,A,1,"provisional\n2,B,2,\n3,C,3,{second}\n4,D,4,\n'
+    sheet = read_sheet(spark, write_text(tmp_path / "sheet.csv", text), ACCIDENTS, multiline)
+    with pytest.raises(BrokenQuoting, match="sheet.csv has a quoted field"):
+        load_missing_years(sheet, lake)
+    assert files_below(lake.root) == {}
+
+
+def test_line_breaks_in_header_and_cells_go_together_with_bare_quotes(spark, tmp_path):
+    text = 'Sl. No.,States/UTs,2019,"Notes\n(if any)",2020\r\n1,A,1,"x\ny",2\r\n2,B,3,5" kerb,4\r\n'
     path = write_text(tmp_path / "sheet.csv", text)
-    assert read_sheet(spark, path, ACCIDENTS, multiline=False).figures().count() == 2
-    with pytest.raises(BrokenQuoting, match="sheet.csv has a quote that is never closed"):
-        read_sheet(spark, path, ACCIDENTS).figures()
+    assert bag(read_sheet(spark, path, ACCIDENTS, multiline=True).figures()) == bag(
+        [(2019, "A", 1), (2020, "A", 2), (2019, "B", 3), (2020, "B", 4)]
+    )
+    with pytest.raises(BrokenQuoting, match="multiline is off"):
+        read_sheet(spark, path, ACCIDENTS)
 
 
-@pytest.mark.parametrize(
-    ("remark", "is_split"), [('"a ""b"", c"', True), ('a 5" kerb', True), ('"two\nlines"', False)]
-)
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, remark, is_split):
+@pytest.mark.parametrize("remark", ['"a ""b"", c"', 'a 5" kerb', '"two\nlines"'])
+def test_a_large_file_is_split_whatever_its_cells_hold(spark, tmp_path, remark):
     text = "Sl. No.,States/UTs,2020,Notes\n" + "1,Alpha,2,\n" * 400 + f"2,Beta,3,{remark}\n"
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
-        figures = read_sheet(spark, write_text(tmp_path / "sheet.csv", text), ACCIDENTS).figures()
-        assert bag(figures) == {(2020, "Alpha", 2): 400, (2020, "Beta", 3): 1}
-        assert (fullest_partition_share(figures) < 0.3) == is_split
+    session, path = with_settings(spark, TINY_SPLITS), write_text(tmp_path / "sheet.csv", text)
+    figures = read_sheet(session, path, ACCIDENTS, multiline="\n" in remark).figures()
+    assert bag(figures) == {(2020, "Alpha", 2): 400, (2020, "Beta", 3): 1}
+    assert fullest_partition_share(figures) < 0.3
+
+
+def test_records_that_cross_splits_are_read_as_by_a_sequential_parser(spark, tmp_path):
+    chance, pieces = random.Random(3), ["a", ",", '""', "\n", "\n", "\r\n", "1,b,2\n", " "]
+
+    def field() -> str:
+        quoted = "".join(chance.choices(pieces, k=chance.choice([0, 1, 2, 5, 150])))
+        return chance.choice(["", "b", '5" kerb', 'kerb 5"', f'"{quoted}"', f'"{quoted}"'])
+
+    records = [f"{no},{field()},{field()}" for no in range(200)]
+    text = "\r\n".join(["Sl. No.,States/UTs,2020", *records])
+    session, path = with_settings(spark, TINY_SPLITS), write_text(tmp_path / "sheet.csv", text)
+    _, *expected = csv.reader(io.StringIO(text, newline=""))
+    found = read_sheet(session, path, ACCIDENTS, multiline=True).frame
+    assert bag(found) == bag([text or None for text in row] for row in expected)
 
 
 def test_datasets_are_found_by_their_exact_name():

@@ -1,15 +1,28 @@
-"""Reading and writing CSV files so that every text comes back as it was."""
+"""Reading and writing CSV files so that no row is lost and every text comes back as it was.
+
+Spark's CSV reader guesses at broken quoting, assumes one header for all files, and gives a whole
+file to one task if fields may hold line ends. Here files are read as text, which always splits, and
+each by its own header. A quote inside an unquoted field is ordinary text. A quoted field that is
+not closed, or has text after its closing quote, fails the read.
+"""
 
 from __future__ import annotations
 
 import csv
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from yearloom.frames import column_named
+from yearloom.functions.csv_text import field_at, split_fields
+from yearloom.functions.once import computed_once
+from yearloom.session import with_settings
 
 # Standard CSV with a header. Left alone, Spark escapes with backslashes, trims what it writes, and
 # drops NUL characters from quoted fields.
@@ -21,71 +34,180 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_ENDS_IN_OPEN_FIELD = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,\n]*+)'
+_WHOLE_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"
+_OPEN_RECORD = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z"
+
+# A quote that is still open after so much text is taken to be a stray one.
+_LONGEST_RECORD = 16 << 20
+
+_ONE_TASK_PER_FILE = dict.fromkeys(
+    ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "1t"
+)
 
 
 class BrokenQuoting(ValueError):
     """It cannot be told where the records of a file end."""
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The header of a CSV file or folder as written.
+@dataclass(frozen=True)
+class Layout:
+    """Those files below ``path`` that start with the same header.
 
-    Spark's own header reading renames repeats, which turns ``2018, 2018`` into ``20182, 20183``.
+    ``file_keys`` are the hashes of their addresses, or None if there are no other files.
     """
+
+    spark: SparkSession
+    path: str
+    multiline: bool
+    header: tuple[str, ...]
+    header_text: str
+    first_file: str
+    file_keys: tuple[int, ...] | None
+
+    @property
+    def names(self) -> list[str]:
+        """The header with its empty and repeated names replaced by their position."""
+        names: list[str] = []
+        for position, name in enumerate(self.header):
+            taken = name.lower() in map(str.lower, names)
+            names.append(f"_c{position}" if taken or not name else name)
+        return names
+
+    def read(self) -> DataFrame:
+        """The records as text columns, without blank ones and repeats of the header."""
+        lines, record = _lines(self.spark, self.path, self.multiline), F.col("record")
+        if self.file_keys:
+            lines = lines.where(f"xxhash64(file) IN ({', '.join(map(str, self.file_keys))})")
+        records = _joined_lines(lines) if self.multiline else lines
+        sound = ~record.contains('"') | record.rlike(_WHOLE_RECORD)
+        is_data = (F.trim(record) != "") & (record != self.header_text)
+        checked = records.where(F.when(sound, is_data).otherwise(_refusal(self.multiline)))
+        split = computed_once(checked, fields=split_fields(record))
+        fields = (field_at(F.col("fields"), index) for index in range(len(self.header)))
+        return split.select(*fields).toDF(*self.names)
+
+
+def read_layouts(spark: SparkSession, path: str, multiline: bool) -> list[Layout]:
+    """Group a file, or a folder's files, by header. Each task reads only the start of one file."""
+
+    def first_record(lines: Iterator[Row]) -> Iterator[tuple]:
+        lines = itertools.dropwhile(lambda line: not line.record.strip(" \r"), lines)
+        parsed, passed = itertools.tee(lines)
+        reader = csv.reader((f"{line.record}\n" for line in parsed), strict=True)
+        try:
+            header = tuple(next(reader, ()))
+        except csv.Error:
+            header = ()
+        taken = list(itertools.islice(passed, reader.line_num))
+        if taken and taken[0].split == 0:
+            text = "\n".join(line.record for line in taken).removesuffix("\r") if header else ""
+            yield header, text, taken[0].file, taken[0].key
+
+    lines = _lines(with_settings(spark, _ONE_TASK_PER_FILE), path, multiline)
+    # A DataFrame cannot stop each of its tasks after a few rows.
+    heads = lines.withColumn("key", F.xxhash64("file")).rdd.mapPartitions(first_record).collect()
+    layouts = []
+    for (header, text), alike in itertools.groupby(sorted(heads), key=lambda head: head[:2]):
+        _, _, files, keys = zip(*alike)
+        if not header or ("\n" in text and not multiline):
+            raise BrokenQuoting(files[0] + _complaint(multiline))
+        keys = keys if len(keys) < len(heads) else None
+        layouts.append(Layout(spark, path, multiline, header, text, files[0], keys))
+    return layouts
+
+
+@contextmanager
+def reporting_broken_quoting() -> Iterator[None]:
+    """Raise :class:`BrokenQuoting` for a Spark job that failed on such a file."""
     try:
-        lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise FileNotFoundError(f"{path} does not exist") from error
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if complaint := re.search(r"\S+ has a quoted field that .*? closing quote", str(error)):
+            raise BrokenQuoting(complaint[0]) from error
         raise
-    first = lines.where(F.trim("value") != "").first()
-    return next(csv.reader([first.value.removeprefix("\N{BOM}")])) if first else []
 
 
-def column_names(header: list[str]) -> list[str]:
-    """The header with its empty and repeated names replaced by their position."""
-    names: list[str] = []
-    for position, name in enumerate(header):
-        taken = name.lower() in map(str.lower, names)
-        names.append(f"_c{position}" if taken or not name else name)
-    return names
+def _complaint(multiline: bool) -> str:
+    fault = "never closes" if multiline else "spans lines although multiline is off"
+    return f" has a quoted field that {fault}, or has text after its closing quote"
 
 
-def spans_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field holds a line end, so that Spark must not split the files.
+def _refusal(multiline: bool) -> Column:
+    return F.raise_error(F.concat("file", F.lit(_complaint(multiline))))
 
-    A quote that is never closed would swallow all later rows in that mode, and raises instead.
-    """
-    line = F.col("value")
-    files = (
-        spark.read.text(path)
-        .where(line.contains('"'))
-        .groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(
-            F.bool_or(line.rlike(_ENDS_IN_OPEN_FIELD)).alias("spans"),
-            F.bit_xor(F.regexp_count(line, F.lit('"')).bitwiseAND(1)).alias("unpaired"),
-        )
-    )
-    worst = files.where("spans").orderBy(F.desc("unpaired")).first()
-    if worst and worst.unpaired:
-        raise BrokenQuoting(f"{worst.file} has a quote that is never closed")
-    return worst is not None
+
+def _lines(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """``file, split, record`` for each line. Inside a field, a carriage return must survive."""
+    try:
+        text = spark.read.text(path, lineSep="\n" if multiline else None)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"{path} does not exist") from error
+        raise
+    located = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return located.toDF("file", "split", "record")
 
 
-def read_csv_text(spark: SparkSession, path: str, header: list[str], multiline: bool) -> DataFrame:
-    """Read CSV files that share ``header`` as text columns, without an inference pass.
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record, although no task sees more than one split of a file.
 
-    A file with another header fails the read rather than shifting figures between years. Spark
-    can check that only if no name is empty or repeated.
+    Whether a quote is open (1) or not (0) after a line depends on the state before it. The line
+    either ``settles`` the state, ``flips`` it or leaves it. A whole split does one of the same
+    three, so one summary per split tells each in which state it starts.
     """
-    names = column_names(header)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    rows = reader.csv(path, multiLine=multiline, enforceSchema=names != header)
-    if not multiline:
-        return rows
-    # Spark skips lines of nothing but spaces only when it reads line by line.
-    first, *others = map(column_named, names)
-    return rows.where(~F.trim(first).eqNullSafe("") | F.coalesce(*others, F.lit(None)).isNotNull())
+
+    def state_after(text: Column) -> Column:
+        state = F.when(text.rlike(_WHOLE_RECORD), 0).when(text.rlike(_OPEN_RECORD), 1)
+        return F.when(F.col("record").contains('"'), state)
+
+    tried = computed_once(
+        lines.withColumn("place", F.monotonically_increasing_id()),
+        if_closed=state_after(F.col("record")),
+        if_open=state_after(F.concat(F.lit('"'), "record")),
+    )
+    # A reading that finds broken quoting is either the wrong one or fails the record later.
+    if_closed, if_open = F.coalesce("if_closed", "if_open"), F.coalesce("if_open", "if_closed")
+    effects = {"settles": F.when(if_closed == if_open, if_closed), "flips": if_closed > if_open}
+    lines = tried.withColumns(effects).drop("if_closed", "if_open")
+
+    splits = lines.groupBy("file", "split").agg(
+        F.max(F.when(F.col("settles").isNotNull(), F.struct("place", "settles"))).alias("last"),
+        F.collect_list(F.when(F.col("flips"), F.col("place"))).alias("flipped"),
+    )
+    since = F.size(F.filter("flipped", lambda place: place > F.coalesce("last.place", F.lit(-1))))
+    effects = {"settles": (F.col("last.settles") + since) % 2, "flips": since % 2 == 1}
+    across = Window.partitionBy("file").orderBy("split")
+    entered = _with_states(splits.withColumns(effects), across, F.lit(0))
+    entries = entered.select("file", "split", F.col("before").alias("entry"))
+
+    within = Window.partitionBy("file", "split").orderBy("place")
+    stated = _with_states(lines.join(entries, ["file", "split"]), within, F.col("entry"))
+    pieces = _glued(stated, ["file", "split"], ["place"])
+    is_cut = F.col("before") + F.col("after") > 0
+    mended = _glued(pieces.where(is_cut), ["file"], ["split", "place"])
+    records = pieces.where(~is_cut).select("file", "record").union(mended.select("file", "record"))
+    return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+
+
+def _with_states(rows: DataFrame, order: WindowSpec, start: Column) -> DataFrame:
+    """Add the state ``before`` and ``after`` each row."""
+    counted = rows.withColumn("turns", F.count_if("flips").over(order))
+    anchor = F.last(F.col("settles") + F.col("turns"), ignorenulls=True).over(order)
+    stated = counted.withColumn("after", (F.coalesce(anchor, start) + F.col("turns")) % 2)
+    return stated.withColumn("before", F.coalesce(F.lag("after").over(order), start))
+
+
+def _glued(pieces: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Append each piece that starts inside a quote to the one before it in its group."""
+    number = F.count_if(F.col("before") == 0).over(Window.partitionBy(*group).orderBy(*order))
+    texts = F.sort_array(F.collect_list(F.struct(*order, "record")))["record"]
+    is_short = F.sum(F.octet_length("record")) <= _LONGEST_RECORD
+    records = pieces.withColumn("number", number).groupBy(*group, "number")
+    return records.agg(
+        F.min("place").alias("place"),
+        F.min("before").alias("before"),
+        F.min("after").alias("after"),
+        F.when(is_short, F.array_join(texts, "\n")).otherwise(_refusal(True)).alias("record"),
+    )

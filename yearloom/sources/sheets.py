@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.datasets import Dataset
-from yearloom.frames import column_named
+from yearloom.frames import column_named, union_all
 from yearloom.functions.cells import CellReader, count_of, filled_count, whole_number
 from yearloom.functions.labels import null_if_empty
 from yearloom.functions.once import replaced_once
@@ -21,7 +21,7 @@ SERIAL_HEADER = "Sl. No."
 
 
 class UnusableSheet(ValueError):
-    """The header lacks the label column or has no year."""
+    """A header lacks the label column or has no year, or the files disagree about the years."""
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class Sheet:
 
     The years always come from the header, so a new year needs no change of code or settings.
     The rows are opened only when they are first needed, which most monthly runs never come to.
+    A sheet whose files do not all have the same years lists them as its ``parts``.
     """
 
     dataset: Dataset
@@ -37,6 +38,7 @@ class Sheet:
     serial_column: str
     label_column: str
     year_columns: Mapping[int, str]
+    parts: tuple[Sheet, ...] = ()
 
     def __post_init__(self) -> None:
         if not self.year_columns:
@@ -51,7 +53,7 @@ class Sheet:
 
     def with_frame(self, frame: DataFrame) -> Sheet:
         """The same header over other rows, such as corrected ones."""
-        return replace(self, open_frame=lambda: frame)
+        return replace(self, open_frame=lambda: frame, parts=())
 
     @cached_property
     def frame(self) -> DataFrame:
@@ -99,6 +101,8 @@ class Sheet:
         and would read and expand every column.
         """
         chosen = self.years if years is None else sorted(years)
+        if self.parts:
+            return union_all(part.cells(set(chosen) & set(part.years)) for part in self.parts)
         if not chosen:
             return self.cells(self.years[:1]).limit(0)
         cells = F.posexplode(F.array(*map(self.cell, chosen))).alias("_index", "_cell")
@@ -109,15 +113,16 @@ class Sheet:
             F.col("_cell").alias("cell"),
         )
 
+    def read_cells(self, years: Iterable[int] | None, read_cell: CellReader) -> DataFrame:
+        """:meth:`cells` with the ``figure`` of each, and with empty labels as null."""
+        read = {"label": null_if_empty(F.col("label")), "figure": read_cell(F.col("cell"))}
+        return self.cells(years).withColumns(read)
+
     def figures(
         self, years: Iterable[int] | None = None, read_cell: CellReader = filled_count
     ) -> DataFrame:
         """The ``year, label, figure`` rows that a load of these years stores."""
-        return self.cells(years).select(
-            "year",
-            null_if_empty(F.col("label")).alias("label"),
-            read_cell(F.col("cell")).alias("figure"),
-        )
+        return self.read_cells(years, read_cell).select("year", "label", "figure")
 
     def typed(self) -> DataFrame:
         """The sheet with its label as text and each year as a nullable whole number."""
@@ -129,29 +134,53 @@ class Sheet:
 
 
 def read_sheet(
-    spark: SparkSession, path: str, dataset: Dataset, multiline: bool | None = None
+    spark: SparkSession,
+    path: str,
+    dataset: Dataset,
+    multiline: bool = False,
+    partial_years: bool = False,
 ) -> Sheet:
-    """Open a wide CSV sheet, held in one file or in a folder of files with the same header.
+    """Open a wide CSV sheet, held in one file or in a folder. Each file is read by its own header.
 
-    Of a repeated year the first column counts. ``multiline`` says whether quoted fields may hold
-    line ends; left open, that is found out with a quick scan.
+    Of a repeated year the first column counts. Quoted fields may hold line ends only with
+    ``multiline``, because two stray quotes look just like such a field. All files must have the
+    same years unless ``partial_years`` is set: a year is loaded only once, so the files that gain
+    it later would be missed.
+    """
+    layouts = csv_files.read_layouts(spark, path, multiline)
+    years = {year for layout in layouts for year in year_positions(layout.header)}
+    for layout in layouts:
+        if dataset.label_header not in layout.names:
+            raise UnusableSheet(f"{layout.first_file} has no column {dataset.label_header!r}")
+        if not partial_years and (lacking := years - year_positions(layout.header).keys()):
+            raise UnusableSheet(f"{layout.first_file} lacks {sorted(lacking)}, unlike other files")
+    if not years:
+        raise UnusableSheet(f"{path} has no year column")
+    parts = [_sheet_of(layout, dataset) for layout in layouts if year_positions(layout.header)]
+    return replace(
+        parts[0],
+        open_frame=lambda: union_all(part.frame for part in parts),
+        year_columns={year: name for part in parts for year, name in part.year_columns.items()},
+        parts=tuple(parts) if any(set(part.years) != years for part in parts) else (),
+    )
+
+
+def write_sheet(sheet: Sheet, path: str) -> bool:
+    """Write a sheet to a new folder as wide CSV, under the headers that offices use.
+
+    Returns whether a field holds a line end, so that the folder must be read as ``multiline``.
     """
-    header = csv_files.read_header(spark, path)
-    if dataset.label_header not in header:
-        raise UnusableSheet(f"{path} has no column {dataset.label_header!r}")
-
-    def open_frame() -> DataFrame:
-        whole = csv_files.spans_lines(spark, path) if multiline is None else multiline
-        return csv_files.read_csv_text(spark, path, header, whole)
-
-    names = csv_files.column_names(header)
-    years = {year: names[at] for year, at in year_positions(header).items()}
-    return Sheet(dataset, open_frame, names[0], names[header.index(dataset.label_header)], years)
-
-
-def write_sheet(sheet: Sheet, path: str) -> None:
-    """Write a sheet to a new folder as wide CSV, under the headers that offices use."""
     headers = {sheet.serial_column: SERIAL_HEADER, sheet.label_column: sheet.dataset.label_header}
     headers.update({name: f"{year:04d}" for year, name in sheet.year_columns.items()})
-    renamed = sheet.frame.toDF(*(headers.get(name, name) for name in sheet.frame.columns))
-    renamed.write.options(**csv_files.CSV_DIALECT).csv(path)
+    names, seen = [headers.get(name, name) for name in sheet.frame.columns], Observation()
+    text = F.concat_ws("", *map(column_named, sheet.frame.columns))
+    broken = F.count_if(text.contains("\n") | text.contains("\r")).alias("broken")
+    sheet.frame.observe(seen, broken).toDF(*names).write.options(**csv_files.CSV_DIALECT).csv(path)
+    return seen.get["broken"] > 0 or any("\n" in name or "\r" in name for name in names)
+
+
+def _sheet_of(layout: csv_files.Layout, dataset: Dataset) -> Sheet:
+    names = layout.names
+    years = {year: names[at] for year, at in year_positions(layout.header).items()}
+    serial = SERIAL_HEADER if SERIAL_HEADER in names else names[0]
+    return Sheet(dataset, layout.read, serial, dataset.label_header, years)
