@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from yearloom.operators import deliveries, editions
 from yearloom.plans import inbox
 from yearloom.queries.tables import Tables
 from yearloom.reports import revisions
-from yearloom.sources.derived import SheetTable
+from yearloom.sources.derived import Note, SheetTable
 from yearloom.sources.inbox import read_inbox
 
 FIRST = edition(1, "2022-01-10", "2020,2021", "North,1,2", "South,3,4", "South,1,NA")
@@ -76,6 +77,29 @@ def test_a_merge_leaves_the_buckets_of_other_sheets_alone(spark, tmp_path):
     assert before < set(table.read().inputFiles())
 
 
+def test_a_merge_rewrites_only_the_buckets_that_gain_a_figure(spark, tmp_path):
+    table = SheetTable(spark, str(tmp_path), inbox.LATEST_FIGURES_SCHEMA, buckets=64)
+    known = [FIRST, edition(5, "2023-01-01", "2020", "East,1", path="b")]
+    inbox.merge_latest_figures(files_frame(spark, known), table)
+    written, in_use = files_below(tmp_path), set(table.read().inputFiles())
+    inbox.merge_latest_figures(files_frame(spark, known), table)
+    assert files_below(tmp_path) == written
+    inbox.merge_latest_figures(files_frame(spark, [*known, SECOND]), table)
+    assert (len(in_use), len(in_use & set(table.read().inputFiles()))) == (2, 1)
+
+
+def test_a_job_that_dies_while_it_swaps_buckets_loses_nothing(spark, tmp_path):
+    table = SheetTable(spark, str(tmp_path), inbox.LATEST_YEARS_SCHEMA, buckets=2)
+    for file in (FIRST, SECOND):
+        inbox.replace_superseded_years(files_frame(spark, [file]), table)
+    before = bag(table.read())
+    with patch.object(Note, "write", side_effect=OSError), pytest.raises(OSError):
+        inbox.replace_superseded_years(files_frame(spark, [THIRD]), table)
+    assert bag(table.read()) == before
+    inbox.replace_superseded_years(files_frame(spark, [THIRD]), table)
+    assert bag(table.read().select("year", "file_id")) == {(2020, 1): 3, (2021, 3): 1, (2022, 3): 1}
+
+
 def test_newer_editions_replace_whole_years_and_older_ones_write_nothing(spark, tmp_path):
     table = SheetTable(spark, str(tmp_path), inbox.LATEST_YEARS_SCHEMA, buckets=4)
     for batch in ([FIRST], [SECOND]):

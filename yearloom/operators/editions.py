@@ -7,15 +7,16 @@ that combine before the shuffle, and sequences are walked in slices.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.frames import union_all
 from yearloom.operators.deliveries import file_cells, only_years, usable_files, with_header
 from yearloom.operators.ordered import SLICE, SPLIT, in_slices, value_runs, with_previous
 from yearloom.session import task_count
-from yearloom.sources.storage import materialize
+from yearloom.sources.storage import materialize, scratch_folder
 
 EDITION_ORDER = ["issued_at", "file_id"]
 
@@ -70,10 +71,18 @@ def edition_figures(files: DataFrame) -> DataFrame:
     return _edition_figures(_spread(files))
 
 
-def latest_figures(figures: DataFrame) -> DataFrame:
-    """Keep, for each sheet, year and label, the figure of the newest edition."""
-    newest = F.max(F.struct(*EDITION_ORDER, "figure")).alias("newest")
-    return figures.groupBy(FIGURE_KEY).agg(newest).select(*FIGURE_KEY, "newest.*")
+def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep, for each key, the row of the newest edition."""
+    others = [name for name in rows.columns if name not in (*key, *EDITION_ORDER)]
+    best = F.max(F.struct(*EDITION_ORDER, *others)).alias("best")
+    return rows.groupBy(*key).agg(best).select(*key, "best.*")
+
+
+def newer_than(offered: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The newest offered row of each key, unless that edition or a later one is held already."""
+    rivals = held.select(F.lit(True).alias("is_held"), *key, *EDITION_ORDER)
+    contest = union_all([rivals, offered.withColumn("is_held", F.lit(False))])
+    return newest(contest, key).where(~F.col("is_held")).drop("is_held")
 
 
 def figure_history(
@@ -98,22 +107,25 @@ def figure_history(
 
 def header_changes(files: DataFrame, slices: int | None = None) -> DataFrame:
     """The files whose set of years differs from that of the sheet's edition before them."""
-    # Slicing reads its input twice, and the headers are a sliver of the files.
-    headers = materialize(
+    headers = (
         with_header(files)
         .where(F.size("year_columns") > 0)
         .select("file_path", *EDITION_ORDER, F.sort_array("year_columns.year").alias("years"))
     )
-    sliced = in_slices(headers, "file_path", EDITION_ORDER, slices)
-    edition = F.struct("file_id", "years")
-    paired = with_previous(sliced, ["file_path"], EDITION_ORDER, edition, "previous")
-    return paired.where(F.col("years") != F.col("previous.years")).select(
-        "file_id",
-        "file_path",
-        F.col("previous.file_id").alias("previous_file_id"),
-        F.array_except("years", "previous.years").alias("added_years"),
-        F.array_except("previous.years", "years").alias("dropped_years"),
-    )
+    with scratch_folder(files.sparkSession) as scratch:
+        # Slicing reads its input twice, and the headers are a sliver of the files.
+        headers = materialize(headers, scratch)
+        sliced = in_slices(headers, "file_path", EDITION_ORDER, slices, scratch)
+        edition = F.struct("file_id", "years")
+        paired = with_previous(sliced, ["file_path"], EDITION_ORDER, edition, "previous")
+        changes = paired.where(F.col("years") != F.col("previous.years")).select(
+            "file_id",
+            "file_path",
+            F.col("previous.file_id").alias("previous_file_id"),
+            F.array_except("years", "previous.years").alias("added_years"),
+            F.array_except("previous.years", "years").alias("dropped_years"),
+        )
+        return materialize(changes)
 
 
 def _spread(files: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yearloom.operators import editions
 from yearloom.operators.deliveries import file_cells, unusable_files, usable_files
-from yearloom.operators.editions import EDITION_ORDER, SHEET_YEAR
+from yearloom.operators.editions import EDITION_ORDER, FIGURE_KEY, SHEET_YEAR
 from yearloom.session import in_parallel
 from yearloom.sources import storage
 from yearloom.sources.derived import SheetTable, VersionedTable
@@ -45,12 +45,18 @@ def merge_latest_figures(files: DataFrame, table: SheetTable) -> None:
     """Upsert the files' figures by sheet, year and label; the newest edition of each wins.
 
     The table remembers the edition of every figure, so neither the order of batches nor merging
-    one twice changes the outcome. Its schema is :data:`LATEST_FIGURES_SCHEMA`.
+    one twice changes the outcome. Only the held figures of the delivered sheets are compared, and
+    only buckets that gain a figure are rewritten. The schema is :data:`LATEST_FIGURES_SCHEMA`.
     """
     incoming = editions.edition_figures(files)
-    table.rewrite(
-        table.buckets_of(files), lambda held: editions.latest_figures(held.unionByName(incoming))
-    )
+    if not table.filled_buckets():
+        table.replace(range(table.buckets), editions.newest(incoming, FIGURE_KEY))
+        return
+    with storage.scratch_folder(table.spark) as scratch:
+        held = _held_of_same_sheets(files, table, scratch)
+        winners, buckets = table.stage(editions.newer_than(incoming, held, FIGURE_KEY), scratch)
+        kept = table.read(buckets).join(winners, FIGURE_KEY, "left_anti")
+        table.replace(buckets, kept.unionByName(winners))
 
 
 def replace_superseded_years(files: DataFrame, table: SheetTable) -> None:
@@ -59,18 +65,12 @@ def replace_superseded_years(files: DataFrame, table: SheetTable) -> None:
     Editions that are no newer than the table's are not parsed and cause no write, so a batch can
     be applied again. The table's schema is :data:`LATEST_YEARS_SCHEMA`.
     """
-    held = table.read_buckets(table.buckets_of(files)).select(*SHEET_YEAR, *EDITION_ORDER)
-    offers = editions.offered_years(files).withColumn("held", F.lit(False))
-    contest = offers.unionByName(held.distinct().withColumn("held", F.lit(True)))
-    best = contest.groupBy(SHEET_YEAR).agg(F.max(F.struct(*EDITION_ORDER, "held")).alias("best"))
-    newer = best.where(~F.col("best.held")).select(*SHEET_YEAR, "best.file_id")
     with storage.scratch_folder(table.spark) as scratch:
-        newer = storage.materialize(newer, scratch)
-        fresh = editions.chosen_cells(files, newer, ["dataset", "file_path", *EDITION_ORDER])
-        table.rewrite(
-            table.buckets_of(newer),
-            lambda rows: rows.join(newer, SHEET_YEAR, "left_anti").unionByName(fresh),
-        )
+        offers, held = editions.offered_years(files), _held_of_same_sheets(files, table, scratch)
+        winners, buckets = table.stage(editions.newer_than(offers, held, SHEET_YEAR), scratch)
+        fresh = editions.chosen_cells(files, winners, ["dataset", "file_path", *EDITION_ORDER])
+        kept = table.read(buckets).join(winners, SHEET_YEAR, "left_anti")
+        table.replace(buckets, kept.unionByName(fresh))
 
 
 def record_history(files: DataFrame, table: VersionedTable) -> DataFrame:
@@ -79,6 +79,12 @@ def record_history(files: DataFrame, table: VersionedTable) -> DataFrame:
         return table.write(editions.figure_history(files, scratch=scratch))
 
 
+def _held_of_same_sheets(files: DataFrame, table: SheetTable, scratch: str) -> DataFrame:
+    """The table's rows of the sheets that the files belong to; other buckets are not opened."""
+    sheets, buckets = table.stage(files.select("file_path").distinct(), scratch)
+    return table.read(buckets).join(sheets, "file_path", "left_semi")
+
+
 def _write_by_dataset_and_year(rows: DataFrame, target: str) -> DataFrame:
     rows.write.partitionBy("dataset", "year").parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(target).select(rows.columns)

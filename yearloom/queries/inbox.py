@@ -10,7 +10,8 @@ from yearloom.plans import inbox
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake
 from yearloom.reports import revisions
-from yearloom.sources.derived import SheetTable, VersionedTable, buckets_for
+from yearloom.sources.derived import VersionedTable
+from yearloom.sources.storage import materialize, scratch_folder
 
 _EDITION_FIGURES = f"""{sql.FILE_CELLS}, figures AS (
   SELECT dataset, file_path, year, label, issued_at, file_id, sum(figure)::BIGINT AS figure
@@ -176,9 +177,8 @@ def upsert_latest_editions(spark: SparkSession, data_dir: str, since: str = "202
     The time of issue decides, so an old edition that comes late overwrites nothing. A label's rows
     within a file are added up, and a figure stays if later editions leave it out.
     """
-    files = Tables(spark, data_dir).files()
-    path = new_lake(spark).path("latest_figures")
-    table = SheetTable(spark, path, inbox.LATEST_FIGURES_SCHEMA, buckets_for(files))
+    tables, path = Tables(spark, data_dir), new_lake(spark).path("latest_figures")
+    files, table = tables.files(), tables.new_sheet_table(path, inbox.LATEST_FIGURES_SCHEMA)
     recent = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
     inbox.merge_latest_figures(files.where(~recent), table)
     inbox.merge_latest_figures(files.where(recent), table)
@@ -221,7 +221,9 @@ def restated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     This shows how long a total takes to settle. A row is a month in which a figure of that dataset
     and year was new or revised, with the net change and the total at the month's end.
     """
-    return revisions.totals_as_published(editions.figure_history(Tables(spark, data_dir).files()))
+    with scratch_folder(spark) as scratch:
+        history = editions.figure_history(Tables(spark, data_dir).files(), scratch=scratch)
+        return materialize(revisions.totals_as_published(history))
 
 
 RESTATED_TOTALS_SQL = f"""

@@ -13,7 +13,6 @@ from yearloom.datasets import DATASETS
 from yearloom.plans.inbox import LATEST_YEARS_SCHEMA
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake, per_dataset
-from yearloom.sources.derived import SheetTable, buckets_for
 from yearloom.streaming import inbox, lines
 from yearloom.streaming.replay import replay_files, replay_lines
 
@@ -97,9 +96,9 @@ def stream_replace_year_editions(spark: SparkSession, data_dir: str) -> DataFram
     A year is replaced as a whole, so a row that the newer edition dropped disappears. An older
     edition that comes late supplies only years that no newer one has.
     """
-    files, path = Tables(spark, data_dir).files(), new_lake(spark).path("latest_years")
-    table = SheetTable(spark, path, LATEST_YEARS_SCHEMA, buckets_for(files))
-    replay_files(files, partial(inbox.keep_newest_years, table=table))
+    tables, path = Tables(spark, data_dir), new_lake(spark).path("latest_years")
+    table = tables.new_sheet_table(path, LATEST_YEARS_SCHEMA)
+    replay_files(tables.files(), partial(inbox.keep_newest_years, table=table))
     return table.read().select("dataset", "file_path", "year", "file_id", "label", "figure")
 
 

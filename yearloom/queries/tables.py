@@ -23,6 +23,7 @@ from yearloom.frames import union_all
 from yearloom.operators.staged import LINES_SCHEMA
 from yearloom.session import for_each
 from yearloom.sources import storage
+from yearloom.sources.derived import SheetTable, buckets_for
 from yearloom.sources.inbox import FILES_SCHEMA
 from yearloom.sources.lake import Lake
 from yearloom.sources.sheets import Sheet
@@ -60,6 +61,11 @@ class Tables:
         """The delivered files."""
         return self.read("sheet_files", FILES_SCHEMA)
 
+    def new_sheet_table(self, path: str, schema: str) -> SheetTable:
+        """An empty table whose buckets suit the size of the delivered files."""
+        delivered = storage.size_of(self.spark, storage.join(self.folder, "sheet_files.parquet"))
+        return SheetTable(self.spark, path, schema, buckets_for(delivered))
+
     def copy_stored(self, dataset: Dataset, lake: Lake) -> FolderTable:
         """Copy the dataset's warehouse table into a lake, where a job may change it."""
         table = lake.table(dataset)

@@ -1,18 +1,47 @@
-"""Tables that jobs derive and keep up to date."""
+"""Tables and notes that jobs derive and keep up to date."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import math
+from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.frames import small_frame
-from yearloom.session import task_count
 from yearloom.sources import storage
 
-_MOST_BUCKETS = 16_384
+# Compressed CSV unfolds about tenfold, and many folders are slow to list.
+_DELIVERED_BYTES_PER_BUCKET = 4 << 20
+_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 65_536
+
+_NO_SLOT = "-"
+
+
+@dataclass(frozen=True)
+class Note:
+    """A small JSON value. Each change is a new numbered file, which appears with one rename."""
+
+    spark: SparkSession
+    path: str
+
+    def read(self, default: Any) -> Any:
+        """The newest value, or ``default`` if there is none."""
+        versions = self._versions()
+        if not versions:
+            return default
+        return json.loads(storage.read_text(self.spark, versions[max(versions)]))
+
+    def write(self, value: Any) -> None:
+        """Store the next value."""
+        name = f"version-{max(self._versions(), default=0) + 1}"
+        storage.write_text(self.spark, self.path, name, json.dumps(value))
+
+    def _versions(self) -> dict[int, str]:
+        return storage.numbered_folders(self.spark, self.path, "version-")
 
 
 @dataclass(frozen=True)
@@ -47,18 +76,20 @@ class VersionedTable:
         return self.spark.read.schema(rows.schema).parquet(target)
 
 
-def buckets_for(files: DataFrame) -> int:
-    """A number of buckets that suits a table built from these files and is still quick to list."""
-    return min(task_count(files), _MOST_BUCKETS)
+def buckets_for(delivered_bytes: int) -> int:
+    """A number of buckets that keeps each of them small, for so many bytes of delivered files."""
+    wanted = math.ceil(delivered_bytes / _DELIVERED_BYTES_PER_BUCKET)
+    return min(max(wanted, _FEWEST_BUCKETS), _MOST_BUCKETS)
 
 
 @dataclass(frozen=True)
 class SheetTable:
-    """Figures of many sheets, in folders by a hash of ``file_path``.
+    """Figures of many sheets, in a fixed number of buckets by a hash of ``file_path``.
 
-    A delivery touches most years but only one sheet. With folders by sheet, a merge reads and
-    rewrites just the buckets of the sheets that it brings. Choose ``buckets`` so that one holds
-    about a gigabyte; the number is part of the folder names and cannot change afterwards.
+    A delivery touches most years but only one sheet, so with many small buckets a merge rewrites
+    little. Each bucket has two folders. New rows go to the idle one, and a :class:`Note` then
+    switches all changed buckets over at once. A job that dies at any point therefore loses
+    nothing. Read the table with :meth:`read`, which knows the folders in use.
     """
 
     spark: SparkSession
@@ -66,42 +97,58 @@ class SheetTable:
     schema: str
     buckets: int
 
-    def read(self) -> DataFrame:
-        """All rows; none if the table does not exist yet."""
-        return self._scan(list(self._folders().values()))
-
-    def buckets_of(self, files: DataFrame) -> set[int]:
-        """The buckets that the files' sheets fall into."""
-        return {row[0] for row in files.select(self._bucket()).distinct().collect()}
+    def filled_buckets(self) -> set[int]:
+        """The buckets that have rows."""
+        return {bucket for bucket, slot in enumerate(self._slots()) if slot != _NO_SLOT}
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of some buckets or of all; other folders are not opened."""
+        paths = [
+            storage.join(self.path, f"bucket={bucket}", f"slot={slot}")
+            for bucket, slot in enumerate(self._slots())
+            if slot != _NO_SLOT and (buckets is None or bucket in buckets)
+        ]
+        if not paths:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read_buckets(self, buckets: set[int]) -> DataFrame:
-        """The rows of some buckets; other folders are not opened."""
-        return self._scan([path for no, path in self._folders().items() if no in buckets])
+    def stage(self, rows: DataFrame, scratch: str) -> tuple[DataFrame, set[int]]:
+        """Store rows that have a ``file_path``; returns them and the buckets they fall into."""
+        rows, seen = self._noting_buckets(rows)
+        return storage.materialize(rows, scratch), set(seen.get["buckets"])
 
-    def rewrite(self, buckets: set[int], update: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of these buckets by ``update(rows)``.
+    def replace(self, buckets: Collection[int], rows: DataFrame) -> None:
+        """Make the rows, which may come from the table itself, the content of these buckets.
 
         Rebalancing keeps the files few while it splits a crowded bucket between several tasks.
         """
-        if buckets:
-            rows = update(self.read_buckets(buckets)).withColumn(self._column, self._bucket())
-            balanced = rows.hint("rebalance", self._column)
-            storage.replacing_partitions(balanced, self._column).parquet(self.path)
+        if not buckets:
+            return
+        slots = list(self._slots())
+        idle = "".join("b" if slot == "a" else "a" for slot in slots)
+        balanced = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        balanced, seen = self._noting_buckets(balanced)
+        placed = balanced.withColumn("slot", F.get(F.split(F.lit(idle), ""), "bucket"))
+        storage.replacing_partitions(placed, "bucket", "slot").parquet(self.path)
+        written = set(seen.get["buckets"])
+        for bucket in buckets:
+            slots[bucket] = idle[bucket] if bucket in written else _NO_SLOT
+        self._note.write("".join(slots))
 
     @property
-    def _column(self) -> str:
-        return f"bucket_of_{self.buckets}"
+    def _note(self) -> Note:
+        return Note(self.spark, storage.join(self.path, "_slots"))
+
+    def _slots(self) -> str:
+        """One letter for each bucket, which names its folder in use."""
+        slots = self._note.read(_NO_SLOT * self.buckets)
+        if len(slots) != self.buckets:
+            raise ValueError(f"{self.path} has {len(slots)} buckets, not {self.buckets} buckets")
+        return slots
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("file_path"), F.lit(self.buckets)).cast("int")
 
-    def _folders(self) -> dict[int, str]:
-        for name in storage.names_in(self.spark, self.path):
-            if name.startswith("bucket_of_") and not name.startswith(f"{self._column}="):
-                raise ValueError(f"{self.path} holds {name}, so it has not {self.buckets} buckets")
-        return storage.numbered_folders(self.spark, self.path, f"{self._column}=")
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _noting_buckets(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        seen = Observation()
+        return rows.observe(seen, F.collect_set(self._bucket()).alias("buckets")), seen
