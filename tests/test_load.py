@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import uuid
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -21,6 +23,8 @@ from tests.support import (
 )
 from yearloom import (
     ACCIDENTS,
+    CatalogTable,
+    ConnectorTable,
     Dataset,
     FolderTable,
     Lake,
@@ -154,13 +158,47 @@ def test_a_year_that_lost_a_raw_file_never_reaches_the_table(sheet, lake):
     assert lake.table(ACCIDENTS).years() == set()
 
 
-def test_the_load_fails_if_the_table_drops_rows(spark, sheet, lake):
-    class Leaky(FolderTable):
-        def add_years(self, rows, years, on_year):
-            super().add_years(rows.where("year != 2021 OR label IS NULL"), years, on_year)
+@pytest.mark.parametrize("kind", [FolderTable, CatalogTable, ConnectorTable])
+def test_a_year_that_lost_rows_on_arrival_never_passes_for_loaded(spark, sheet, lake, kind):
+    table = {
+        FolderTable: lake.table(ACCIDENTS),
+        CatalogTable: CatalogTable(spark, ACCIDENTS, f"accidents_{uuid.uuid4().hex}"),
+        ConnectorTable: ConnectorTable(spark, ACCIDENTS, "orc", {"path": lake.path("orc")}),
+    }[kind]
+    append, arriving = kind.append, "year != 2021 OR label IS NULL"
+    with patch.object(kind, "append", lambda self, rows: append(self, rows.where(arriving))):
+        with pytest.raises(YearsNotLanded, match=r"\[2021\]"):
+            load_missing_years(sheet, lake, table)
+
+    if kind is FolderTable:
+        assert table.years() == set()
+    else:
+        with pytest.raises(YearsNotLanded, match=r"\[2021\]"):
+            load_missing_years(sheet, lake, table)
+        table.append(long_rows(spark, LOADED[2021][:2]))
+    load_missing_years(sheet, lake, table)
+    assert bag(table.read()) == bag(EVERYTHING)
+
+
+def test_a_fresh_load_reads_the_sheet_once(spark, sheet, lake):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
 
-    with pytest.raises(YearsNotLanded, match=r"\[2021\]"):
-        load_missing_years(sheet, lake, Leaky(spark, ACCIDENTS, lake.path("leaky")))
+    load_missing_years(sheet.with_frame(sheet.frame.mapInArrow(counting, sheet.frame.schema)), lake)
+    assert rows_read.value == len(CELLS)
+
+
+def test_another_tools_folder_is_replaced_as_a_whole(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), folders={"state": "roads"}, tables={"state": "db/crashes"})
+    write_text(tmp_path / "roads/raw/2020/2020.csv", "y,l,c\n2020,Alpha,1\nFY20,Bad,2\n")
+    load_missing_years(sheet_of(spark, [2020], [("Alpha", "1")]), lake)
+    assert not (tmp_path / "roads/raw/2020/2020.csv").exists()
+    folders = {str(Path(name).parent) for name in files_below(tmp_path)}
+    assert folders == {"roads/raw/2020", "roads/parquet/2020", "db/crashes/year=2020"}
 
 
 def test_tasks_that_are_run_again_double_nothing(sheet, lake):
@@ -187,8 +225,10 @@ def test_a_dataset_of_ones_own(spark, lake, tmp_path):
 def test_a_source_that_is_long_already(spark, lake):
     table = lake.table(ACCIDENTS)
     table.append(long_rows(spark, LOADED[2020]))
-    source = long_rows(spark, [*EVERYTHING, (None, "Undated", 1)])
+    undated = [(None, "Undated", 1), (20201, "Mistyped", 2)]
+    source = long_rows(spark, EVERYTHING + undated)
     assert list(append_missing_years(source, lake, table)) == [2019, 2021]
+    assert bag(lake.quarantined("rows").select("year", "label", "figure")) == bag(undated)
     assert append_missing_years(source, lake, table) == {}
     assert bag(table.read()) == bag(EVERYTHING)
 

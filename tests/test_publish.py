@@ -21,13 +21,14 @@ from yearloom import (
 )
 from yearloom.functions.cells import strict_int
 from yearloom.operators.staged import line_faults, parse_lines, with_mended_years
+from yearloom.queries.publishing import cloud_warehouse_publish
 
 
 class Forgetful(FolderTable):
     """A table that takes no rows."""
 
     def add_years(self, rows, years, on_year=None):
-        pass
+        return {}
 
 
 def stage(lake, year, *lines):
@@ -69,6 +70,29 @@ def test_a_folder_without_a_sound_line_replaces_nothing(spark, lake):
     assert bag(table.read()) == bag([(2021, "Kept", 1)])
 
 
+def test_a_restaged_folder_without_a_sound_line_leaves_no_stale_parquet(lake):
+    for line in ("2021,Alpha,12", "21,Alpha,12"):
+        stage(lake, 2021, line)
+        publish_year(lake, ACCIDENTS, 2021)
+    assert lake.curated(ACCIDENTS).read([2021]).collect() == []
+
+
+def test_a_file_that_is_staged_after_a_backfill_is_not_ignored(spark, lake):
+    backfill(sheet_of(spark, [2021], [("Alpha", "1")]), lake)
+    stage(lake, 2021, "2021,Beta,2")
+    assert bag(publish_year(lake, ACCIDENTS, 2021)) == bag([(2021, "Alpha", 1), (2021, "Beta", 2)])
+
+
+def test_the_cloud_job_hands_its_options_to_the_connector(spark, awkward_dir, tmp_path):
+    options = {"path": f"{tmp_path}/tables/{{dataset}}", "compression": "gzip"}
+    bucket = tmp_path / "bucket"
+    cloud_warehouse_publish(spark, awkward_dir, None, "parquet", options, bucket.as_uri())
+    assert list(tmp_path.glob("tables/people_killed/*.gz.parquet"))
+    assert list(bucket.iterdir()) == []
+    with pytest.raises(ValueError, match="its own table"):
+        cloud_warehouse_publish(spark, awkward_dir, options={"path": str(tmp_path / "both")})
+
+
 def test_an_unclosed_quote_spoils_only_its_own_line(lake):
     stage(lake, 2021, '2021,"Alpha,1', "2021,Beta,2", "2021,Gamma,3")
     assert bag(publish_year(lake, ACCIDENTS, 2021).select("figure")) == bag([(0,), (2,), (3,)])

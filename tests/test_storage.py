@@ -10,8 +10,10 @@ import pytest
 from tests.support import bag, files_below, leftovers, long_rows, write_text
 from yearloom import ACCIDENTS, Lake
 from yearloom.frames import small_frame
+from yearloom.operators.staged import LINES_SCHEMA
 from yearloom.sources import storage
 from yearloom.sources.derived import SheetTable, VersionedTable
+from yearloom.sources.zones import UnclearZone
 
 
 def cells(spark, rows):
@@ -63,7 +65,7 @@ def test_staging_a_year_again_replaces_only_its_folder(spark, lake):
     found = raw.read().select("year", "label", "cell")
     assert bag(found) == bag([(2020, "a", "1"), (2021, "b", "3")])
     assert files_below(raw.folders()[2020]) == untouched
-    assert all("folder_year=2021" in path for path in raw.read([2021]).inputFiles())
+    assert all("/raw/2021/" in path for path in raw.read([2021]).inputFiles())
 
 
 @pytest.mark.parametrize("multiline", [False, True])
@@ -77,6 +79,28 @@ def test_folders_named_by_the_bare_year_are_read_by_position(spark, lake, multil
         raw.read([2019, 2020])
 
 
+@pytest.mark.parametrize("name", ["folder_year=2020", "02020"])
+def test_a_second_folder_of_a_year_is_refused_by_batch_and_stream(lake, name):
+    raw = lake.raw(ACCIDENTS)
+    for folder in ("2020", name):
+        write_text(f"{raw.root}/{folder}/a.csv", "y,l,c\n2020,a,1\n")
+    for read in (raw.read, raw.stream):
+        with pytest.raises(UnclearZone, match=name):
+            read()
+
+
+def test_staged_objects_become_one_file_each(spark, lake):
+    raw, lines = lake.raw(ACCIDENTS), [f"2020,a,{no}" for no in range(50)]
+    rows = [(1, no, "state", 2020, line) for no, line in enumerate(["y,l,c", *lines], start=1)]
+    rows += [(2, 7, "state", 2020, '2020,"b",1'), (3, 1, "state", 2021, "header alone")]
+    raw.add_objects(small_frame(spark, rows[::-1], LINES_SCHEMA))
+    assert {(file.parent.name, file.read_text()) for file in Path(raw.root).glob("*/part*")} == {
+        ("2020", "\n".join(["y,l,c", *lines, ""])),
+        ("2020", 'year,state_ut,accident\n2020,"b",1\n'),
+        ("2021", "header alone\n"),
+    }
+
+
 def test_each_run_has_a_quarantine_folder_of_its_own(spark, lake):
     lake.quarantine("lines", spark.range(2))
     assert lake.quarantine("lines", spark.range(3)).count() == 3
@@ -98,6 +122,6 @@ def test_the_number_of_buckets_cannot_change(spark, tmp_path):
     schema = "file_path string"
     rows = small_frame(spark, [("a",)], schema)
     table = SheetTable(spark, str(tmp_path), schema, buckets=4)
-    table.rewrite(table.buckets_of(rows), rows.union)
+    table.replace(range(4), rows)
     with pytest.raises(ValueError, match="8 buckets"):
         SheetTable(spark, str(tmp_path), schema, buckets=8).read()

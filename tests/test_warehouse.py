@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from tests.support import bag, files_below, long_rows, sheet_of
 from yearloom import ACCIDENTS, CatalogTable, ConnectorTable, FolderTable, load_missing_years
+from yearloom.operators.tally import tally_years
 
 ROWS = [(2020, "a", 1), (2020, "a", 1), (2022, None, None), (None, "b", 2)]
 
@@ -18,6 +19,11 @@ def new_name() -> str:
     return f"accidents_{uuid.uuid4().hex}"
 
 
+def add_years(table, rows, *listener):
+    rows = long_rows(table.spark, rows)
+    table.add_years(rows, tally_years(rows), *listener)
+
+
 @pytest.fixture
 def table(request, spark, tmp_path):
     path, staging = str(tmp_path / "table"), str(tmp_path / "staging")
@@ -34,7 +40,7 @@ def test_a_table_starts_empty_and_grows_by_appends(spark, table):
     table.append(long_rows(spark, ROWS))
     assert table.missing([2019, 2020, 2021, 2022]) == [2019, 2021]
     shown = []
-    table.add_years(long_rows(spark, [(2021, "c", 3)]), [2021], shown.append)
+    add_years(table, [(2021, "c", 3)], shown.append)
     assert shown == [2021]
     assert table.read().dtypes == [("year", "int"), ("state_ut", "string"), ("accident", "int")]
     assert bag(table.read()) == bag([*ROWS, (2021, "c", 3)])
@@ -46,6 +52,8 @@ def test_a_year_can_be_replaced_by_rows_read_from_it(spark, table):
     table.replace_years(long_rows(spark, ROWS))
     table.replace_years(table.rows([2020]).distinct())
     assert bag(table.read()) == bag(ROWS[1:])
+    table.clear_year(2020)
+    assert (bag(table.read()), table.years()) == (bag(ROWS[2:]), {2022})
 
 
 def test_an_existing_catalog_table_keeps_its_layout_and_is_never_emptied(spark):
@@ -94,7 +102,7 @@ def test_an_emptied_folder_counts_as_missing_and_can_be_filled(spark, lake):
     table = lake.table(ACCIDENTS)
     Path(table.path, "year=2020").mkdir(parents=True)
     assert table.missing([2020]) == [2020]
-    table.add_years(long_rows(spark, ROWS[:2]), [2020])
+    add_years(table, ROWS[:2])
     assert bag(table.read()) == bag(ROWS[:2])
 
 
@@ -110,5 +118,5 @@ def test_a_year_that_another_job_added_meanwhile_is_not_doubled(spark, lake):
     table = lake.table(ACCIDENTS)
     table.append(long_rows(spark, ROWS))
     with pytest.raises(FileExistsError):
-        table.add_years(long_rows(spark, ROWS[:2]), [2020])
+        add_years(table, ROWS[:2])
     assert bag(table.read()) == bag(ROWS)

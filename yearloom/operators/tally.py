@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+# Sums of 16-bit pieces of a hash cannot overflow, and cost far less than one sum of decimals.
 _PIECES = range(0, 64, 16)
+_HASH_TERMS = [f"shiftright(_hash, {bit}) & 65535" for bit in _PIECES]
+_TERMS = "1", "_filled", "int(figure IS NULL)", *_HASH_TERMS
 
 
 @dataclass(frozen=True)
@@ -36,19 +39,30 @@ class YearsNotLanded(RuntimeError):
 
 def tally_years(rows: DataFrame, fill: int | None = None) -> dict[int, Tally]:
     """Tally ``year, label, figure`` rows of a known set of years, reading nulls as ``fill``."""
-    figure = F.coalesce(F.col("figure"), F.lit(fill).cast("int"))
-    row_hash = F.xxhash64(F.col("label").isNull(), "label", figure)
-    totals = rows.groupBy("year").agg(
-        F.count("*"),
-        F.zeroifnull(F.sum(figure)),
-        # Sums of 16-bit pieces cannot overflow, and cost far less than one sum of decimals.
-        F.array(*(F.sum(F.shiftright(row_hash, bit).bitwiseAND(0xFFFF)) for bit in _PIECES)),
-        F.count("*") - F.count("figure"),
-    )
-    return {
-        year: Tally(count, total, sum(part << bit for part, bit in zip(parts, _PIECES)), filled)
-        for year, count, total, parts, filled in sorted(totals.collect())
-    }
+    sums = (F.expr(f"sum({term})") for term in _TERMS)
+    totals = rows.withColumns(_measures(fill)).groupBy("year").agg(*sums).collect()
+    in_order = sorted(totals, key=lambda row: (row.year is None, row.year))
+    return {year: _tally_of(*sums) for year, *sums in in_order}
+
+
+def observe_years(
+    rows: DataFrame, years: Collection[int], fill: int | None = None
+) -> tuple[DataFrame, Callable[[], dict[int, Tally]]]:
+    """The same rows, and a function that gives their tallies once they have been written.
+
+    Write them without a further shuffle: Spark counts only a job's last stage exactly once.
+    """
+
+    def sums_of(year: int) -> Column:
+        sums = (f"sum(if(year = {year}, {term}, NULL))" for term in _TERMS)
+        return F.expr(f"array({', '.join(sums)})").alias(str(year))
+
+    def tallies() -> dict[int, Tally]:
+        return {int(year): _tally_of(*sums) for year, sums in seen.get.items() if sums[0]}
+
+    seen = Observation()
+    watched = rows.withColumns(_measures(fill)).observe(seen, *map(sums_of, sorted(years)))
+    return watched.select(rows.columns), tallies
 
 
 def differing_years(expected: Mapping[int, Tally], found: Mapping[int, Tally]) -> list[int]:
@@ -62,3 +76,12 @@ def confirm_landed(expected: Mapping[int, Tally], rows: DataFrame, place: str) -
     if short := differing_years(expected, found):
         raise YearsNotLanded(place, short)
     return found
+
+
+def _measures(fill: int | None) -> dict[str, Column]:
+    filled = F.coalesce(F.col("figure"), F.lit(fill).cast("int"))
+    return {"_filled": filled, "_hash": F.xxhash64(F.col("label").isNull(), "label", filled)}
+
+
+def _tally_of(rows: int, total: int | None, gaps: int, *pieces: int) -> Tally:
+    return Tally(rows, total or 0, sum(piece << bit for piece, bit in zip(pieces, _PIECES)), gaps)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.cells import CellReader, count_of, whole_number, without_markers
-from yearloom.functions.years import FIRST_YEAR, LAST_YEAR
+from yearloom.functions.cells import CellReader, count_of, filling, whole_number, without_markers
+from yearloom.functions.years import proper_year
 from yearloom.operators.staged import accepted_rows, judge_lines
-from yearloom.operators.tally import Tally, confirm_landed, tally_years
+from yearloom.operators.tally import Tally, observe_years, tally_years
+from yearloom.plans.landing import land_years, recheck_pending
 from yearloom.session import in_parallel
+from yearloom.sources.csv_files import reporting_broken_quoting
 from yearloom.sources.lake import Lake
 from yearloom.sources.sheets import Sheet
 from yearloom.sources.warehouse import Table
@@ -30,6 +32,7 @@ def log_step(step: str, years: list[int]) -> None:
     log.info("%s: %s", step, years)
 
 
+@reporting_broken_quoting()
 def load_missing_years(
     sheet: Sheet,
     lake: Lake,
@@ -48,36 +51,50 @@ def load_missing_years(
     A year with more than ``max_gap_percent`` of such cells is left for a later run: once loaded,
     a column that the offices have yet to fill in would never be looked at again.
 
-    All missing years travel together and no rows are shuffled. The load keeps no state of its
-    own, so after a failure at any point it is simply run again: folders that already agree with
-    the sheet are kept, others are replaced, and a year enters the table only once it is complete.
+    All missing years travel together. A fresh load reads the sheet once, tallying it on the way.
+    After a failure the load is simply run again: its own folders that already agree with the sheet
+    are kept, others are replaced, and a year counts as loaded only once it is complete.
     """
     dataset = sheet.dataset
     table = table or lake.table(dataset)
     raw, curated = lake.raw(dataset), lake.curated(dataset)
+
+    def tallied(years: Iterable[int]) -> dict[int, Tally]:
+        return tally_years(sheet.figures(set(years) & set(sheet.years), read_cell), fill)
+
+    def stage(years: list[int]) -> dict[int, Tally]:
+        cells, tallies = observe_years(sheet.read_cells(years, read_cell), years, fill)
+        raw.write(cells.withColumn("cell", without_markers(F.col("cell"))))
+        on_step(RAW_WRITTEN, years)
+        return tallies()
+
+    def cleaned(years: list[int]) -> DataFrame:
+        judged = judge_lines(raw.read(years), [dataset], read_cell=filling(read_cell, fill))
+        return accepted_rows(judged, dataset)
+
+    recheck_pending(lake, table, tallied)
     missing = table.missing(sheet.years)
-    offered = tally_years(sheet.figures(missing, read_cell), fill) if missing else {}
-    expected = _filled_in(offered, max_gap_percent)
-    if not expected:
+    if not missing:
         log.info("%s: no year to load", dataset.name)
         return {}
 
-    def cleaned(years: list[int]) -> DataFrame:
-        rows = accepted_rows(judge_lines(raw.read(years), [dataset], read_cell=read_cell), dataset)
-        return rows if fill is None else rows.fillna({"figure": fill})
-
-    to_clean = _unfinished(expected, curated.folders(), curated.read)
-    to_stage = _unfinished({year: expected[year] for year in to_clean}, raw.folders(), cleaned)
-    if to_stage:
-        raw.write(sheet.cells(to_stage).withColumn("cell", without_markers(F.col("cell"))))
-        on_step(RAW_WRITTEN, to_stage)
+    begun = raw.written_here(missing)
+    if begun or max_gap_percent < 100:
+        expected = _filled_in(tallied(missing), max_gap_percent)
+        to_clean = _unfinished(expected, begun & curated.folders().keys(), curated.read)
+        if to_stage := _unfinished({year: expected[year] for year in to_clean}, begun, cleaned):
+            stage(to_stage)
+    else:
+        expected = stage(missing)
+        to_clean = sorted(expected)
+    if not expected:
+        return {}
     if to_clean:
         curated.write(cleaned(to_clean), files_per_year)
         on_step(PARQUET_WRITTEN, to_clean)
-        fresh = {year: expected[year] for year in to_clean}
-        confirm_landed(fresh, curated.read(to_clean), curated.root)
 
-    landed = _append_curated(lake, table, expected, on_step)
+    rows = curated.read(expected)
+    landed = land_years(lake, table, rows, expected, lambda year: on_step(APPENDED, [year]))
     return {year: replace(landed[year], gaps=expected[year].gaps) for year in expected}
 
 
@@ -87,19 +104,23 @@ def append_missing_years(
     """The load for a source that is long already: ``year, label, figure`` rows.
 
     The years that the table lacks go through Parquet into the table, and their tallies are
-    returned. Rows without a four-digit year are left out. The source is read twice.
+    returned. Rows without a four-digit year are quarantined as ``rows``. The source is read twice.
     """
-    offered = tally_years(rows.where(F.col("year").between(FIRST_YEAR, LAST_YEAR)))
+    offered = tally_years(rows.withColumn("year", proper_year()))
+    if offered.pop(None, None):
+        undated = rows.where(proper_year().isNull()).select("year", "label", "figure")
+        origin = {"dataset": F.lit(table.dataset.name), "fault": F.lit("bad_year")}
+        lake.quarantine("rows", undated.withColumns(origin))
+    recheck_pending(lake, table, lambda years: offered)
     expected = {year: offered[year] for year in table.missing(offered)}
     if not expected:
         return {}
     curated = lake.curated(table.dataset)
-    fresh = rows.where(F.col("year").isin(list(expected)))
-    curated.write(fresh.withColumn("folder_year", F.col("year")), files_per_year)
-    confirm_landed(expected, curated.read(expected), curated.root)
-    return _append_curated(lake, table, expected, log_step)
+    curated.write(rows.where(F.col("year").isin(list(expected))), files_per_year)
+    return land_years(lake, table, curated.read(expected), expected)
 
 
+@reporting_broken_quoting()
 def backfill(sheet: Sheet, lake: Lake) -> DataFrame:
     """Write every year of a sheet to the raw zone as whole numbers, leaving gaps empty.
 
@@ -122,15 +143,6 @@ def backfill(sheet: Sheet, lake: Lake) -> DataFrame:
     return reported
 
 
-def _append_curated(
-    lake: Lake, table: Table, expected: Mapping[int, Tally], on_step: StepListener
-) -> dict[int, Tally]:
-    """Add curated years to a table that lacks them, and fail unless all landed as expected."""
-    rows = lake.curated(table.dataset).read(expected)
-    table.add_years(rows, list(expected), lambda year: on_step(APPENDED, [year]))
-    return confirm_landed(expected, table.rows(expected), f"the table of {table.dataset.name}")
-
-
 def _filled_in(offered: Mapping[int, Tally], max_gap_percent: float) -> dict[int, Tally]:
     """The years that have few enough gaps to be loaded."""
     ready = {}
@@ -143,16 +155,14 @@ def _filled_in(offered: Mapping[int, Tally], max_gap_percent: float) -> dict[int
 
 
 def _unfinished(
-    expected: Mapping[int, Tally],
-    folders: Mapping[int, str],
-    read: Callable[[list[int]], DataFrame],
+    expected: Mapping[int, Tally], begun: Collection[int], read: Callable[[list[int]], DataFrame]
 ) -> list[int]:
     """The expected years for which an earlier attempt did not leave a complete folder.
 
     Folders that are there are trusted all together or not at all, since a row that spoils one
     year's tally may lie in another year's folder.
     """
-    left_behind = {year: tally for year, tally in expected.items() if year in folders}
+    left_behind = {year: tally for year, tally in expected.items() if year in begun}
     if left_behind and tally_years(read(list(left_behind))) == left_behind:
         return sorted(expected.keys() - left_behind.keys())
     return sorted(expected)

@@ -14,7 +14,8 @@ from yearloom.frames import has_rows, small_frame
 from yearloom.functions.cells import CellReader, filled_count
 from yearloom.functions.years import years_by_dataset
 from yearloom.operators.staged import accepted_rows, judge_lines, rejected_lines
-from yearloom.operators.tally import Tally, YearsNotLanded, tally_years
+from yearloom.operators.tally import Tally, tally_years
+from yearloom.plans.landing import land_years, recheck_pending
 from yearloom.plans.load import append_missing_years
 from yearloom.session import for_each, in_parallel
 from yearloom.sources import storage
@@ -37,31 +38,37 @@ def publish_year(
     *,
     read_cell: CellReader = filled_count,
     replace: bool = False,
+    record: bool = False,
     files_per_year: int | None = None,
 ) -> DataFrame:
     """Clean one raw folder, overwrite its Parquet folder, and hand its rows to the table.
 
     By default the rows are appended whatever the table holds, each under its own year. With
     ``replace`` only lines of ``year`` are accepted and they take the place of that year in the
-    table, so publishing twice equals publishing once. Rejected lines are quarantined. Returns the
-    published ``year, label, figure`` rows; if there are none, the table is left as it is.
+    table, so publishing twice equals publishing once; without any such line nothing is replaced.
+    With ``record`` an append goes into the lake's ledger, so that it can be withdrawn. Rejected
+    lines are quarantined. Returns the published ``year, label, figure`` rows.
     """
     dataset = dataset_named(dataset)
     table = table or lake.table(dataset)
     if replace and not isinstance(table, PartitionedTable):
         raise TypeError("only a table that is partitioned by year can have a year replaced")
+    if replace and record:
+        raise ValueError("only an append can be recorded")
     lines = lake.raw(dataset).read([year])
     judged = judge_lines(lines, [dataset], own_folder_only=replace, read_cell=read_cell)
     accepted = accepted_rows(judged, dataset)
 
     def publish() -> DataFrame:
-        if not has_rows(accepted):
+        if replace and not has_rows(accepted):
             return accepted.drop("folder_year").limit(0)
         curated = lake.curated(dataset)
-        curated.write(accepted, files_per_year)
+        curated.overwrite(year, accepted, files_per_year)
         rows = curated.read([year])
         if replace:
             table.replace_years(rows)
+        elif record:
+            lake.ledger(dataset).append(table, rows, year)
         else:
             table.append(rows)
         return rows
@@ -72,12 +79,17 @@ def publish_year(
 
 
 def publish_missing_years(
-    parsed: DataFrame, lake: Lake, tables: Sequence[Table], files_per_year: int | None = None
+    parsed: DataFrame,
+    lake: Lake,
+    tables: Sequence[Table],
+    files_per_year: int | None = None,
+    staging: str | None = None,
 ) -> dict[str, dict[int, Tally]]:
     """Publish every year among the parsed lines that its dataset's table lacks.
 
     A line counts for its own year, whichever folder it lies in. Returns the tallies of the
-    published years by dataset name. Lines without a year or a table are quarantined.
+    published years by dataset name. Lines without a year or a table are quarantined. The parsed
+    lines wait in ``staging``, by default in the cluster's shared folder.
     """
     names = [table.dataset.name for table in tables]
     held = years_by_dataset(dict(zip(names, for_each(lake.spark, lambda t: t.years(), tables))))
@@ -88,7 +100,7 @@ def publish_missing_years(
         rows = accepted_rows(staged, table.dataset)
         return append_missing_years(rows, lake, table, files_per_year)
 
-    return dict(zip(names, _stage_once(judged, lake, tables, publish)))
+    return dict(zip(names, _stage_once(judged, lake, tables, publish, staging)))
 
 
 def audit_and_append(
@@ -106,7 +118,7 @@ def audit_and_append(
     """
     datasets = [table.dataset for table in tables]
     judged = judge_lines(parsed.where(is_known(datasets)), datasets, own_folder_only=True)
-    commit = partial(_commit_sound_folders, percent=max_rejected_percent)
+    commit = partial(_commit_sound_folders, lake=lake, percent=max_rejected_percent)
     audits = _stage_once(judged, lake, tables, commit, staging)
     return small_frame(lake.spark, [folder for audit in audits for folder in audit], _AUDIT_SCHEMA)
 
@@ -120,10 +132,11 @@ def _stage_once(
 ) -> list[Outcome]:
     """Parse the lines once, then feed every table and the quarantine from the stored result.
 
-    That lies in a scratch folder, which is removed however the job ends.
+    That lies in a scratch folder, which is removed however the job ends. It is partitioned by
+    fault, so the quarantine reads no sound line and the tables read no other.
     """
     with storage.scratch_folder(lake.spark, staging) as scratch:
-        staged = storage.materialize(judged, scratch)
+        staged = storage.materialize(judged, scratch, partition_by=["fault"])
         *outcomes, _ = in_parallel(
             lake.spark,
             *(partial(publish, staged, table) for table in tables),
@@ -132,19 +145,23 @@ def _stage_once(
     return outcomes
 
 
-def _commit_sound_folders(staged: DataFrame, table: Table, percent: float) -> list[tuple]:
+def _commit_sound_folders(
+    staged: DataFrame, table: Table, lake: Lake, percent: float
+) -> list[tuple]:
     """Append the table's folders that pass the audit; returns one report row per folder."""
-    name = table.dataset.name
-    folders = staged.where(F.col("dataset") == name).groupBy("folder_year")
-    audit = sorted(folders.agg(F.count("year"), F.count("fault")).collect())
-    passed = {year: good for year, good, bad in audit if 100 * bad <= percent * (good + bad)}
+    name, accepted = table.dataset.name, accepted_rows(staged, table.dataset)
+    offered = tally_years(accepted)
+    rejects = rejected_lines(staged).where(F.col("dataset") == name)
+    faulty = dict(rejects.groupBy("folder_year").count().collect())
+    audit = [
+        (year, offered.get(year, Tally()).rows, faulty.get(year, 0))
+        for year in sorted(offered | faulty)
+    ]
+    recheck_pending(lake, table, lambda years: offered)
+    passed = [year for year, good, bad in audit if good and 100 * bad <= percent * (good + bad)]
     gained: dict[int, Tally] = {}
-    if sound := table.missing(passed):
-        accepted = accepted_rows(staged, table.dataset)
-        table.add_years(accepted.where(F.col("year").isin(sound)), sound)
-        gained = tally_years(table.rows(sound))
-        if short := [year for year in sound if gained.get(year, Tally()).rows != passed[year]]:
-            raise YearsNotLanded(f"the table of {name}", short)
+    if sound := {year: offered[year] for year in table.missing(passed)}:
+        gained = land_years(lake, table, accepted.where(F.col("year").isin(list(sound))), sound)
     report = []
     for year, good, bad in audit:
         tally = gained.get(year, Tally())

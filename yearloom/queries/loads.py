@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import suppress
 from functools import partial
 
@@ -9,15 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, FATALITIES, Dataset
-from yearloom.frames import small_frame
+from yearloom.frames import small_frame, union_all
 from yearloom.plans.load import APPENDED, PARQUET_WRITTEN, RAW_WRITTEN, backfill, load_missing_years
 from yearloom.quality.reconcile import year_totals
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake, per_dataset
 from yearloom.session import in_parallel
 from yearloom.sources import storage
+from yearloom.sources.lake import Lake
 from yearloom.sources.sheets import read_sheet, write_sheet
 
+LAKE_FOLDERS = {ACCIDENTS.name: "by_state", FATALITIES.name: "by_collision"}
+LAKE_TABLES = {ACCIDENTS.name: "warehouse/accidents", FATALITIES.name: "warehouse/fatalities"}
+
 
 def load_accidents_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly load of the accidents and return the whole table afterwards.
@@ -122,17 +127,81 @@ SELECT dataset, year, nullif(label, '') AS label, {sql.whole("cell")} AS figure
 """
 
 
+def load_into_existing_lake(
+    spark: SparkSession,
+    data_dir: str,
+    folders: Mapping[str, str] = LAKE_FOLDERS,
+    table_names: Mapping[str, str] = LAKE_TABLES,
+) -> DataFrame:
+    """Run both monthly loads in a lake that has its own names and other tools' raw files.
+
+    A missing year's raw folder is ``created``, or ``replaced`` as a whole; any other is ``kept``.
+    Each is listed with the records that it now holds, and with its year's rows and total in the
+    table.
+    """
+    tables = Tables(spark, data_dir)
+    lake = Lake(spark, storage.new_folder(spark), folders=folders, tables=table_names)
+
+    def load(dataset: Dataset) -> DataFrame:
+        raw = lake.raw(dataset)
+        table, _ = in_parallel(
+            spark,
+            lambda: tables.copy_stored(dataset, lake),
+            lambda: raw.add_objects(tables.lines().where(F.col("dataset") == dataset.name)),
+        )
+        actions = dict.fromkeys(raw.folders(), "kept")
+        loaded = load_missing_years(tables.sheet(dataset), lake, table)
+        actions |= {year: "replaced" if year in actions else "created" for year in loaded}
+        listed = [
+            (year, folder.removeprefix(f"{lake.root}/"), actions[year])
+            for year, folder in raw.folders().items()
+        ]
+        stored = table.rows(actions).withColumnRenamed("figure", "table_total")
+        sides = (
+            small_frame(spark, listed, "year int, folder string, action string"),
+            raw.read().select(F.col("folder_year").alias("year"), F.lit(1).alias("raw_rows")),
+            stored.withColumn("table_rows", F.lit(1)),
+        )
+        names, counts = ("folder", "action"), ("raw_rows", "table_rows", "table_total")
+        years = union_all(sides).groupBy("year", *names).agg(*(F.sum(n).alias(n) for n in counts))
+        return years.groupBy("year").agg(
+            *(F.max(name).alias(name) for name in names),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+        )
+
+    return per_dataset(spark, load)
+
+
+LOAD_INTO_EXISTING_LAKE_SQL = f"""
+WITH {sql.LOADED}, staged AS (
+  SELECT dataset, folder_year AS year,
+    count(*) FILTER (line_no <> 1 AND trim(line, ' ') <> '') AS records
+  FROM staged_lines WHERE {sql.KNOWN} GROUP BY ALL),
+fresh AS (
+  SELECT dataset, year, count(*) AS written FROM cells ANTI JOIN held USING (dataset, year)
+  GROUP BY ALL),
+stored AS (SELECT dataset, year, count(*) AS n, sum(figure) AS total FROM loaded GROUP BY ALL)
+SELECT dataset, year,
+  if(dataset = 'state', 'by_state', 'by_collision') || '/raw/' || year AS folder,
+  CASE WHEN written IS NULL THEN 'kept' WHEN records IS NULL THEN 'created' ELSE 'replaced' END
+    AS action,
+  coalesce(written, records) AS raw_rows, coalesce(n, 0) AS table_rows,
+  coalesce(total, 0)::BIGINT AS table_total
+FROM staged FULL JOIN fresh USING (dataset, year) LEFT JOIN stored USING (dataset, year)
+"""
+
+
 def _load_from_csv(tables: Tables, dataset: Dataset) -> DataFrame:
     """Run the load as it runs every month: on the sheet in CSV form, against a filled table."""
     spark, lake = tables.spark, new_lake(tables.spark)
     with storage.scratch_folder(spark) as scratch:
         sheet_path = storage.join(scratch, "sheet")
-        table, _ = in_parallel(
+        table, multiline = in_parallel(
             spark,
             lambda: tables.copy_stored(dataset, lake),
             lambda: write_sheet(tables.sheet(dataset), sheet_path),
         )
-        load_missing_years(read_sheet(spark, sheet_path, dataset), lake, table)
+        load_missing_years(read_sheet(spark, sheet_path, dataset, multiline), lake, table)
     return table.read()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,27 +160,30 @@ WITH {sql.LINES}, checked AS (
 
 
 def cloud_warehouse_publish(
-    spark: SparkSession, data_dir: str, address: str | None = None, warehouse_format: str = "orc"
+    spark: SparkSession,
+    data_dir: str,
+    address: str | None = None,
+    warehouse_format: str = "orc",
+    options: Mapping[str, str] | None = None,
+    staging: str | None = None,
 ) -> DataFrame:
     """Publish the staged years through a connector; returns what its tables then hold by year.
 
-    Lake, staging bucket and warehouse all lie below ``address``, the URI of an object store. By
-    default that is a new folder on the shared storage. ``python -m yearloom publish-missing``
-    runs the same job with each of them, and the connector's options, given separately.
+    ``address`` is the URI of the lake in an object store, by default a new folder on the shared
+    storage. ``options`` go to the connector, with ``{dataset}`` standing for a dataset's name.
+    Parsed lines wait in the bucket ``staging``. Tables and bucket default to folders in the lake.
     """
-    address = address or storage.address_of(spark, storage.new_folder(spark))
+    lake = Lake(spark, address or storage.address_of(spark, storage.new_folder(spark)))
+    options = options or {"path": lake.path("warehouse", "{dataset}")}
+    settings = [{key: each.filled_in(value) for key, value in options.items()} for each in DATASETS]
+    if settings[0] == settings[1]:
+        raise ValueError("each dataset needs its own table: put {dataset} into an option")
     warehouse = {
-        dataset: ConnectorTable(
-            spark,
-            dataset,
-            warehouse_format,
-            {"path": storage.join(address, "warehouse", dataset.name)},
-            staging=storage.join(address, "staging"),
-        )
-        for dataset in DATASETS
+        dataset: ConnectorTable(spark, dataset, warehouse_format, own)
+        for dataset, own in zip(DATASETS, settings)
     }
-    parsed = parse_lines(Tables(spark, data_dir).lines())
-    publish_missing_years(parsed, Lake(spark, storage.join(address, "lake")), [*warehouse.values()])
+    parsed, staging = parse_lines(Tables(spark, data_dir).lines()), staging or lake.path("staging")
+    publish_missing_years(parsed, lake, list(warehouse.values()), staging=staging)
     return per_dataset(spark, lambda dataset: year_totals(warehouse[dataset].rows()))
 
 

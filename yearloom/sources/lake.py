@@ -2,21 +2,24 @@
 
 ::
 
-    <root>/<dataset>/raw/folder_year=2022/       long CSV
-    <root>/<dataset>/parquet/folder_year=2022/   cleaned Parquet
-    <root>/<dataset>/table/year=2022/            the default warehouse table
-    <root>/quarantine/<kind>/run=<time>-<id>/    what each run set aside, and why
+    <root>/<folder>/raw/2022/                   long CSV
+    <root>/<folder>/parquet/2022/               cleaned Parquet
+    <root>/<folder>/table/year=2022/            the default warehouse table
+    <root>/quarantine/<kind>/run=<time>-<id>/   what each run set aside, and why
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.datasets import Dataset
 from yearloom.sources import storage
+from yearloom.sources.ledger import Ledger
 from yearloom.sources.warehouse import FolderTable
 from yearloom.sources.zones import CuratedZone, RawZone
 
@@ -25,37 +28,53 @@ from yearloom.sources.zones import CuratedZone, RawZone
 class Lake:
     """All zones below one root, which is a path or the URI of any Hadoop file system.
 
-    ``multiline`` says whether quoted fields in other tools' raw files may hold line ends.
+    ``multiline`` says whether quoted fields in other tools' raw files may hold line ends. By the
+    name of a dataset, ``folders`` gives the folder of its zones and ``tables`` that of its table;
+    either may be relative to the root. The defaults are ``<name>`` and ``<folder>/table``.
     """
 
     spark: SparkSession
     root: str
     multiline: bool = False
+    folders: Mapping[str, str] = field(default_factory=dict)
+    tables: Mapping[str, str] = field(default_factory=dict)
 
     def path(self, *names: str) -> str:
         """A path inside the lake."""
         return storage.join(self.root, *names)
 
+    def path_of(self, dataset: Dataset, *names: str) -> str:
+        """A path inside the dataset's folder."""
+        folder = storage.resolve(self.root, self.folders.get(dataset.name, dataset.name))
+        return storage.join(folder, *names)
+
     def raw(self, dataset: Dataset) -> RawZone:
         """The dataset's long CSV folders."""
-        return RawZone(self.spark, self.path(dataset.name, "raw"), dataset, self.multiline)
+        return RawZone(self.spark, self.path_of(dataset, "raw"), dataset, self.multiline)
 
     def curated(self, dataset: Dataset) -> CuratedZone:
         """The dataset's cleaned Parquet folders."""
-        return CuratedZone(self.spark, self.path(dataset.name, "parquet"), dataset)
+        return CuratedZone(self.spark, self.path_of(dataset, "parquet"), dataset)
 
     def table(self, dataset: Dataset) -> FolderTable:
         """The table that jobs write to unless they are given another."""
-        return FolderTable(self.spark, dataset, self.path(dataset.name, "table"))
+        named = self.tables.get(dataset.name)
+        path = storage.resolve(self.root, named) if named else self.path_of(dataset, "table")
+        return FolderTable(self.spark, dataset, path)
+
+    def ledger(self, dataset: Dataset) -> Ledger:
+        """The record of those loads of the dataset that can be withdrawn."""
+        return Ledger(self.spark, self.path_of(dataset, "loads"))
 
-    def quarantine(self, kind: str, rejects: DataFrame) -> DataFrame:
+    def quarantine(self, kind: str, rejects: DataFrame, run: str | None = None) -> DataFrame:
         """Set rejects aside in a folder of this run's own, and return them as stored.
 
-        Nearly every task of a scan finds a few, so they are rebalanced into files of a useful size.
+        A ``run`` with a name replaces what it set aside before. Nearly every task of a scan finds
+        a few rejects, so they are rebalanced into files of a useful size.
         """
-        run = f"run={datetime.now(timezone.utc):%Y%m%dT%H%M%S}"
-        folder = storage.new_folder(self.spark, self.path("quarantine", kind), run)
-        rejects.hint("rebalance").write.parquet(folder)
+        run = run or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        folder = self.path("quarantine", kind, f"run={run}")
+        rejects.hint("rebalance").write.parquet(folder, mode="overwrite")
         return self.spark.read.schema(rejects.schema).parquet(folder)
 
     def quarantined(self, kind: str) -> DataFrame:

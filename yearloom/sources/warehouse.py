@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from yearloom.datasets import Dataset
 from yearloom.frames import small_frame
-from yearloom.functions.years import FIRST_YEAR, LAST_YEAR
+from yearloom.operators.tally import Tally, confirm_landed
 from yearloom.sources import storage
 from yearloom.sources.layout import in_files_per_year
 
@@ -26,12 +26,9 @@ YearListener = Callable[[int], None]
 
 
 def years_held(rows: DataFrame, among: Collection[int] | None = None) -> set[int]:
-    """The years that have a row, out of ``among`` or else out of all that a header can name.
-
-    Either way no more than 10,000 numbers are fetched, whatever the table holds.
-    """
+    """The years that have a row, out of ``among`` or else out of all; null is no year."""
     year = F.col("year")
-    wanted = year.between(FIRST_YEAR, LAST_YEAR) if among is None else year.isin(list(among))
+    wanted = year.isNotNull() if among is None else year.isin(list(among))
     return {row.year for row in rows.where(wanted).select("year").distinct().collect()}
 
 
@@ -42,6 +39,11 @@ class Table(ABC):
     spark: SparkSession
     dataset: Dataset
 
+    @property
+    def title(self) -> str:
+        """What messages call the table."""
+        return f"the table of {self.dataset.name}"
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The whole table under its own column names."""
@@ -57,7 +59,7 @@ class Table(ABC):
         return self.dataset.from_table(chosen)
 
     def years(self, among: Collection[int] | None = None) -> set[int]:
-        """The years that have a row, out of ``among`` or else out of all four-digit ones."""
+        """The years that have a row, out of ``among`` or else out of all."""
         return years_held(self.rows(among), among)
 
     def missing(self, offered: Collection[int]) -> list[int]:
@@ -65,12 +67,17 @@ class Table(ABC):
         return sorted(set(offered) - self.years(offered))
 
     def add_years(
-        self, rows: DataFrame, years: Collection[int], on_year: YearListener = lambda year: None
-    ) -> None:
-        """Append whole years that the table lacks, telling ``on_year`` as each becomes visible."""
+        self, rows: DataFrame, years: Mapping[int, Tally], on_year: YearListener = lambda year: None
+    ) -> dict[int, Tally]:
+        """Append whole years that the table lacks, telling ``on_year`` as each becomes visible.
+
+        Returns their tallies as read back, and fails unless these are the ones in ``years``.
+        """
+        confirm_landed(years, rows, f"what is to enter {self.title}")
         self.append(rows)
         for year in sorted(years):
             on_year(year)
+        return confirm_landed(years, self.rows(years), self.title)
 
     def _empty(self) -> DataFrame:
         return small_frame(self.spark, [], self.dataset.schema)
@@ -84,6 +91,10 @@ class PartitionedTable(Table):
     def replace_years(self, rows: DataFrame) -> None:
         """Let the rows, which may be the table's own, replace all earlier rows of their years."""
 
+    @abstractmethod
+    def clear_year(self, year: int) -> None:
+        """Replace the rows of a year by none."""
+
 
 @dataclass(frozen=True)
 class FolderTable(PartitionedTable):
@@ -110,20 +121,19 @@ class FolderTable(PartitionedTable):
 
     def years(self, among: Collection[int] | None = None) -> set[int]:
         """Answer from the folder listing; no data file is opened."""
-        wanted = range(FIRST_YEAR, LAST_YEAR + 1) if among is None else among
         return {
             year
             for year, folder in self.folders().items()
-            if year in wanted and storage.holds_data(self.spark, folder)
+            if (among is None or year in among) and storage.holds_data(self.spark, folder)
         }
 
     def append(self, rows: DataFrame) -> None:
         storage.appending(self.dataset.to_table(rows)).partitionBy("year").parquet(self.path)
 
     def add_years(
-        self, rows: DataFrame, years: Collection[int], on_year: YearListener = lambda year: None
-    ) -> None:
-        """Write all years out of sight in one job, then show each with a single rename.
+        self, rows: DataFrame, years: Mapping[int, Tally], on_year: YearListener = lambda year: None
+    ) -> dict[int, Tally]:
+        """Write all years out of sight, check them there, then show each with a single rename.
 
         A half-visible year would pass for a loaded one and never be completed. Where someone has
         emptied a year's folder to have it loaded again, Spark swaps the new one in.
@@ -131,19 +141,29 @@ class FolderTable(PartitionedTable):
         with storage.scratch_folder(self.spark, self.path) as scratch:
             hidden = FolderTable(self.spark, self.dataset, storage.join(scratch, "years"))
             hidden.append(rows)
-            for year, folder in hidden.folders().items():
-                target = storage.join(self.path, f"year={year}")
+            landed = confirm_landed(years, hidden.rows(years), self.title)
+            for year in sorted(years):
+                folder, target = hidden.folder(year), self.folder(year)
                 if storage.exists(self.spark, target) and not self.years([year]):
                     self.replace_years(hidden.rows([year]))
                 else:
                     storage.move_into_place(self.spark, folder, target)
                 on_year(year)
+        return landed
 
     def replace_years(self, rows: DataFrame, files_per_year: int | None = None) -> None:
         """Swap the years' folders after the last task has ended; other years' files stay."""
         arranged = in_files_per_year(self.dataset.to_table(rows), "year", files_per_year)
         storage.replacing_partitions(arranged, "year").parquet(self.path)
 
+    def clear_year(self, year: int) -> None:
+        # A partitioned write of no rows leaves no file that could pass for data.
+        self._empty().write.parquet(self.folder(year), mode="overwrite", partitionBy="year")
+
+    def folder(self, year: int) -> str:
+        """Where a year's files belong."""
+        return storage.join(self.path, f"year={year}")
+
     def folders(self) -> dict[int, str]:
         """The folder of each year; that of the null year is not among them."""
         return storage.numbered_folders(self.spark, self.path, "year=")
@@ -189,9 +209,14 @@ class CatalogTable(PartitionedTable):
             staged = FolderTable(self.spark, self.dataset, storage.join(scratch, "years"))
             staged.append(rows)
             for year in staged.folders():
-                partition = f"{self.name} PARTITION (year = {year})"
-                fresh = self.dataset.to_table(staged.rows([year])).drop("year")
-                self.spark.sql(f"INSERT OVERWRITE {partition} BY NAME TABLE {{fresh}}", fresh=fresh)
+                self._overwrite(year, self.dataset.to_table(staged.rows([year])))
+
+    def clear_year(self, year: int) -> None:
+        self._overwrite(year, self._empty())
+
+    def _overwrite(self, year: int, named: DataFrame) -> None:
+        partition, fresh = f"{self.name} PARTITION (year = {year})", named.drop("year")
+        self.spark.sql(f"INSERT OVERWRITE {partition} BY NAME TABLE {{fresh}}", fresh=fresh)
 
 
 @dataclass(frozen=True)

@@ -1,68 +1,149 @@
 """The folders that figures pass through on their way to a table.
 
-Both zones keep one folder per year, ``folder_year=2022``, and the files in it carry the year
+Both zones keep exactly one folder per year, named ``2022``, and the files in it carry the year
 themselves. A file is thus complete when it is read alone, and a line that was filed under the
 wrong year never replaces another year's folder.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import NumericType, StringType
 
 from yearloom.datasets import Dataset
-from yearloom.frames import small_frame, union_all
+from yearloom.frames import column_named, small_frame, union_all
 from yearloom.functions.once import computed_once
 from yearloom.functions.years import year_of
+from yearloom.session import for_each, task_count
 from yearloom.sources import storage
 from yearloom.sources.csv_files import CSV_DIALECT
 from yearloom.sources.layout import in_files_per_year
 
-_FOLDER_PREFIX = "folder_year="
 _READING = CSV_DIALECT | {"columnNameOfCorruptRecord": "ragged_line"}
 
-# Files that may hold quoted line ends are read by one task each, so their size is kept in check.
+# The raw files that this library writes start with this name. They may hold quoted line ends and
+# are read by one task each, so their size is kept in check.
+_OWN_FILES = "sheet-cells"
 _ROWS_PER_RAW_FILE = 4_000_000
 
 
-@dataclass(frozen=True)
-class RawZone:
-    """Long CSV files with a header: year, label and cell, by position.
+class UnclearZone(ValueError):
+    """It cannot be told which folder, or which column, holds a year's figures."""
 
-    Other tools stage their files under the bare year, as in ``2022/2022.csv``. Unless ``multiline``
-    is set, those are read line by line: a large file is then split between tasks, and an unclosed
-    quote spoils only its own line. Where a year has both kinds of folder, this library's counts.
-    """
+
+@dataclass(frozen=True)
+class Zone(ABC):
+    """One folder per year below ``root``."""
 
     spark: SparkSession
     root: str
     dataset: Dataset
-    multiline: bool = False
 
     def folders(self) -> dict[int, str]:
-        """The folder of each staged year."""
-        bare = storage.numbered_folders(self.spark, self.root, "")
-        return bare | storage.numbered_folders(self.spark, self.root, _FOLDER_PREFIX)
+        """The folder of each year. A second spelling of a year is refused, never ignored."""
+        found: dict[int, str] = {}
+        for name in storage.names_in(self.spark, self.root):
+            if match := re.fullmatch(r"(?:\w+=)?(-?[0-9]+)", name):
+                year = int(match[1])
+                if name != str(year):
+                    raise UnclearZone(f"{self.root} holds {name}; its files belong in {year}")
+                found[year] = self.folder(year)
+        return dict(sorted(found.items()))
+
+    def folder(self, year: int) -> str:
+        """Where a year's files belong."""
+        return storage.join(self.root, str(year))
+
+    @abstractmethod
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of the zone's format."""
+
+    @abstractmethod
+    def _reader(self) -> DataFrameReader:
+        """A reader that gives back just what :meth:`_writer` wrote."""
+
+    def _write_folders(self, rows: DataFrame) -> None:
+        """Write all values of ``folder_year`` in one job, and then put each in its place.
+
+        A new folder appears with one rename. One that exists already is overwritten.
+        """
+        existing = self.folders()
+
+        def place(year: int) -> None:
+            if year in existing:
+                fresh = self._reader().load(staged[year])
+                self._writer(fresh).save(existing[year], mode="overwrite")
+            else:
+                storage.move_into_place(self.spark, staged[year], self.folder(year))
+
+        with storage.scratch_folder(self.spark, self.root) as scratch:
+            hidden = storage.join(scratch, "years")
+            self._writer(rows).save(hidden, partitionBy="folder_year")
+            staged = storage.numbered_folders(self.spark, hidden, "folder_year=")
+            for_each(self.spark, place, staged)
+
+
+@dataclass(frozen=True)
+class RawZone(Zone):
+    """Long CSV files with a header: year, label and cell, by position.
+
+    Other tools may stage files too. Unless ``multiline`` is set, those are read line by line: a
+    large file is then split between tasks, and an unclosed quote spoils only its own line.
+    """
+
+    multiline: bool = False
 
     def write(self, cells: DataFrame) -> None:
         """Stage ``year, label, cell`` rows, replacing the folders of just their years."""
-        rows = cells.select(
-            F.lpad(F.col("year").cast("string"), 4, "0"), "label", "cell", "year"
-        ).toDF(*self.dataset.columns, "folder_year")
-        writer = storage.replacing_partitions(rows, "folder_year")
-        writer.options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_RAW_FILE).csv(self.root)
+        rows = cells.select(F.lpad(F.col("year").cast("string"), 4, "0"), "label", "cell", "year")
+        self._write_folders(rows.toDF(*self.dataset.columns, "folder_year"))
+
+    def written_here(self, years: Iterable[int]) -> set[int]:
+        """Those of the years whose folder holds files of :meth:`write`, and no others."""
+
+        def origins(year: int) -> set[bool]:
+            names = storage.names_in(self.spark, self.folder(year))
+            return {name.startswith(_OWN_FILES) for name in names if name[0] not in "_."}
+
+        return {year for year in years if origins(year) == {True}}
 
     def add_lines(self, lines: DataFrame, year: int) -> None:
         """Stage another tool's CSV records (column ``line``) under a year, byte for byte."""
         # One unquoted column named after the header gives text files that each start with it.
         text = lines.select(F.col("line").alias(",".join(self.dataset.columns)))
         verbatim = {"quote": "", "escapeQuotes": "false", "sep": uuid.uuid4().hex}
-        writer = storage.appending(text).options(**CSV_DIALECT | verbatim)
-        writer.csv(storage.join(self.root, str(year)))
+        storage.appending(text).options(**CSV_DIALECT | verbatim).csv(self.folder(year))
+
+    def add_objects(self, lines: DataFrame) -> None:
+        """Lay ``folder_year, object_id, line_no, line`` rows out in new folders, a file per object.
+
+        An object whose first line is missing or blank gets the dataset's own header.
+        """
+        key, is_header = ["folder_year", "object_id"], F.col("line_no") == 1
+        given = F.max(F.when(is_header & (F.trim("line") != ""), F.col("line")))
+        header = F.coalesce(given, F.lit(",".join(self.dataset.columns))).alias("line")
+        file_no = F.row_number().over(Window.partitionBy("folder_year").orderBy("object_id"))
+        with storage.scratch_folder(self.spark, self.root) as scratch:
+            headers = lines.groupBy(key).agg(header).withColumn("file_no", file_no)
+            headers = storage.materialize(headers, scratch)
+            numbered = lines.where(~is_header).join(headers.drop("line"), key)
+            # No task gets two objects of one folder, and folders start at different tasks.
+            tasks = max(headers.agg(F.max("file_no")).first()[0] or 0, task_count(lines))
+            task = F.pmod(F.col("folder_year").cast("bigint") + F.col("file_no"), tasks)
+            dealt = union_all([headers, numbered]).repartitionById(tasks, task.cast("int"))
+            ordered = dealt.sortWithinPartitions("folder_year", "line_no")
+            hidden = storage.join(scratch, "years")
+            ordered.select("folder_year", "line").write.partitionBy("folder_year").text(hidden)
+            for year, made in storage.numbered_folders(self.spark, hidden, "folder_year=").items():
+                storage.move_into_place(self.spark, made, self.folder(year))
 
     def read(self, years: Iterable[int] | None = None) -> DataFrame:
         """Read the given years' folders, and no others, as parsed lines.
@@ -75,36 +156,41 @@ class RawZone:
         chosen = sorted(folders if years is None else years)
         if absent := [year for year in chosen if year not in folders]:
             raise FileNotFoundError(f"{self.root} has no folder for {absent}")
-        own_prefix = storage.join(self.root, _FOLDER_PREFIX)
-        own = [folders[year] for year in chosen if folders[year].startswith(own_prefix)]
-        reader = self.spark.read.options(**_READING, multiLine=self.multiline)
-        scans = [
-            reader.csv(folders[year], self._texts).withColumn("folder_year", F.lit(year))
-            for year in chosen
-            if folders[year] not in own
-        ]
-        schema = f"{self._texts}, folder_year int"
-        if own:
-            scans.append(reader.options(multiLine=True, basePath=self.root).csv(own, schema))
-        return self._parsed(union_all(scans or [small_frame(self.spark, [], schema)]))
+        if not chosen:
+            return self._parsed(small_frame(self.spark, [], f"{self._texts}, folder_year int"))
+        return self._scan(self.spark.read, [folders[year] for year in chosen])
 
     def stream(self) -> DataFrame:
-        """The parsed lines of all folders of both kinds, as their files land."""
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        year = F.substring_index(folder, "=", -1).try_cast("int")
-        scans = (
-            storage.file_stream(self.spark)
-            .options(**_READING, multiLine=multiline)
-            .csv(storage.join(self.root, pattern), self._texts)
-            .withColumn("folder_year", year)
-            for pattern, multiline in ((f"{_FOLDER_PREFIX}*", True), ("[0-9]*", self.multiline))
-        )
-        return self._parsed(union_all(scans).dropna(subset="folder_year"))
+        """The lines of :meth:`read`, as their files land."""
+        self.folders()
+        lines = self._scan(storage.file_stream(self.spark), storage.join(self.root, "[-0-9]*"))
+        return lines.dropna(subset="folder_year")
 
     @property
     def _texts(self) -> str:
         return ", ".join(f"`{name}` string" for name in (*self.dataset.columns, "ragged_line"))
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        files = {"mapreduce.output.basename": _OWN_FILES, "maxRecordsPerFile": _ROWS_PER_RAW_FILE}
+        return rows.write.format("csv").options(**CSV_DIALECT | files)
+
+    def _reader(self) -> DataFrameReader:
+        schema = ", ".join(f"`{name}` string" for name in self.dataset.columns)
+        return self.spark.read.format("csv").schema(schema).options(**CSV_DIALECT, multiLine=True)
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+        is_own = F.col("_metadata.file_name").startswith(_OWN_FILES)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        # A filter on file names is applied to the listing, so each file is opened only once.
+        scans = [
+            reader.options(**_READING, multiLine=multiline)
+            .csv(path, self._texts)
+            .where(chosen)
+            .withColumn("folder_year", folder.try_cast("int"))
+            for chosen, multiline in ((is_own, True), (~is_own, self.multiline))
+        ]
+        return self._parsed(union_all(scans))
+
     def _parsed(self, scan: DataFrame) -> DataFrame:
         fields = scan.toDF("year_text", "label", "cell", "ragged_line", "folder_year")
         rewritten = F.to_csv(F.struct("year_text", "label", "cell"), CSV_DIALECT)
@@ -122,25 +208,51 @@ class RawZone:
 
 
 @dataclass(frozen=True)
-class CuratedZone:
+class CuratedZone(Zone):
     """The cleaned content of each raw folder as Parquet, in the schema of the table."""
 
-    spark: SparkSession
-    root: str
-    dataset: Dataset
-
-    def folders(self) -> dict[int, str]:
-        """The folder of each curated year."""
-        return storage.numbered_folders(self.spark, self.root, _FOLDER_PREFIX)
-
     def write(self, rows: DataFrame, files_per_year: int | None = None) -> None:
-        """Write ``folder_year, year, label, figure`` rows, replacing just their folders."""
-        named = self.dataset.rename(rows.select("year", "label", "figure", "folder_year"))
-        arranged = in_files_per_year(named, "folder_year", files_per_year)
-        storage.replacing_partitions(arranged, "folder_year").parquet(self.root)
+        """Write ``year, label, figure`` rows, replacing the folders of just their years."""
+        named = self.dataset.to_table(rows).withColumn("folder_year", F.col("year"))
+        self._write_folders(in_files_per_year(named, "folder_year", files_per_year))
+
+    def overwrite(self, year: int, rows: DataFrame, files: int | None = None) -> None:
+        """Make the rows, whatever their years and even if there are none, one folder's content."""
+        named = self.dataset.to_table(rows).withColumn("folder_year", F.lit(year))
+        arranged = in_files_per_year(named, "folder_year", files).drop("folder_year")
+        self._writer(arranged).save(self.folders().get(year, self.folder(year)), mode="overwrite")
 
     def read(self, years: Iterable[int]) -> DataFrame:
         """The ``year, label, figure`` rows in those of the given folders that exist."""
         folders = self.folders()
         paths = [folders[year] for year in years if year in folders]
-        return self.dataset.from_table(self.spark.read.schema(self.dataset.schema).parquet(*paths))
+        return self.dataset.from_table(self._reader().load(paths))
+
+    def read_as_found(self) -> DataFrame:
+        """``folder_year, year, label, figure`` of all folders, whatever their columns are called.
+
+        Next to ``year``, the label is a file's text column and the figure is its numeric one.
+        """
+
+        def found_in(year: int) -> DataFrame:
+            rows = self.spark.read.parquet(self.folder(year), mergeSchema=True)
+            others = [field for field in rows.schema if field.name.lower() != "year"]
+            labels, figures = (
+                [column_named(field.name) for field in others if isinstance(field.dataType, kind)]
+                for kind in (StringType, NumericType)
+            )
+            if not labels or not figures or len(others) == len(rows.schema):
+                raise UnclearZone(f"{self.folder(year)} has the columns {rows.columns}")
+            figure = F.coalesce(*figures).cast("int")
+            named = rows.select(F.lit(year), F.col("year").cast("int"), F.coalesce(*labels), figure)
+            return named.toDF(*nothing.columns)
+
+        nothing = small_frame(self.spark, [], "folder_year int, year int, label string, figure int")
+        filled = (year for year, at in self.folders().items() if storage.holds_data(self.spark, at))
+        return union_all([nothing, *for_each(self.spark, found_in, filled)])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("parquet").schema(self.dataset.schema)
