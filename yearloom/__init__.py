@@ -4,6 +4,7 @@ from yearloom.datasets import ACCIDENTS, DATASETS, FATALITIES, Dataset, dataset_
 from yearloom.operators.tally import Tally, YearsNotLanded
 from yearloom.plans.load import append_missing_years, backfill, load_missing_years
 from yearloom.plans.publish import audit_and_append, publish_missing_years, publish_year
+from yearloom.plans.recovery import restore_table, withdraw_load
 from yearloom.session import build_session
 from yearloom.sources.csv_files import BrokenQuoting
 from yearloom.sources.lake import Lake
@@ -34,4 +35,6 @@ __all__ = [
     "publish_missing_years",
     "publish_year",
     "read_sheet",
+    "restore_table",
+    "withdraw_load",
 ]

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, FATALITIES, Dataset
 from yearloom.frames import small_frame
 from yearloom.plans import repair
+from yearloom.plans.publish import publish_year
+from yearloom.plans.recovery import withdraw_load
 from yearloom.quality.reconcile import year_totals
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake, per_dataset
+from yearloom.session import in_parallel
 
 
 def reload_drifted_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +79,7 @@ def undo_repeated_appends(spark: SparkSession, data_dir: str) -> DataFrame:
     def repaired(dataset: Dataset) -> DataFrame:
         table = tables.copy_stored(dataset, lake)
         report = small_frame(spark, repair.undo_repeats(table).items(), "year int, appends bigint")
-        report.write.json(lake.path(dataset.name, "repaired_years"))
+        report.write.json(lake.path_of(dataset, "repaired_years"))
         return table.rows()
 
     return per_dataset(spark, repaired)
@@ -92,6 +96,35 @@ FROM (SELECT *, unnest(range(copies // coalesce(times, 1)))
 """
 
 
+def withdraw_published_load(spark: SparkSession, data_dir: str, folder: int = 2021) -> DataFrame:
+    """Publish each raw folder of accidents as a load, take one back, and return the whole table.
+
+    Only the rows that the load of ``folder`` appended go, whatever their year. Later loads stay,
+    and so do equal rows that came from elsewhere.
+    """
+    tables, lake = Tables(spark, data_dir), new_lake(spark)
+    raw, ledger = lake.raw(ACCIDENTS), lake.ledger(ACCIDENTS)
+    table, _ = in_parallel(
+        spark,
+        lambda: tables.copy_stored(ACCIDENTS, lake),
+        lambda: raw.add_objects(tables.lines().where(F.col("dataset") == ACCIDENTS.name)),
+    )
+    for year in raw.folders():
+        publish_year(lake, ACCIDENTS, year, record=True)
+    for load in ledger.loads():
+        if load.folder == folder:
+            withdraw_load(ledger, load.number, table)
+    return table.read()
+
+
+WITHDRAW_PUBLISHED_LOAD_SQL = f"""
+WITH {sql.LINES}
+SELECT * FROM stored_accidents
+UNION ALL SELECT year, label, figure FROM lines
+WHERE dataset = 'state' AND folder_year <> 2021 AND year IS NOT NULL
+"""
+
+
 def compact_year_folders(spark: SparkSession, data_dir: str, files_per_year: int = 4) -> DataFrame:
     """Rewrite the accidents table as a fixed number of evenly filled files per year.
 
