@@ -78,10 +78,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The documents in which :func:`find_contamination` hits no word, with all their columns."""
     hit = find_contamination(docs, benchmark, **options).where(F.col("n_hit") > 0)
-    keys = hit.select(tables.document_key(F.col("text_hash")))
-    keys = F.broadcast(keys) if tables.fits_broadcast(keys) else keys
-    rows = docs.select(tables.document_key(), tables.whole_row())
-    return rows.join(keys, "key", "left_anti").select("row.*")
+    return tables.without_documents(docs, hit.select(tables.document_key(F.col("text_hash"))))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -3,6 +3,8 @@
 A tree that was grown on ordinary rows only would send a row far beyond their range down the same
 path as the outermost of them. So a row is scored as if it had been among the tree's rows: at each
 node the split could have fallen into the gap between it and the others, which would end its path.
+Their range counts as at least as wide as a ``resolution``. Otherwise the slightest deviation in a
+feature that happens to be constant would weigh as much as the grossest.
 """
 
 from __future__ import annotations
@@ -48,15 +50,14 @@ class Tree:
             pending += [(held[~above], levels - 1), (held[above], levels - 1)]
         return cls(*map(np.array, zip(*nodes)))
 
-    def path_lengths(self, rows: np.ndarray) -> np.ndarray:
+    def path_lengths(self, rows: np.ndarray, resolution: float) -> np.ndarray:
         """The expected number of splits that isolate each row."""
         lengths, walking = np.zeros(len(rows)), np.arange(len(rows))
         node, attached = np.zeros(len(rows), np.int64), np.ones(len(rows))
         while len(walking):
             values, low, high = rows[walking], self.low[node], self.high[node]
             gap = np.abs(values - np.clip(values, low, high))
-            width = high - low + gap
-            cut_off = (gap / (width + 1e-300)).sum(axis=1) / (width > 0).sum(axis=1).clip(1)
+            cut_off = (gap / (np.maximum(high - low, resolution) + gap)).mean(axis=1)
             inner = self.left[node] > 0
             in_leaf = cut_off + (1 - cut_off) * self.remaining[node]
             lengths[walking] += attached * np.where(inner, 1, in_leaf)
@@ -72,17 +73,20 @@ class IsolationForest:
 
     trees: tuple[Tree, ...]
     rows_per_tree: int
+    resolution: float
 
     @classmethod
-    def grow(cls, rows: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> IsolationForest:
+    def grow(
+        cls, rows: np.ndarray, trees: int, rows_per_tree: int, seed: int, resolution: float
+    ) -> IsolationForest:
         """Grow each tree on its own random subset of the rows; without rows there is no tree."""
         random, size = np.random.default_rng(seed), min(rows_per_tree, len(rows))
         subsets = (random.choice(rows, size, replace=False) for _ in range(trees if size else 0))
-        return cls(tuple(Tree.grow(subset, random) for subset in subsets), size)
+        return cls(tuple(Tree.grow(subset, random) for subset in subsets), size, resolution)
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1: about a half or less for ordinary rows, and 0 if there is no tree."""
         if not self.trees:
             return np.zeros(len(rows))
-        mean = sum(tree.path_lengths(rows) for tree in self.trees) / len(self.trees)
+        mean = np.mean([tree.path_lengths(rows, self.resolution) for tree in self.trees], axis=0)
         return 2 ** (-mean / usual_path_length(self.rows_per_tree + 1))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.llm.forest import IsolationForest
+from yearloom.llm.tables import hashed_sample
 from yearloom.llm.words import Texts, Words, byte_class, mixed, text_slices
 from yearloom.sources.storage import materialize, scratch_folder
 
@@ -45,6 +46,9 @@ STATISTICS = (
 _FEWEST_TRAINING_ROWS = 16
 _SCORE_BINS = 1000
 
+# Shares that differ by a word or two in the shortest acceptable text are as good as equal.
+_RESOLUTION = 2 / MIN_WORDS
+
 # A code point is counted by its first byte. Everything beyond ASCII is taken for a letter.
 _WORD_CHARACTER = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
 _LETTER = byte_class(rb"[A-Za-z\xC0-\xFF]")
@@ -101,10 +105,10 @@ def fit_quality_model(
 ) -> QualityModel:
     """Grow the forest on good documents and calibrate its threshold on all labelled ones.
 
-    ``statistics`` is read twice, so store it first. ``labels`` has ``doc_id`` and ``quality``, 1
-    for good and 0 for bad; nulls are ignored, and of conflicting labels the lower counts. At most
-    ``trees * rows_per_tree`` rows, chosen by hash, are collected for the forest. The threshold
-    makes the fewest mistakes, a lost good document counting ``good_row_cost`` times.
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; nulls are ignored, and of
+    conflicting labels the lower counts. At most ``trees * rows_per_tree`` rows, chosen by hash, are
+    collected for the forest. The threshold makes the fewest mistakes, a lost good document counting
+    ``good_row_cost`` times. A mass of copies counts as one document in both steps.
 
     With under 16 good labels the forest grows on all documents that pass the fixed rules, and with
     under 16 of those it rejects nothing. Unless labels of both kinds are at hand, the threshold is
@@ -112,17 +116,19 @@ def fit_quality_model(
     """
     passing = statistics.where(~_fails_fixed_rules(statistics))
     known = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
-    labelled = passing.join(known.where(F.col("good").isNotNull()), "doc_id")
+    labelled = passing.join(known.where(F.col("good").isNotNull()), "doc_id").drop("doc_id")
 
     def sample_of(rows: DataFrame) -> np.ndarray:
-        drawn = rows.orderBy(F.xxhash64("doc_id", *STATISTICS, F.lit(seed)))
-        sample = _ratios(_arrays(drawn.limit(trees * rows_per_tree).toArrow()))
+        drawn = hashed_sample(rows.select(*STATISTICS), trees * rows_per_tree, seed)
+        sample = _ratios(_arrays(drawn.toArrow()))
         return sample if len(sample) >= _FEWEST_TRAINING_ROWS else sample[:0]
 
-    good = sample_of(labelled.where("good"))
-    sample = good if len(good) else sample_of(passing)
-    forest = IsolationForest.grow(sample, trees, rows_per_tree, seed)
-    threshold = _calibrated(forest, labelled, good_row_cost) if len(good) else None
+    with scratch_folder(statistics.sparkSession) as scratch:
+        labelled = materialize(labelled.distinct(), scratch)
+        good = sample_of(labelled.where("good"))
+        sample = good if len(good) else sample_of(passing)
+        forest = IsolationForest.grow(sample, trees, rows_per_tree, seed, _RESOLUTION)
+        threshold = _calibrated(forest, labelled, good_row_cost) if len(good) else None
     if threshold is None:
         outcome = "the default threshold holds" if forest.trees else "only the fixed rules apply"
         warnings.warn(f"too few labelled documents: {outcome}", stacklevel=2)

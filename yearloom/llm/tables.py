@@ -54,6 +54,26 @@ def lookup(
     return salted_lookup(rows, table, keys, spread_by)
 
 
+def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows with one of these :func:`document_key` values, keeping all columns.
+
+    No text is shuffled if the keys prove small enough to broadcast.
+    """
+    keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return docs.select(document_key(), whole_row()).join(keys, "key", "left_anti").select("row.*")
+
+
+def hashed_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """The ``size`` distinct rows with the lowest hashes, so copies are no likelier than others.
+
+    A plain top-k would have every task send ``size`` rows to one place. So the rows are counted
+    first, and only about twice the sample gets past the scan.
+    """
+    lot = F.xxhash64(F.lit(seed), *rows.columns)
+    passing_share = (2 * size + 200) / max(rows.agg(F.approx_count_distinct(lot)).first()[0], 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= passing_share).distinct().orderBy(lot).limit(size)
+
+
 def numbered(
     rows: DataFrame,
     name: str,
@@ -83,9 +103,10 @@ def bloom_filter(hashes: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """
     fewest, most = _FILTER_BITS
     mask = min(max(1 << (64 * hashes.count()).bit_length(), fewest), most) - 1
-    probes = (F.shiftrightunsigned(hashes[0], shift).bitwiseAND(mask) for shift in _FILTER_SHIFTS)
+    probes = (F.shiftrightunsigned("hash", shift).bitwiseAND(mask) for shift in _FILTER_SHIFTS)
     filled = (
-        hashes.select(F.explode(F.array(*probes)).alias("bit"))
+        hashes.toDF("hash")
+        .select(F.explode(F.array(*probes)).alias("bit"))
         .groupBy(F.shiftright("bit", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits"))
         .toArrow()
