@@ -10,7 +10,7 @@ from yearloom.frames import column_named
 from yearloom.functions.years import year_array
 from yearloom.reports.breakdowns import dashboard_charts
 from yearloom.sources import storage
-from yearloom.sources.csv_files import CSV_DIALECT, read_csv_text, read_header
+from yearloom.sources.csv_files import CSV_DIALECT, read_layouts
 from yearloom.sources.derived import VersionedTable
 
 GAP = "NA"
@@ -35,10 +35,10 @@ def export_sheet(rows: DataFrame, dataset: Dataset, path: str) -> list[int]:
 
 def read_exported_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read what :func:`export_sheet` wrote as ``label, years, figures``."""
-    header = read_header(spark, path)
-    label, *years = header
+    (layout,) = read_layouts(spark, path, multiline=True)
+    label, *years = layout.header
     figures = F.array(*(F.nullif(column_named(year), F.lit(GAP)) for year in years))
-    return read_csv_text(spark, path, header, multiline=True).select(
+    return layout.read().select(
         column_named(label).alias("label"),
         year_array(map(int, years)).alias("years"),
         figures.cast("array<bigint>").alias("figures"),

@@ -159,7 +159,8 @@ def load_into_existing_lake(
         stored = table.rows(actions).withColumnRenamed("figure", "table_total")
         sides = (
             small_frame(spark, listed, "year int, folder string, action string"),
-            raw.read().select(F.col("folder_year").alias("year"), F.lit(1).alias("raw_rows")),
+            raw.read(loaded).select("folder_year", F.lit(1)).toDF("year", "raw_rows"),
+            raw.line_counts(actions.keys() - loaded.keys()).toDF("year", "raw_rows"),
             stored.withColumn("table_rows", F.lit(1)),
         )
         names, counts = ("folder", "action"), ("raw_rows", "table_rows", "table_total")

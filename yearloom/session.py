@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -38,8 +40,11 @@ def build_session(
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like this one but for some settings, so that other jobs keep theirs."""
     session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in (inherited | dict(settings)).items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A builder can give a running session settings that only a new context would accept.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 

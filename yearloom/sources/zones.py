@@ -13,7 +13,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import NumericType, StringType
@@ -160,6 +160,12 @@ class RawZone(Zone):
             return self._parsed(small_frame(self.spark, [], f"{self._texts}, folder_year int"))
         return self._scan(self.spark.read, [folders[year] for year in chosen])
 
+    def line_counts(self, years: Iterable[int]) -> DataFrame:
+        """``folder_year, lines`` for each file of these years, without header and blanks."""
+        text = self.spark.read.text([self.folder(year) for year in years])
+        files = text.where(F.trim("value") != "").groupBy("_metadata.file_path", _folder_year())
+        return files.agg((F.count("*") - 1).alias("lines")).drop("file_path")
+
     def stream(self) -> DataFrame:
         """The lines of :meth:`read`, as their files land."""
         self.folders()
@@ -180,13 +186,12 @@ class RawZone(Zone):
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
         is_own = F.col("_metadata.file_name").startswith(_OWN_FILES)
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         # A filter on file names is applied to the listing, so each file is opened only once.
         scans = [
             reader.options(**_READING, multiLine=multiline)
             .csv(path, self._texts)
             .where(chosen)
-            .withColumn("folder_year", folder.try_cast("int"))
+            .select("*", _folder_year())
             for chosen, multiline in ((is_own, True), (~is_own, self.multiline))
         ]
         return self._parsed(union_all(scans))
@@ -256,3 +261,8 @@ class CuratedZone(Zone):
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").schema(self.dataset.schema)
+
+
+def _folder_year() -> Column:
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return folder.try_cast("int").alias("folder_year")
