@@ -8,8 +8,8 @@ from functools import partial
 
 import pytest
 
-from tests.support import bag, edition, files_frame, lines_frame, long_rows, write_text
-from yearloom import ACCIDENTS, FATALITIES
+from tests.support import bag, edition, files_frame, lines_frame, long_rows, sheet_of, write_text
+from yearloom import ACCIDENTS, FATALITIES, backfill
 from yearloom.operators.staged import parse_lines
 from yearloom.plans.inbox import LATEST_YEARS_SCHEMA
 from yearloom.sources.derived import SheetTable
@@ -70,6 +70,18 @@ def test_lines_are_published_and_counted_exactly_once(spark, deliver, target):
     )
 
 
+def test_a_stream_and_a_batch_see_the_same_raw_zone(spark, lake, tmp_path, target):
+    raw = lake.raw(ACCIDENTS)
+    write_text(f"{raw.root}/2020/2020.csv", "y,l,c\n2020,Superseded,9\n")
+    write_text(f"{raw.root}/2021/2021.csv", "y,l,c\n2021,Staged,2\n")
+    backfill(sheet_of(spark, [2020], [("two\nlines", "1")]), lake)
+    (query,) = lines.publish_lines(raw.stream(), target, StreamRunner(str(tmp_path / "checkpoint")))
+    await_all([query])
+    streamed = lines.read_published(spark, target, ACCIDENTS).select("year", "label")
+    assert bag(streamed) == bag([(2020, "two\nlines"), (2021, "Staged")])
+    assert bag(streamed) == bag(raw.read().select("year", "label"))
+
+
 def test_new_years_are_those_that_were_missing_at_the_first_start(spark, deliver, target):
     def job(held_years):
         stored = {ACCIDENTS: long_rows(spark, [(year, "a", 1) for year in held_years])}

@@ -11,14 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yearloom.datasets import Dataset, is_known
 from yearloom.frames import small_frame
-from yearloom.functions.years import years_by_dataset
+from yearloom.functions.years import proper_year, years_by_dataset
 from yearloom.operators import deliveries
 from yearloom.plans.inbox import replace_superseded_years
 from yearloom.session import for_each
 from yearloom.sources import storage
 from yearloom.sources.derived import SheetTable, VersionedTable
 from yearloom.sources.warehouse import years_held
-from yearloom.streaming.runner import StreamRunner, latest_updates, read_output
+from yearloom.streaming.runner import Output, StreamRunner, latest_totals, read_output
 
 _MONTH = ["dataset", "issue_month"]
 _NEW_ROWS_SCHEMA = "file_id bigint, dataset string, year int, label string, figure int"
@@ -39,15 +39,21 @@ def load_new_years(
 
     Rows go to ``<target>/rows`` by dataset and year, unusable files to ``<target>/quarantine``.
     """
-    datasets = list(stored)
-    new_years = _new_years(files.sparkSession, stored, runner)
-    usable = deliveries.only_years(deliveries.usable_files(files, datasets), new_years)
-    rows = deliveries.file_cells(usable, ["file_id", "dataset"])
-    unusable = deliveries.unusable_files(files, datasets)
-    return [
-        runner.append("rows", rows, storage.join(target, "rows"), ["dataset", "year"]),
-        runner.append("quarantine", unusable, storage.join(target, "quarantine")),
+    new_years, is_usable = _new_years(files.sparkSession, stored, runner), F.col("verdict") == "ok"
+
+    def rows(judged: DataFrame) -> DataFrame:
+        usable = deliveries.only_years(judged.where(is_usable), new_years)
+        return deliveries.file_cells(usable, ["file_id", "dataset"])
+
+    def unusable(judged: DataFrame) -> DataFrame:
+        return judged.where(~is_usable).drop("year_columns")
+
+    outputs = [
+        Output(storage.join(target, "rows"), rows, ["dataset", "year"]),
+        Output(storage.join(target, "quarantine"), unusable),
     ]
+    judged = deliveries.with_verdict(files, list(stored)).drop("header")
+    return [runner.fan_out("rows", judged, outputs)]
 
 
 def read_new_rows(spark: SparkSession, target: str) -> DataFrame:
@@ -111,12 +117,12 @@ def monitor_deliveries(
         F.count_if(F.coalesce("content", F.lit("")) == "").alias("failed_files"),
         F.max(delay.cast("bigint")).alias("max_delay_seconds"),
     )
-    return [runner.log_updates("deliveries", totals, target)]
+    return [runner.publish_totals("deliveries", totals, target)]
 
 
 def read_deliveries(spark: SparkSession, target: str) -> DataFrame:
     """The latest counts that :func:`monitor_deliveries` has published."""
-    return latest_updates(spark, target, _DELIVERIES_SCHEMA, _MONTH)
+    return latest_totals(spark, target, _DELIVERIES_SCHEMA, _MONTH)
 
 
 def _new_years(
@@ -131,7 +137,8 @@ def _new_years(
     if baseline.versions():
         held = dict(baseline.read().collect())
     else:
-        years = for_each(spark, years_held, stored.values())
+        dated = [rows.select(proper_year().alias("year")) for rows in stored.values()]
+        years = for_each(spark, years_held, dated)
         held = {dataset.name: sorted(found) for dataset, found in zip(stored, years)}
         baseline.write(small_frame(spark, held.items(), "dataset string, years array<int>"))
     return F.array_except("year_columns.year", years_by_dataset(held))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from yearloom.datasets import DATASETS, Dataset
 from yearloom.functions.cells import count_of
 from yearloom.operators.staged import accepted_rows, judge_lines, rejected_lines
 from yearloom.sources import storage
-from yearloom.streaming.runner import StreamRunner, latest_updates, read_output
+from yearloom.streaming.runner import Output, StreamRunner, latest_totals, read_output
 
 _FOLDER = ["dataset", "folder_year"]
 _PROGRESS_SCHEMA = (
@@ -20,18 +22,16 @@ _PROGRESS_SCHEMA = (
 
 def publish_lines(parsed: DataFrame, target: str, runner: StreamRunner) -> list[StreamingQuery]:
     """Clean lines into ``<target>/<dataset>/year=...``; rejects go to ``<target>/quarantine``."""
-    judged = judge_lines(parsed)
+
+    def table_rows(dataset: Dataset, judged: DataFrame) -> DataFrame:
+        return dataset.to_table(accepted_rows(judged, dataset))
+
     tables = [
-        runner.append(
-            dataset.name,
-            dataset.to_table(accepted_rows(judged, dataset)),
-            storage.join(target, dataset.name),
-            ["year"],
-        )
+        Output(storage.join(target, dataset.name), partial(table_rows, dataset), ["year"])
         for dataset in DATASETS
     ]
-    quarantine = storage.join(target, "quarantine")
-    return [*tables, runner.append("quarantine", rejected_lines(judged), quarantine)]
+    quarantine = Output(storage.join(target, "quarantine"), rejected_lines)
+    return [runner.fan_out("published", judge_lines(parsed), [*tables, quarantine])]
 
 
 def read_published(spark: SparkSession, target: str, dataset: Dataset) -> DataFrame:
@@ -50,9 +50,9 @@ def track_progress(parsed: DataFrame, target: str, runner: StreamRunner) -> list
         (F.count_if(accepted) - F.count("count")).alias("gaps"),
         F.zeroifnull(F.sum("count")).alias("total"),
     )
-    return [runner.log_updates("progress", totals, target)]
+    return [runner.publish_totals("progress", totals, target)]
 
 
 def read_progress(spark: SparkSession, target: str) -> DataFrame:
     """The latest counts that :func:`track_progress` has published."""
-    return latest_updates(spark, target, _PROGRESS_SCHEMA, _FOLDER)
+    return latest_totals(spark, target, _PROGRESS_SCHEMA, _FOLDER)

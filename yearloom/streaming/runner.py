@@ -6,6 +6,8 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from yearloom.frames import small_frame
 from yearloom.operators.chunks import without_nearby_copies
+from yearloom.session import for_each
 from yearloom.sources import storage
 
 # State that grows with the data belongs on the executors' disks rather than on their heaps.
@@ -26,6 +29,16 @@ _STATE_ON_DISK = {
 # Queries that started at the same time would take each other's settings for the session's own.
 _STARTING = threading.RLock()
 
+BatchJob = Callable[[DataFrame, int], None]
+
+
+class Output(NamedTuple):
+    """A data set, and how to get its rows from a batch."""
+
+    path: str
+    select: Callable[[DataFrame], DataFrame]
+    partition_by: Sequence[str] = ()
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -40,31 +53,52 @@ class StreamRunner:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def append(
-        self, name: str, rows: DataFrame, path: str, partition_by: Sequence[str] = ()
-    ) -> StreamingQuery:
-        """Append to Parquet. The sink logs each batch's files, and Spark reads only those."""
-        writer = rows.writeStream.format("parquet").option("path", path)
-        return self._start(name, rows, writer.partitionBy(*partition_by))
-
     def append_first_seen(self, name: str, rows: DataFrame, path: str) -> StreamingQuery:
-        """Append each distinct row once. Without a watermark, no copy is too late to be known."""
+        """Append each distinct row once. Without a watermark, no copy is too late to be known.
+
+        The Parquet sink logs each batch's files, and Spark reads only those.
+        """
+        fresh = without_nearby_copies(rows).dropDuplicates()
         with _settings(rows.sparkSession, _STATE_ON_DISK):
-            return self.append(name, without_nearby_copies(rows).dropDuplicates(), path)
+            return self._start(name, rows, fresh.writeStream.format("parquet").option("path", path))
 
     def each_batch(
-        self, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]
+        self, name: str, rows: DataFrame, apply: BatchJob, mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``apply`` on new and updated rows; after a failure it gets the same batch again."""
-        return self._start(name, rows, rows.writeStream.outputMode("update").foreachBatch(apply))
+        """Call ``apply`` on every batch; after a failure it gets the same batch again."""
+        return self._start(name, rows, rows.writeStream.outputMode(mode).foreachBatch(apply))
+
+    def fan_out(self, name: str, rows: DataFrame, outputs: Sequence[Output]) -> StreamingQuery:
+        """Compute each batch once and append a part of it to each of several Parquet data sets.
+
+        A batch has folders ``batch=N`` of its own, so doing it again only replaces these.
+        """
+
+        def write(batch: DataFrame, number: int, output: Output) -> None:
+            part = output.select(batch).withColumn("batch", F.lit(number))
+            storage.replacing_partitions(part, *output.partition_by, "batch").parquet(output.path)
+
+        def write_all(batch: DataFrame, number: int) -> None:
+            batch.persist()
+            try:
+                write(batch, number, outputs[0])
+                for_each(batch.sparkSession, partial(write, batch, number), outputs[1:])
+            finally:
+                batch.unpersist()
+
+        return self.each_batch(name, rows, write_all)
+
+    def publish_totals(self, name: str, totals: DataFrame, path: str) -> StreamingQuery:
+        """Publish a small aggregate whole after each batch; see :func:`latest_totals`.
 
-    def log_updates(self, name: str, totals: DataFrame, path: str) -> StreamingQuery:
-        """Publish the rows of an aggregate that each batch changed; see :func:`latest_updates`."""
+        Two folders take turns, so one is always complete and the output never grows.
+        """
 
-        def publish(changed: DataFrame, batch: int) -> None:
-            changed.withColumn("batch", F.lit(batch).cast("bigint")).write.parquet(path, "append")
+        def publish(current: DataFrame, batch: int) -> None:
+            stamped = current.withColumn("batch", F.lit(batch).cast("bigint"))
+            stamped.write.parquet(storage.join(path, f"turn={batch % 2}"), "overwrite")
 
-        return self.each_batch(name, totals, publish)
+        return self.each_batch(name, totals, publish, "complete")
 
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -94,11 +128,11 @@ def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(nothing.columns)
 
 
-def latest_updates(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """The current state of a logged aggregate. A batch that was logged twice does no harm."""
-    log = read_output(spark, path, f"{schema}, batch bigint")
-    values = [name for name in log.columns if name not in (*keys, "batch")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+def latest_totals(spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The newest state of a published aggregate."""
+    states = read_output(spark, path, f"{schema}, batch bigint")
+    values = [name for name in states.columns if name not in (*keys, "batch")]
+    latest = states.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
     return latest.select(*keys, "latest.*")
 
 
