@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bag, files_below, long_rows, sheet_of
+from tests.support import bag, files_below, lines_frame, long_rows, sheet_of, write_tables
 from yearloom import FATALITIES
+from yearloom.operators.staged import parse_lines
 from yearloom.plans.extracts import export_sheet
 from yearloom.plans.summary import build_summary, refresh_summary
 from yearloom.quality import anomalies, cleaning, health, profiles, reconcile
+from yearloom.queries.reports import yearly_overview
 from yearloom.reports import breakdowns, rankings, trends
 from yearloom.sources.derived import VersionedTable
 
@@ -95,15 +97,113 @@ def test_each_year_gets_a_status(spark):
 
 def test_damaged_years_stand_out_without_the_sheet(spark):
     years = {
-        "sound": [1, 0, None, 2],
-        "zeroed": [0, 0, 0, None],
-        "repeated": [1, 2, 3, 4] * 2,
-        "partial": [1, 2],
-        "overflowed": [1, 2, 3, 2**31 - 1],
+        (): [1, 0, None, 2],
+        ("zeroed",): [0, 0, 0, None],
+        ("repeated",): [1, 2, 3, 4] * 2,
+        ("partial", "overflowed"): [1, -(2**31)],
+        ("overflowed",): [1, 2, 3, 2**31 - 1],
     }
     rows = [(no, "a", figure) for no, figures in enumerate(years.values()) for figure in figures]
+    rows += [(None, "a", 1), (-1, "a", 1), (20201, "a", 1)]
     found = health.year_health(long_rows(spark, rows)).orderBy("year").collect()
-    assert [(row.verdict, row.usual_rows) for row in found] == [(name, 4) for name in years]
+    faults = [tuple(fault for fault in health.FAULTS if year[fault]) for year in found]
+    assert faults == [("bad_year",), *years]
+    assert {year.usual_rows for year in found} == {4}
+    assert sum(year.row_count for year in found) == len(rows)
+
+
+def test_labels_drift_only_in_years_that_both_sides_have(spark):
+    sheet = sheet_of(spark, [2020, 2021], [("a", "1", "9"), ("a", "2", "9"), ("b", "5", "9")])
+    stored = [(2020, "a", 3), (2020, "b", 5), (2020, "", 4), (2020, None, None), (2019, "a", 7)]
+    assert bag(reconcile.drifted_labels(sheet, long_rows(spark, stored))) == bag(
+        [(2020, "a", 2, 3, 1, 3), (2020, None, 0, 0, 2, 4)]
+    )
+
+
+def test_the_sheet_explains_stored_zeros(spark):
+    cells = [("true", "0.4"), ("gap", "NA"), ("both", "0"), ("both", None), ("odd", "3")]
+    stored = long_rows(spark, [(2020, label, 0) for label, _ in cells] + [(2020, "busy", 8)])
+    assert bag(reconcile.explain_zeros(sheet_of(spark, [2020], cells), stored).drop("year")) == bag(
+        [("true", 1, 1, 0, "true_zero"), ("gap", 1, 0, 1, "filled")]
+        + [("both", 2, 1, 1, "mixed"), ("odd", 1, 0, 0, "unexplained")]
+    )
+
+
+def test_each_year_has_a_next_step(spark):
+    sheet = sheet_of(spark, range(2018, 2022), [("a", *"1111"), ("b", *"2222")])
+    lines = lines_frame(spark, {("state", 2020): ["2020,a,1", " "], ("deaths", 2021): ["2021,a,1"]})
+    stored = long_rows(spark, [(year, "a", 1) for year in (2010, 2018, 2018, 2019, None)])
+    assert sorted(bag(reconcile.progress_by_zone(sheet, lines, stored))) == [
+        (2010, 0, 0, 1, "review"),
+        (2018, 2, 0, 2, "done"),
+        (2019, 2, 0, 1, "replace"),
+        (2020, 2, 1, 0, "publish"),
+        (2021, 2, 0, 0, "stage"),
+    ]
+
+
+def test_every_raw_folder_is_judged_and_can_have_both_faults(spark):
+    sheet = sheet_of(spark, range(2018, 2022), [("a", *"1111"), ("b", *"2222")])
+    folders = {
+        ("state", 2018): ["2018,b,2.0", "2018,a,1"],
+        ("state", 2019): ["2019,a,7", "FY19,b,2"],
+        ("state", 2020): ["2020,a,7"],
+        ("state", 2021): [],
+        ("state", 2030): ["2030,a,1"],
+        ("deaths", 2018): ["2018,a,1"],
+    }
+    assert sorted(bag(reconcile.compare_raw_folders([sheet], lines_frame(spark, folders)))) == [
+        ("deaths", 2018, 0, 1, 0, 0, True, False, False),
+        ("state", 2018, 2, 2, 0, 2, False, False, False),
+        ("state", 2019, 2, 1, 1, 0, False, False, True),
+        ("state", 2020, 2, 1, 0, 0, False, True, True),
+        ("state", 2021, 2, 0, 0, 0, False, True, False),
+        ("state", 2030, 0, 1, 0, 0, True, False, False),
+    ]
+
+
+def test_what_an_integer_schema_would_lose(spark):
+    folder = {("people-killed", 2020): ["2020,a,12.0", "2020,b,3", "2020,c,NA", "FY20,d,9.0"]}
+    loss = cleaning.strict_reading_loss(parse_lines(lines_frame(spark, folder)), FATALITIES)
+    assert bag(loss) == bag([(2020, 3, 1, 15, 3)])
+
+
+def test_mistyped_cells_come_with_what_was_meant(spark):
+    meant = {"1,012": 1012, "12*": 12, "nil": 0, "1,5": None, "awaited": None}
+    sheet = sheet_of(spark, [2020], [("a", cell) for cell in [*meant, "12.0", "NA", None]])
+    assert bag(cleaning.unreadable_cells(sheet).select("cell", "meant")) == bag(meant.items())
+
+
+def test_shares_fold_case_and_spacing(spark):
+    rows = [(2020, "Head on", 2), (2020, " HEAD  ON", 1), (2020, "Rear", 1), (2021, "Rear", None)]
+    shares = breakdowns.folded_shares(long_rows(spark, [*rows, (None, "Rear", 9)]))
+    assert bag(shares) == bag(
+        [(2020, "head on", 3, 0.75), (2020, "rear", 1, 0.25), (2021, "rear", 0, None)]
+    )
+
+
+def test_the_overview_adds_missing_years_to_the_stored_ones(spark, tmp_path):
+    tables = {
+        "accident_sheet": [(1, "a", *["50"] * 14, None)],
+        "fatality_sheet": [(1, "x", *["10"] * 11, None)],
+        "stored_accidents": [(2020, "a", 150), (2020, "b", 50), (2021, "a", 0)],
+        "stored_fatalities": [(2020, "x", 5)],
+    }
+    overview = yearly_overview(spark, write_tables(tmp_path, tables))
+    severity = dict(overview.select("year", "killed_per_100").collect())
+    assert list(map(severity.pop, (2011, 2020, 2021, 2024))) == [None, 2.5, None, 20.0]
+    assert len(severity) == 10
+
+
+def test_the_series_of_the_dashboard(spark):
+    accidents = long_rows(spark, [(2020, "a", 30), (2020, "", 10), (2021, "a", 60), (None, "a", 7)])
+    charts = breakdowns.dashboard_charts(accidents, long_rows(spark, [(2020, "x", 2)]))
+    assert bag(charts.where("dataset IS DISTINCT FROM 'people-killed'").drop("dataset")) == bag(
+        [("by_year", 2020, None, 40, 0.4), ("by_year", 2021, None, 60, 0.6)]
+        + [("by_label", None, "a", 90, 0.9), ("by_label", None, None, 10, 0.1)]
+        + [("by_year_label", 2020, "a", 30, 0.75), ("by_year_label", 2020, None, 10, 0.25)]
+        + [("by_year_label", 2021, "a", 60, 1), ("killed_per_100", 2020, None, 5, None)]
+    )
 
 
 def test_what_cleaning_does_to_each_cell(spark):

@@ -7,7 +7,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.cells import filled_count
+from yearloom.frames import union_all
+from yearloom.functions.cells import CellReader, filled_count
 from yearloom.functions.years import year_array
 from yearloom.operators.skew import salted_lookup
 from yearloom.sources.sheets import Sheet
@@ -21,12 +22,16 @@ def years_to_load(offered: Collection[int], stored: DataFrame) -> DataFrame:
     return listed.select("year", (F.col("index") + 1).alias("load_order"))
 
 
-def rows_of_missing_pairs(sheet: Sheet, stored: DataFrame) -> DataFrame:
+def rows_of_missing_pairs(
+    sheet: Sheet, stored: DataFrame, read_cell: CellReader = filled_count
+) -> DataFrame:
     """The sheet's ``year, label, figure`` rows whose year and label no stored row has together.
 
     Rows without a label are left out. The lookup happens while the sheet is still wide, so a
     label is shuffled once per row and not once per cell.
     """
+    if sheet.parts:
+        return union_all(rows_of_missing_pairs(part, stored, read_cell) for part in sheet.parts)
     held = (
         stored.where(F.col("year").isin(sheet.years))
         .groupBy("label")
@@ -38,5 +43,5 @@ def rows_of_missing_pairs(sheet: Sheet, stored: DataFrame) -> DataFrame:
     return cells.where(~F.get("held", "index").eqNullSafe(True)).select(
         F.get(year_array(sheet.years), "index").alias("year"),
         "label",
-        filled_count(F.col("cell")).alias("figure"),
+        read_cell(F.col("cell")).alias("figure"),
     )

@@ -1,6 +1,7 @@
 """Repairs for what the monthly load cannot see: it only asks whether a year is there at all.
 
-Each job can be run again safely, and leaves the files of sound years untouched.
+Each job can be run again safely, and leaves the files of sound years untouched. Those that read a
+sheet must be given the ``read_cell`` and ``fill`` that the table was loaded with.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.frames import has_rows
+from yearloom.functions.cells import CellReader, count_of, filling
 from yearloom.functions.numbers import array_gcd
 from yearloom.operators.keys import rows_of_missing_pairs
 from yearloom.operators.skew import repeat_rows
@@ -25,27 +27,39 @@ log = logging.getLogger(__name__)
 _PILES = 64
 
 
-def reload_drifted(sheet: Sheet, table: PartitionedTable) -> dict[int, str]:
+def reload_drifted(
+    sheet: Sheet, table: PartitionedTable, *, read_cell: CellReader = count_of, fill: int | None = 0
+) -> dict[int, str]:
     """Rewrite the years whose rows differ from the sheet's; years that it lacks are left alone.
 
     Returns ``added``, ``replaced`` or ``kept`` for each year of the sheet. The two sides are
     compared by their tallies, so no row is shuffled.
     """
-    sides = sheet.figures(), table.rows(sheet.years)
+    reading = filling(read_cell, fill)
+    sides = sheet.figures(None, reading), table.rows(sheet.years)
     expected, stored = for_each(table.spark, tally_years, sides)
     drifted = differing_years(expected, stored)
     if drifted:
-        table.replace_years(sheet.figures(drifted))
+        table.replace_years(sheet.figures(drifted, reading))
     changes = {year: "replaced" if year in stored else "added" for year in drifted}
     return dict.fromkeys(expected, "kept") | changes
 
 
-def append_missing_pairs(sheet: Sheet, table: Table) -> DataFrame:
+def append_missing_pairs(
+    sheet: Sheet,
+    table: Table,
+    *,
+    read_cell: CellReader = count_of,
+    fill: int | None = 0,
+    scratch: str | None = None,
+) -> DataFrame:
     """Complete half-loaded years with the sheet's rows for each year and label that is absent.
 
-    Returns the appended rows. They are fixed before the append, which changes what is absent.
+    Returns the appended rows. Since the append changes what is absent, they are stored first, in
+    ``scratch`` if that is given.
     """
-    rows = storage.materialize(rows_of_missing_pairs(sheet, table.rows(sheet.years)))
+    absent = rows_of_missing_pairs(sheet, table.rows(sheet.years), filling(read_cell, fill))
+    rows = storage.materialize(absent, scratch)
     if has_rows(rows):
         table.append(rows)
     return rows

@@ -6,37 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions.cells import INT_MAX, INT_MIN
-from yearloom.functions.years import FIRST_YEAR, LAST_YEAR
+from yearloom.functions.years import proper_year
+
+FAULTS = "bad_year", "zeroed", "repeated", "partial", "overflowed"
 
 
 def year_health(rows: DataFrame, leeway: float = 0.25) -> DataFrame:
-    """Per four-digit year: counts of its rows and odd figures, and a ``verdict``.
+    """Per year: counts of its rows and odd figures, and a flag for each of the :data:`FAULTS`.
 
-    Every load stores one row per reporting unit, so sound years are about equally long.
-    ``usual_rows`` is their median length. The verdict is the first that applies: ``zeroed`` (no
-    figure but 0 and null), ``repeated`` or ``partial`` (longer or shorter than usual by more than
-    ``leeway``), ``overflowed`` (a figure sits at an end of the int range), else ``sound``.
+    All rows without a four-digit year are counted together, under a null year with ``bad_year``.
+    Every load stores one row per reporting unit, so sound years are about equally long, and
+    ``usual_rows`` is their median length. A year is ``repeated`` or ``partial`` if it is longer or
+    shorter than that by more than ``leeway``. It is ``zeroed`` if it has no figure but 0 and null,
+    and ``overflowed`` if a figure sits at an end of the int range.
     """
     figure, size, usual = F.col("figure"), F.col("row_count"), F.col("usual_rows")
-    years = (
-        rows.where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
-        .groupBy("year")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(figure == 0).alias("zeros"),
-            F.count_if(figure.isNull()).alias("nulls"),
-            F.count_if(figure.isin(INT_MIN, INT_MAX)).alias("clamped"),
-        )
+    is_dated = F.col("year").isNotNull()
+    years = rows.groupBy(proper_year().alias("year")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(figure == 0).alias("zeros"),
+        F.count_if(figure.isNull()).alias("nulls"),
+        F.count_if(figure.isin(INT_MIN, INT_MAX)).alias("clamped"),
     )
-    # There are no more than 10,000 such years to gather.
+    # There are no more than 10,001 such years to gather.
     together = years.agg(
-        F.collect_list(F.struct(*years.columns)).alias("years"), F.median(size).alias("usual_rows")
+        F.collect_list(F.struct(*years.columns)).alias("years"),
+        F.median(F.when(is_dated, size)).alias("usual_rows"),
     )
-    verdict = (
-        F.when(F.col("zeros") + F.col("nulls") == size, "zeroed")
-        .when(size > (1 + leeway) * usual, "repeated")
-        .when(size < (1 - leeway) * usual, "partial")
-        .when(F.col("clamped") > 0, "overflowed")
-        .otherwise("sound")
+    flags = (
+        ~is_dated,
+        F.col("zeros") + F.col("nulls") == size,
+        is_dated & (size > (1 + leeway) * usual),
+        is_dated & (size < (1 - leeway) * usual),
+        F.col("clamped") > 0,
     )
-    return together.select(F.inline("years"), "usual_rows").withColumn("verdict", verdict)
+    return together.select(F.inline("years"), "usual_rows").withColumns(dict(zip(FAULTS, flags)))

@@ -1,7 +1,8 @@
 """Comparing a sheet with its raw zone and its table.
 
 The sides are stacked and grouped once instead of being joined. Null years and labels then need
-no special care, and a hot label is reduced before the shuffle like any other.
+no special care, and a hot label is reduced before the shuffle like any other. Where cells are
+compared, ``read_cell`` and ``fill`` must be those that the table was loaded with.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.frames import small_frame, union_all
-from yearloom.functions.cells import count_of
+from yearloom.functions.cells import CellReader, count_of, filled_count, filling
 from yearloom.functions.labels import null_if_empty
 from yearloom.functions.years import year_array
-from yearloom.operators.staged import accepted_rows, is_data_line, judge_lines
+from yearloom.operators.staged import is_data_line, parse_lines
 from yearloom.sources.sheets import Sheet
 from yearloom.sources.warehouse import years_held
 
@@ -27,8 +28,11 @@ def year_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def compare_years(sheet: Sheet, stored: DataFrame) -> DataFrame:
+def compare_years(
+    sheet: Sheet, stored: DataFrame, *, read_cell: CellReader = count_of, fill: int | None = 0
+) -> DataFrame:
     """Per year on either side: both sides' rows and totals, and a ``status``."""
+    figures = sheet.figures(None, filling(read_cell, fill))
     offered = small_frame(
         stored.sparkSession,
         [(year, 0, 0) for year in sheet.years],
@@ -41,15 +45,18 @@ def compare_years(sheet: Sheet, stored: DataFrame) -> DataFrame:
         .when(F.col("source_total") != F.col("stored_total"), "total_differs")
         .otherwise("match")
     )
-    return _side_by_side(["year"], sheet.figures(), stored, offered).withColumn("status", status)
+    return _side_by_side(["year"], figures, stored, offered).withColumn("status", status)
 
 
-def drifted_labels(sheet: Sheet, stored: DataFrame) -> DataFrame:
+def drifted_labels(
+    sheet: Sheet, stored: DataFrame, *, read_cell: CellReader = count_of, fill: int | None = 0
+) -> DataFrame:
     """The labels whose rows or totals differ in a year that both sides have."""
     years = sorted(years_held(stored, sheet.years))
     held = stored.where(F.col("year").isin(years))
     held = held.withColumn("label", null_if_empty(F.col("label")))
-    both = _side_by_side(["year", "label"], sheet.figures(years), held).fillna(0)
+    figures = sheet.figures(years, filling(read_cell, fill))
+    both = _side_by_side(["year", "label"], figures, held).fillna(0)
     return both.where(
         (F.col("source_rows") != F.col("stored_rows"))
         | (F.col("source_total") != F.col("stored_total"))
@@ -82,27 +89,44 @@ def explain_zeros(sheet: Sheet, stored: DataFrame) -> DataFrame:
     return counted.where(F.col("stored_zeros") > 0).withColumn("verdict", verdict)
 
 
-def compare_raw_folders(sheet: Sheet, parsed: DataFrame, years: Iterable[int]) -> DataFrame:
-    """Per staged year: whether publishing its folder would store what the sheet says today.
+def compare_raw_folders(sheets: Iterable[Sheet], lines: DataFrame) -> DataFrame:
+    """For every raw folder: whether publishing it would store what its sheet says today.
 
-    ``matching_rows`` pairs lines and sheet rows of the same label and figure one to one. The
-    ``verdict`` is ``outdated`` if a line is left over, else ``incomplete`` if a sheet row is, else
-    ``current``.
+    ``staged_rows`` counts the lines of the folder's own year and ``rejected_lines`` the others.
+    ``matching_rows`` pairs the former with sheet rows of the same label and figure, one to one. A
+    folder has ``no_source`` if no sheet has rows for its dataset and year. Otherwise it is
+    ``incomplete`` if it has fewer lines than the sheet has rows, and ``outdated`` if a line of its
+    year finds no partner.
     """
-    years = list(years)
-    in_folders = parsed.where(F.col("folder_year").isin(years))
-    staged = accepted_rows(judge_lines(in_folders, own_folder_only=True), sheet.dataset)
-    sides = {"sheet_rows": sheet.figures(years), "staged_rows": staged.drop("folder_year")}
-    sums = [F.zeroifnull(F.sum(side)).alias(side) for side in sides]
-    stacked = union_all(rows.withColumn(side, F.lit(1)) for side, rows in sides.items())
-    alike = stacked.groupBy("year", "label", "figure").agg(*sums)
-    folders = alike.groupBy("year").agg(*sums, F.sum(F.least(*sides)).alias("matching_rows"))
-    verdict = (
-        F.when(F.col("matching_rows") < F.col("staged_rows"), "outdated")
-        .when(F.col("matching_rows") < F.col("sheet_rows"), "incomplete")
-        .otherwise("current")
-    )
-    return folders.withColumn("verdict", verdict)
+    folders = lines.select("dataset", "folder_year").distinct().collect()
+    in_place = F.col("year").eqNullSafe(F.col("folder_year"))
+    sides = [
+        small_frame(lines.sparkSession, folders, "dataset string, year int"),
+        parse_lines(lines).select(
+            "dataset",
+            F.col("folder_year").alias("year"),
+            "label",
+            filled_count(F.col("cell")).alias("figure"),
+            F.lit(0).alias("sheet_rows"),
+            in_place.cast("int").alias("staged_rows"),
+            (~in_place).cast("int").alias("rejected_lines"),
+        ),
+    ]
+    for sheet in sheets:
+        name = sheet.dataset.name
+        figures = sheet.figures(year for year in sheet.years if (name, year) in folders)
+        sides.append(figures.withColumns({"dataset": F.lit(name), "sheet_rows": F.lit(1)}))
+    counted = "sheet_rows", "staged_rows", "rejected_lines"
+    offered, staged, rejected = map(F.col, counted)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in counted]
+    alike = union_all(sides).groupBy("dataset", "year", "label", "figure").agg(*sums)
+    matching = F.sum(F.least(offered, staged)).alias("matching_rows")
+    flags = {
+        "no_source": offered == 0,
+        "incomplete": staged + rejected < offered,
+        "outdated": (offered > 0) & (F.col("matching_rows") < staged),
+    }
+    return alike.groupBy("dataset", "year").agg(*sums, matching).withColumns(flags)
 
 
 def progress_by_zone(sheet: Sheet, lines: DataFrame, stored: DataFrame) -> DataFrame:

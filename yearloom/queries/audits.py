@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from yearloom.datasets import ACCIDENTS, FATALITIES, Dataset
+from yearloom.datasets import ACCIDENTS, DATASETS, FATALITIES, Dataset
 from yearloom.operators.staged import line_faults, parse_lines
 from yearloom.quality import anomalies, cleaning, health, reconcile
 from yearloom.queries import sql
 from yearloom.queries.tables import Tables, new_lake, per_dataset
-from yearloom.sources.warehouse import years_held
 
 
 def staged_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,24 +71,27 @@ def stored_year_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find doubled, partial, zeroed and overflowed years in both tables without their sheets.
 
     Offices drop old years from their sheets, after which there is nothing to reconcile with. Each
-    year is therefore judged against the table's other years.
+    year is therefore judged against the table's other years, with one flag for each fault. Rows
+    without a four-digit year share one ``bad_year`` line, so the report adds up to the table.
     """
     tables = Tables(spark, data_dir)
     return per_dataset(spark, lambda dataset: health.year_health(tables.stored(dataset)))
 
 
 STORED_YEAR_HEALTH_SQL = f"""
-WITH {sql.HELD}
-SELECT dataset, year, count(*) AS row_count, count(*) FILTER (figure = 0) AS zeros,
-  count(*) - count(figure) AS nulls,
-  count(*) FILTER (figure IN (-2147483648, 2147483647)) AS clamped,
-  median(count(*)::DOUBLE) OVER (PARTITION BY dataset) AS usual_rows,
-  CASE WHEN count(*) FILTER (figure <> 0) = 0 THEN 'zeroed'
-    WHEN 4 * row_count > 5 * usual_rows THEN 'repeated'
-    WHEN 4 * row_count < 3 * usual_rows THEN 'partial'
-    WHEN clamped > 0 THEN 'overflowed'
-    ELSE 'sound' END AS verdict
-FROM held WHERE year BETWEEN 0 AND 9999 GROUP BY dataset, year
+WITH {sql.HELD}, years AS (
+  SELECT dataset, year, count(*) AS row_count, count(*) FILTER (figure = 0) AS zeros,
+    count(*) - count(figure) AS nulls,
+    count(*) FILTER (figure IN (-2147483648, 2147483647)) AS clamped
+  FROM (SELECT dataset, if(year BETWEEN 0 AND 9999, year, NULL) AS year, figure FROM held)
+  GROUP BY ALL),
+usual AS (
+  SELECT dataset, median(row_count::DOUBLE) FILTER (year IS NOT NULL) AS usual_rows
+  FROM years GROUP BY dataset)
+SELECT *, year IS NULL AS bad_year, zeros + nulls = row_count AS zeroed,
+  NOT bad_year AND 4 * row_count > 5 * usual_rows AS repeated,
+  NOT bad_year AND 4 * row_count < 3 * usual_rows AS partial, clamped > 0 AS overflowed
+FROM years JOIN usual USING (dataset)
 """
 
 
@@ -130,36 +131,30 @@ FROM zones WHERE {sql.KNOWN} AND year IS NOT NULL GROUP BY dataset, year
 def stale_raw_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say whether each raw folder still agrees with its sheet, before it is published.
 
-    It is ``outdated`` if it has a line that the sheet no longer has, ``incomplete`` if it only
-    lacks some, and else ``current``.
+    It is ``incomplete`` if it has fewer lines than the sheet has rows, and ``outdated`` if it has
+    a figure that the sheet no longer has; it can be both. A folder of an unknown dataset, or of a
+    year that the sheet lacks, has ``no_source``.
     """
     tables = Tables(spark, data_dir)
-
-    def compared(dataset: Dataset) -> DataFrame:
-        sheet, lines = tables.sheet(dataset), tables.lines().where(F.col("dataset") == dataset.name)
-        staged = years_held(lines.withColumnRenamed("folder_year", "year"), sheet.years)
-        return reconcile.compare_raw_folders(sheet, parse_lines(lines), staged)
-
-    return per_dataset(spark, compared)
+    return reconcile.compare_raw_folders(map(tables.sheet, DATASETS), tables.lines())
 
 
 STALE_RAW_FOLDERS_SQL = f"""
-WITH {sql.CELLS}, {sql.OFFERED}, {sql.LINES}, wanted AS (
-  SELECT dataset, year, nullif(label, '') AS label, figure FROM cells
-  SEMI JOIN (SELECT dataset, folder_year AS year FROM staged_lines) USING (dataset, year)),
-staged AS (
-  SELECT dataset, year, label, figure FROM lines SEMI JOIN offered USING (dataset, year)
-  WHERE year = folder_year),
+WITH {sql.CELLS}, {sql.LINES}, folders AS (
+  SELECT DISTINCT dataset, folder_year AS year FROM staged_lines),
+wanted AS (SELECT dataset, year, nullif(label, '') AS label, figure FROM cells),
+staged AS (SELECT dataset, year, label, figure FROM lines WHERE year = folder_year),
 places AS (
-  SELECT *, 'sheet' AS place FROM wanted
-  UNION ALL SELECT *, 'raw' FROM staged
-  UNION ALL SELECT *, 'both' FROM (FROM wanted INTERSECT ALL FROM staged))
+  SELECT dataset, year, 'sheet' AS place FROM wanted
+  UNION ALL SELECT dataset, folder_year, if(year = folder_year, 'raw', 'rejected') FROM lines
+  UNION ALL SELECT dataset, year, 'both' FROM (FROM wanted INTERSECT ALL FROM staged))
 SELECT dataset, year, count(*) FILTER (place = 'sheet') AS sheet_rows,
-  count(*) FILTER (place = 'raw') AS staged_rows, count(*) FILTER (place = 'both') AS matching_rows,
-  CASE WHEN matching_rows < staged_rows THEN 'outdated'
-    WHEN matching_rows < sheet_rows THEN 'incomplete'
-    ELSE 'current' END AS verdict
-FROM places GROUP BY dataset, year
+  count(*) FILTER (place = 'raw') AS staged_rows,
+  count(*) FILTER (place = 'rejected') AS rejected_lines,
+  count(*) FILTER (place = 'both') AS matching_rows,
+  sheet_rows = 0 AS no_source, staged_rows + rejected_lines < sheet_rows AS incomplete,
+  NOT no_source AND matching_rows < staged_rows AS outdated
+FROM folders LEFT JOIN places USING (dataset, year) GROUP BY dataset, year
 """
 
 
