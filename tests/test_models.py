@@ -90,6 +90,15 @@ def test_the_held_out_year_has_no_part_in_the_forecast(spark, small_dir):
     assert seeing == pytest.approx(blind)
 
 
+def test_the_forecast_learns_from_whatever_history_there_is(spark):
+    short = sheet_of(spark, [2020, 2021, 2022], [("a", "9", "19", None)])
+    assert forecast_last_year(short).first().forecast == pytest.approx(39)
+    with pytest.warns(UserWarning, match="the last count stands"):
+        forecast = forecast_last_year(sheet_of(spark, [2020, 2021], [("a", "9", "19")]))
+    assert forecast.first().forecast == 9
+
+
+@pytest.mark.filterwarnings("ignore:no row has two counts")
 @pytest.mark.parametrize("years", [1, 2, 3, 4, 6])
 def test_a_steady_row_is_forecast_to_stay(spark, years):
     sheet = sheet_of(spark, range(2020, 2020 + years), [("a", *["7"] * years)] * 3)
@@ -159,3 +168,8 @@ def test_examples_that_one_clue_separates_completely(spark):
     found = classify_zeros(sheet_of(spark, [2020, 2021, 2022], rows), 2022).collect()
     assert len(found) == 6
     assert all((row.gap_probability > 0.5) == row.was_gap for row in found)
+
+
+def test_a_model_that_has_seen_no_gap_says_so(spark):
+    with pytest.warns(UserWarning, match="stays untrained"):
+        classify_zeros(sheet_of(spark, [2021, 2022], [("a", "0", "0")]), 2022)

@@ -6,11 +6,11 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import assert_leaves_only_its_result, final_plan
 from yearloom import ACCIDENTS
 from yearloom.operators.deliveries import file_cells, usable_files
 from yearloom.operators.staged import accepted_rows, judge_lines, parse_lines
-from yearloom.queries import audits, inspection, reports
+from yearloom.queries import audits, estimates, inbox, inspection, reports
 from yearloom.queries.tables import Tables
 
 
@@ -75,3 +75,20 @@ def test_inputs_are_scanned_once_and_combined_before_the_shuffle(tables, query,
     assert not shuffles or "partial_" in plan.rsplit("Exchange", 1)[1].splitlines()[1]
     assert not re.search("Join|Cartesian|Python|SinglePartition", plan)
     assert "remarks" not in columns_read(plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        reports.top_states_per_year,
+        reports.accident_concentration,
+        estimates.label_spelling_groups,
+        estimates.classify_filled_zeros,
+        estimates.cluster_trend_shapes,
+        inbox.header_drift,
+        inbox.overdue_sheets,
+        inbox.restated_totals,
+    ],
+)
+def test_only_the_files_that_a_result_reads_are_left(spark, small_dir, query):
+    assert_leaves_only_its_result(spark, lambda: query(spark, small_dir))

@@ -25,19 +25,24 @@ def forecast_last_year(sheet: Sheet) -> DataFrame:
 
     A linear autoregression learns how the shape of a row's history foretold its step into the
     year before last, and is then moved on by one year. The highest year is only reported next to
-    the forecast. Rows without a usable earlier count are left out. With fewer than four years
-    there is nothing to learn from, and the forecast is the last count.
+    the forecast. Rows without a usable earlier count are left out. If nobody reported in the year
+    before last, an earlier step is learned. If no row shows any step, the forecast is the last
+    count, and there is a warning.
     """
     *history, held_out = sheet.year_names
     counts = usable_counts(sheet)
     last_count = F.coalesce(*reversed(history), F.lit(None).cast("int"))
     rows = counts.withColumn("last_count", last_count).dropna(subset="last_count")
-    forecast = F.col("last_count").cast("double")
-    if weights := _fit(counts, history):
+    fits = (_fit(counts, history[:end]) for end in range(len(history), 1, -1))
+    if fitted := next(filter(None, fits), None):
+        drift, weights = fitted
         rows, shape, latest = _with_shape(rows, history, len(weights))
-        step = sum(weight * lag for weight, lag in zip(weights, shape))
+        step = sum((weight * lag for weight, lag in zip(weights, shape)), F.lit(drift))
         rows = rows.withColumn("level", latest + _within_leeway(step, F.lit(0.0)))
         forecast = to_count_scale(F.col("level"))
+    else:
+        warnings.warn("no row has two counts to learn from: the last count stands", stacklevel=2)
+        forecast = F.col("last_count").cast("double")
     return rows.select(
         "sl_no",
         F.lit(sheet.years[-1]).alias("year"),
@@ -47,22 +52,23 @@ def forecast_last_year(sheet: Sheet) -> DataFrame:
     )
 
 
-def _fit(counts: DataFrame, names: list[str]) -> list[float]:
-    """Weights that predict the step to the last of the named years; none if no row shows it."""
-    if len(names) < 3:
-        return []
+def _fit(counts: DataFrame, names: list[str]) -> tuple[float, list[float]] | None:
+    """A drift and weights that predict the step to the last of the named years, if a row shows it.
+
+    One earlier year has no shape, so all that can be learned then is the usual step.
+    """
     *history, target = names
     complete = counts.dropna(subset=target).dropna("all", subset=history)
     if not has_rows(complete):
-        return []
+        return None
     rows, shape, latest = _with_shape(complete, history, len(history) - 1)
-    examples = rows.select(
-        array_to_vector(F.array(*shape)).alias("features"),
-        (F.log1p(target) - latest).alias("label"),
-    )
+    step = F.log1p(target) - latest
+    if not shape:
+        return rows.agg(F.avg(_within_leeway(step, F.lit(0.0)))).first()[0], []
+    examples = rows.select(array_to_vector(F.array(*shape)).alias("features"), step.alias("label"))
     # Unlike LinearRegression, this estimator does not read the examples again for a summary.
     regression = GeneralizedLinearRegression(regParam=_RIDGE, fitIntercept=False)
-    return regression.fit(examples).coefficients.toArray().tolist()
+    return 0.0, regression.fit(examples).coefficients.toArray().tolist()
 
 
 def _with_shape(

@@ -12,7 +12,7 @@ from yearloom.functions.numbers import row_mean
 from yearloom.functions.once import computed_once
 from yearloom.models.levels import row_levels
 from yearloom.sources.sheets import Sheet
-from yearloom.sources.storage import materialize
+from yearloom.sources.storage import materialize, scratch_folder
 
 
 def trend_shapes(sheet: Sheet) -> DataFrame:
@@ -26,7 +26,12 @@ def trend_shapes(sheet: Sheet) -> DataFrame:
 
 def cluster_shapes(sheet: Sheet, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Cluster the shapes by k-means: ``label, cluster_no, distance`` to the cluster's mean."""
-    shapes, names = materialize(trend_shapes(sheet)), sheet.year_names
+    with scratch_folder(sheet.frame.sparkSession) as scratch:
+        shapes = materialize(trend_shapes(sheet), scratch)
+        return materialize(_clustered(shapes, sheet.year_names, clusters, seed))
+
+
+def _clustered(shapes: DataFrame, names: list[str], clusters: int, seed: int) -> DataFrame:
     if not has_rows(shapes):
         return small_frame(shapes.sparkSession, [], "label string, cluster_no int, distance double")
     points = shapes.withColumn("features", array_to_vector(F.array(*names)))

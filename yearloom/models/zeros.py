@@ -7,6 +7,7 @@ whose sheet is gone.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from yearloom.functions.numbers import row_mean, row_size
 from yearloom.functions.once import computed_once
 from yearloom.functions.years import year_array
 from yearloom.sources.sheets import Sheet
-from yearloom.sources.storage import materialize
+from yearloom.sources.storage import materialize, scratch_folder
 
 CLUES = ("mean_level", "lowest_level", "nearest_level", "zero_share", "all_zero", "at_an_end")
 
@@ -36,8 +37,9 @@ class GapModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> GapModel:
-        """Learn from zeros with clues and ``was_gap``; stay untrained unless both kinds occur."""
+        """Learn from zeros with clues and ``was_gap``; warn unless both kinds occur."""
         if examples.select("was_gap").distinct().count() < 2:
+            warnings.warn("gaps or true zeros are absent: the model stays untrained", stacklevel=2)
             return cls()
         labelled = examples.select(
             array_to_vector(F.array(*CLUES)).alias("features"),
@@ -89,18 +91,17 @@ def classify_zeros(sheet: Sheet, from_year: int) -> DataFrame:
     """
     names = sheet.year_names
     filled = sheet.counts().withColumn("gaps", F.array(*map(F.isnull, names))).fillna(0, names)
-    zeros = materialize(
-        zero_clues(filled, names).select(
-            "sl_no",
-            F.get(year_array(sheet.years), "index").alias("year"),
-            F.get("gaps", "index").alias("was_gap"),
-            *CLUES,
-        )
-    )
-    model = GapModel.fit(zeros.where(F.col("year") < from_year))
-    return zeros.where(F.col("year") >= from_year).select(
-        "sl_no", "year", "was_gap", model.probability().alias("gap_probability")
+    zeros = zero_clues(filled, names).select(
+        "sl_no",
+        F.get(year_array(sheet.years), "index").alias("year"),
+        F.get("gaps", "index").alias("was_gap"),
+        *CLUES,
     )
+    with scratch_folder(zeros.sparkSession) as scratch:
+        zeros = materialize(zeros, scratch)
+        chance = GapModel.fit(zeros.where(F.col("year") < from_year)).probability()
+        later = zeros.where(F.col("year") >= from_year).withColumn("gap_probability", chance)
+        return materialize(later.drop(*CLUES))
 
 
 def _carried_on(names: list[str]) -> Column:

@@ -10,7 +10,7 @@ from yearloom.functions.once import computed_once
 from yearloom.operators.components import connected_components
 from yearloom.operators.skew import with_group_totals
 from yearloom.session import task_count
-from yearloom.sources.storage import materialize
+from yearloom.sources.storage import materialize, scratch_folder
 
 
 def spelling_groups(rows: DataFrame) -> DataFrame:
@@ -22,19 +22,21 @@ def spelling_groups(rows: DataFrame) -> DataFrame:
     """
     counted = rows.groupBy("label").agg(F.count("*").alias("sheet_rows"))
     formed = computed_once(counted, form=folded(F.col("label")))
-    labels = materialize(formed.where(F.col("form").isNotNull()))
-    forms = labels.select("form").repartition(task_count(labels), "form").distinct()
-    roots = connected_components(one_edit_links(forms))
-    grouped = labels.join(roots, F.col("form") == F.col("node"), "left").select(
-        "label", "sheet_rows", F.coalesce("root", "form").alias("group")
-    )
     totals = {
         "best": (F.min, F.struct(-F.col("sheet_rows"), "label")),
         "group_size": (F.sum, F.lit(1)),
     }
-    return with_group_totals(grouped, ["group"], "label", totals).select(
-        "label", "sheet_rows", F.col("best.label").alias("canonical"), "group_size"
-    )
+    with scratch_folder(rows.sparkSession) as scratch:
+        labels = materialize(formed.where(F.col("form").isNotNull()), scratch)
+        forms = labels.select("form").repartition(task_count(labels), "form").distinct()
+        roots = connected_components(one_edit_links(forms), scratch=scratch)
+        grouped = labels.join(roots, F.col("form") == F.col("node"), "left").select(
+            "label", "sheet_rows", F.coalesce("root", "form").alias("group")
+        )
+        groups = with_group_totals(grouped, ["group"], "label", totals).select(
+            "label", "sheet_rows", F.col("best.label").alias("canonical"), "group_size"
+        )
+        return materialize(groups)
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:

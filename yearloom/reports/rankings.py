@@ -15,43 +15,47 @@ from pyspark.sql import functions as F
 from yearloom.operators.ordered import SLICE, descending_band, with_running_sums
 from yearloom.operators.skew import short_lookup
 from yearloom.reports.trends import label_totals
-from yearloom.sources.storage import materialize
+from yearloom.sources.storage import materialize, scratch_folder
 
 
 def leaders(rows: DataFrame, places: int = 10) -> DataFrame:
     """The labels up to rank ``places`` each year, ties included, with their rank a year earlier."""
-    totals = materialize(label_totals(rows))
-    rank = (F.col("labels_above") + 1).cast("int").alias("rank")
-    ranks = materialize(_ladder(totals).select("year", "total", rank))
 
     def ranked(some: DataFrame, known: DataFrame) -> DataFrame:
         # Most labels are small, so a great many of them share a total.
         return short_lookup(some, known, ["year", "total"], ["label"]).dropna(subset="rank")
 
-    top = materialize(ranked(totals, ranks.where(F.col("rank") <= places)))
-    looked_up = top.select("label", F.try_subtract("year", F.lit(1)).alias("year"))
-    earlier = ranked(totals.join(looked_up, ["year", "label"], "left_semi"), ranks).select(
-        "label", F.try_add("year", F.lit(1)).alias("year"), F.col("rank").alias("previous_rank")
-    )
-    return top.join(earlier, ["year", "label"], "left")
+    rank = (F.col("labels_above") + 1).cast("int").alias("rank")
+    year_after = F.try_add("year", F.lit(1)).alias("year")
+    with scratch_folder(rows.sparkSession) as scratch:
+        totals = materialize(label_totals(rows), scratch)
+        ranks = materialize(_ladder(totals).select("year", "total", rank), scratch)
+        # A year has no more than ``places`` distinct totals at the top.
+        podium = F.broadcast(ranks.where(F.col("rank") <= places))
+        top = materialize(totals.join(podium, ["year", "total"]), scratch)
+        looked_up = top.select("label", F.try_subtract("year", F.lit(1)).alias("year"))
+        earlier = ranked(totals.join(looked_up, ["year", "label"], "left_semi"), ranks)
+        earlier = earlier.select("label", year_after, F.col("rank").alias("previous_rank"))
+        return materialize(top.join(earlier, ["year", "label"], "left"))
 
 
 def concentration(rows: DataFrame) -> DataFrame:
     """Per year: how few of the labels with a positive total make up half and four fifths of it."""
-    ladder = _ladder(label_totals(rows).where(F.col("total") > 0))
-    ladder = materialize(ladder.drop(SLICE))
-    years = ladder.groupBy("year").agg(F.sum(F.col("total") * F.col("labels")).alias("whole"))
-    return (
-        ladder.join(years, "year")
-        .groupBy("year")
-        .agg(
-            F.sum("labels").alias("labels"),
-            F.max("whole").alias("total"),
-            (F.max("total") / F.max("whole")).alias("top_share"),
-            F.min(_labels_to_reach(Fraction(1, 2))).alias("labels_for_half"),
-            F.min(_labels_to_reach(Fraction(4, 5))).alias("labels_for_80"),
+    with scratch_folder(rows.sparkSession) as scratch:
+        ladder = _ladder(label_totals(rows).where(F.col("total") > 0))
+        ladder = materialize(ladder.drop(SLICE), scratch)
+        years = ladder.groupBy("year").agg(F.sum(F.col("total") * F.col("labels")).alias("whole"))
+        return materialize(
+            ladder.join(years, "year")
+            .groupBy("year")
+            .agg(
+                F.sum("labels").alias("labels"),
+                F.max("whole").alias("total"),
+                (F.max("total") / F.max("whole")).alias("top_share"),
+                F.min(_labels_to_reach(Fraction(1, 2))).alias("labels_for_half"),
+                F.min(_labels_to_reach(Fraction(4, 5))).alias("labels_for_80"),
+            )
         )
-    )
 
 
 def _ladder(totals: DataFrame) -> DataFrame:

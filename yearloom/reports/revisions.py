@@ -9,7 +9,7 @@ from yearloom.datasets import is_known
 from yearloom.operators import editions
 from yearloom.operators.deliveries import with_verdict
 from yearloom.operators.editions import EDITION_ORDER, SHEET_YEAR
-from yearloom.sources.storage import materialize
+from yearloom.sources.storage import materialize, scratch_folder
 
 
 def unloaded_revisions(files: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def lagging_sheets(files: DataFrame) -> DataFrame:
     ``newest_year`` is null for a sheet of which no usable file has ever come.
     """
     is_usable = F.col("verdict") == "ok"
-    sheets = materialize(
+    sheets = (
         with_verdict(files.where(is_known()))
         .groupBy("dataset", "file_path")
         .agg(
@@ -80,6 +80,11 @@ def lagging_sheets(files: DataFrame) -> DataFrame:
             F.count_if(~is_usable).alias("unusable_files"),
         )
     )
+    with scratch_folder(files.sparkSession) as scratch:
+        return materialize(_behind_the_median(materialize(sheets, scratch)))
+
+
+def _behind_the_median(sheets: DataFrame) -> DataFrame:
     dataset = Window.partitionBy("dataset")
     reached = F.sum("count").over(dataset.orderBy(F.desc_nulls_last("newest_year")))
     expected = (
