@@ -7,8 +7,9 @@ import uuid
 
 import pytest
 
-from tests.support import bag, long_rows, write_text
+from tests.support import bag, files_below, long_rows, write_text
 from yearloom import ACCIDENTS, cli
+from yearloom.sources.derived import VersionedTable
 
 SHEET = "Sl. No.,States/UTs,2020,2021\r\n1,North,10,NA\r\n2,South,5.0,7*\r\n3,East,1,2\r\n"
 TOTALS = {"2020": {"rows": 3, "total": 16}, "2021": {"rows": 3, "total": 2}}
@@ -52,8 +53,8 @@ def test_finding_and_repairing_damage(spark, lake, run, sheet):
     damaged = [(2020, "North", 10), (2020, "South", 4)] * 2 + [(2021, "East", 2)]
     lake.table(ACCIDENTS).append(long_rows(spark, damaged))
     run("reconcile", *sheet, status=1)
-    verdicts = [year["verdict"] for year in run("check-health", *sheet[:2], status=1)["years"]]
-    assert verdicts == ["repeated", "partial"]
+    years = run("check-health", *sheet[:2], status=1)["years"]
+    assert [(year["repeated"], year["partial"]) for year in years] == [(True, False), (False, True)]
     assert run("undo-repeats", *sheet[:2]) == {"times_appended": {"2020": 2}}
     assert run("append-missing-labels", *sheet) == {"appended_rows": 3}
     assert run("reload-drifted", *sheet) == {"years": {"2020": "replaced", "2021": "kept"}}
@@ -61,6 +62,51 @@ def test_finding_and_repairing_damage(spark, lake, run, sheet):
     assert [(folder["total"], folder["file_count"]) for folder in folders] == [(16, 1), (2, 1)]
 
 
+def test_checks_and_repairs_read_cells_as_the_load_did(lake, run, tmp_path):
+    path = write_text(tmp_path / "odd.csv", 'Sl. No.,States/UTs,2020\n1,A,"1,012"\n2,B,NA\n')
+    sheet = "--dataset", "state", "--sheet", path, "--mend-cells", "--keep-nulls"
+    run("load", *sheet)
+    written = files_below(lake.root)
+    run("reconcile", *sheet)
+    assert run("reload-drifted", *sheet) == {"years": {"2020": "kept"}}
+    assert files_below(lake.root) == written
+    write_text(path, "Sl. No.,States/UTs,2020\n3,C,7*\n4,D,\n")
+    run("append-missing-labels", *sheet)
+    figures = dict(lake.table(ACCIDENTS).rows().drop("year").collect())
+    assert figures == {"A": 1012, "B": None, "C": 7, "D": None}
+
+
+def test_a_refreshed_summary_equals_a_rebuilt_one_whatever_the_years(spark, lake, run):
+    summaries = []
+    for rows, options in ([(2020, "a", 1)], []), ([(20201, "a", 5)], []), ([], ["--rebuild"]):
+        lake.table(ACCIDENTS).append(long_rows(spark, rows))
+        path = run("refresh-summary", "--dataset", "state", *options)["summary"]
+        summaries.append(bag(VersionedTable(spark, path).read()))
+    assert summaries[1] == summaries[2] == bag([("a", 2020, 20201, 2, 2, 6)])
+
+
+def test_each_dataset_can_have_its_own_folder_and_table(spark, lake, run, tmp_path):
+    write_text(f"{lake.root}/roads/raw/2020/2020.csv", "y,l,c\n2020,North,1\n")
+    write_text(tmp_path / "elsewhere/raw/2021/2021.csv", "y,l,c\n2021,Head on,2\n")
+    name = f"deaths_{uuid.uuid4().hex}"
+    run(
+        "publish-missing",
+        *("--folder", "state=roads", "--folder", f"people-killed={tmp_path}/elsewhere"),
+        *("--table", "state=db/crashes", "--catalog-table", f"people-killed={name}"),
+    )
+    assert bag(spark.read.parquet(lake.path("db", "crashes"))) == bag([("North", 1, 2020)])
+    assert bag(spark.table(name)) == bag([("Head on", 2, 2021)])
+
+
+def test_a_load_is_withdrawn_and_a_table_is_restored(lake, run):
+    write_text(f"{lake.root}/state/raw/2020/2020.csv", "y,l,c\n2020,North,1\n")
+    run("publish", "--dataset", "state", "--year", 2020, "--record")
+    (load,) = run("list-loads", "--dataset", "state")["loads"]
+    assert run("withdraw", "--dataset", "state", "--load", load["number"])["state"] == "withdrawn"
+    assert "no load 7" in run("withdraw", "--dataset", "state", "--load", 7, status=1)["error"]
+    assert run("restore", "--dataset", "state") == {"folders": {"2020": "restored"}}
+
+
 def test_a_backfill_is_published_through_a_connector(spark, run, sheet, tmp_path):
     assert run("backfill-raw", *sheet) == {"unreadable_cells": 1}
     table = "--format", "orc", "--option", f"path={tmp_path}/{{dataset}}"
@@ -86,12 +132,12 @@ def test_a_folder_that_is_held_back_fails_the_command(lake, run):
 
 
 def test_the_raw_zone_is_watched(spark, lake, run):
-    write_text(f"{lake.root}/state/raw/folder_year=2020/a.csv", "y,l,c\n2020,North,1\n")
+    write_text(f"{lake.root}/state/raw/2020/a.csv", "y,l,c\n2020,North,1\n")
     run("watch-raw")
     write_text(f"{lake.root}/state/raw/2021/2021.csv", "y,l,c\n2021,North,2.0\nx\n")
     outcome = run("watch-raw")
     published = spark.read.parquet(f"{outcome['rows']}/state")
-    assert bag(published) == bag([("North", 1, 2020), ("North", 2, 2021)])
+    assert bag(published.drop("batch")) == bag([("North", 1, 2020), ("North", 2, 2021)])
     rejected = spark.read.parquet(f"{outcome['rows']}/quarantine")
     assert bag(rejected.select("folder_year", "fault")) == bag([(2021, "bad_year")])
 
@@ -136,6 +182,8 @@ def test_an_unusable_sheet_is_reported_in_one_line(run, sheet):
         "publish --dataset deaths --year 2020",
         "publish --dataset state --year 2020 --format orc --replace",
         "publish-missing --catalog-table one_for_both",
+        "publish-missing --folder one_for_both",
+        "publish-missing --format orc --option path=one_for_both",
         "publish-missing --option path=ignored",
     ],
 )

@@ -11,13 +11,24 @@ from yearloom.cli import deliveries, loading, reporting, upkeep
 from yearloom.cli.options import CheckFailed, Run, UsageError
 from yearloom.operators.tally import YearsNotLanded
 from yearloom.session import build_session
-from yearloom.sources.csv_files import BrokenQuoting
+from yearloom.sources.csv_files import BrokenQuoting, reporting_broken_quoting
+from yearloom.sources.ledger import LedgerConflict
 from yearloom.sources.sheets import UnusableSheet
+from yearloom.sources.zones import UnclearZone
 
 log = logging.getLogger(__name__)
 
 COMMANDS = (*loading.COMMANDS, *upkeep.COMMANDS, *deliveries.COMMANDS, *reporting.COMMANDS)
 
+_FAULTS_OF_THE_DATA = (
+    BrokenQuoting,
+    FileNotFoundError,
+    LedgerConflict,
+    UnclearZone,
+    UnusableSheet,
+    YearsNotLanded,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, print its outcome as one line of JSON, and return the exit status."""
@@ -27,13 +38,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("yearloom").setLevel(logging.INFO)
     status = 0
     try:
-        outcome = args.job(Run(build_session(args.local_cores), args))
+        with reporting_broken_quoting():
+            outcome = args.job(Run(build_session(args.local_cores), args))
     except UsageError as error:
         parser.error(str(error))
     except CheckFailed as failure:
         log.error("%s", failure)
         status, outcome = 1, failure.outcome
-    except (UnusableSheet, BrokenQuoting, YearsNotLanded, FileNotFoundError) as error:
+    except _FAULTS_OF_THE_DATA as error:
         log.error("%s", error)
         status, outcome = 1, {"error": str(error)}
     print(json.dumps(outcome, default=str))

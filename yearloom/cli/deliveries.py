@@ -56,7 +56,7 @@ def watch_inbox(run: Run) -> Outcome:
 
 _inbox = option("--inbox", required=True, help="folder of <dataset>/<sheet>/<date>.csv")
 _buckets = option(
-    "--buckets", type=int, default=16, help="folders of the table of editions; fixed once it exists"
+    "--buckets", type=int, default=256, help="parts of the table of editions; fixed once it exists"
 )
 
 COMMANDS = (

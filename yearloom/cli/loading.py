@@ -8,10 +8,12 @@ from yearloom.cli.options import (
     CheckFailed,
     Outcome,
     Run,
+    UsageError,
     dataset_options,
     flag,
     lake_options,
     option,
+    reading_options,
     records,
     sheet_options,
     stream_options,
@@ -19,7 +21,7 @@ from yearloom.cli.options import (
 )
 from yearloom.datasets import DATASETS
 from yearloom.frames import union_all
-from yearloom.functions.cells import count_of, filled_count, mended_count, strict_int
+from yearloom.functions.cells import filled_count, strict_int
 from yearloom.operators.staged import with_mended_years
 from yearloom.operators.tally import Tally
 from yearloom.plans.load import backfill, load_missing_years
@@ -40,8 +42,7 @@ def load(run: Run) -> Outcome:
         run.sheet(),
         run.lake,
         run.table(),
-        read_cell=mended_count if args.mend_cells else count_of,
-        fill=None if args.keep_nulls else 0,
+        **run.reading,
         max_gap_percent=args.max_gap_percent,
         files_per_year=args.files_per_year,
     )
@@ -56,6 +57,8 @@ def backfill_raw(run: Run) -> Outcome:
 def publish(run: Run) -> Outcome:
     """Clean one raw folder, write it as Parquet and hand it to the table."""
     args = run.args
+    if args.replace and args.record:
+        raise UsageError("only an append can be recorded")
     rows = publish_year(
         run.lake,
         run.dataset,
@@ -63,6 +66,7 @@ def publish(run: Run) -> Outcome:
         run.partitioned_table() if args.replace else run.table(),
         read_cell=strict_int if args.strict else filled_count,
         replace=args.replace,
+        record=args.record,
         files_per_year=args.files_per_year,
     )
     return {"published_rows": rows.count()}
@@ -112,8 +116,7 @@ COMMANDS = (
         sheet_options,
         table_options,
         _files,
-        flag("--mend-cells", "read 1,012 and 12* as numbers instead of as gaps"),
-        flag("--keep-nulls", "do not store gaps as 0"),
+        reading_options,
         option("--max-gap-percent", type=float, default=100, help="leave emptier years for later"),
     ),
     (backfill_raw, sheet_options),
@@ -124,6 +127,7 @@ COMMANDS = (
         _files,
         option("--year", required=True, type=int, help="the raw folder to publish"),
         flag("--replace", "replace the year in the table instead of appending"),
+        flag("--record", "keep a record of the load, so that it can be withdrawn"),
         flag("--strict", "read all but plain integers as null"),
     ),
     (publish_missing, lake_options, table_options, _files),

@@ -6,14 +6,15 @@ commands in ``COMMANDS``, every one followed by the groups of options that it ta
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
-from collections.abc import Callable
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.datasets import DATASETS, Dataset, dataset_named
+from yearloom.functions.cells import count_of, mended_count
 from yearloom.sources.lake import Lake
 from yearloom.sources.sheets import Sheet, read_sheet
 from yearloom.sources.warehouse import CatalogTable, ConnectorTable, PartitionedTable, Table
@@ -21,7 +22,7 @@ from yearloom.sources.warehouse import CatalogTable, ConnectorTable, Partitioned
 Outcome = dict[str, Any]
 Options = Callable[[ArgumentParser], object]
 
-_DATASET_NAME = "{dataset}"
+_SHARED_NAME = "each dataset needs its own place: start a value with DATASET=, or use {dataset}"
 
 
 class UsageError(ValueError):
@@ -51,30 +52,24 @@ class Run:
     @property
     def lake(self) -> Lake:
         """The lake that the command works in."""
-        return Lake(self.spark, self.args.lake, bool(self.args.multiline))
+        args = self.args
+        folders, tables = self._one_each(args.folder), self._one_each(vars(args).get("table", []))
+        return Lake(self.spark, args.lake, args.multiline, folders, tables)
+
+    @property
+    def reading(self) -> dict[str, Any]:
+        """How the sheet's cells become figures, as keyword arguments for a job."""
+        read_cell = mended_count if self.args.mend_cells else count_of
+        return {"read_cell": read_cell, "fill": None if self.args.keep_nulls else 0}
 
     def sheet(self) -> Sheet:
         """Open the wide sheet."""
-        return read_sheet(self.spark, self.args.sheet, self.dataset, self.args.multiline)
-
-    def table(self, dataset: Dataset | None = None) -> Table:
-        """The warehouse table of a dataset, by default of the command's own."""
-        args, dataset = self.args, dataset or self.dataset
-
-        def filled_in(text: str) -> str:
-            return text.replace(_DATASET_NAME, dataset.name.replace("-", "_"))
+        args = self.args
+        return read_sheet(self.spark, args.sheet, self.dataset, args.multiline, args.partial_years)
 
-        options = {key: filled_in(value) for key, value in args.option}
-        if args.catalog_table:
-            name = filled_in(args.catalog_table)
-            return CatalogTable(self.spark, dataset, name, args.format or "parquet", options)
-        if args.format:
-            return ConnectorTable(
-                self.spark, dataset, args.format, options, args.staging, args.absent_pattern
-            )
-        if options:
-            raise UsageError("--option needs --format or --catalog-table")
-        return self.lake.table(dataset)
+    def table(self) -> Table:
+        """The warehouse table of the command's dataset."""
+        return self._table(self.dataset, self.args.staging)
 
     def partitioned_table(self) -> PartitionedTable:
         """The command's table, for jobs that replace years."""
@@ -84,12 +79,32 @@ class Run:
         return table
 
     def tables(self) -> list[Table]:
-        """The warehouse tables of all datasets."""
+        """The warehouse tables of all datasets, for jobs that do their own staging."""
+        tables = [self._table(dataset) for dataset in DATASETS]
+        reached = [table.options for table in tables if isinstance(table, ConnectorTable)]
+        if any(reached.count(options) > 1 for options in reached):
+            raise UsageError(_SHARED_NAME)
+        return tables
+
+    def _table(self, dataset: Dataset, staging: str | None = None) -> Table:
         args = self.args
-        places = [args.catalog_table or "", *(value for _, value in args.option)]
-        if (args.catalog_table or args.format) and not any(_DATASET_NAME in at for at in places):
-            raise UsageError(f"each dataset needs its own table: put {_DATASET_NAME} into the name")
-        return [self.table(dataset) for dataset in DATASETS]
+        options = dict(map(_pair, _meant_for(dataset, args.option)))
+        if name := self._one_each(args.catalog_table).get(dataset.name):
+            return CatalogTable(self.spark, dataset, name, args.format or "parquet", options)
+        if args.format:
+            absent = args.absent_pattern
+            return ConnectorTable(self.spark, dataset, args.format, options, staging, absent)
+        if options:
+            raise UsageError("--option needs --format or --catalog-table")
+        return self.lake.table(dataset)
+
+    def _one_each(self, values: Sequence[str]) -> dict[str, str]:
+        """The last of an option's values for each of the command's datasets that has one."""
+        datasets = [self.dataset] if "dataset" in self.args else DATASETS
+        chosen = {each.name: value for each in datasets for value in _meant_for(each, values)}
+        if len(set(chosen.values())) < len(chosen):
+            raise UsageError(_SHARED_NAME)
+        return chosen
 
 
 def records(report: DataFrame) -> list[dict[str, Any]]:
@@ -110,12 +125,8 @@ def flag(name: str, meaning: str) -> Options:
 def lake_options(parser: ArgumentParser) -> None:
     """Where the zones are."""
     parser.add_argument("--lake", required=True, help="root of the zones: a path or URI")
-    parser.add_argument(
-        "--multiline",
-        action=BooleanOptionalAction,
-        help="whether quoted CSV fields hold line ends; by default a sheet is searched for them, "
-        "and other tools' raw files are taken to have none",
-    )
+    _by_dataset(parser, "--folder", "PATH", "folder of the zones; by default the dataset's name")
+    flag("--multiline", "let quoted CSV fields hold line ends")(parser)
 
 
 def dataset_options(parser: ArgumentParser) -> None:
@@ -128,17 +139,26 @@ def sheet_options(parser: ArgumentParser) -> None:
     """The lake, one dataset and its wide sheet."""
     dataset_options(parser)
     parser.add_argument("--sheet", required=True, help="wide CSV file, or folder of such files")
+    flag("--partial-years", "accept years that only some of the sheet's files have")(parser)
+
+
+def reading_options(parser: ArgumentParser) -> None:
+    """How cells become figures. Checks and repairs need the same choice as the load."""
+    flag("--mend-cells", "read 1,012 and 12* as numbers instead of as gaps")(parser)
+    flag("--keep-nulls", "let gaps be null instead of 0")(parser)
 
 
 def table_options(parser: ArgumentParser) -> None:
     """Where the warehouse tables are."""
     group = parser.add_argument_group(
         "warehouse table",
-        f"By default a folder in the lake. {_DATASET_NAME} is the dataset's name, with _ for -.",
+        "By default a folder in the lake. A value that starts with DATASET= holds for that dataset "
+        "alone. {dataset} is the dataset's name, with _ for -.",
     )
-    group.add_argument("--catalog-table", help="name of a table in the session's catalog")
+    _by_dataset(group, "--table", "PATH", "folder of a Parquet table")
+    _by_dataset(group, "--catalog-table", "NAME", "a table in the session's catalog")
     group.add_argument("--format", help="a Spark connector, or the format of a new catalog table")
-    group.add_argument("--option", action="append", default=[], type=_pair, metavar="KEY=VALUE")
+    _by_dataset(group, "--option", "KEY=VALUE", "an option of the connector or format")
     group.add_argument("--staging", help="URI under which rows wait for the connector or audit")
     group.add_argument(
         "--absent-pattern",
@@ -152,8 +172,23 @@ def stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help='keep running, such as "1 minute"; else catch up and stop')
 
 
+def _by_dataset(parser: Any, name: str, value: str, meaning: str) -> None:
+    shown = f"[DATASET=]{value}"
+    parser.add_argument(name, action="append", default=[], metavar=shown, help=meaning)
+
+
+def _meant_for(dataset: Dataset, values: Sequence[str]) -> Iterator[str]:
+    """Those values of an option that name this dataset or none."""
+    for value in values:
+        named, equals, rest = value.partition("=")
+        if not equals or named not in (known.name for known in DATASETS):
+            yield dataset.filled_in(value)
+        elif named == dataset.name:
+            yield rest
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
-        raise ArgumentTypeError("an option is written as KEY=VALUE")
+        raise UsageError("an option is written as KEY=VALUE")
     return key, value

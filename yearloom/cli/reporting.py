@@ -37,7 +37,7 @@ def export_sheet(run: Run) -> Outcome:
 def refresh_summary(run: Run) -> Outcome:
     """Merge the table's new years into the summary per label, first building it if need be."""
     table = run.table()
-    totals = VersionedTable(run.spark, run.lake.path(run.dataset.name, "summary"))
+    totals = VersionedTable(run.spark, run.lake.path_of(run.dataset, "summary"))
     if run.args.rebuild or not totals.versions():
         summary.build_summary(table.rows(), totals)
     merged = summary.refresh_summary(totals, table.years(), table.rows)

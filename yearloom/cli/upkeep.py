@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from yearloom.cli.options import (
     CheckFailed,
     Outcome,
     Run,
     dataset_options,
     option,
+    reading_options,
     records,
     sheet_options,
     table_options,
 )
-from yearloom.plans import repair
-from yearloom.quality.health import year_health
+from yearloom.plans import recovery, repair
+from yearloom.quality.health import FAULTS, year_health
 from yearloom.quality.reconcile import compare_years
+from yearloom.sources.storage import scratch_folder
+from yearloom.sources.warehouse import FolderTable
 
 
 def reconcile(run: Run) -> Outcome:
     """Compare the sheet's years with the table's; fail if one is missing or differs."""
     sheet = run.sheet()
-    years = records(compare_years(sheet, run.table().rows(sheet.years)).orderBy("year"))
+    compared = compare_years(sheet, run.table().rows(sheet.years), **run.reading)
+    years = records(compared.orderBy("year"))
     if any(year["status"] != "match" for year in years):
         raise CheckFailed("the table does not agree with the sheet", {"years": years})
     return {"years": years}
@@ -29,19 +35,21 @@ def reconcile(run: Run) -> Outcome:
 def check_health(run: Run) -> Outcome:
     """Look for doubled, partial and zeroed years in the table alone; fail if there is one."""
     years = records(year_health(run.table().rows()).orderBy("year"))
-    if any(year["verdict"] != "sound" for year in years):
+    if any(year[fault] for year in years for fault in FAULTS):
         raise CheckFailed("some years are unlike the others", {"years": years})
     return {"years": years}
 
 
 def reload_drifted(run: Run) -> Outcome:
     """Rewrite the years whose rows differ from the sheet's."""
-    return {"years": repair.reload_drifted(run.sheet(), run.partitioned_table())}
+    return {"years": repair.reload_drifted(run.sheet(), run.partitioned_table(), **run.reading)}
 
 
 def append_missing_labels(run: Run) -> Outcome:
     """Complete half-loaded years with the labels that they lack."""
-    return {"appended_rows": repair.append_missing_pairs(run.sheet(), run.table()).count()}
+    with scratch_folder(run.spark) as scratch:
+        rows = repair.append_missing_pairs(run.sheet(), run.table(), **run.reading, scratch=scratch)
+        return {"appended_rows": rows.count()}
 
 
 def undo_repeats(run: Run) -> Outcome:
@@ -49,22 +57,52 @@ def undo_repeats(run: Run) -> Outcome:
     return {"times_appended": repair.undo_repeats(run.partitioned_table())}
 
 
+def restore(run: Run) -> Outcome:
+    """Fill the years that the table lacks from the Parquet zone; fail if a folder gives no row."""
+    folders = recovery.restore_table(run.lake, run.table())
+    if recovery.NOTHING_RESTORED in folders.values():
+        raise CheckFailed("some folders hold no row of their year", {"folders": folders})
+    return {"folders": folders}
+
+
+def list_loads(run: Run) -> Outcome:
+    """List the loads that were published with --record."""
+    return {"loads": [asdict(load) for load in run.lake.ledger(run.dataset).loads()]}
+
+
+def withdraw(run: Run) -> Outcome:
+    """Take the rows of one recorded load back out of the table."""
+    ledger = run.lake.ledger(run.dataset)
+    return asdict(recovery.withdraw_load(ledger, run.args.load, run.partitioned_table()))
+
+
 def compact(run: Run) -> Outcome:
-    """Rewrite each year of the lake's table as a fixed number of even files."""
-    table = run.lake.table(run.dataset)
+    """Rewrite each year of a folder table as a fixed number of even files."""
+    table = run.table()
+    if not isinstance(table, FolderTable):
+        raise UsageError("only a table that is a Parquet folder can be compacted")
     folders = repair.compact(table.rows(), table, run.args.files_per_year)
     return {"folders": records(folders.orderBy("year"))}
 
 
 COMMANDS = (
-    (reconcile, sheet_options, table_options),
+    (reconcile, sheet_options, reading_options, table_options),
     (check_health, dataset_options, table_options),
-    (reload_drifted, sheet_options, table_options),
-    (append_missing_labels, sheet_options, table_options),
+    (reload_drifted, sheet_options, reading_options, table_options),
+    (append_missing_labels, sheet_options, reading_options, table_options),
     (undo_repeats, dataset_options, table_options),
+    (restore, dataset_options, table_options),
+    (list_loads, dataset_options),
+    (
+        withdraw,
+        dataset_options,
+        table_options,
+        option("--load", required=True, type=int, help="its number, as list-loads shows it"),
+    ),
     (
         compact,
         dataset_options,
+        table_options,
         option("--files-per-year", type=int, default=4, help="default: %(default)s"),
     ),
 )
