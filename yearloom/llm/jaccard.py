@@ -1,14 +1,12 @@
 """The n-gram Jaccard self-join: MinHash bands find candidates, and their full sets decide.
 
 1. Documents with the same set of n-grams become one node, so exact copies cost no comparison.
-2. Nodes that share a band, directly or through others, form a neighbourhood.
-3. A neighbourhood is cut into blocks of bounded size. Most are a single block.
-4. A *tile* compares a block with itself, or with another block that it shares a band with. It
-   returns each node's number of links and a spanning forest, never the pairs themselves.
-5. The connected components of these forests are the classes.
+2. Nodes are shuffled on their band hashes. Only those that share one have their text read again.
+3. Crowded buckets are thinned out without losing a link; see :mod:`yearloom.llm.buckets`.
+4. Candidates are verified in tiles of bounded size; see :mod:`yearloom.llm.tiles`.
+5. The connected components of the links are the classes.
 
-Every pair belongs to one tile, so links are counted exactly once, and no bucket is capped. A huge
-group of near copies spreads over many tiles; its comparisons are matrix products.
+No bucket is capped, and the pairs within a group are counted but never listed.
 
 Words are runs of characters other than ASCII white space, with A to Z lower-cased. A text shorter
 than an n-gram is one n-gram, so it matches only the same words; empty and blank texts are copies of
@@ -20,44 +18,23 @@ class has a null id only if all its members have. An empty table gives an empty
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.frames import has_rows
 from yearloom.llm import tables
-from yearloom.llm.minhash import Banding, GramSets
+from yearloom.llm.buckets import shared_buckets, thinned_out
+from yearloom.llm.minhash import GramSets, Similarity
+from yearloom.llm.tiles import verified_links
 from yearloom.llm.words import lists_of, text_chunks
 from yearloom.operators.components import connected_components
 from yearloom.operators.skew import salted_lookup, with_group_totals
-from yearloom.session import shuffle_partitions
 from yearloom.sources.storage import materialize, scratch_folder
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked, and how hard links are looked for.
-
-    A pair right at ``threshold`` shares a band with chance ``recall``, and a more similar one with
-    a higher chance. A block holds about ``block_nodes`` short texts or ``block_grams`` n-grams.
-    """
-
-    gram_words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.99999
-    max_hashes: int = 160
-    seed: int = 0
-    block_nodes: int = 1024
-    block_grams: int = 1 << 20
-
-    @property
-    def banding(self) -> Banding:
-        """The numbers of bands and rows that reach the recall."""
-        return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
-
-
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document: ``doc_id, class_id, n_links, representative, text_hash``.
 
@@ -69,9 +46,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     with scratch_folder(docs.sparkSession) as scratch:
         signed = materialize(_signed(docs, similarity), scratch)
         nodes = materialize(_nodes(signed), scratch)
-        buckets = materialize(_shared_buckets(nodes), scratch)
-        seats = materialize(_seats(nodes, buckets, similarity, scratch), scratch)
-        links = materialize(_compared(docs, seats, similarity), scratch)
+        buckets = shared_buckets(nodes.select(F.explode("bands").alias("bucket"), "node"), scratch)
+        sets = materialize(_candidate_sets(docs, nodes, buckets, similarity, scratch), scratch)
+        buckets = thinned_out(buckets, sets, similarity, scratch)
+        links = materialize(verified_links(sets, buckets, similarity, scratch), scratch)
         classes = materialize(_classes(nodes, links, scratch), scratch)
 
         rows = salted_lookup(signed.drop("bands"), classes, ["digest"], ["member"])
@@ -88,10 +66,16 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The representative of each class, with all its columns."""
-    chosen = jaccard_join(docs, similarity).where("representative")
-    keys = chosen.select(tables.document_key(F.col("text_hash")))
-    rows = docs.select(tables.document_key(), tables.whole_row()).dropDuplicates(["key"])
-    return rows.join(keys, "key").select("row.*")
+    verdicts = jaccard_join(docs, similarity)
+    keyed = verdicts.select(tables.document_key(F.col("text_hash")), "representative")
+    surplus = keyed.where(~F.col("representative")).select("key")
+    kept = tables.without_documents(docs, surplus)
+    # Rows that agree in id and text cannot be told apart, so all of them went and one comes back.
+    repeated = keyed.where("representative").join(surplus, "key", "left_semi")
+    if not has_rows(repeated):
+        return kept
+    rows = docs.select(tables.document_key(), tables.whole_row()).join(repeated, "key", "left_semi")
+    return kept.union(rows.dropDuplicates(["key"]).select("row.*"))
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -134,91 +118,25 @@ def _nodes(signed: DataFrame) -> DataFrame:
     ).withColumn("node", F.monotonically_increasing_id())
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket, node, lowest``: the members of each band hash that several nodes have."""
-    members = nodes.select(F.explode("bands").alias("bucket"), "node")
-    totals = {"lowest": (F.min, F.col("node")), "highest": (F.max, F.col("node"))}
-    several = F.col("lowest") < F.col("highest")
-    return with_group_totals(members, ["bucket"], "node", totals, several).drop("highest")
-
-
-def _seats(nodes: DataFrame, buckets: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
-    """One row for each node and tile that it takes part in. A tile is ``hood, low, high``."""
-    stars = buckets.where(F.col("node") != F.col("lowest")).select("node", "lowest").distinct()
-    below = connected_components(stars, scratch=scratch).toDF("node", "hood")
-    hoods = below.union(below.select("hood", "hood").distinct())
-    members = materialize(hoods.join(nodes.drop("bands"), "node"), scratch)
-
-    load = F.greatest(F.lit(1 / similarity.block_nodes), F.col("size") / similarity.block_grams)
-    # Whole numbers add up to the same total in any order, so a retried task cuts the same blocks.
-    loaded = with_group_totals(members, ["hood"], "node", {"load": (F.sum, F.floor(load * 1e6))})
-    block = F.pmod(F.xxhash64("digest"), F.greatest(F.ceil(F.col("load") / 1e6), F.lit(1)))
-    blocked = materialize(loaded.withColumn("block", block), scratch)
-
-    split = buckets.join(blocked.where(F.col("load") > 1e6).select("node", "block"), "node")
-    reached = split.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
-    visits = (
-        salted_lookup(split, reached, ["bucket"], ["node"])
-        .groupBy("node")
-        .agg(F.flatten(F.collect_list("blocks")).alias("blocks"))
-    )
-    partners = F.array_union(F.array("block"), F.coalesce("blocks", F.array()))
-    seated = blocked.join(visits, "node", "left").withColumn("partner", F.explode(partners))
-    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    return seated.withColumns(tile).drop("blocks", "partner", "load", "size")
-
-
-def _gram_sets(docs: DataFrame, seats: DataFrame, gram_words: int) -> DataFrame:
-    """``digest, grams`` of the seated nodes. Other texts are dropped before any shuffle."""
-    wanted = tables.bloom_filter(seats.select("first.text_hash"))
+def _candidate_sets(
+    docs: DataFrame, nodes: DataFrame, buckets: DataFrame, similarity: Similarity, scratch: str
+) -> DataFrame:
+    """The nodes of all buckets with their ``grams``. Other texts are dropped before any shuffle."""
+    crowds = buckets.groupBy("node").agg(F.max("crowd").alias("crowd"))
+    candidates = materialize(nodes.drop("bands").join(crowds, "node"), scratch)
+    wanted = tables.bloom_filter(candidates.select(F.xxhash64("first.doc_id", "first.text_hash")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        needed = (batch.take(wanted(batch["text_hash"].to_numpy())) for batch in batches)
+        needed = (batch.take(wanted(batch["key"].to_numpy())) for batch in batches)
         for chunk in text_chunks(needed):
-            sets = GramSets.of(chunk["text"], gram_words)
+            sets = GramSets.of(chunk["text"], similarity.gram_words)
             grams = lists_of(sets.sizes, sets.grams.view(np.int64))
             yield pa.record_batch({"digest": sets.digests(), "grams": grams})
 
-    return docs.mapInArrow(cut, "digest binary, grams array<bigint>").dropDuplicates(["digest"])
-
-
-def _compared(docs: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, root, links`` for each node and tile in which it has a link."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("block").combine_chunks()
-        grams, count = tile["grams"].chunk(0), len(tile)
-        node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-        sets = GramSets(grams.flatten().to_numpy(), grams.value_lengths().to_numpy())
-        left = slice(0, np.searchsorted(block, tile["low"][0].as_py(), side="right"))
-        right = slice(np.searchsorted(block, tile["high"][0].as_py()), count)
-
-        shared = sets.intersections(left, right)
-        linked = np.zeros((count, count), bool)
-        united = sets.sizes[left, None] - shared + sets.sizes[None, right]
-        linked[left, right] = shared / united >= similarity.threshold
-        linked |= linked.T
-        np.fill_diagonal(linked, False)
-        links = linked @ copies
-        found = pa.table({"node": node, "root": node[_local_roots(linked)], "links": links})
-        return found.filter(links > 0)
-
-    filled = seats.drop("first").join(_gram_sets(docs, seats, similarity.gram_words), "digest")
-    tile = "hood", "low", "high"
-    # A tile's work is not in proportion to its bytes, so Spark must not merge partitions by them.
-    tiles = filled.drop("digest").repartition(shuffle_partitions(docs.sparkSession), *tile)
-    return tiles.groupBy(*tile).applyInArrow(compare, "node bigint, root bigint, links bigint")
-
-
-def _local_roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row of its component."""
-    roots = np.full(len(linked), -1)
-    for start in range(len(linked)):
-        frontier = [start] if roots[start] < 0 else []
-        while len(frontier):
-            roots[frontier] = start
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots
+    texts = docs.select(F.xxhash64("doc_id", "text_hash").alias("key"), "text")
+    sets = texts.mapInArrow(cut, "digest binary, grams array<bigint>").dropDuplicates(["digest"])
+    draw = F.xxhash64("digest").alias("draw")
+    return candidates.join(sets, "digest").select("node", draw, "copies", "size", "crowd", "grams")
 
 
 def _classes(nodes: DataFrame, links: DataFrame, scratch: str) -> DataFrame:

@@ -37,6 +37,31 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """When two documents are linked, and how hard links are looked for.
+
+    A pair right at ``threshold`` shares a band with chance ``recall``, and a more similar one with
+    a higher chance. The last three fields only size the work. A bucket is crowded if it has more
+    than ``crowd_nodes`` members, and a block holds about ``block_nodes`` short texts or
+    ``block_grams`` n-grams.
+    """
+
+    gram_words: int = 5
+    threshold: float = 0.8
+    recall: float = 0.99999
+    max_hashes: int = 160
+    seed: int = 0
+    crowd_nodes: int = 32
+    block_nodes: int = 256
+    block_grams: int = 1 << 20
+
+    @property
+    def banding(self) -> Banding:
+        """The numbers of bands and rows that reach the recall."""
+        return Banding.for_recall(self.threshold, self.recall, self.max_hashes)
+
+
 @dataclass(frozen=True)
 class GramSets:
     """Non-empty sets of 64-bit n-gram hashes, laid end to end."""
@@ -62,6 +87,20 @@ class GramSets:
         fresh[bounds[:-1]] = True
         return cls(grams[fresh], np.add.reduceat(fresh, bounds[:-1], dtype=np.int64))
 
+    @classmethod
+    def from_lists(cls, lists: pa.ChunkedArray) -> GramSets:
+        """The sets in a column of arrays."""
+        lists = lists.combine_chunks()
+        return cls(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+
+    def prefixes(self, frequencies: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """The set and index of the rarest n-grams, of which two similar sets must share one."""
+        owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        by_rarity = np.lexsort((self.grams, frequencies, owners))
+        lengths = self.sizes - np.ceil(threshold * self.sizes - 1e-6).astype(int).clip(1) + 1
+        chosen = by_rarity[ranges(bounds_of(self.sizes)[:-1], lengths)]
+        return owners[chosen], chosen
+
     def digests(self) -> pa.Array:
         """Sixteen bytes for each set that are equal for equal sets only."""
         starts = bounds_of(self.sizes)[:-1]
