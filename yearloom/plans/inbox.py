@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from yearloom.operators import editions
 from yearloom.operators.deliveries import file_cells, unusable_files, usable_files
