@@ -65,7 +65,7 @@ def test_the_preview_neither_sorts_the_sheet_nor_reads_all_its_cells(tables):
         (audits.filled_zero_audit, 2, 1),
         (audits.reconcile_years, 4, 2),
         (reports.yearly_overview, 4, 1),
-        (reports.accident_subtotals, 1, 1),
+        (reports.accident_subtotals, 1, 2),
         (reports.state_year_over_year, 1, 2),
     ],
 )

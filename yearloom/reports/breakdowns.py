@@ -18,11 +18,13 @@ def subtotals(rows: DataFrame, label_name: str = "label") -> DataFrame:
     """Rows and totals by year and label, by year, by label and overall, told apart by ``grain``."""
     grains = F.lit([f"year_{label_name}", "year", label_name, "all"])
     # A row that counts for nothing gives an empty table its overall line.
-    blank = small_frame(rows.sparkSession, [(None,)], "counted boolean")
-    cube = union_all([rows.withColumn("counted", F.lit(True)), blank]).cube("year", "label")
+    blank = small_frame(rows.sparkSession, [(0,)], "counted bigint")
+    # A cube makes four rows of each, so it gets the sums of the finest grain.
+    measures = F.count("*").alias("counted"), F.sum("figure").alias("figure")
+    cube = union_all([rows.groupBy("year", "label").agg(*measures), blank]).cube("year", "label")
     totals = cube.agg(
         F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-        F.count("counted").alias("row_count"),
+        F.sum("counted").alias("row_count"),
         F.zeroifnull(F.sum("figure")).alias("total"),
     )
     shown = totals.select("grain", "year", "label", "row_count", "total")
