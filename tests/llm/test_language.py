@@ -17,9 +17,8 @@ LETTERS = {"north": "aeinorstl", "south": "aeinorskm", "east": "абвгдежз
 @pytest.fixture(scope="module")
 def model(spark):
     counts = {"north": 900, "south": 60, "east": 10}
-    rows = [
-        (None, prose(seed, 60, LETTERS[lang]), lang) for lang in counts for seed in range(counts[lang])
-    ]
+    seeds = [(seed, lang) for lang, count in counts.items() for seed in range(count)]
+    rows = [(None, prose(seed, 60, LETTERS[lang]), lang) for seed, lang in seeds]
     rows += [(0, prose(0), None), (1, None, "north"), (2, "123", "digits"), *rows[-1:] * 500]
     return fit_language_model(documents_of(spark, rows), Training(sample_rows=200))
 

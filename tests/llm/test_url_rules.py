@@ -35,7 +35,7 @@ def plain_verdict(url, rules):
 def test_hand_worked_verdicts(spark):
     deep = "a." * 5000 + "net", "/es" * 5000
     expected = {
-        "http://WWW.Example.com/en/1?x=/": ("www.example.com", "/en/1", "www.example.com/en/", ALLOW),
+        "http://WWW.Example.com/en/?x=/": ("www.example.com", "/en/", "www.example.com/en/", ALLOW),
         "https://a.example.com/en/#top": ("a.example.com", "/en/", "example.com/en/", BLOCK),
         "https://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
@@ -69,7 +69,8 @@ def test_colliding_prefixes_and_tied_rules_give_the_plain_verdicts(spark, broadc
 
 
 def test_no_rules_and_no_pages(spark):
-    assert bag(judged(spark, [(1, "http://a/")], [])) == bag([(1, "http://a/", "a", "/", None, ALLOW)])
+    (verdict,) = judged(spark, [(1, "http://a/")], []).collect()
+    assert tuple(verdict) == (1, "http://a/", "a", "/", None, ALLOW)
     assert judged(spark, [], URL_RULES).collect() == []
 
 

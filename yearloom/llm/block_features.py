@@ -18,6 +18,11 @@ _CHROME_WORDS = re.compile(
     r"|log ?in|advertisement|sponsored|share|comments?|reply|says|wrote|related|read more)\b"
 )
 _SHORT_TEXT_CHARS = 200
+
+# The core of a page is the container with most prose, of those that call themselves content if any
+# does. Prose that follows the headline directly counts so many times.
+_HEADLINE_WEIGHT = 8
+
 _TABLE_TAGS = {"table", "thead", "tbody", "tfoot", "tr", "th", "td"}
 
 
@@ -26,67 +31,87 @@ class Ancestry(NamedTuple):
 
     ``trail`` has the cues from the page's root inwards, without repeats. ``container`` is the
     nearest element that groups blocks, as opposed to a paragraph, a list or a table of data.
+    ``tag`` is the element's own, or ``div`` if it only serves the layout.
     """
 
     trail: str
     tags: frozenset[str]
     container: Element
+    tag: str
 
 
 def ancestries(elements: list[Element], blocks: list[Block]) -> dict[Element, Ancestry]:
     """The surroundings of every element.
 
-    An element that holds the headline and most of the text wraps the page, whatever it is called.
+    An element that holds the headline and most of the text wraps the page, whatever it is called. A
+    table with several blocks in a cell is a layout. Articles in a row that open with a link are
+    teasers, and like boxes of one block each are paragraphs.
     """
-    chars, parts = Counter(), Counter()
+    chars, parts, opens_with_link = Counter(), Counter(), {}
     titled = {element for element in elements if element.tag in ("h1", "main")}
-    for block in blocks:
-        chars[block.element] += len(block.text)
-        parts[block.element] += 1
+    for text, element, linked, _ in blocks:
+        chars[element] += len(text)
+        parts[element] += 1
+        while element and element not in opens_with_link:
+            opens_with_link[element], element = 2 * linked > len(text), element.parent
+    framing = set()
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
         parts[element.parent] += parts[element]
         if element in titled:
             titled.add(element.parent)
+        if parts[element] > 1 if element.tag == "td" else element in framing:
+            framing.add(element.parent)
+    alike = Counter((element.look, parts[element] > 1) for element in elements)
 
     root = elements[0]
-    found = {root: Ancestry("", frozenset(), root)}
+    found = {root: Ancestry("", frozenset(), root, root.tag)}
     for element in elements[1:]:
-        trail, tags, container = found[element.parent]
-        tag, cue = element.tag, element.cue
+        trail, tags, container, outer = found[element.parent]
+        tag, cue, in_a_row = element.tag, element.cue, alike[element.look, parts[element] > 1] > 1
+        if tag in _TABLE_TAGS and (element in framing if tag == "table" else outer == "div"):
+            tag = "div"
+        if cue == CONTENT and in_a_row and element not in titled and opens_with_link.get(element):
+            tag, cue = "div", ""
         if element in titled and 2 * chars[element] > chars[root] and tag not in ("header", "nav"):
             cue = CONTENT if cue == CONTENT or tag in ("article", "main") else ""
         else:
             tags = tags | {f"within {tag}"}
         if not trail.endswith(cue):
             trail = (trail + cue)[-4:]
-        layout_cell = tag == "td" and parts[element] > 1
-        if layout_cell or (tag not in TEXT_TAGS and tag not in _TABLE_TAGS):
+        is_paragraph = in_a_row and parts[element] == 1 and not cue and element.parent is not root
+        if not (is_paragraph or tag in TEXT_TAGS or tag in _TABLE_TAGS):
             container = element
-        found[element] = Ancestry(trail, tags, container)
+        found[element] = Ancestry(trail, tags, container, tag)
     return found
 
 
 def chain_of(elements: list[Element], blocks: list[Block]) -> list[Position]:
     """The features of each block: its ancestors, its text, and its place among the page's prose."""
     around = ancestries(elements, blocks)
-    prose, headline_at = Counter(), None
-    for index, block in enumerate(blocks):
-        trail, _, container = around[block.element]
+    prose, headline_at, headed = Counter(), None, None
+    for index, (text, element, linked, _) in enumerate(blocks):
+        trail, _, container, _ = around[element]
         if NOISE not in trail:
-            prose[container] += max(len(block.text) - block.linked, 0)
-            if block.element.tag == "h1" and not block.linked:
-                headline_at = index
-    # The core is the container with most prose, of those that call themselves content if any does.
-    core = max(prose, key=lambda held: (CONTENT in around[held].trail, prose[held]), default=None)
+            prose[container] += max(len(text) - 2 * linked, 0)
+            if element.tag == "h1" and not linked:
+                headline_at, headed = index, None
+            elif headline_at is not None:
+                headed = headed or container
+
+    def claim(container: Element) -> tuple[bool, int]:
+        weight = _HEADLINE_WEIGHT if container is headed else 1
+        return CONTENT in around[container].trail, weight * prose[container]
+
+    core = max(prose, key=claim, default=None)
     core_trail, most = (around[core].trail, prose[core]) if core else ("none", 0)
     kin = _kinship(elements, core)
     in_core = [index for index, block in enumerate(blocks) if kin[block.element] == "core"] or [-1]
 
-    chain, previous = [], Ancestry("", frozenset(), elements[0])
+    chain, previous = [], around[elements[0]]
     for index, (text, element, linked, marked) in enumerate(blocks):
-        trail, tags, container = ancestry = around[element]
-        kind = "heading" if element.tag in HEADINGS and element.tag != "h1" else element.tag
+        trail, tags, container, tag = ancestry = around[element]
+        kind = "heading" if tag in HEADINGS and tag != "h1" else tag
         links, place = min(4 * linked // len(text), 3), kin[element]
         side = "before" if index < in_core[0] else "after" if index > in_core[-1] else "amid"
         features = [
@@ -96,6 +121,7 @@ def chain_of(elements: list[Element], blocks: list[Block]) -> list[Position]:
             f"trail {trail} core {core_trail}",
             f"innermost {trail[-1:]} {kind}",
             f"{place} {side} in {trail[-1:]}",
+            f"{place} {side} core {core_trail[-1:]} headed {headline_at in in_core[:1]}",
             f"{place} links {links}",
             f"links {links}",
             f"words {min(text.count(' ').bit_length(), 6)}",
@@ -106,7 +132,7 @@ def chain_of(elements: list[Element], blocks: list[Block]) -> list[Position]:
         if NOISE in trail or 2 * marked > len(text):
             features.append("noise" if NOISE in trail else "inline noise")
         if index == headline_at:
-            features.append(f"headline {side}")
+            features += [f"headline {side}", f"headline over {kin[headed]}"]
         if len(text) < _SHORT_TEXT_CHARS and _CHROME_WORDS.search(text.lower()):
             features.append(f"chrome words {place}")
         link = 2 if trail != previous.trail else 0 if container is previous.container else 1
@@ -116,11 +142,13 @@ def chain_of(elements: list[Element], blocks: list[Block]) -> list[Position]:
 
 
 def _kinship(elements: list[Element], core: Element | None) -> dict[Element, str]:
-    """Whether each element is in the core, in the core's article or parent, or elsewhere."""
+    """Whether each element is in the core, its twin, its article or its parent, or elsewhere."""
     article = core
     while article and article.tag != "article":
         article = article.parent
-    named = {core.parent if core else None: "beside", article: "article", core: "core"}
+    twins = [other for other in elements if core and core.attributes and other.look == core.look]
+    named = {core.parent if core else None: "beside", article: "article"}
+    named |= dict.fromkeys(twins, "twin") | {core: "core"}
     kin = {None: "elsewhere"}
     for element in elements:
         inherited = kin[element.parent]

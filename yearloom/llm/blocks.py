@@ -69,6 +69,12 @@ class Element:
     tag: str
     cue: str
     parent: Element | None
+    attributes: str = ""
+
+    @property
+    def look(self) -> tuple:
+        """Equal for siblings that a template made alike."""
+        return self.parent, self.tag, self.attributes
 
 
 class Block(NamedTuple):
@@ -122,7 +128,8 @@ def leaf_blocks(page: str) -> tuple[list[Element], list[Block]]:
                 while tag in _ENDED_BY.get(current.tag, ()):
                     open_tags[current.tag] -= 1
                     current = current.parent
-                elements.append(current := Element(tag, _cue(tag, attributes), current))
+                current = Element(tag, _cue(tag, attributes), current, attributes)
+                elements.append(current)
                 open_tags[tag] += 1
         elif tag == "a":
             in_link = not closing and "href" in attributes.lower()

@@ -24,6 +24,7 @@ from yearloom.llm.block_features import LINKS, ancestries, chain_of
 from yearloom.llm.blocks import CONTENT, HEADER, HEADINGS, leaf_blocks
 from yearloom.llm.crf import ChainModel, fit_chains
 from yearloom.llm.layouts import Layout
+from yearloom.llm.tables import hashed_sample
 from yearloom.llm.words import text_chunks
 
 _PARAGRAPHS_PER_LAYOUT = 12
@@ -67,7 +68,7 @@ def fit_extractor(
     """Fit the field to pages whose ``main_text`` has the wanted blocks of ``html``, one a line.
 
     At most ``sample_pages`` pages of at most ``sample_bytes`` each are collected. A null main text
-    means that the page has none.
+    means that the page has none. ``labelled`` is read twice, so store it first.
     """
     rows = labelled.select("html", F.coalesce("main_text", F.lit("")).alias("main_text"))
     chains, labels = [], []
@@ -102,8 +103,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
 
 def _sample(pages: DataFrame, count: int, most_bytes: int) -> DataFrame:
-    modest = pages.where(F.octet_length("html") <= most_bytes)
-    return modest.orderBy(F.xxhash64(*pages.columns)).limit(count)
+    return hashed_sample(pages.where(F.octet_length("html") <= most_bytes), count)
 
 
 def _declared_content(html: str) -> list[str]:

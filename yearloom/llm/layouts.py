@@ -30,24 +30,39 @@ _PARTS = {
     "wrapper": (None, "row"),
 }
 
+# The tag of a paragraph, and what is put around each one.
+_PARAGRAPH_STYLES = (
+    *[("p", "{}")] * 6,
+    ("div", "{}"),
+    ("p", "<div>{}</div>"),
+    ("p", "<section>{}</section>"),
+)
+
 
 class Layout:
     """One random design. ``paragraphs`` supply the words for everything around the article."""
 
     def __init__(self, paragraphs: Sequence[str], seed: int) -> None:
         self._random, self._paragraphs = random.Random(seed), paragraphs
-        self._style = self._random.choice((_TAGS, _TAGS, _CLASSES, _CLASSES, _BARE))
+        self._style = self._random.choice((_TAGS, _TAGS, _CLASSES, _CLASSES, _BARE, _BARE))
+        self._numbered = self._random.random() < 0.5
 
     def page(self, article: Sequence[str]) -> tuple[str, str]:
         """The HTML of a page around these paragraphs, and its main text. Some pages have none."""
         html, main_text = self._article(article) if self._random.random() < 0.93 else ("", [])
+        # Where the article is marked, what lies outside it often is not.
+        if self._random.random() < 0.3 and html:
+            self._style = _BARE
         column = html + self._some(0.4, self._related, self._advert, self._comments, self._form)
         column = self._maybe("main", self._some(0.2, self._menu, self._advert) + column)
-        sidebar = self._some(0.6, self._sidebar)
-        middle = self._maybe("wrapper", self._random.choice((column + sidebar, sidebar + column)))
+        columns = self._random.sample([column, self._some(0.6, self._sidebar)], 2)
         top = self._some(0.6, self._notice, self._header, self._menu, self._advert)
         bottom = self._some(0.25, self._comments, self._form) + self._some(0.85, self._footer)
-        body = self._maybe("wrapper", top + middle + bottom) + self._some(0.2, self._notice)
+        if self._random.random() < 0.12:
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
+        else:
+            body = self._maybe("wrapper", top + self._maybe("wrapper", "".join(columns)) + bottom)
+        body += self._some(0.2, self._notice)
         return f"<html><body>{body}</body></html>", "\n".join(main_text)
 
     def _article(self, paragraphs: Sequence[str]) -> tuple[str, list[str]]:
@@ -72,17 +87,23 @@ class Layout:
             lambda: f"<table><tr>{several('th', 2)}</tr><tr>{several('td', 3)}</tr></table>",
             lambda: f"<figure>{block('figcaption', self._words(10))}</figure>",
         )
-        tag, sectioned, body = "div" if chance() < 0.12 else "p", chance() < 0.15, ""
+        tag, box = self._random.choice(_PARAGRAPH_STYLES)
+        sections, asides = [], (self._advert, self._related, self._notice, self._sidebar)
         for paragraph in paragraphs:
             section = self._some(0.3, self._random.choice(extras)) + block(tag, paragraph)
-            body += f"<section>{section}</section>" if sectioned else section
-            if self._style != _BARE:
-                body += self._some(0.03, self._advert, self._related, self._notice, self._sidebar)
+            aside = self._some(0.03, *asides) if self._style != _BARE else ""
+            sections.append(box.format(section) + aside)
+        halves = "".join(sections[: len(sections) // 2]), "".join(sections[len(sections) // 2 :])
+        if chance() < 0.15 and self._style != _BARE:
+            body = self._advert().join(f'<div class="text">{half}</div>' for half in halves)
+        else:
+            body = "".join(halves)
         ending = (self._related, self._footer, self._form, self._comments)
         trailer = self._some(0.12, *ending) if self._style != _BARE else ""
         if chance() < 0.12:
             return title + self._part("article", body + trailer), kept
-        return self._part("article", title + self._maybe("body", body, 0.3) + trailer), kept
+        frame = "wrapper" if chance() < 0.15 else "article"
+        return self._part(frame, title + self._maybe("body", body, 0.3) + trailer), kept
 
     def _header(self) -> str:
         name = self._random.choice(('<h1><a href="/">{}</a></h1>', "<h1>{}</h1>", "<div>{}</div>"))
@@ -97,8 +118,12 @@ class Layout:
 
     def _sidebar(self) -> str:
         filling = self._some(0.6, lambda: self._line(40), lambda: self._links(7), self._advert)
-        teaser = self._some(0.2, lambda: self._part("article", self._heading("") + self._line(30)))
-        return self._part("sidebar", self._heading("") + filling + teaser)
+        teasers = self._some(0.2, lambda: self._teaser() + self._teaser())
+        return self._part("sidebar", self._heading("") + filling + teasers)
+
+    def _teaser(self) -> str:
+        heading = f'<h3><a href="#">{escape(self._words(7))}</a></h3>'
+        return f"<article>{heading}{self._line(30)}</article>"
 
     def _advert(self) -> str:
         text = escape(self._random.choice(("", "Advertisement ")) + self._words(25))
@@ -160,4 +185,6 @@ class Layout:
         if self._style == _TAGS and tag:
             return f"<{tag}>{html}</{tag}>"
         box = "section" if self._style == _TAGS and self._random.random() < 0.3 else "div"
-        return f'<{box} class="{name * (self._style != _BARE)}">{html}</{box}>'
+        if self._style == _BARE:
+            name = f"b{list(_PARTS).index(part)}" * self._numbered
+        return f'<{box} class="{name}">{html}</{box}>' if name else f"<{box}>{html}</{box}>"
