@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.llm import decontamination, jaccard, mixing, quality, sharding
 from yearloom.llm.queries import SHARDS, read_table, standard_mix_plan, under_byte_law
-from yearloom.sources.storage import materialize, scratch_folder
+from yearloom.sources.storage import materialize, scratch_folder, shared_folder, temporary_results
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. Only the last stage's files remain."""
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
     with scratch_folder(spark) as scratch:
-        for _, stage in earlier:
-            docs = materialize(stage(spark, docs, sf_dir), scratch)
-        return materialize(last(spark, docs, sf_dir))
+        for name, stage in STAGES:
+            parent = shared_folder(spark) if name == STAGES[-1][0] else scratch
+            with temporary_results(spark):
+                docs = materialize(stage(spark, docs, sf_dir), parent)
+    return docs
