@@ -12,15 +12,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from yearloom.llm.minhash import GramSets, Similarity
+from yearloom.llm.words import lists_of
 from yearloom.session import shuffle_partitions
 from yearloom.sources.storage import materialize
 
 _MEMBERS_PER_SALT = 100_000
 _MOST_SALTED_BUCKETS = 100_000
+_PARCELS = "sender bigint, to bigint, grams array<bigint>, holders array<bigint>"
 
 
 def shared_buckets(members: DataFrame, scratch: str) -> DataFrame:
@@ -47,34 +50,52 @@ def thinned_out(
     crowded = sets.where(is_crowded)
     if not (grams := crowded.agg(F.sum("size")).first()[0]):
         return buckets
-    rarest = _rarest_grams(crowded, math.ceil(grams / similarity.block_grams), similarity.threshold)
+    blocks = max(math.ceil(grams / similarity.block_grams), shuffle_partitions(sets.sparkSession))
+    rarest = materialize(_rarest_grams(crowded, blocks, similarity.threshold), scratch)
     return buckets.where(~is_crowded).union(shared_buckets(rarest, scratch))
 
 
 def _rarest_grams(sets: DataFrame, blocks: int, threshold: float) -> DataFrame:
     """``bucket, node`` for each n-gram in the prefix of a set that another set has as well.
 
-    N-grams are counted in each block of sets first, so even the commonest has one row per block.
+    Each block of sets counts its n-grams, so even the commonest is sent once per block. The counts
+    travel as arrays, are added up in as many parts, and go back to their blocks if they exceed 1.
     """
 
     def count(block: pa.Table) -> pa.Table:
-        grams, holders = np.unique(GramSets.from_lists(block["grams"]).grams, return_counts=True)
-        number = pa.repeat(block["block"][0], len(grams))
-        return pa.table({"block": number, "gram": grams, "holders": holders})
-
-    def choose(block: pa.Table, counted: pa.Table) -> pa.Table:
-        held, counted = GramSets.from_lists(block["grams"]), counted.sort_by("gram")
-        known, holders = (np.append(counted[name].to_numpy(), 1) for name in ("gram", "holders"))
-        at = np.searchsorted(known[:-1], held.grams)
-        holders = np.where(known[at] == held.grams, holders[at], 1)
+        grams, holders = np.unique(_values(block["grams"]), return_counts=True)
+        return _parcels(block["to"][0], grams % blocks, grams, holders)
+
+    def add_up(part: pa.Table) -> pa.Table:
+        sent = GramSets.from_lists(part["grams"])
+        gram_no = np.unique(sent.grams, return_inverse=True)[1]
+        holders = np.bincount(gram_no, _values(part["holders"])).astype(np.int64)[gram_no]
+        senders, shared = np.repeat(part["sender"].to_numpy(), sent.sizes), holders > 1
+        return _parcels(part["to"][0], senders[shared], sent.grams[shared], holders[shared])
+
+    def choose(block: pa.Table, totals: pa.Table) -> pa.Table:
+        held = GramSets.from_lists(block["grams"])
+        known = pc.index_in(held.grams, pa.array(_values(totals["grams"])))
+        holders = pc.take(_values(totals["holders"]), known).fill_null(1).to_numpy()
         owners, chosen = held.prefixes(holders, threshold)
         found = {"bucket": held.grams[chosen], "node": block["node"].take(owners)}
         return pa.table(found).filter(holders[chosen] > 1)
 
-    tasks = shuffle_partitions(sets.sparkSession)
-    block = F.pmod(F.xxhash64("node"), max(blocks, 4 * tasks)).alias("block")
-    blocked = sets.select(block, "node", "grams").repartition(tasks, "block").groupBy("block")
-    counted = blocked.applyInArrow(count, "block bigint, gram bigint, holders bigint")
-    counted = counted.withColumn("holders", F.sum("holders").over(Window.partitionBy("gram")))
-    shared = counted.where(F.col("holders") > 1).groupBy("block")
-    return blocked.cogroup(shared).applyInArrow(choose, "bucket bigint, node bigint")
+    def delivered(rows: DataFrame) -> GroupedData:
+        return rows.repartition(shuffle_partitions(rows.sparkSession), "to").groupBy("to")
+
+    block = F.pmod(F.xxhash64("node"), blocks).alias("to")
+    blocked = delivered(sets.select(block, "node", "grams"))
+    totals = delivered(blocked.applyInArrow(count, _PARCELS)).applyInArrow(add_up, _PARCELS)
+    return blocked.cogroup(delivered(totals)).applyInArrow(choose, "bucket bigint, node bigint")
+
+
+def _parcels(sender: pa.Scalar, to: np.ndarray, grams: np.ndarray, holders: np.ndarray) -> pa.Table:
+    """One row for each destination, with the n-grams and counts that go there."""
+    order, (places, sizes) = np.argsort(to), np.unique(to, return_counts=True)
+    contents = {"grams": lists_of(sizes, grams[order]), "holders": lists_of(sizes, holders[order])}
+    return pa.table({"sender": pa.repeat(sender, len(places)), "to": places, **contents})
+
+
+def _values(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy()

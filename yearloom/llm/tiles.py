@@ -34,6 +34,9 @@ def verified_links(
 
     ``sets`` has ``node, copies, size, grams`` and ``draw``, a random number fixed by the set.
     """
+    # Near copies share many buckets. Merging those with the same lowest node loses no pair.
+    merged = buckets.select("node", F.col("lowest").alias("bucket")).distinct()
+    buckets = materialize(merged, scratch)
     members = materialize(_neighbourhoods(sets, buckets, similarity, scratch), scratch)
     cores = materialize(_cores(members.where("is_large"), sets, similarity.threshold), scratch)
     totals = {
@@ -56,13 +59,12 @@ def _neighbourhoods(
     sets: DataFrame, buckets: DataFrame, similarity: Similarity, scratch: str
 ) -> DataFrame:
     """The nodes of all buckets, each with its ``hood`` and the share of a block that it fills."""
-    stars = buckets.where(F.col("node") != F.col("lowest")).select("node", "lowest").distinct()
-    below = connected_components(stars, scratch=scratch).toDF("node", "hood")
-    hoods = below.union(below.select("hood", "hood").distinct())
     share = F.greatest(F.lit(1 / similarity.block_nodes), F.col("size") / similarity.block_grams)
     loads = sets.select("node", "draw", "copies", F.floor(share * _BLOCK_LOAD).alias("load"))
-    totals = {"hood_load": (F.sum, F.col("load"))}
-    members = with_group_totals(hoods.join(loads, "node"), ["hood"], "node", totals)
+    rooted = loads.join(connected_components(buckets, scratch=scratch), "node", "left")
+    placed = rooted.withColumn("hood", F.coalesce("root", "node")).drop("root")
+    totals = {"hood_load": (F.sum, F.col("load")), "nodes": (F.sum, F.lit(1))}
+    members = with_group_totals(placed, ["hood"], "node", totals, having=F.col("nodes") > 1)
     return members.withColumn("is_large", F.col("hood_load") > _BLOCK_LOAD)
 
 
