@@ -40,6 +40,29 @@ class Ancestry(NamedTuple):
     tag: str
 
 
+class _Contents:
+    """What lies inside each element, at any depth."""
+
+    def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
+        self.chars, self.blocks, self.opens_with_link = Counter(), Counter(), {}
+        self.titled = {element for element in elements if element.tag in ("h1", "main")}
+        self.with_crowded_cell = set()
+        for text, element, linked, _ in blocks:
+            self.chars[element] += len(text)
+            self.blocks[element] += 1
+            while element and element not in self.opens_with_link:
+                self.opens_with_link[element] = 2 * linked > len(text)
+                element = element.parent
+        for element in reversed(elements[1:]):
+            self.chars[element.parent] += self.chars[element]
+            self.blocks[element.parent] += self.blocks[element]
+            if element in self.titled:
+                self.titled.add(element.parent)
+            is_crowded_cell = element.tag == "td" and self.blocks[element] > 1
+            if is_crowded_cell or element in self.with_crowded_cell:
+                self.with_crowded_cell.add(element.parent)
+
+
 def ancestries(elements: list[Element], blocks: list[Block]) -> dict[Element, Ancestry]:
     """The surroundings of every element.
 
@@ -47,40 +70,27 @@ def ancestries(elements: list[Element], blocks: list[Block]) -> dict[Element, An
     table with several blocks in a cell is a layout. Articles in a row that open with a link are
     teasers, and like boxes of one block each are paragraphs.
     """
-    chars, parts, opens_with_link = Counter(), Counter(), {}
-    titled = {element for element in elements if element.tag in ("h1", "main")}
-    for text, element, linked, _ in blocks:
-        chars[element] += len(text)
-        parts[element] += 1
-        while element and element not in opens_with_link:
-            opens_with_link[element], element = 2 * linked > len(text), element.parent
-    framing = set()
-    for element in reversed(elements[1:]):
-        chars[element.parent] += chars[element]
-        parts[element.parent] += parts[element]
-        if element in titled:
-            titled.add(element.parent)
-        if parts[element] > 1 if element.tag == "td" else element in framing:
-            framing.add(element.parent)
-    alike = Counter((element.look, parts[element] > 1) for element in elements)
-
-    root = elements[0]
+    root, inside = elements[0], _Contents(elements, blocks)
+    alike = Counter((element.look, inside.blocks[element] > 1) for element in elements)
     found = {root: Ancestry("", frozenset(), root, root.tag)}
     for element in elements[1:]:
         trail, tags, container, outer = found[element.parent]
-        tag, cue, in_a_row = element.tag, element.cue, alike[element.look, parts[element] > 1] > 1
-        if tag in _TABLE_TAGS and (element in framing if tag == "table" else outer == "div"):
+        tag, cue, titled = element.tag, element.cue, element in inside.titled
+        in_a_row = alike[element.look, inside.blocks[element] > 1] > 1
+        in_layout = element in inside.with_crowded_cell if tag == "table" else outer == "div"
+        if tag in _TABLE_TAGS and in_layout:
             tag = "div"
-        if cue == CONTENT and in_a_row and element not in titled and opens_with_link.get(element):
+        if cue == CONTENT and in_a_row and not titled and inside.opens_with_link.get(element):
             tag, cue = "div", ""
-        if element in titled and 2 * chars[element] > chars[root] and tag not in ("header", "nav"):
+        holds_most = 2 * inside.chars[element] > inside.chars[root]
+        if titled and holds_most and tag not in ("header", "nav"):
             cue = CONTENT if cue == CONTENT or tag in ("article", "main") else ""
         else:
             tags = tags | {f"within {tag}"}
         if not trail.endswith(cue):
             trail = (trail + cue)[-4:]
-        is_paragraph = in_a_row and parts[element] == 1 and not cue and element.parent is not root
-        if not (is_paragraph or tag in TEXT_TAGS or tag in _TABLE_TAGS):
+        is_box = inside.blocks[element] == 1 and not cue and element.parent is not root
+        if not ((is_box and in_a_row) or tag in TEXT_TAGS or tag in _TABLE_TAGS):
             container = element
         found[element] = Ancestry(trail, tags, container, tag)
     return found
