@@ -2,15 +2,20 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. Its
 result is written as Parquet to the cluster's shared folder and read back as the next stage's
-documents, so a lost executor never costs more than a part of one stage.
+documents, so a lost executor never costs more than a part of one stage. To write the shards::
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES TARGET
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.llm import decontamination, jaccard, mixing, quality, sharding
 from yearloom.llm.queries import SHARDS, read_table, standard_mix_plan, under_byte_law
+from yearloom.session import build_session
 from yearloom.sources.storage import materialize, scratch_folder, shared_folder, temporary_results
 
 
@@ -59,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with temporary_results(spark):
                 docs = materialize(stage(spark, docs, sf_dir), parent)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write its shards."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder of documents, labels and benchmark as Parquet")
+    parser.add_argument("target", help="a new folder")
+    args = parser.parse_args(arguments)
+    sharding.write_shards(run(build_session(), args.tables), args.target)
+
+
+if __name__ == "__main__":
+    main()
