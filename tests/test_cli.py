@@ -181,6 +181,8 @@ def test_an_unusable_sheet_is_reported_in_one_line(run, sheet):
         "publish --year 2020",
         "publish --dataset deaths --year 2020",
         "publish --dataset state --year 2020 --format orc --replace",
+        "publish --dataset state --year 2020 --replace --record",
+        "compact --dataset state --format orc",
         "publish-missing --catalog-table one_for_both",
         "publish-missing --folder one_for_both",
         "publish-missing --format orc --option path=one_for_both",

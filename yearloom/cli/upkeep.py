@@ -8,6 +8,7 @@ from yearloom.cli.options import (
     CheckFailed,
     Outcome,
     Run,
+    UsageError,
     dataset_options,
     option,
     reading_options,

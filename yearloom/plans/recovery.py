@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -35,10 +36,10 @@ def restore_table(lake: Lake, table: Table) -> dict[int, str]:
     filed = found.where(in_place)
     origin = {"dataset": F.lit(name), "fault": F.lit("wrong_folder")}
     misfiled = found.where(~in_place).withColumns(origin)
+    # The same files give the same name, so their rows are not quarantined a second time.
+    run = f"restore-{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(sorted(found.inputFiles()))).hex}"
     offered, _ = in_parallel(
-        lake.spark,
-        lambda: tally_years(filed),
-        lambda: lake.quarantine("rows", misfiled, f"restore-{name}"),
+        lake.spark, lambda: tally_years(filed), lambda: lake.quarantine("rows", misfiled, run)
     )
     recheck_pending(lake, table, lambda years: offered)
     if expected := {year: offered[year] for year in table.missing(offered)}:

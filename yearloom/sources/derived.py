@@ -97,6 +97,11 @@ class SheetTable:
     schema: str
     buckets: int
 
+    def __post_init__(self) -> None:
+        for name in storage.names_in(self.spark, self.path):
+            if not name.startswith(("bucket=", "_", ".")):
+                raise ValueError(f"{self.path} should have one folder per bucket, but holds {name}")
+
     def filled_buckets(self) -> set[int]:
         """The buckets that have rows."""
         return {bucket for bucket, slot in enumerate(self._slots()) if slot != _NO_SLOT}

@@ -69,12 +69,13 @@ class Lake:
     def quarantine(self, kind: str, rejects: DataFrame, run: str | None = None) -> DataFrame:
         """Set rejects aside in a folder of this run's own, and return them as stored.
 
-        A ``run`` with a name replaces what it set aside before. Nearly every task of a scan finds
-        a few rejects, so they are rebalanced into files of a useful size.
+        A ``run`` that has a name sets them aside only once. Nearly every task of a scan finds a
+        few rejects, so they are rebalanced into files of a useful size.
         """
         run = run or f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         folder = self.path("quarantine", kind, f"run={run}")
-        rejects.hint("rebalance").write.parquet(folder, mode="overwrite")
+        if not storage.holds_data(self.spark, folder):
+            storage.appending(rejects.hint("rebalance")).parquet(folder)
         return self.spark.read.schema(rejects.schema).parquet(folder)
 
     def quarantined(self, kind: str) -> DataFrame:

@@ -74,7 +74,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether an existing folder holds anything besides hidden files and markers."""
+    """Whether a folder is there and holds anything besides hidden files and markers."""
     system, located = _locate(spark, folder)
     return len(system.globStatus(located.suffix("/[^_.]*")) or ()) > 0
 

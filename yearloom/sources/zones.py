@@ -48,15 +48,16 @@ class Zone(ABC):
     dataset: Dataset
 
     def folders(self) -> dict[int, str]:
-        """The folder of each year. A second spelling of a year is refused, never ignored."""
-        found: dict[int, str] = {}
+        """The folder of each year."""
+        self.check_names()
+        return storage.numbered_folders(self.spark, self.root, "")
+
+    def check_names(self) -> None:
+        """Refuse a folder that spells its year in another way, rather than overlook it."""
         for name in storage.names_in(self.spark, self.root):
-            if match := re.fullmatch(r"(?:\w+=)?(-?[0-9]+)", name):
-                year = int(match[1])
-                if name != str(year):
-                    raise UnclearZone(f"{self.root} holds {name}; its files belong in {year}")
-                found[year] = self.folder(year)
-        return dict(sorted(found.items()))
+            match = re.fullmatch(r"(?:\w+=)?(-?[0-9]+)", name)
+            if match and name != (year := str(int(match[1]))):
+                raise UnclearZone(f"{self.root} holds {name}; its files belong in {year}")
 
     def folder(self, year: int) -> str:
         """Where a year's files belong."""
@@ -168,7 +169,7 @@ class RawZone(Zone):
 
     def stream(self) -> DataFrame:
         """The lines of :meth:`read`, as their files land."""
-        self.folders()
+        self.check_names()
         lines = self._scan(storage.file_stream(self.spark), storage.join(self.root, "[-0-9]*"))
         return lines.dropna(subset="folder_year")
 
@@ -225,7 +226,8 @@ class CuratedZone(Zone):
         """Make the rows, whatever their years and even if there are none, one folder's content."""
         named = self.dataset.to_table(rows).withColumn("folder_year", F.lit(year))
         arranged = in_files_per_year(named, "folder_year", files).drop("folder_year")
-        self._writer(arranged).save(self.folders().get(year, self.folder(year)), mode="overwrite")
+        self.check_names()
+        self._writer(arranged).save(self.folder(year), mode="overwrite")
 
     def read(self, years: Iterable[int]) -> DataFrame:
         """The ``year, label, figure`` rows in those of the given folders that exist."""

@@ -123,7 +123,7 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What a stream has written to ``path`` so far, which may be nothing."""
     nothing = small_frame(spark, [], schema)
-    if not storage.exists(spark, path) or not storage.holds_data(spark, path):
+    if not storage.holds_data(spark, path):
         return nothing
     return spark.read.schema(schema).parquet(path).select(nothing.columns)
 
