@@ -5,6 +5,10 @@ result is written as Parquet to the cluster's shared folder and read back as the
 documents, so a lost executor never costs more than a part of one stage. To write the shards::
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES TARGET
+
+Every stage accepts nulls in any column, texts of any length and an empty table. Null and empty
+texts go in the first stage, and of repeated rows one is left after the second. Extra columns pass
+through whatever they are called, except that the last stage replaces those named like its own.
 """
 
 from __future__ import annotations
