@@ -12,7 +12,8 @@ Words are runs of characters other than ASCII white space, with A to Z lower-cas
 than an n-gram is one n-gram, so it matches only the same words; empty and blank texts are copies of
 each other. A null text is linked to nothing. Texts of any length are compared whole, by 64-bit
 hashes of their n-grams. Repeated rows are copies, and each gets a result. Null ids are allowed; a
-class has a null id only if all its members have. An empty table gives an empty result.
+class has a null id only if all its members have. An empty table gives an empty result. Other columns
+have no part in the comparison, and a pair exactly at the threshold is linked.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ fill the gaps that large groups leave. A group above a shard's share ends up alo
 
 A document's size is its UTF-8 bytes plus 1, however long it is. Null and empty texts have size 1
 and form one group. Repeated rows, and rows with null or equal ids, each get a slot. An empty table
-gives an empty result; with fewer groups than shards the last shards stay empty.
+gives an empty result; with fewer groups than shards the last shards stay empty. Groups of equal size
+are ordered by their digest, so reruns agree.
 """
 
 from __future__ import annotations
