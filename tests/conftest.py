@@ -20,9 +20,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.master": "local[8,2]",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
-        # Let the sessions of different tests share the code that Spark has generated.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving shows whether local timestamps are taken as written.

@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream gets a session of its own, which would otherwise compile all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 _JOBS_AT_ONCE = 16
