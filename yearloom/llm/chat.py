@@ -157,7 +157,7 @@ def format_chats(
     rows = turns.select(F.col("conv_id").cast("bigint"), part, "turn", role, text)
     rows = rows.toDF("conv_id", "part", "turn", "role", "text")
     ordered = rows.repartition("conv_id", "part").sortWithinPartitions(*rows.columns)
-    safe = ordered.select(
+    safe = tables.in_small_batches(ordered).select(
         "conv_id",
         "part",
         F.col("role").isin(*style.learned_roles).alias("learned"),

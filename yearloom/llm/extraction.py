@@ -24,7 +24,7 @@ from yearloom.llm.block_features import LINKS, ancestries, chain_of
 from yearloom.llm.blocks import CONTENT, HEADER, HEADINGS, leaf_blocks
 from yearloom.llm.crf import ChainModel, fit_chains
 from yearloom.llm.layouts import Layout
-from yearloom.llm.tables import hashed_sample
+from yearloom.llm.tables import hashed_sample, in_small_batches
 from yearloom.llm.words import text_chunks
 
 _PARAGRAPHS_PER_LAYOUT = 12
@@ -99,7 +99,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
             yield chunk.set_column(2, "text", pa.array(texts, chunk["text"].type))
 
     rows = pages.select("page_id", "url", F.col("html").cast("string").alias("text"))
-    return rows.mapInArrow(extract, rows.schema)
+    return in_small_batches(rows).mapInArrow(extract, rows.schema)
 
 
 def _sample(pages: DataFrame, count: int, most_bytes: int) -> DataFrame:

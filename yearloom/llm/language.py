@@ -184,7 +184,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             found = classifier().predictions(chunk["text"].fill_null("").to_pylist())
             yield pa.record_batch({"doc_id": chunk["doc_id"], **found})
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    rows = tables.id_and_text(docs).drop("text_hash")
     schema = "doc_id bigint, lang_pred string, score double, rejected boolean"
     return rows.mapInArrow(identify, schema)
 

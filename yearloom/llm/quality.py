@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.llm.forest import IsolationForest
-from yearloom.llm.tables import hashed_sample
+from yearloom.llm.tables import hashed_sample, id_and_text
 from yearloom.llm.words import Texts, Words, byte_class, mixed, text_slices
 from yearloom.sources.storage import materialize, scratch_folder
 
@@ -91,7 +91,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
         for batch in filter(len, batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], **_measured(batch["text"])})
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    rows = id_and_text(docs).drop("text_hash")
     return rows.mapInArrow(measure, ", ".join(f"{name} bigint" for name in ("doc_id", *STATISTICS)))
 
 

@@ -16,15 +16,29 @@ Built = TypeVar("Built")
 
 BROADCAST_BYTES = 16 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A Bloom filter takes 1 MB at least and 32 MB at most, and probes three parts of a hash.
 _FILTER_BITS = 1 << 23, 1 << 28
 _FILTER_SHIFTS = 0, 18, 36
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the rows' session hand them to Python a few megabytes at a time, unless told otherwise.
+
+    A batch of Spark's default size is buffered several times over, outside the executor's heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "2m")
+    return rows
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``text_hash``, which tells apart the rows that share an id."""
     text = F.col("text").cast("string")
-    return docs.select(F.col("doc_id").cast("bigint"), text, F.xxhash64(text).alias("text_hash"))
+    text_hash = F.xxhash64(text).alias("text_hash")
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), text, text_hash)
 
 
 def document_key(text_hash: Column | None = None) -> Column:
