@@ -12,6 +12,7 @@ from yearloom.operators.staged import parse_lines
 from yearloom.plans.extracts import export_sheet
 from yearloom.plans.summary import build_summary, refresh_summary
 from yearloom.quality import anomalies, cleaning, health, profiles, reconcile
+from yearloom.queries.inspection import describe_stored_tables
 from yearloom.queries.reports import yearly_overview
 from yearloom.reports import breakdowns, rankings, trends
 from yearloom.sources.derived import VersionedTable
@@ -195,6 +196,14 @@ def test_the_overview_adds_missing_years_to_the_stored_ones(spark, tmp_path):
     assert len(severity) == 10
 
 
+def test_the_columns_of_the_stored_tables_are_described(spark, tmp_path):
+    rows = [(2020, "a", 1), (2020, "", 1), (2021, None, None), (None, "a", 1)]
+    described = describe_stored_tables(spark, write_tables(tmp_path, {"stored_accidents": rows}))
+    counts = {row.column_name: row[-3:] for row in described.collect() if row[-3]}
+    assert counts == {"year": (4, 3, 2), "state_ut": (4, 3, 2), "accident": (4, 3, 1)}
+    assert described.count() == 6
+
+
 def test_the_series_of_the_dashboard(spark):
     accidents = long_rows(spark, [(2020, "a", 30), (2020, "", 10), (2021, "a", 60), (None, "a", 7)])
     charts = breakdowns.dashboard_charts(accidents, long_rows(spark, [(2020, "x", 2)]))
