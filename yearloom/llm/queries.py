@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.frames import small_frame
+from yearloom.frames import has_rows, small_frame
 from yearloom.llm import (
     chat,
     decontamination,
@@ -186,7 +186,9 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, decode the result, and digest its turns and the text under its mask.
 
     A digest cannot be computed in parts, so one task streams through each conversation's pieces.
+    Only conversations of several parts have to be shuffled again for that.
     """
+    style = chat.ChatFormat()
     counted = "n_turns", "loss_chars", "formatted_chars"
     hashed = "turns_sha256", "loss_sha256"
 
@@ -207,30 +209,40 @@ def chat_digests(turns: DataFrame) -> DataFrame:
                 done = []
         yield pa.RecordBatch.from_pylist(done, schema)
 
-    line_feed, learned = F.lit("\n"), F.array_join("learned", "")
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, line_feed, turn.text, line_feed))
-    decoded = chat.read_chats(chat.format_chats(turns)).select(
-        "conv_id",
-        "part",
-        "piece",
-        F.size("turns").alias("n_turns"),
-        F.length(learned).alias("loss_chars"),
-        F.length("formatted").alias("formatted_chars"),
-        F.array_join(lines, "").alias("turns_sha256"),
-        learned.alias("loss_sha256"),
-    )
-    ordered = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
-    numbers = ", ".join(f"{name} bigint" for name in ("conv_id", *counted))
-    digests = ordered.mapInArrow(digest, f"{numbers}, turns_sha256 string, loss_sha256 string")
-    return digests.select(
-        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
-    )
+    def pieces_of(rows: DataFrame) -> DataFrame:
+        feed, learned = F.lit("\n"), F.array_join("learned", "")
+        lines = F.transform("turns", lambda turn: F.concat(turn.role, feed, turn.text, feed))
+        return chat.read_chats(chat.format_chats(rows, style)).select(
+            "conv_id",
+            "part",
+            "piece",
+            F.size("turns").alias("n_turns"),
+            F.length(learned).alias("loss_chars"),
+            F.length("formatted").alias("formatted_chars"),
+            F.array_join(lines, "").alias("turns_sha256"),
+            learned.alias("loss_sha256"),
+        )
+
+    def digests_of(pieces: DataFrame) -> DataFrame:
+        numbers = ", ".join(f"{name} bigint" for name in ("conv_id", *counted))
+        digests = pieces.mapInArrow(digest, f"{numbers}, turns_sha256 string, loss_sha256 string")
+        return digests.select(
+            "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
+        )
+
+    keyed = turns.select(F.struct("conv_id").alias("key"), "conv_id", "turn", "role", "text")
+    parted = keyed.where(F.col("turn") >= style.turns_per_part).select("key").distinct()
+    parted = materialize(parted)
+    short, long = (pieces_of(keyed.join(parted, "key", how)) for how in ("anti", "semi"))
+    gathered = long.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    return digests_of(short).union(digests_of(gathered)) if has_rows(parted) else digests_of(short)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text, by a model that the crawl's own markup taught."""
     pages = read_table(spark, data_dir, "pages")
-    model = extraction.fit_extractor(extraction.self_labelled(pages))
+    with scratch_folder(spark) as scratch:
+        model = extraction.fit_extractor(materialize(extraction.self_labelled(pages), scratch))
     texts = extraction.extract_main_text(pages, model)
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
