@@ -51,7 +51,9 @@ class Encoder:
     as they do by default in the library. The cache takes 24 bytes for each of its slots.
     """
 
-    def __init__(self, definition: str, plain: bool = False, cache_slots: int = 1 << 22) -> None:
+    def __init__(self, definition: str, plain: bool = False, cache_slots: int = 1 << 21) -> None:
+        # A task has one core, whereas the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
