@@ -13,6 +13,7 @@ point wins. An empty table gives an empty result. Other columns are never read.
 
 from __future__ import annotations
 
+import bisect
 import sys
 import unicodedata
 import warnings
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from yearloom.llm import tables
 from yearloom.llm.words import bounds_of, text_chunks
+from yearloom.sources.storage import materialize, scratch_folder
 
 UNDETERMINED = "und"
 
@@ -204,15 +206,28 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(training.seed)), 11)
     rows = rows.withColumn("draw", draw)
-    counts = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
     rank = (F.col("draw") / float(2**53) * F.col("texts")).alias("rank")
-    early = tables.lookup(rows, counts, ["lang"], ["draw"]).where(rank < training.sample_rows)
-
     spare = F.greatest(F.length("text") - training.passage_chars, F.lit(0))
     start = (F.col("draw") % (spare + 1) + 1).cast("int")
     passage = F.substring("text", start, training.passage_chars).alias("passage")
-    drawn = early.select(rank, "lang", passage)
-    return drawn.distinct().orderBy(*drawn.columns).limit(training.sample_rows).toArrow()
+
+    with scratch_folder(rows.sparkSession) as scratch:
+        counts = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
+        counts = materialize(counts, scratch)
+        quota = _quota(counts, training.sample_rows)
+        early = tables.lookup(rows, counts, ["lang"], ["draw"]).where(rank < quota)
+        drawn = early.select(rank, "lang", passage).distinct()
+        return drawn.orderBy(*drawn.columns).limit(training.sample_rows).toArrow()
+
+
+def _quota(counts: DataFrame, wanted: int) -> int:
+    """The fewest rows per language that fill the sample, given each one's number of ``texts``."""
+    histogram = counts.groupBy(F.least("texts", F.lit(wanted))).count().collect()
+
+    def taken(quota: int) -> int:
+        return sum(min(texts, quota) * languages for texts, languages in histogram)
+
+    return bisect.bisect_left(range(wanted), wanted, key=taken)
 
 
 def _crops(texts: Sequence[str], rows: np.ndarray, random: np.random.Generator) -> list[str]:
