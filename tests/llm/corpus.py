@@ -18,7 +18,7 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that the operators give to their own working and result columns.
 _TAKEN_NAMES = """row key size shard slot item text_hash digest node count copies rate seed weight
-    target kept score draw rank part role_no path host rule n_words _salt a.b""".split()
+    target kept score draw rank part role_no path host rule n_words lot word bits place _salt a.b""".split()
 
 
 def prose(seed: int, words: int = 120, letters: str = "aeinorstl") -> str:

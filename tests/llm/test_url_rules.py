@@ -48,9 +48,9 @@ def test_hand_worked_verdicts(spark):
         None: ("", "", None, BLOCK),
     }
     unusable = [(None, "net", "/"), ("warn", "net", "/"), (ALLOW, None, "/"), (ALLOW, "ne", "t")]
-    pages = [(None, url) for url in expected] * 2
+    pages = [(None, url) for url in expected] * 2 + list(enumerate(expected))
     found = judged(spark, pages, [*URL_RULES, *URL_RULES, *unusable], default=BLOCK)
-    assert bag(found) == bag((None, url, *outcome) for url, outcome in expected.items())
+    assert bag(found) == bag((page_id, url, *expected[url]) for page_id, url in pages)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, 0])

@@ -136,7 +136,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 URL_VERDICTS_SQL = f"""
 WITH rules(action, rule_host, rule_path) AS (VALUES {", ".join(map(repr, URL_RULES))}),
 parsed AS (
-    SELECT page_id,
+    SELECT page_id, row_number() OVER () AS row_no,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
@@ -145,7 +145,7 @@ parsed AS (
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(action, 'allow') AS verdict
 FROM parsed LEFT JOIN rules
   ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY length(rule) DESC) = 1
 """
 
 

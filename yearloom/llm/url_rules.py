@@ -7,8 +7,8 @@ some rule goes, so a hostile URL with thousands of labels or folders costs no mo
 
 The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z lower-cased, and
 the path from there to ``?`` or ``#``. Nothing else is normalised. A null URL, or one without
-``://``, has an empty host and path and fits no rule. Repeated rows give one result, and null ids
-are allowed. Without pages the result is empty. Other columns are never read.
+``://``, has an empty host and path and fits no rule. Every row gets a result, also repeated rows
+and rows with null ids. Without pages the result is empty. Other columns are never read.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.once import computed_once
 from yearloom.llm import tables
+from yearloom.operators.skew import repeat_rows
+from yearloom.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "action string, host string, path string"
@@ -47,7 +49,8 @@ def judge_urls(
     rule = F.concat("host", "path")
     precedence = F.struct(F.length(rule), F.length("host"), "action", rule.alias("rule"))
     listed = rules.select(F.sha2(rule, 256).alias("rule_digest"), precedence.alias("precedence"))
-    listed = listed.withColumn("prefix", short("rule_digest"))
+    colliding = F.collect_list(F.struct("rule_digest", "precedence")).alias("rules")
+    listed = listed.groupBy(short("rule_digest").alias("prefix")).agg(colliding)
 
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parsed = computed_once(
@@ -56,14 +59,20 @@ def judge_urls(
         path=F.regexp_extract(url, _HOST_AND_PATH, 2),
     )
     digests = F.transform(_expressions(rules), lambda expression: F.sha2(expression, 256))
-    expanded = parsed.withColumn("digest", F.explode_outer(digests))
+    expanded = parsed.select("*", F.posexplode_outer(digests).alias("place", "digest"))
     expanded = expanded.withColumn("prefix", short("digest"))
 
     matched = tables.lookup(expanded, listed, ["prefix"], ["page_id", "url"])
-    confirmed = F.when(F.col("digest") == F.col("rule_digest"), F.col("precedence"))
-    decided = matched.groupBy(*parsed.columns).agg(F.max(confirmed).alias("winner"))
-    verdict = F.coalesce("winner.action", F.lit(default))
-    return decided.select(*parsed.columns, "winner.rule", verdict.alias("verdict"))
+    confirmed = F.filter("rules", lambda other: other.rule_digest == F.col("digest"))
+    decided = matched.groupBy(*parsed.columns).agg(
+        F.max(F.array_max(confirmed["precedence"])).alias("winner"),
+        F.count_if(F.zeroifnull("place") == 0).alias("copies"),
+    )
+    verdict = F.coalesce("winner.action", F.lit(default)).alias("verdict")
+    judged = decided.select(*parsed.columns, "winner.rule", verdict, "copies")
+    tasks = shuffle_partitions(pages.sparkSession)
+    repeated = repeat_rows(judged.where(F.col("copies") > 1), "copies", tasks)
+    return judged.where(F.col("copies") == 1).drop("copies").union(repeated)
 
 
 def _lower(text: Column) -> Column:
