@@ -17,7 +17,7 @@ from yearloom.llm.queries import source_mix, standard_mix_plan
 
 def sizes_of(spark, totals):
     rows = [(no, source, size) for no, (source, size) in enumerate(totals.items())]
-    return small_frame(spark, rows, "doc_id bigint, source string, size bigint")
+    return small_frame(spark, rows, "lot bigint, source string, size bigint")
 
 
 def test_sizes_count_the_words_of_whole_texts(spark):
@@ -64,6 +64,14 @@ def test_repeated_rows_and_null_ids_all_count(spark):
     assert bag(mixing.mix(docs, plan)["doc_id", "text"]) == {(1, "a"): 6, (None, "b"): 3}
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_without_ids_of_their_own_still_reach_the_target(spark, doc_id):
+    docs = documents_of(spark, [(doc_id, f"text {no}") for no in range(1000)])
+    weights = small_frame(spark, [(None, 1)], "source string, weight int")
+    plan = mixing.plan_mix(mixing.document_sizes(docs), weights, total_share=1.5)
+    assert mixing.mix(docs, plan).count() == pytest.approx(1500, rel=0.01)
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert mixing.mix(docs, standard_mix_plan(mixing.document_sizes(docs))).collect() == []

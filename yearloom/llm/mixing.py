@@ -1,12 +1,13 @@
 """Mixing sources to target weights, with DataFrame functions only.
 
 Each source gets a repetition rate. A document is emitted ``floor(rate)`` times, and once more if a
-hash of its id falls below the rate's fraction. Reruns and retried tasks therefore agree, and no
-text is shuffled while the table of rates is small enough to broadcast.
+hash of its id and text falls below the rate's fraction. Reruns and retried tasks therefore agree,
+and no text is shuffled while the table of rates is small enough to broadcast.
 
 A null source is a source of its own, and a null text has size 0. Sources without size or weight
-get rate 0. Texts of any length are counted whole. Repeated rows all count, and rows with equal or
-null ids draw alike. An empty table gives an empty mix. Other columns pass through untouched.
+get rate 0. Texts of any length are counted whole. Repeated rows all count and draw alike, whereas
+different texts with equal or null ids draw on their own. An empty table gives an empty mix. Other
+columns pass through untouched.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def document_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
-    """``doc_id, source, size``; the size is the number of words unless another is given."""
+    """``doc_id, source, size`` and the ``lot`` it draws with; by default the size is in words."""
     size = F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)) if size is None else size
     size = F.greatest(size.cast("bigint"), F.lit(0)).alias("size")
-    return docs.select("doc_id", F.col("source").cast("string"), size)
+    return docs.select("doc_id", F.col("source").cast("string"), size, _lot())
 
 
 def cycled_weights(
@@ -76,17 +77,25 @@ def plan_mix(
         return materialize(plan.select("key.source", "*").drop("key"))
 
 
-def with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document as the struct ``row``, its source's plan, and its number of ``copies``."""
-    rows = docs.select(_source_key(), "doc_id", tables.whole_row())
-    planned = tables.lookup(rows, plan.withColumn("key", _source_key()), ["key"], ["doc_id"])
-    return planned.select("row", *plan.columns, _copies(F.col("seed")).alias("copies"))
+def with_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Each row of :func:`document_sizes` as the struct ``row``, with its plan and ``copies``."""
+    return _drawn(sizes, F.col("lot"), plan)
 
 
 def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents, each as often as the plan draws it. Sources that it lacks are left out."""
     repeated = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return with_copies(docs, plan).select("row", repeated).select("row.*")
+    return _drawn(docs, _lot(), plan).select("row", repeated).select("row.*")
+
+
+def _lot() -> Column:
+    return F.xxhash64("doc_id", F.col("text").cast("string")).alias("lot")
+
+
+def _drawn(rows: DataFrame, lot: Column, plan: DataFrame) -> DataFrame:
+    keyed = rows.select(_source_key(), lot, tables.whole_row())
+    planned = tables.lookup(keyed, plan.withColumn("key", _source_key()), ["key"], ["lot"])
+    return planned.select("row", *plan.columns, _copies(F.col("seed")).alias("copies"))
 
 
 def _source_key() -> Column:
@@ -96,7 +105,7 @@ def _source_key() -> Column:
 
 def _copies(seed: Column) -> Column:
     rate = F.zeroifnull("rate")
-    chance = F.shiftrightunsigned(F.xxhash64(seed.cast("bigint"), "doc_id"), 11) / float(2**53)
+    chance = F.shiftrightunsigned(F.xxhash64(seed.cast("bigint"), "lot"), 11) / float(2**53)
     return F.floor(rate) + (chance < rate - F.floor(rate)).cast("bigint")
 
 
@@ -114,7 +123,7 @@ def _size_per_weight(sources: DataFrame, total_share: float, most: Column) -> fl
 
 def _nearest_seeds(sizes: DataFrame, rates: DataFrame, seeds: range) -> DataFrame:
     """``key, seed``: for each source, the seed whose draw misses the target least."""
-    rated = tables.lookup(sizes.select(_source_key(), "doc_id", "size"), rates, ["key"], ["doc_id"])
+    rated = tables.lookup(sizes.select(_source_key(), "lot", "size"), rates, ["key"], ["lot"])
 
     def trial(seed: int) -> Column:
         miss = F.abs(F.sum(F.col("size") * _copies(F.lit(seed))) - F.round(F.max("target")))
