@@ -19,7 +19,7 @@ from yearloom.frames import small_frame
 from yearloom.llm.encoding import Encoder, read_tokenizer
 from yearloom.llm.perfect_hash import PerfectHash
 from yearloom.llm.queries import stored_token_ids
-from yearloom.llm.token_store import TokenStore, read_tokens, write_tokens
+from yearloom.llm.token_store import TokenStore, read_all_tokens, read_tokens, write_tokens
 from yearloom.session import with_settings
 
 
@@ -86,10 +86,21 @@ def test_repeated_and_missing_keys_are_stored_and_wide_ids_fit(spark, tokenizer,
         write_tokens(docs, str(tmp_path / "store"), end_id=2)
 
 
+def test_rows_that_no_key_leads_to_are_read_back_too(spark, tokenizer, tmp_path):
+    rows = [(None, "b"), (None, "b"), (1, "a c"), (1, "a c"), (1, "a c"), (2, None), (3, "d")]
+    store = write_tokens(documents_of(spark, rows[::-1]), str(tmp_path / "store"), end_id=2)
+    encoded = [np.array([*ids_of(tokenizer, text), 2], "<u4") for _, text in rows]
+    assert bag(read_all_tokens(spark, store)) == bag(
+        (key, start, len(ids), ids.tobytes())
+        for (key, _), start, ids in zip(rows, [0, 2, 4, 7, 10, 13, 14], encoded)
+    )
+
+
 def test_an_empty_store(spark, tmp_path):
     store = write_tokens(documents(spark, []), str(tmp_path / "store"), end_id=2)
     assert store.get(0) is None
     assert read_tokens(store, documents(spark, ["a"])).collect() == []
+    assert read_all_tokens(spark, store).collect() == []
 
 
 def test_a_shard_that_was_cut_short_is_noticed(spark, tmp_path):

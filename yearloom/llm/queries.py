@@ -71,7 +71,7 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as a token store, and checksum each document as read back by its key."""
     docs = read_table(spark, data_dir, "documents")
     store = token_store.write_tokens(docs, new_folder(spark, prefix="tokens"), END_OF_DOCUMENT)
-    stored = token_store.read_tokens(store, store.catalog(spark))
+    stored = token_store.read_all_tokens(spark, store)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -15,8 +15,8 @@ are opened with ``pyarrow.fs``, which reaches local and mounted disks, HDFS, S3,
 
 A null or empty text is stored as the end id alone, and texts of any length are stored whole. Rows
 that share an id are all stored, in order of their text's hash, and the index finds the first. Rows
-without id come first and are not indexed. An empty table gives a store without shards. Other
-columns are never read.
+without id come first and are not indexed; :func:`read_all_tokens` gives back every row all the same.
+An empty table gives a store without shards. Other columns are never read.
 """
 
 from __future__ import annotations
@@ -37,10 +37,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from yearloom.frames import has_rows
 from yearloom.llm import tables
 from yearloom.llm.encoding import Encoder, read_tokenizer, vocabulary_size
 from yearloom.llm.perfect_hash import PerfectHash, seeded_hashes
 from yearloom.llm.words import bounds_of, slices_of, text_chunks
+from yearloom.operators.skew import salted_lookup
 from yearloom.session import shuffle_partitions
 from yearloom.sources import storage
 
@@ -155,8 +157,27 @@ def read_tokens(store: TokenStore, keys: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``start`` (the number of ids before it in the store), ``n_tokens`` and
     ``ids`` (little-endian unsigned 32-bit numbers). Null and unknown keys give no row.
     """
-    spark = keys.sparkSession
-    opened = tables.per_worker(spark, TokenStore, store.address)
+    return _fetched(store, _located(store, keys))
+
+
+def read_all_tokens(spark: SparkSession, store: TokenStore) -> DataFrame:
+    """Every stored row, as :func:`read_tokens` returns it.
+
+    Rows are found through the index. Only those that no key leads to, because they have no id or
+    share it with an earlier row, are read from the places that the catalog notes.
+    """
+    catalog, place = store.catalog(spark), F.struct(*_PLACE)
+    places = _located(store, catalog)
+    ids = catalog.groupBy("doc_id").agg(F.count("*").alias("holders"), F.min(place).alias("first"))
+    if has_rows(ids.where(F.isnull("doc_id") | (F.col("holders") > 1))):
+        known = salted_lookup(catalog, ids, ["doc_id"], _PLACE)
+        places = places.union(known.where(~place.eqNullSafe(F.col("first"))).select(places.columns))
+    return _fetched(store, places)
+
+
+def _located(store: TokenStore, keys: DataFrame) -> DataFrame:
+    """``doc_id`` and its place, for each distinct key that the index knows."""
+    opened = tables.per_worker(keys.sparkSession, TokenStore, store.address)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,6 +187,17 @@ def read_tokens(store: TokenStore, keys: DataFrame) -> DataFrame:
                 place = {name: slots[name].astype(np.int64) for name in _PLACE}
                 yield pa.record_batch({"doc_id": known, **place})
 
+    distinct = keys.select(F.col("doc_id").cast("bigint")).dropna().distinct()
+    by_part = distinct.withColumn("part", _part_of_key(len(store.index_files)))
+    by_part = by_part.repartitionByRange("part", "doc_id").sortWithinPartitions("part")
+    return by_part.mapInArrow(locate, ", ".join(f"{name} bigint" for name in ("doc_id", *_PLACE)))
+
+
+def _fetched(store: TokenStore, places: DataFrame) -> DataFrame:
+    """The ids at these places, read in the order in which they are stored."""
+    spark = places.sparkSession
+    opened = tables.per_worker(spark, TokenStore, store.address)
+
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices_of(batch["n_tokens"].to_numpy()):
@@ -181,10 +213,6 @@ def read_tokens(store: TokenStore, keys: DataFrame) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    distinct = keys.select(F.col("doc_id").cast("bigint")).dropna().distinct()
-    by_part = distinct.withColumn("part", _part_of_key(len(store.index_files)))
-    by_part = by_part.repartitionByRange("part", "doc_id").sortWithinPartitions("part")
-    places = by_part.mapInArrow(locate, ", ".join(f"{name} bigint" for name in ("doc_id", *_PLACE)))
     # The rows are small but stand for many ids, so Spark must not size the tasks by them.
     tasks = max(len(store.shard_files), shuffle_partitions(spark))
     places = places.repartitionByRange(tasks, *_PLACE).sortWithinPartitions(*_PLACE)
