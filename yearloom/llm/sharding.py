@@ -89,7 +89,7 @@ def with_shards(docs: DataFrame, shards: int) -> DataFrame:
     added = [name for name in manifest.columns if name != "row_digest"]
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     rows = docs.select(_row_digest(docs), tables.whole_row()).dropDuplicates(["row_digest"])
-    return rows.join(manifest, "row_digest").select(*kept, *added)
+    return tables.joined_to_many(rows, manifest, "row_digest", "slot").select(*kept, *added)
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yearloom.frames import has_rows
 from yearloom.operators.skew import salted_lookup
 from yearloom.sources.storage import materialize
 
@@ -22,6 +23,13 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FILTER_BITS = 1 << 23, 1 << 28
 _FILTER_SHIFTS = 0, 18, 36
 
+# A filter that is broadcast as a table has at most so many rows of 16 bytes.
+_FILTER_WORDS = 1 << 20
+
+# A key that is not among the hottest holds too small a share of the rows to need a salt.
+_ROWS_OF_HOT_KEY = 10_000
+_MOST_HOT_KEYS = 100_000
+
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """Have the rows' session hand them to Python a few megabytes at a time, unless told otherwise.
@@ -68,13 +76,41 @@ def lookup(
     return salted_lookup(rows, table, keys, spread_by)
 
 
+def joined_to_many(unique: DataFrame, many: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Join wide rows with ``unique`` keys to the ``many`` narrow rows that refer to them.
+
+    Only hot keys are salted, so the other wide rows are shuffled once. Store ``many`` first.
+    """
+    crowds = many.groupBy(key).count().where(F.col("count") > _ROWS_OF_HOT_KEY)
+    if not has_rows(crowds):
+        return many.join(unique, key)
+    hot = F.broadcast(crowds.orderBy(F.desc("count"), key).limit(_MOST_HOT_KEYS).select(key))
+    salted = salted_lookup(many.join(hot, key, "left_semi"), unique, [key], [spread_by])
+    return many.join(hot, key, "left_anti").join(unique, key).unionByName(salted)
+
+
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows with one of these :func:`document_key` values, keeping all columns.
 
-    No text is shuffled if the keys prove small enough to broadcast.
+    No text is shuffled if the keys prove small enough to broadcast. Otherwise a Bloom filter of
+    bounded size clears the rows that it can, nine in ten for ten million keys, and only the others
+    are shuffled to meet the keys. These are stored, so that adaptive execution splits a hot one.
     """
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys
-    return docs.select(document_key(), whole_row()).join(keys, "key", "left_anti").select("row.*")
+    rows = docs.select(document_key(), whole_row())
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), "key", "left_anti").select("row.*")
+
+    # A key sets three bits of one 64-bit word, so a single equi-join fetches them all.
+    keys, hashed, one = materialize(keys.distinct()), F.xxhash64("key"), F.lit(1).cast("bigint")
+    word = F.pmod(hashed, _FILTER_WORDS).alias("word")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44))
+    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("bits")))
+    probed = rows.select("*", word).join(words, "word", "left")
+    suspect = F.zeroifnull("bits").bitwiseAND(bits) == bits
+    acquitted = probed.where(suspect).join(keys, "key", "left_anti")
+    return probed.where(~suspect).select("row.*").union(acquitted.select("row.*"))
 
 
 def hashed_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
