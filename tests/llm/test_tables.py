@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents_of
-from tests.support import bag, fullest_partition_share
+from tests.support import bag, final_plan, fullest_partition_share
 from yearloom.llm import tables
 from yearloom.session import with_settings
 
@@ -24,6 +25,19 @@ def test_a_list_too_long_to_broadcast_drops_its_documents_and_no_others(spark, f
     assert bag(kept) == bag(documents_of(spark, others * 2))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, 0])
+def test_a_mass_of_repeated_rows_is_thinned_out_before_it_is_shuffled(spark, broadcast_bytes):
+    session = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    listed, others = [(1, "hot"), (None, "hot"), (2, None)], [(1, "cold"), (3, "hot")]
+    keys = documents_of(session, [*listed, *listed, (9, "absent")]).select(tables.document_key())
+    with patch.multiple(tables, BROADCAST_BYTES=broadcast_bytes, _FILTER_WORDS=1):
+        chosen = tables.one_document_each(documents_of(session, listed * 300 + others), keys)
+    assert bag(chosen) == bag(documents_of(spark, listed))
+    steps = pairwise(final_plan(chosen).splitlines())
+    shuffled = [below for step, below in steps if "Exchange hash" in step]
+    assert shuffled and all("Aggregate" in step for step in shuffled)
+
+
 def test_the_rows_of_a_hot_key_are_joined_by_many_tasks(spark):
     settings = {
         "spark.sql.shuffle.partitions": "16",

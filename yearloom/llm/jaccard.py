@@ -72,11 +72,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     surplus = keyed.where(~F.col("representative")).select("key")
     kept = tables.without_documents(docs, surplus)
     # Rows that agree in id and text cannot be told apart, so all of them went and one comes back.
-    repeated = keyed.where("representative").join(surplus, "key", "left_semi")
+    repeated = keyed.where("representative").join(surplus.distinct(), "key").select("key")
     if not has_rows(repeated):
         return kept
-    rows = docs.select(tables.document_key(), tables.whole_row()).join(repeated, "key", "left_semi")
-    return kept.union(rows.dropDuplicates(["key"]).select("row.*"))
+    return kept.union(tables.one_document_each(docs, materialize(repeated)))
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:

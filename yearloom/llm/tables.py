@@ -99,9 +99,31 @@ def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     rows = docs.select(document_key(), whole_row())
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), "key", "left_anti").select("row.*")
+    keys = materialize(keys.distinct())
+    cleared, suspects = _screened(rows, keys)
+    return cleared.union(suspects.join(keys, "key", "left_anti")).select("row.*")
 
+
+def one_document_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row, with all columns, for each of these :func:`document_key` values that has any.
+
+    Other texts are dropped before the shuffle, as in :func:`without_documents`, and each task sends
+    only one of the rows that share a key. Store ``keys`` first.
+    """
+    rows = docs.select(document_key(), whole_row())
+    if fits_broadcast(keys):
+        chosen = rows.join(F.broadcast(keys), "key", "left_semi").dropDuplicates(["key"])
+    else:
+        _, suspects = _screened(rows, keys)
+        # Unlike a semi join, an inner one is not pushed below the removal of repeats.
+        chosen = suspects.dropDuplicates(["key"]).join(keys.distinct(), "key")
+    return chosen.select("row.*")
+
+
+def _screened(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is surely not among ``keys``, and those whose key may be."""
     # A key sets three bits of one 64-bit word, so a single equi-join fetches them all.
-    keys, hashed, one = materialize(keys.distinct()), F.xxhash64("key"), F.lit(1).cast("bigint")
+    hashed, one = F.xxhash64("key"), F.lit(1).cast("bigint")
     word = F.pmod(hashed, _FILTER_WORDS).alias("word")
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44))
     first, second, third = (F.call_function("shiftleft", one, place) for place in places)
@@ -109,8 +131,7 @@ def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     words = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("bits")))
     probed = rows.select("*", word).join(words, "word", "left")
     suspect = F.zeroifnull("bits").bitwiseAND(bits) == bits
-    acquitted = probed.where(suspect).join(keys, "key", "left_anti")
-    return probed.where(~suspect).select("row.*").union(acquitted.select("row.*"))
+    return probed.where(~suspect).select(rows.columns), probed.where(suspect).select(rows.columns)
 
 
 def hashed_sample(rows: DataFrame, size: int, seed: int = 0) -> DataFrame:
