@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, documents_of, prose
@@ -13,6 +15,13 @@ from yearloom.llm.queries import predicted_languages
 
 LETTERS = {"north": "aeinorstl", "south": "aeinorskm", "east": "абвгдежзи"}
 
+# Made up: three languages of one alphabet, of which the last adds a syllable to the first.
+SYLLABLES = {
+    "hill": "ta re si no la",
+    "dale": "ot il an es or",
+    "moor": "ta re si no la " * 5 + "en",
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -27,6 +36,11 @@ def identified(spark, model, texts):
     return sorted(identify_languages(documents(spark, texts), model).collect())
 
 
+def speech(seed, words, lang):
+    chance, syllables = random.Random(seed), SYLLABLES[lang].split()
+    return " ".join("".join(chance.choices(syllables, k=3)) for _ in range(words))
+
+
 def test_new_texts_get_their_language_however_rare_it_is(spark, model):
     truth = list(LETTERS) * 30
     texts = [prose(5000 + no, 25, LETTERS[lang]) for no, lang in enumerate(truth)]
@@ -41,6 +55,40 @@ def test_an_unknown_language_is_rejected_and_an_ambiguous_word_scores_lower(spar
     assert ambiguous.score < clear.score
 
 
+def test_a_left_out_language_of_the_same_alphabet_is_rejected(spark):
+    known = ["hill", "dale"] * 300
+    rows = [(no, speech(no, 100, lang), lang) for no, lang in enumerate(known)]
+    model = fit_language_model(documents_of(spark, rows), Training(sample_rows=100))
+    truth = list(SYLLABLES) * 30
+    texts = [speech(5000 + no, 100, lang) for no, lang in enumerate(truth)]
+    found = identified(spark, model, texts)
+    assert [row.rejected for row in found] == [lang == "moor" for lang in truth]
+
+
+def test_limits_follow_the_length_of_whole_texts_outside_the_sample(spark):
+    def quoting(seed, words):
+        return f"{speech(seed, words, 'hill')} {prose(seed, words // 4, 'αβγδεζηθικλμ')}"
+
+    # Only three long texts end in foreign words, and no passage of the sample shows these.
+    rows = [(no, speech(no, 100, "hill"), "hill") for no in range(600)]
+    rows += [(600 + no, quoting(no, 4000), "hill") for no in range(3)]
+    model = fit_language_model(documents_of(spark, rows), Training(sample_rows=20))
+    short, long = identified(spark, model, [quoting(5000, 80), quoting(5001, 4000)])
+    assert short.rejected and not long.rejected
+
+
+def test_a_very_rare_language_is_accepted_and_copies_move_no_limit(spark):
+    rows = [(no, speech(no, 50, "hill"), "hill") for no in range(4000)]
+    rows += [(no, prose(no, 60, LETTERS["east"]), "east") for no in range(10)]
+    model, of_copies = (
+        fit_language_model(documents_of(spark, given), Training(sample_rows=100))
+        for given in (rows, rows + rows[-10:] * 50)
+    )
+    texts = [prose(5000 + no, 60, LETTERS["east"]) for no in range(30)]
+    assert not any(row.rejected for row in identified(spark, model, texts))
+    assert np.array_equal(model.max_novelty, of_copies.max_novelty)
+
+
 def test_the_whole_of_a_long_text_counts(spark, model):
     text = f"{prose(1, 20_000, LETTERS['north'])} {prose(2, 200_000, LETTERS['south'])}"
     assert identified(spark, model, [text])[0].lang_pred == "south"

@@ -3,7 +3,8 @@
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016). It is
 trained by stochastic gradient descent on a bounded sample and then applied to whole texts, in one
 pass and without a shuffle. A subword is a run of one to four lower-cased letters of one word, the
-word's two ends counting as letters.
+word's two ends counting as letters. The limits of rejection come from the whole texts of all
+labelled rows that the descent did not see, copies counting once.
 
 A text that is null or has no letter is ``und`` with score 0, as is every text if there was nothing
 to learn from. Texts of any length are read whole, a block at a time. Every row is judged by its
@@ -35,7 +36,13 @@ _LONGEST_SUBWORD = 4
 _BLOCK_CHARS = 1 << 14
 _BATCH_ROWS = 32
 _CROP_CHARS = 8, 256
-_CALIBRATION_CROPS = 2000
+_SHARPNESS_CROPS = 2000
+
+# Band n holds the texts of 2 ** n subwords up to twice that; no string is too long for the last.
+_BANDS = 34
+_BINS = 1000
+_ROWS_OF_FULL_BAND = 200
+_FAMILIAR_SHARE = 0.999
 
 
 @dataclass(frozen=True)
@@ -43,8 +50,9 @@ class Training:
     """The size of the sample and of the model, and what rejection aims at.
 
     At most ``sample_rows`` labelled rows are collected, shared evenly among the languages, and of
-    each a passage of at most ``passage_chars`` from a random place. A fifth of them is kept for
-    calibration: accepted predictions are to be right with chance ``precision``.
+    each a passage of at most ``passage_chars`` from a random place. A fifth of them is kept out of
+    the descent, to scale the scores. In each band of length, accepted predictions are to be right
+    with chance ``precision``.
     """
 
     sample_rows: int = 8000
@@ -106,7 +114,8 @@ class LanguageModel:
     An average hides how much text stands behind it, so the logits are multiplied by ``sharpness``
     and by the number of subwords to the power ``length_power``. A prediction is rejected if its
     score is under ``min_score``, or if more than ``max_novelty`` of its subwords were never
-    ``seen`` in training, as with an unknown language.
+    ``seen`` in training, as with an unknown language. The first limit has a value for each band of
+    length and the second for each predicted language and band; a single number holds for all.
     """
 
     languages: tuple[str, ...]
@@ -115,8 +124,8 @@ class LanguageModel:
     seen: np.ndarray
     sharpness: float = 1.0
     length_power: float = 0.0
-    min_score: float = 0.0
-    max_novelty: float = 1.0
+    min_score: np.ndarray | float = 0.0
+    max_novelty: np.ndarray | float = 1.0
 
 
 class _Classifier:
@@ -131,6 +140,8 @@ class _Classifier:
         self._output = np.eye(len(model.languages)) if narrow else model.weights
         self._table = np.column_stack((np.ones_like(model.seen), ~model.seen, vectors))
         self._table[0] = 0
+        self._min_score = np.broadcast_to(model.min_score, _BANDS)
+        self._max_novelty = np.broadcast_to(model.max_novelty, (len(model.languages), _BANDS))
 
     def evidence(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text: its number of subwords, the share of unseen ones, and the raw logits."""
@@ -140,23 +151,32 @@ class _Classifier:
         means = sums / sums[:, :1].clip(1)
         return sums[:, 0], means[:, 1], means[:, 2:] @ self._output
 
+    def measures(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+        """For each text: the number of its likeliest language, its band, score and novelty."""
+        model = self.model
+        counts, novelty, logits = self.evidence(texts)
+        chances = _softmax(logits * model.sharpness * counts[:, None] ** model.length_power)
+        band = np.log2(counts.clip(1)).astype(np.int64)
+        return chances.argmax(axis=1), band, chances.max(axis=1), novelty
+
     def predictions(self, texts: Sequence[str]) -> dict[str, pa.Array]:
         """The columns of :func:`identify_languages`."""
         model = self.model
         known = np.array([bool(model.languages) and _has_letter(text) for text in texts])
-        best, score, novelty = np.full(len(texts), -1), np.zeros(len(texts)), np.ones(len(texts))
+        best, score, rejected = np.full(len(texts), -1), np.zeros(len(texts)), ~known
         if known.any():
-            counts, novelty, logits = self.evidence(texts)
-            chances = _softmax(logits * model.sharpness * counts[:, None] ** model.length_power)
-            best[known], score[known] = chances.argmax(axis=1)[known], chances.max(axis=1)[known]
+            likeliest, band, chance, novelty = self.measures(texts)
+            best[known], score[known] = likeliest[known], chance[known]
+            rejected |= score < self._min_score[band]
+            rejected |= novelty > self._max_novelty[likeliest, band]
         names = np.array([*model.languages, UNDETERMINED], object)
-        rejected = ~known | (score < model.min_score) | (novelty > model.max_novelty)
         return {"lang_pred": pa.array(names[best]), "score": score, "rejected": rejected}
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of rows that have a language and a letter."""
-    sample = _sample(labelled, training)
+    usable = _usable(labelled, training.seed)
+    sample = _sample(usable, training)
     texts, languages = sample["passage"].to_pylist(), sorted(set(sample["lang"].to_pylist()))
     number_of = {language: number for number, language in enumerate(languages)}
     targets = np.array([number_of[language] for language in sample["lang"].to_pylist()], np.intp)
@@ -171,10 +191,15 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
         return [texts[row] for row in np.flatnonzero(chosen)], targets[chosen]
 
     model = _descend(*rows(~held_out), tuple(languages), training, random)
-    if not held_out.any():
+    if held_out.any():
+        model = _sharpened(model, *rows(held_out), random)
+    else:
         warnings.warn("too few labelled rows to calibrate the language model", stacklevel=2)
+    if not languages:
         return model
-    return _calibrated(model, *rows(held_out), training.precision, random)
+    learned = usable.sparkSession.createDataFrame(sample.select(["draw"]).filter(~held_out))
+    unseen = usable.join(F.broadcast(learned), "draw", "left_anti")
+    return _calibrated(model, unseen, training.precision)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -200,12 +225,15 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(axis=1, keepdims=True)
 
 
-def _sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """``lang, passage`` of the rows that stand first in a random order of their language."""
+def _usable(labelled: DataFrame, seed: int) -> DataFrame:
+    """``lang, text`` of the rows with a language and a letter, and the text's hash as ``draw``."""
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(training.seed)), 11)
-    rows = rows.withColumn("draw", draw)
+    return rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11))
+
+
+def _sample(rows: DataFrame, training: Training) -> pa.Table:
+    """``lang, passage, draw`` of the rows that stand first in a random order of their language."""
     rank = (F.col("draw") / float(2**53) * F.col("texts")).alias("rank")
     spare = F.greatest(F.length("text") - training.passage_chars, F.lit(0))
     start = (F.col("draw") % (spare + 1) + 1).cast("int")
@@ -216,7 +244,7 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
         counts = materialize(counts, scratch)
         quota = _quota(counts, training.sample_rows)
         early = tables.lookup(rows, counts, ["lang"], ["draw"]).where(rank < quota)
-        drawn = early.select(rank, "lang", passage).distinct()
+        drawn = early.select(rank, "lang", passage, "draw").distinct()
         return drawn.orderBy(*drawn.columns).limit(training.sample_rows).toArrow()
 
 
@@ -275,16 +303,12 @@ def _descend(
     return LanguageModel(languages, embeddings, weights, seen)
 
 
-def _calibrated(
-    model: LanguageModel,
-    texts: Sequence[str],
-    targets: np.ndarray,
-    precision: float,
-    random: np.random.Generator,
+def _sharpened(
+    model: LanguageModel, texts: Sequence[str], targets: np.ndarray, random: np.random.Generator
 ) -> LanguageModel:
-    """Fit the sharpness and both limits of rejection to crops of held-out rows."""
-    rows = random.integers(len(texts), size=_CALIBRATION_CROPS)
-    counts, novelty, logits = _Classifier(*astuple(model)).evidence(_crops(texts, rows, random))
+    """Fit the scale of the logits to crops of held-out rows, which are short enough to mislead."""
+    rows = random.integers(len(texts), size=_SHARPNESS_CROPS)
+    counts, _, logits = _Classifier(*astuple(model)).evidence(_crops(texts, rows, random))
     truth = np.arange(len(rows)), targets[rows]
 
     def chances(setting: tuple[float, float]) -> np.ndarray:
@@ -292,14 +316,78 @@ def _calibrated(
 
     settings = [(2 ** (step / 2), quarters / 4) for step in range(-10, 7) for quarters in range(4)]
     best = max(settings, key=lambda setting: np.log(chances(setting)[truth] + 1e-6).mean())
+    return replace(model, sharpness=best[0], length_power=best[1])
+
 
-    scores, right = chances(best).max(axis=1), chances(best).argmax(axis=1) == targets[rows]
-    order = np.argsort(-scores, kind="stable")
-    precise_enough = np.cumsum(right[order]) >= precision * np.arange(1, len(rows) + 1)
-    return replace(
-        model,
-        sharpness=best[0],
-        length_power=best[1],
-        min_score=float(scores[order][precise_enough].min(initial=precision)),
-        max_novelty=float(np.quantile(novelty, 0.999)),
-    )
+def _calibrated(model: LanguageModel, rows: DataFrame, precision: float) -> LanguageModel:
+    """Set both limits of rejection from histograms over the whole texts of all these rows."""
+    language, band, of_score, level, count = _histograms(model, rows)
+    if not count.any():
+        return model
+    right = language >= 0
+
+    def by_band(chosen: np.ndarray) -> np.ndarray:
+        counts = np.zeros((_BANDS, _BINS + 1), np.int64)
+        np.add.at(counts, (band[chosen], level[chosen]), count[chosen])
+        return counts
+
+    min_score = _score_limits(by_band(of_score), by_band(of_score & right), precision)
+    max_novelty = np.tile(_novelty_limits(by_band(~of_score & right)), (len(model.languages), 1))
+    # A language with little to learn from has more unseen subwords, and too few rows to show in
+    # the common limit, which would reject all of it.
+    for number in np.unique(language[right]):
+        own = _novelty_limits(by_band(~of_score & (language == number)))
+        max_novelty[number] = np.maximum(max_novelty[number], own)
+    return replace(model, min_score=min_score, max_novelty=max_novelty)
+
+
+def _histograms(model: LanguageModel, rows: DataFrame) -> list[np.ndarray]:
+    """The columns ``language, band, of_score, level, count`` for the distinct labelled rows.
+
+    Each row is counted twice: at the level of its score, rounded down, and at that of its novelty,
+    rounded up. ``language`` is the number of a rightly predicted language, and else -1.
+    """
+    classifier = tables.per_worker(rows.sparkSession, _Classifier, *astuple(model))
+    names = np.array(model.languages, object)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            best, band, score, novelty = classifier().measures(chunk["text"].to_pylist())
+            right = names[best] == chunk["lang"].to_numpy(zero_copy_only=False)
+            columns = [chunk["key"], np.where(right, best, -1), band, score, novelty]
+            yield pa.record_batch(columns, ["key", "language", "band", "score", "novelty"])
+
+    keyed = tables.in_small_batches(rows).select(F.xxhash64("lang", "draw").alias("key"), "*")
+    schema = "key bigint, language bigint, band bigint, score double, novelty double"
+    levels = F.array(F.floor(F.min("score") * _BINS), F.ceil(F.max("novelty") * _BINS))
+    copies = keyed.mapInArrow(measure, schema).groupBy("key", "language", "band")
+    distinct = copies.agg(levels.alias("levels"))
+    both = distinct.select("language", "band", F.posexplode("levels").alias("at", "level"))
+    histograms = both.groupBy("language", "band", F.col("at") == 0, "level").count()
+    return [column.to_numpy() for column in histograms.toArrow().columns]
+
+
+def _neighbourhoods(counts: np.ndarray) -> np.ndarray:
+    """For each band, the bands it is judged by: itself, and the nearest others until it is full."""
+    sizes, bands = counts.sum(axis=1), np.arange(_BANDS)
+    distances = abs(bands[:, None] - bands)
+    reach = sum((distances <= steps) @ sizes < _ROWS_OF_FULL_BAND for steps in bands)
+    return distances <= reach[:, None]
+
+
+def _score_limits(counts: np.ndarray, right: np.ndarray, precision: float) -> np.ndarray:
+    """For each band, the lowest score from which upwards the predictions are precise enough."""
+    near = _neighbourhoods(counts)
+    counts, right = near @ counts[:, ::-1], near @ right[:, ::-1]
+    precise_enough = (counts > 0) & (right.cumsum(axis=1) >= precision * counts.cumsum(axis=1))
+    scores = np.arange(_BINS, -1, -1) / _BINS
+    return np.where(precise_enough, scores, precision).min(axis=1, initial=precision)
+
+
+def _novelty_limits(counts: np.ndarray) -> np.ndarray:
+    """For each band, the novelty that next to none of the counted texts exceed."""
+    so_far = (_neighbourhoods(counts) @ counts).cumsum(axis=1)
+    limits = (so_far >= _FAMILIAR_SHARE * so_far[:, -1:]).argmax(axis=1).clip(1) / _BINS
+    # A band that is not full has not shown its own spread, so it gets three standard errors more.
+    errors = np.sqrt(limits * (1 - limits) / 2.0 ** np.arange(_BANDS))
+    return limits + 3 * errors * (counts.sum(axis=1) < _ROWS_OF_FULL_BAND)
