@@ -6,6 +6,8 @@ import hashlib
 import itertools
 import random
 
+import pytest
+
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, with_clashes
 from tests.support import bag, fullest_partition_share, setting
 from yearloom.frames import small_frame
@@ -67,6 +69,43 @@ def test_a_huge_conversation_is_cut_into_bounded_rows_on_many_tasks(spark):
     assert texts == [f"line {no}" for no in range(2000)]
 
 
+@pytest.mark.parametrize(
+    "rows",
+    [
+        # Made-up turns: without numbers, with few and negative numbers, and all the same.
+        [(None, None, "user", f"line {no:04}") for no in range(2000)],
+        [(1, no // 500 - 2, "user", f"line {no % 500:04}") for no in range(2000)],
+        [(1, 0, "user", "again")] * 2000,
+    ],
+)
+def test_a_huge_conversation_is_spread_however_its_turns_are_numbered(spark, rows):
+    turns = turns_of(spark, random.Random(0).sample(rows, len(rows)))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        formatted = format_chats(turns, ChatFormat(turns_per_part=50))
+        tasks = formatted.selectExpr("spark_partition_id()", "size(input_ids)").collect()
+    total = sum(size for _, size in tasks)
+    assert all(sum(size for at, size in tasks if at == task) < total / 2 for task, _ in tasks)
+    read = sorted(read_chats(formatted).collect(), key=lambda row: row.part)
+    assert [(row.part, len(row.turns)) for row in read] == [(part, 50) for part in range(40)]
+    assert [turn.text for row in read for turn in row.turns] == [row[3] for row in rows]
+
+
+def test_conversations_cut_by_rank_have_one_digest_each(spark):
+    # Made-up turns. Conversation 2 has a crowded part between two others; 3 just fills one.
+    numbers = {None: [None] * 5000, 1: [0] * 4097, 2: [0, *[5000] * 9000, 99_999], 3: [0] * 4096}
+    rows, expected = [], []
+    for conv_id, turns in numbers.items():
+        texts = [f"{conv_id} {no:04}" for no in range(len(turns))]
+        rows += [(conv_id, turn, "assistant", text) for turn, text in zip(turns, texts)]
+        lines, learned = "".join(f"assistant\n{text}\n" for text in texts), "".join(texts)
+        size = len(lines) + len(turns) * len(START + END)
+        expected.append((conv_id, len(turns), sha256(lines), len(learned), sha256(learned), size))
+    shuffled = turns_of(spark, random.Random(0).sample(rows, len(rows)))
+    parts = format_chats(shuffled).groupBy("conv_id").max("part").collect()
+    assert dict(parts) == {None: 1, 1: 1, 2: 2, 3: 0}
+    assert bag(chat_digests(shuffled)) == bag(expected)
+
+
 def test_digests_cover_whole_conversations_however_they_were_cut(spark):
     lengths, rows, expected = {None: 5000, 1: 1, 2: 9000, 3: 4}, [], []
     for conv_id, count in lengths.items():

@@ -9,7 +9,8 @@ any such pair that has backslashes there already.
 Rows are ordered by ``turn`` with nulls first, then by role and text; repeated rows are all turns.
 A null role or text is empty, and rows without ``conv_id`` form one conversation. Texts of any
 length are kept whole. A huge conversation is never gathered: it comes out as several rows of whole
-turns, from several tasks. An empty table gives an empty result. Other columns are never read.
+turns, from several tasks, however its turns are numbered. An empty table gives an empty result.
+Other columns are never read.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.frames import has_rows
 from yearloom.llm import tables
 from yearloom.llm.encoding import Encoder, read_tokenizer, vocabulary_size
 from yearloom.llm.words import bounds_of, lists_of, ranges, slices_of, text_chunks
+from yearloom.sources.storage import materialize, scratch_folder
 
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -43,6 +46,8 @@ class ChatFormat:
     The mask covers the texts of the ``learned_roles``, and with ``learn_end`` their end markers,
     which teaches a model to stop. Each ``turns_per_part`` turn numbers are a ``part`` for one task,
     and within it a new ``piece`` starts with the first turn after every ``tokens_per_piece`` ids.
+    If null, negative or repeated numbers would put more rows than that into a part, the parts of
+    that conversation are each ``turns_per_part`` rows instead.
     """
 
     learned_roles: tuple[str, ...] = ("assistant",)
@@ -127,7 +132,43 @@ def format_chats(
     An ordinary conversation is one row, with ``part`` and ``piece`` 0. The tokenizer must give
     texts back unchanged, as a byte-level one does.
     """
-    template = tables.per_worker(turns.sparkSession, _Template, read_tokenizer(tokenizer_file))
+    return format_parts(in_parts(turns, style), style, tokenizer_file)
+
+
+def in_parts(turns: DataFrame, style: ChatFormat = ChatFormat()) -> DataFrame:
+    """``conv_id, part, turn, role, text``, with at most ``turns_per_part`` rows in any part."""
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    part = F.floor(F.greatest(F.col("turn"), F.lit(0)) / style.turns_per_part)
+    rows = turns.select(F.col("conv_id").cast("bigint"), part, "turn", role, text)
+    rows = rows.toDF("conv_id", "part", "turn", "role", "text")
+
+    sizes = rows.groupBy("conv_id", "part").count()
+    crowded = sizes.where(F.col("count") > style.turns_per_part).select("conv_id").distinct()
+    crowded = materialize(crowded)
+    if not has_rows(crowded):
+        return rows
+    ordinary, oversized = split_conversations(rows, crowded)
+    return ordinary.unionByName(_parted_by_rank(oversized, style.turns_per_part))
+
+
+def split_conversations(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``conv_id``, null or not, is not among the ``chosen``, and those whose is.
+
+    Store ``chosen`` first, so that adaptive execution splits a hot one if they are too many to
+    broadcast.
+    """
+    key = F.struct("conv_id").alias("key")
+    keyed, keys = rows.select(key, "*"), chosen.select(key)
+    if tables.fits_broadcast(keys):
+        keys = F.broadcast(keys)
+    return keyed.join(keys, "key", "anti").drop("key"), keyed.join(keys, "key", "semi").drop("key")
+
+
+def format_parts(
+    rows: DataFrame, style: ChatFormat = ChatFormat(), tokenizer_file: str | None = None
+) -> DataFrame:
+    """The result of :func:`format_chats` for rows that are :func:`in_parts` already."""
+    template = tables.per_worker(rows.sparkSession, _Template, read_tokenizer(tokenizer_file))
 
     def assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[_Turn]:
         current, so_far = None, 0
@@ -152,10 +193,6 @@ def format_chats(
         if rows:
             yield _batch_of(rows)
 
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    part = F.floor(F.greatest(F.col("turn"), F.lit(0)) / style.turns_per_part)
-    rows = turns.select(F.col("conv_id").cast("bigint"), part, "turn", role, text)
-    rows = rows.toDF("conv_id", "part", "turn", "role", "text")
     ordered = rows.repartition("conv_id", "part").sortWithinPartitions(*rows.columns)
     safe = tables.in_small_batches(ordered).select(
         "conv_id",
@@ -195,6 +232,21 @@ def read_chats(formatted: DataFrame, tokenizer_file: str | None = None) -> DataF
     return formatted.mapInArrow(read, f"{_KEYS}, {turns}, learned array<string>, formatted string")
 
 
+def _parted_by_rank(rows: DataFrame, size: int) -> DataFrame:
+    """Start a new ``part`` after every ``size`` rows of a conversation, without gathering it."""
+    # Equal rows are interchangeable, but would all fall into one range without a number to tell
+    # them apart. It is stored, so that a task that is run again sees the same one.
+    told_apart = rows.withColumn("copy", F.monotonically_increasing_id())
+    with scratch_folder(rows.sparkSession) as scratch:
+        order = "conv_id", "turn", "role", "text", "copy"
+        ranked = tables.numbered(materialize(told_apart, scratch), "rank", order)
+    ranked = ranked.withColumn("key", F.struct("conv_id"))
+    firsts = materialize(ranked.groupBy("key").agg(F.min("rank").alias("first")))
+    placed = tables.lookup(ranked, firsts, ["key"], ["rank"])
+    part = F.floor((F.col("rank") - F.col("first")) / size)
+    return placed.withColumn("part", part).select(rows.columns)
+
+
 def _escaped_role(role: Column) -> Column:
     """A role must also be free of line feeds, since the first one ends it."""
     doubled = F.replace(role, F.lit("\\"), F.lit("\\\\"))

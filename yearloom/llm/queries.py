@@ -212,7 +212,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     def pieces_of(rows: DataFrame) -> DataFrame:
         feed, learned = F.lit("\n"), F.array_join("learned", "")
         lines = F.transform("turns", lambda turn: F.concat(turn.role, feed, turn.text, feed))
-        return chat.read_chats(chat.format_chats(rows, style)).select(
+        return chat.read_chats(chat.format_parts(rows, style)).select(
             "conv_id",
             "part",
             "piece",
@@ -230,12 +230,13 @@ def chat_digests(turns: DataFrame) -> DataFrame:
             "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"
         )
 
-    keyed = turns.select(F.struct("conv_id").alias("key"), "conv_id", "turn", "role", "text")
-    parted = keyed.where(F.col("turn") >= style.turns_per_part).select("key").distinct()
-    parted = materialize(parted)
-    short, long = (pieces_of(keyed.join(parted, "key", how)) for how in ("anti", "semi"))
+    rows = chat.in_parts(turns, style)
+    parted = materialize(rows.where(F.col("part") > 0).select("conv_id").distinct())
+    if not has_rows(parted):
+        return digests_of(pieces_of(rows))
+    short, long = map(pieces_of, chat.split_conversations(rows, parted))
     gathered = long.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
-    return digests_of(short).union(digests_of(gathered)) if has_rows(parted) else digests_of(short)
+    return digests_of(short).union(digests_of(gathered))
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
