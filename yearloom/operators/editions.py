@@ -7,9 +7,10 @@ that combine before the shuffle, and sequences are walked in slices.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.frames import union_all
@@ -24,6 +25,16 @@ EDITION_ORDER = ["issued_at", "file_id"]
 SHEET_YEAR = ["file_path", "dataset", "year"]
 FIGURE_KEY = ["label", *SHEET_YEAR]
 
+# While cells are summed and sorted, they take about a hundred times the memory of their text.
+_TEXT_BYTES_PER_TASK = 2 << 20
+_TEXT_BYTES_PER_UNIT = 256
+
+
+def reshaping_tasks(files: DataFrame) -> int:
+    """Enough tasks to keep the cells of each few, however well the files are compressed."""
+    units = files.agg(F.sum(_text_units())).first()[0] or 0
+    return max(task_count(files), math.ceil(units * _TEXT_BYTES_PER_UNIT / _TEXT_BYTES_PER_TASK))
+
 
 def first_loaded_editions(files: DataFrame) -> DataFrame:
     """``file_id, year`` of the edition from which a monthly load first takes each sheet's year.
@@ -89,9 +100,9 @@ def figure_history(
     files: DataFrame, slices: int | None = None, scratch: str | None = None
 ) -> DataFrame:
     """Every version of each figure, valid from the edition that brought it until the next."""
-    tasks = slices or task_count(files)
+    tasks = slices or reshaping_tasks(files)
     editions = files.select("dataset", "file_path", *EDITION_ORDER, "content")
-    sliced = in_slices(editions, "file_path", EDITION_ORDER, tasks, scratch)
+    sliced = in_slices(editions, "file_path", EDITION_ORDER, tasks, scratch, _text_units())
     figures = _edition_figures(sliced.repartitionById(tasks, SLICE), [SLICE, SPLIT])
     return value_runs(figures, FIGURE_KEY, EDITION_ORDER, "figure", scratch).select(
         "dataset",
@@ -128,6 +139,11 @@ def header_changes(files: DataFrame, slices: int | None = None) -> DataFrame:
         return materialize(changes)
 
 
+def _text_units() -> Column:
+    """A file's size in small units; an empty one still counts as one."""
+    return (F.zeroifnull(F.octet_length("content")) / _TEXT_BYTES_PER_UNIT).cast("int") + 1
+
+
 def _spread(files: DataFrame) -> DataFrame:
     """Partition files by id, at a fixed width.
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearloom.frames import union_all
 from yearloom.session import task_count
 from yearloom.sources.storage import materialize
 
@@ -28,14 +29,22 @@ def in_slices(
     order: Sequence[str],
     slices: int | None = None,
     scratch: str | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Cut rows, sorted by ``group`` and then ``order``, into slices of about equal size.
 
     Adds the slice number and a flag on the rows of groups that a border runs through. The borders
     come from a sample, so the result is stored to make them the same for every later step.
+    With a ``weight``, a positive integer, each row takes as much room as that many rows.
     """
-    ranged = rows.repartitionByRange(slices or task_count(rows), group, *order)
-    sliced = materialize(ranged.withColumn(SLICE, F.spark_partition_id()), scratch)
+    weighed = rows.withColumn("_is_row", F.lit(True))
+    if weight is not None:
+        # The sample counts rows, so a heavy one is joined by copies of its sort key.
+        copies = F.explode(F.array_repeat(F.lit(False), weight - 1)).alias("_is_row")
+        weighed = union_all([weighed, rows.select(group, *order, copies)])
+    ranged = weighed.repartitionByRange(slices or task_count(rows), group, *order)
+    numbered = ranged.withColumn(SLICE, F.spark_partition_id())
+    sliced = materialize(numbered.where("_is_row").drop("_is_row"), scratch)
     spans = sliced.groupBy(group).agg((F.min(SLICE) < F.max(SLICE)).alias(SPLIT))
     # Each border runs through one group at most, so there are fewer of these than slices.
     split_groups = F.broadcast(spans.where(SPLIT))
