@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 
 from tests.support import bag, edition, write_tables
 from yearloom.operators import editions
+from yearloom.plans import inbox
 from yearloom.queries.tables import Tables
 from yearloom.reports.revisions import totals_as_published
+from yearloom.sources.derived import VersionedTable
 
 
 def noted_edition(file_id: int, note_bytes: int, issued: str = "2024-01-05") -> tuple:
@@ -31,3 +33,12 @@ def test_totals_are_restated_in_slices_that_follow_the_amount_of_text(spark, tmp
     assert most_rows_of_one_writer(history) <= 6
     totals = totals_as_published(history).select("year", "new_figures", "total")
     assert bag(totals) == bag([(2020, 80, 160)])
+
+
+def test_large_files_side_by_side_do_not_share_one_slice_of_the_history(spark, tmp_path):
+    large = [noted_edition(no, 500_000) for no in range(24)]
+    failed = [(*noted_edition(no, 0)[:-1], None) for no in range(24, 2000)]
+    files = stored_files(spark, tmp_path, large + failed)
+    assert most_rows_of_one_writer(editions.figure_history(files)) <= 6
+    stored = inbox.record_history(files, VersionedTable(spark, str(tmp_path / "history")))
+    assert bag(stored.select("version_no", "figure", "valid_to")) == {(1, 2, None): 24}
