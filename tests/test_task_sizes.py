@@ -5,7 +5,8 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tests.support import bag, edition, write_tables
+from tests.support import bag, edition, write_tables, write_text
+from yearloom import ACCIDENTS, Sheet, load_missing_years, read_sheet
 from yearloom.operators import editions
 from yearloom.plans import inbox
 from yearloom.queries.tables import Tables
@@ -27,6 +28,14 @@ def most_rows_of_one_writer(stored: DataFrame) -> int:
     return max(pq.read_metadata(file).num_rows for file in stored.inputFiles())
 
 
+def plans_of_writes(spark, folder: str) -> list[str]:
+    """The physical plans of the recent jobs that wrote below a folder."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
+    plans = (jobs.apply(no).physicalPlanDescription() for no in range(jobs.size()))
+    return [plan for plan in plans if "WriteFiles" in plan and folder in plan]
+
+
 def test_totals_are_restated_in_slices_that_follow_the_amount_of_text(spark, tmp_path):
     files = stored_files(spark, tmp_path, [noted_edition(no, 500_000) for no in range(80)])
     history = editions.figure_history(files)
@@ -42,3 +51,19 @@ def test_large_files_side_by_side_do_not_share_one_slice_of_the_history(spark, t
     assert most_rows_of_one_writer(editions.figure_history(files)) <= 6
     stored = inbox.record_history(files, VersionedTable(spark, str(tmp_path / "history")))
     assert bag(stored.select("version_no", "figure", "valid_to")) == {(1, 2, None): 24}
+
+
+def test_lines_of_a_long_sheet_are_joined_in_short_splits(spark, tmp_path):
+    record = f'1,North,2,"{"x" * 50_000}\n{"y" * 50_000}"\r\n'
+    path = write_text(tmp_path / "sheet.csv", "Sl. No.,States/UTs,2020,Notes\r\n" + record * 800)
+    figures = read_sheet(spark, path, ACCIDENTS, multiline=True).figures()
+    assert figures.sparkSession is spark
+    assert bag(figures) == {(2020, "North", 2): 800}
+    assert figures.rdd.getNumPartitions() >= 20
+
+
+def test_a_load_never_sorts_its_cells_by_year(spark, lake):
+    wide = spark.range(50).selectExpr("id", "'North' AS state", "'1' AS `2020`", "'2' AS `2021`")
+    load_missing_years(Sheet.of(wide, ACCIDENTS), lake)
+    assert ["Sort (" in plan for plan in plans_of_writes(spark, lake.root)] == [False] * 3
+    assert bag(lake.table(ACCIDENTS).rows()) == {(2020, "North", 1): 50, (2021, "North", 2): 50}

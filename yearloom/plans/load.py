@@ -14,7 +14,7 @@ from yearloom.functions.years import proper_year
 from yearloom.operators.staged import accepted_rows, judge_lines
 from yearloom.operators.tally import Tally, observe_years, tally_years
 from yearloom.plans.landing import land_years, recheck_pending
-from yearloom.session import in_parallel
+from yearloom.session import in_parallel, written_unsorted
 from yearloom.sources.csv_files import reporting_broken_quoting
 from yearloom.sources.lake import Lake
 from yearloom.sources.sheets import Sheet
@@ -63,7 +63,8 @@ def load_missing_years(
         return tally_years(sheet.figures(set(years) & set(sheet.years), read_cell), fill)
 
     def stage(years: list[int]) -> dict[int, Tally]:
-        cells, tallies = observe_years(sheet.read_cells(years, read_cell), years, fill)
+        cells = written_unsorted(sheet.read_cells(years, read_cell))
+        cells, tallies = observe_years(cells, years, fill)
         raw.write(cells.withColumn("cell", without_markers(F.col("cell"))))
         on_step(RAW_WRITTEN, years)
         return tallies()
@@ -90,7 +91,7 @@ def load_missing_years(
     if not expected:
         return {}
     if to_clean:
-        curated.write(cleaned(to_clean), files_per_year)
+        curated.write(written_unsorted(cleaned(to_clean)), files_per_year)
         on_step(PARQUET_WRITTEN, to_clean)
 
     rows = curated.read(expected)
@@ -116,7 +117,7 @@ def append_missing_years(
     if not expected:
         return {}
     curated = lake.curated(table.dataset)
-    curated.write(rows.where(F.col("year").isin(list(expected))), files_per_year)
+    curated.write(written_unsorted(rows.where(F.col("year").isin(list(expected)))), files_per_year)
     return land_years(lake, table, curated.read(expected), expected)
 
 
@@ -135,9 +136,10 @@ def backfill(sheet: Sheet, lake: Lake) -> DataFrame:
         "label",
         "cell",
     )
+    numbers = written_unsorted(cells.withColumn("cell", whole_number(cell)))
     _, reported = in_parallel(
         lake.spark,
-        lambda: lake.raw(sheet.dataset).write(cells.withColumn("cell", whole_number(cell))),
+        lambda: lake.raw(sheet.dataset).write(numbers),
         lambda: lake.quarantine("cells", named),
     )
     return reported

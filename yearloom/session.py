@@ -23,6 +23,7 @@ SETTINGS = {
 }
 
 _JOBS_AT_ONCE = 16
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
 
 
 def build_session(
@@ -52,6 +53,20 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return session
 
 
+def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, computed by another session. Files are still split as when they were read."""
+    return session.range(0).drop("id").limit(0).unionByName(rows, allowMissingColumns=True)
+
+
+def written_unsorted(rows: DataFrame) -> DataFrame:
+    """The same rows, for a partitioned write in which a task keeps a file open in each folder.
+
+    Left alone, a task first sorts all its rows by folder, which takes many times the memory of
+    its input. Only an observation that is added after this call sees the write.
+    """
+    return in_session(rows, with_settings(rows.sparkSession, _OPEN_FILES))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order.
 

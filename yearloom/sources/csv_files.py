@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.csv_text import field_at, split_fields
 from yearloom.functions.once import computed_once
-from yearloom.session import with_settings
+from yearloom.session import in_session, task_count, with_settings
 
 # Standard CSV with a header. Left alone, Spark escapes with backslashes, trims what it writes, and
 # drops NUL characters from quoted fields.
@@ -46,6 +46,13 @@ _ONE_TASK_PER_FILE = dict.fromkeys(
     ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "1t"
 )
 
+# Joining lines holds whole splits in memory. Asked for countless splits, Spark makes them as long
+# as the cost of opening a file, or shorter if the session says so.
+_SHORT_SPLITS = {
+    "spark.sql.files.minPartitionNum": str(2**31 - 1),
+    "spark.sql.files.openCostInBytes": "4m",
+}
+
 
 class BrokenQuoting(ValueError):
     """It cannot be told where the records of a file end."""
@@ -77,7 +84,9 @@ class Layout:
 
     def read(self) -> DataFrame:
         """The records as text columns, without blank ones and repeats of the header."""
-        lines, record = _lines(self.spark, self.path, self.multiline), F.col("record")
+        reading = with_settings(self.spark, _SHORT_SPLITS) if self.multiline else self.spark
+        lines = in_session(_lines(reading, self.path, self.multiline), self.spark)
+        record = F.col("record")
         if self.file_keys:
             lines = lines.where(f"xxhash64(file) IN ({', '.join(map(str, self.file_keys))})")
         records = _joined_lines(lines) if self.multiline else lines
@@ -162,6 +171,7 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
         state = F.when(text.rlike(_WHOLE_RECORD), 0).when(text.rlike(_OPEN_RECORD), 1)
         return F.when(F.col("record").contains('"'), state)
 
+    tasks = task_count(lines)
     tried = computed_once(
         lines.withColumn("place", F.monotonically_increasing_id()),
         if_closed=state_after(F.col("record")),
@@ -183,7 +193,8 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     entries = entered.select("file", "split", F.col("before").alias("entry"))
 
     within = Window.partitionBy("file", "split").orderBy("place")
-    stated = _with_states(lines.join(entries, ["file", "split"]), within, F.col("entry"))
+    placed = lines.repartition(tasks, "file", "split")
+    stated = _with_states(placed.join(entries, ["file", "split"]), within, F.col("entry"))
     pieces = _glued(stated, ["file", "split"], ["place"])
     is_cut = F.col("before") + F.col("after") > 0
     mended = _glued(pieces.where(is_cut), ["file"], ["split", "place"])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from yearloom.datasets import Dataset
 from yearloom.frames import small_frame
 from yearloom.operators.tally import Tally, confirm_landed
+from yearloom.session import written_unsorted
 from yearloom.sources import storage
 from yearloom.sources.layout import in_files_per_year
 
@@ -140,7 +141,7 @@ class FolderTable(PartitionedTable):
         """
         with storage.scratch_folder(self.spark, self.path) as scratch:
             hidden = FolderTable(self.spark, self.dataset, storage.join(scratch, "years"))
-            hidden.append(rows)
+            hidden.append(written_unsorted(rows))
             landed = confirm_landed(years, hidden.rows(years), self.title)
             for year in sorted(years):
                 folder, target = hidden.folder(year), self.folder(year)
