@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tests.support import bag, edition, write_tables, write_text
+from tests.support import bag, edition, final_plan, write_tables, write_text
 from yearloom import ACCIDENTS, Sheet, load_missing_years, read_sheet
 from yearloom.operators import editions
 from yearloom.plans import inbox
 from yearloom.queries.tables import Tables
 from yearloom.reports.revisions import totals_as_published
-from yearloom.sources.derived import VersionedTable
+from yearloom.sources.derived import SheetTable, VersionedTable
 
 
 def noted_edition(file_id: int, note_bytes: int, issued: str = "2024-01-05") -> tuple:
@@ -67,3 +69,23 @@ def test_a_load_never_sorts_its_cells_by_year(spark, lake):
     load_missing_years(Sheet.of(wide, ACCIDENTS), lake)
     assert ["Sort (" in plan for plan in plans_of_writes(spark, lake.root)] == [False] * 3
     assert bag(lake.table(ACCIDENTS).rows()) == {(2020, "North", 1): 50, (2021, "North", 2): 50}
+
+
+def test_a_merge_compares_figures_in_as_many_tasks_as_its_text_needs(spark, tmp_path):
+    first = [noted_edition(no, 500_000) for no in range(40)]
+    later = [(100 + no, *noted_edition(no, 500_000, "2025-01-05")[1:]) for no in range(20, 60)]
+    files = stored_files(spark, tmp_path, first + later)
+    table = SheetTable(spark, str(tmp_path / "latest"), inbox.LATEST_FIGURES_SCHEMA, 4)
+    replace, widths, plans = SheetTable.replace, [], []
+
+    def watched(table, buckets, rows):
+        widths.append(rows.rdd.getNumPartitions())
+        plans.append(final_plan(rows))
+        replace(table, buckets, rows)
+
+    with patch.object(SheetTable, "replace", watched):
+        inbox.merge_latest_figures(files.where("file_id < 100"), table)
+        inbox.merge_latest_figures(files.where("file_id >= 100"), table)
+    assert min(widths) >= 10
+    assert plans[1].count("Exchange") == 2
+    assert bag(table.read().select("file_id")) == bag(file[:1] for file in first[:20] + later)

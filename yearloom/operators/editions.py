@@ -77,33 +77,49 @@ def edition_totals(files: DataFrame) -> DataFrame:
     return cells.groupBy(*SHEET_YEAR, *EDITION_ORDER).agg(F.sum("figure").alias("total"))
 
 
-def edition_figures(files: DataFrame) -> DataFrame:
-    """Each usable file's figure per year and label, a label's repeated rows added up."""
-    return _edition_figures(_spread(files))
+def edition_figures(
+    files: DataFrame, slices: int | None = None, scratch: str | None = None
+) -> DataFrame:
+    """Each usable file's figure per year and label, a label's repeated rows added up.
+
+    The rows are in slices, as from :func:`~yearloom.operators.ordered.in_slices`, one to a task.
+    """
+    tasks = slices or reshaping_tasks(files)
+    editions = files.select("dataset", "file_path", *EDITION_ORDER, "content")
+    sliced = in_slices(editions, "file_path", EDITION_ORDER, tasks, scratch, _text_units())
+    return _edition_figures(sliced.repartitionById(tasks, SLICE), [SLICE, SPLIT])
+
 
+def newest_per_slice(figures: DataFrame) -> DataFrame:
+    """Thin :func:`edition_figures` out to the newest of each key in each slice, with no shuffle."""
+    return newest(figures.drop(SPLIT), [*FIGURE_KEY, SLICE]).drop(SLICE)
 
-def newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep, for each key, the row of the newest edition."""
+
+def newest(rows: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Keep, for each key, the row of the newest edition.
+
+    With ``tasks`` the rows go to that many tasks uncombined, so thin frequent keys out first.
+    """
     others = [name for name in rows.columns if name not in (*key, *EDITION_ORDER)]
     best = F.max(F.struct(*EDITION_ORDER, *others)).alias("best")
-    return rows.groupBy(*key).agg(best).select(*key, "best.*")
+    placed = rows.repartition(tasks, *key) if tasks else rows
+    return placed.groupBy(*key).agg(best).select(*key, "best.*")
 
 
-def newer_than(offered: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
+def newer_than(
+    offered: DataFrame, held: DataFrame, key: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """The newest offered row of each key, unless that edition or a later one is held already."""
     rivals = held.select(F.lit(True).alias("is_held"), *key, *EDITION_ORDER)
     contest = union_all([rivals, offered.withColumn("is_held", F.lit(False))])
-    return newest(contest, key).where(~F.col("is_held")).drop("is_held")
+    return newest(contest, key, tasks).where(~F.col("is_held")).drop("is_held")
 
 
 def figure_history(
     files: DataFrame, slices: int | None = None, scratch: str | None = None
 ) -> DataFrame:
     """Every version of each figure, valid from the edition that brought it until the next."""
-    tasks = slices or reshaping_tasks(files)
-    editions = files.select("dataset", "file_path", *EDITION_ORDER, "content")
-    sliced = in_slices(editions, "file_path", EDITION_ORDER, tasks, scratch, _text_units())
-    figures = _edition_figures(sliced.repartitionById(tasks, SLICE), [SLICE, SPLIT])
+    figures = edition_figures(files, slices, scratch)
     return value_runs(figures, FIGURE_KEY, EDITION_ORDER, "figure", scratch).select(
         "dataset",
         "file_path",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from yearloom.operators import editions
 from yearloom.operators.deliveries import file_cells, unusable_files, usable_files
@@ -18,6 +19,8 @@ _EDITION_COLUMNS = (
 LATEST_FIGURES_SCHEMA = f"{_EDITION_COLUMNS}, label string, figure bigint"
 LATEST_YEARS_SCHEMA = f"{_EDITION_COLUMNS}, label string, figure int"
 
+_STORED_ROWS_PER_TASK = 500_000
+
 
 def load_files(files: DataFrame, lake: Lake, target: str) -> DataFrame:
     """Reshape every usable file into one long data set at ``target``; quarantine the others."""
@@ -47,14 +50,16 @@ def merge_latest_figures(files: DataFrame, table: SheetTable) -> None:
     one twice changes the outcome. Only the held figures of the delivered sheets are compared, and
     only buckets that gain a figure are rewritten. The schema is :data:`LATEST_FIGURES_SCHEMA`.
     """
-    incoming = editions.edition_figures(files)
-    if not table.filled_buckets():
-        table.replace(range(table.buckets), editions.newest(incoming, FIGURE_KEY))
-        return
+    tasks = editions.reshaping_tasks(files)
     with storage.scratch_folder(table.spark) as scratch:
+        incoming = editions.newest_per_slice(editions.edition_figures(files, tasks, scratch))
+        if not table.filled_buckets():
+            table.replace(range(table.buckets), editions.newest(incoming, FIGURE_KEY, tasks))
+            return
         held = _held_of_same_sheets(files, table, scratch)
-        winners, buckets = table.stage(editions.newer_than(incoming, held, FIGURE_KEY), scratch)
-        kept = table.read(buckets).join(winners, FIGURE_KEY, "left_anti")
+        newer = editions.newer_than(incoming, held, FIGURE_KEY, tasks + _tasks_for(held))
+        winners, buckets = table.stage(newer, scratch)
+        kept = _not_replaced(table.read(buckets), winners, tasks)
         table.replace(buckets, kept.unionByName(winners))
 
 
@@ -84,6 +89,21 @@ def _held_of_same_sheets(files: DataFrame, table: SheetTable, scratch: str) -> D
     return table.read(buckets).join(sheets, "file_path", "left_semi")
 
 
+def _tasks_for(stored: DataFrame) -> int:
+    """The tasks that these rows of the table add to a merge."""
+    return stored.count() // _STORED_ROWS_PER_TASK
+
+
+def _not_replaced(stored: DataFrame, winners: DataFrame, winners_tasks: int) -> DataFrame:
+    """The stored figures whose key has no winner, compared by enough tasks for both sides."""
+    tasks = winners_tasks + _tasks_for(stored)
+    marks = winners.select(*FIGURE_KEY, F.lit(True).alias("is_replaced"))
+    stored, marks = (rows.repartition(tasks, *FIGURE_KEY) for rows in (stored, marks))
+    # Spark would move an anti join below the repartitioning, and shuffle twice.
+    marked = stored.join(marks.hint("merge"), FIGURE_KEY, "left")
+    return marked.where(F.col("is_replaced").isNull()).drop("is_replaced")
+
+
 def _write_by_dataset_and_year(rows: DataFrame, target: str) -> DataFrame:
     rows.write.partitionBy("dataset", "year").parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(target).select(rows.columns)
