@@ -55,6 +55,20 @@ def test_large_files_side_by_side_do_not_share_one_slice_of_the_history(spark, t
     assert bag(stored.select("version_no", "figure", "valid_to")) == {(1, 2, None): 24}
 
 
+def test_versions_of_a_large_sheet_are_stitched_in_as_many_tasks_as_they_need(spark, tmp_path):
+    years = ",".join(map(str, range(2011, 2021)))
+    sheets = [
+        edition(no, f"2024-01-{no:02d}", years, *(f"s{row}" + f",{no}" * 10 for row in range(5000)))
+        for no in range(1, 21)
+    ]
+    files = stored_files(spark, tmp_path, sheets)
+    stored = inbox.record_history(files, VersionedTable(spark, str(tmp_path / "history")))
+    issued = [sheet[3] for sheet in sheets] + [None]
+    versions = stored.groupBy("version_no", "figure", "valid_from", "valid_to").count()
+    assert bag(versions) == bag((no, no, issued[no - 1], issued[no], 50_000) for no in range(1, 21))
+    assert most_rows_of_one_writer(stored) <= 110_000
+
+
 def test_lines_of_a_long_sheet_are_joined_in_short_splits(spark, tmp_path):
     record = f'1,North,2,"{"x" * 50_000}\n{"y" * 50_000}"\r\n'
     path = write_text(tmp_path / "sheet.csv", "Sl. No.,States/UTs,2020,Notes\r\n" + record * 800)

@@ -8,12 +8,13 @@ window wherever the borders fall. Keys must not be null.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearloom.frames import union_all
+from yearloom.frames import union_all, with_values
 from yearloom.session import task_count
 from yearloom.sources.storage import materialize
 
@@ -21,6 +22,7 @@ SLICE = "_slice"
 SPLIT = "_split"
 
 _BANDS_PER_E_FOLD = 256
+_RUNS_PER_TASK = 100_000
 
 
 def in_slices(
@@ -122,8 +124,14 @@ def value_runs(
 
 
 def _stitch_runs(local: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Join the runs that a border cut in two, then number and close runs across slices."""
-    slices = local.groupBy(*keys, SLICE).agg(
+    """Join the runs that a border cut in two, then number and close runs across slices.
+
+    Runs compress so well that tasks sized by bytes would each hold millions, so they are counted.
+    """
+    tasks = max(task_count(local), math.ceil(local.count() / _RUNS_PER_TASK))
+    # With the join's tests for null made up front, the summary and the join share one shuffle.
+    runs = with_values(local, *keys, SLICE).repartition(tasks, *keys, SLICE)
+    slices = runs.groupBy(*keys, SLICE).agg(
         F.max("run_no").alias("_runs"),
         F.min_by(value, "run_no").alias("_first"),
         F.max_by(value, "run_no").alias("_last"),
@@ -132,6 +140,7 @@ def _stitch_runs(local: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
     forward = Window.partitionBy(*keys).orderBy(SLICE)
     later = Window.partitionBy(*keys).orderBy(F.desc(SLICE))
+    slices = slices.repartition(tasks, *keys)
     slices = slices.withColumn("_goes_on", F.col("_first").eqNullSafe(F.lag("_last").over(forward)))
     opened = F.col("_runs") - F.col("_goes_on").cast("int")
     opens_at = F.when(F.col("_goes_on"), F.col("_second_from")).otherwise(F.col("_first_from"))
@@ -139,11 +148,14 @@ def _stitch_runs(local: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         *keys,
         SLICE,
         "_goes_on",
-        (F.sum(opened).over(forward) - F.col("_runs")).alias("_offset"),
+        "_runs",
+        F.sum(opened).over(forward).alias("_opened"),
         F.min(opens_at).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("_next_from"),
-    )
+    ).repartition(tasks, *keys, SLICE)
+    # If both sides ended in a shuffle, the join would widen a small one to the session's default.
+    borders = borders.withColumn("_offset", F.col("_opened") - F.col("_runs"))
     return (
-        local.join(borders, [*keys, SLICE])
+        runs.join(borders.hint("merge"), [*keys, SLICE])
         .where(~F.col("_goes_on") | (F.col("run_no") > 1))
         .withColumn("run_no", (F.col("run_no") + F.col("_offset")).cast("int"))
         .withColumn("run_to", F.coalesce("run_to", "_next_from"))
