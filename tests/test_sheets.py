@@ -5,11 +5,19 @@ from __future__ import annotations
 import csv
 import io
 import random
+import re
 
 import pytest
 
 from tests.awkward import CELLS, LABELS
-from tests.support import bag, files_below, fullest_partition_share, sheet_of, write_text
+from tests.support import (
+    bag,
+    files_below,
+    final_plan,
+    fullest_partition_share,
+    sheet_of,
+    write_text,
+)
 from yearloom import (
     ACCIDENTS,
     FATALITIES,
@@ -95,6 +103,44 @@ def test_a_year_that_only_one_part_has_is_never_overlooked(spark, tmp_path):
     assert bag(figures) == {(2018, "Alpha", 1): 9, (2018, "Beta", 3): 1, (2019, "Beta", 4): 1}
 
 
+@pytest.mark.parametrize(("multiline", "scans"), [(False, 1), (True, 2)])
+def test_more_headers_make_no_more_scans(spark, tmp_path, multiline, scans):
+    for year in (2018, 2019, 2020):
+        write_text(tmp_path / f"{year}.csv", f"Sl. No.,States/UTs,{year}\n1,Alpha,{year}\n")
+    figures = read_sheet(spark, str(tmp_path), ACCIDENTS, multiline, partial_years=True).figures()
+    assert final_plan(figures).count("FileScan") == scans
+    assert bag(figures) == bag((year, "Alpha", year) for year in (2018, 2019, 2020))
+
+
+@pytest.mark.parametrize(("lines", "joins"), [(2, 1), (60, 2)])
+def test_lines_are_joined_again_only_if_a_record_crosses_a_split(spark, tmp_path, lines, joins):
+    label = "line\n" * lines
+    path = write_text(tmp_path / "sheet.csv", f'Sl. No.,States/UTs,2020\n1,"{label}",3\n')
+    session = with_settings(spark, TINY_SPLITS)
+    figures = read_sheet(session, path, ACCIDENTS, multiline=True).figures()
+    plan = final_plan(figures)
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, joins)
+    assert len(re.findall(r"- Exchange .*REPARTITION_BY_NUM", plan)) == 1
+    assert bag(figures) == bag([(2020, label, 3)])
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_odd_rows_keep_to_the_header_of_their_own_file(spark, tmp_path, multiline):
+    header = "Sl. No.,States/UTs,2018,Notes"
+    write_text(tmp_path / "a.csv", f"{header}\n1,,5,x\n1,,5,x\n\n{header}\n,\n")
+    write_text(tmp_path / "b.csv", f"Unit,NOTES,2019,States/UTs\n7,y,,NA,extra\n{header}\n")
+    write_text(tmp_path / "no_rows.csv", "Unit,States/UTs,2020\n")
+    write_text(tmp_path / "no_years.csv", 'Sl. No.,States/UTs\n1,"never read\n')
+    sheet = read_sheet(spark, str(tmp_path), ACCIDENTS, multiline, partial_years=True)
+    assert sheet.frame.columns == [*header.split(","), "Unit", "2019", "2020"]
+    assert bag(sheet.frame.select("Notes")) == bag(zip(["x", "x", None, "y", "States/UTs"]))
+    assert bag(sheet.cells()) == bag(
+        [("1", 2018, None, "5"), ("1", 2018, None, "5"), (None, 2018, None, None)]
+        + [("7", 2019, "NA", None), ("Sl. No.", 2019, "Notes", "2018")]
+    )
+    assert sheet.cells([1999, 2020]).collect() == sheet.cells([]).collect() == []
+
+
 def test_a_header_that_comes_again_is_no_row(spark, tmp_path):
     path = write_text(tmp_path / "joined.csv", f"{SHEET}\r\n{SHEET}")
     assert read_sheet(spark, path, ACCIDENTS).frame.count() == 6

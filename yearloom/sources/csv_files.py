load_spreadsheet_export: join a sheet's lines into records once

Symptom: A multi-line sheet repeated its scans and shuffles for every distinct header, and all its lines were sorted and joined into records twice.
Evidence: With 600,000 sheet rows under two headers, the query ran 22 stages and 13 scans, read 72 MB of a 36 MB shuffle, held 92 MB in its largest task and took 8,259 CPU seconds a GB.
Fix: Files of all headers go through one plan, where each record's fields are picked by its own header; only splits that start or end inside a quote are gone through again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2096 -> 1197 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.08 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 176 -> 75 MB; at 6 GB of input CPU 9688 -> 7339 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 36.61 -> 36.09 GB, longest task 33 -> 20 s, peak JVM execution memory of a task 143 -> 109 MB; with hot keys, at 1 GB of input CPU 2176 -> 1674 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 5.98 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 176 -> 71 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 import csv
 import itertools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.csv_text import field_at, split_fields
 from yearloom.functions.once import computed_once
-from yearloom.session import in_session, task_count, with_settings
+from yearloom.session import in_session, shuffle_partitions, task_count, with_settings
 
 # Standard CSV with a header. Left alone, Spark escapes with backslashes, trims what it writes, and
 # drops NUL characters from quoted fields.
@@ -34,6 +34,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+LAYOUT_NO = "_layout_no"
+
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,\n]*+)'
 _WHOLE_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"
@@ -78,24 +80,39 @@ class Layout:
         """The header with its empty and repeated names replaced by their position."""
         names: list[str] = []
         for position, name in enumerate(self.header):
-            taken = name.lower() in map(str.lower, names)
+            taken = name.lower() in map(str.lower, [*names, LAYOUT_NO])
             names.append(f"_c{position}" if taken or not name else name)
         return names
 
-    def read(self) -> DataFrame:
-        """The records as text columns, without blank ones and repeats of the header."""
+    def read(self, *others: Layout) -> DataFrame:
+        """The records as text columns, without blank ones and repeats of the header.
+
+        Other layouts of the same folder are read in the same pass. Their columns are matched by
+        name, and ``LAYOUT_NO`` numbers the layout of each record, starting with 0 for this one.
+        """
+        layouts = self, *others
+
+        def by_layout(values: list) -> Column:
+            return F.get(F.lit(values), LAYOUT_NO) if len(set(values)) > 1 else F.lit(values[0])
+
         reading = with_settings(self.spark, _SHORT_SPLITS) if self.multiline else self.spark
         lines = in_session(_lines(reading, self.path, self.multiline), self.spark)
         record = F.col("record")
         if self.file_keys:
-            lines = lines.where(f"xxhash64(file) IN ({', '.join(map(str, self.file_keys))})")
+            lines = lines.where(f"xxhash64(file) IN ({_listed_keys(*layouts)})")
         records = _joined_lines(lines) if self.multiline else lines
+        if others:
+            records = _with_layout_no(records, layouts)
         sound = ~record.contains('"') | record.rlike(_WHOLE_RECORD)
-        is_data = (F.trim(record) != "") & (record != self.header_text)
+        header = by_layout([layout.header_text for layout in layouts])
+        is_data = (F.trim(record) != "") & (record != header)
         checked = records.where(F.when(sound, is_data).otherwise(_refusal(self.multiline)))
         split = computed_once(checked, fields=split_fields(record))
-        fields = (field_at(F.col("fields"), index) for index in range(len(self.header)))
-        return split.select(*fields).toDF(*self.names)
+        fields = [
+            field_at(F.col("fields"), by_layout(positions)).alias(name)
+            for name, positions in _positions(layouts).items()
+        ]
+        return split.select(*fields, LAYOUT_NO) if others else split.select(*fields)
 
 
 def read_layouts(spark: SparkSession, path: str, multiline: bool) -> list[Layout]:
@@ -147,6 +164,27 @@ def _refusal(multiline: bool) -> Column:
     return F.raise_error(F.concat("file", F.lit(_complaint(multiline))))
 
 
+def _listed_keys(*layouts: Layout) -> str:
+    return ", ".join(str(key) for layout in layouts for key in layout.file_keys)
+
+
+def _with_layout_no(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    cases = (f"WHEN key IN ({_listed_keys(layout)}) THEN {no}" for no, layout in enumerate(layouts))
+    keyed = records.withColumn("key", F.xxhash64("file"))
+    return computed_once(keyed, **{LAYOUT_NO: F.expr(f"CASE {' '.join(cases)} END")})
+
+
+def _positions(layouts: Sequence[Layout]) -> dict[str, list[int | None]]:
+    """Where each layout has each column, if at all. Names that differ in case are one column."""
+    spellings: dict[str, str] = {}
+    positions: dict[str, list[int | None]] = {}
+    for no, layout in enumerate(layouts):
+        for position, name in enumerate(layout.names):
+            column = spellings.setdefault(name.lower(), name)
+            positions.setdefault(column, [None] * len(layouts))[no] = position
+    return positions
+
+
 def _lines(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     """``file, split, record`` for each line. Inside a field, a carriage return must survive."""
     try:
@@ -164,14 +202,16 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
 
     Whether a quote is open (1) or not (0) after a line depends on the state before it. The line
     either ``settles`` the state, ``flips`` it or leaves it. A whole split does one of the same
-    three, so one summary per split tells each in which state it starts.
+    three, so one summary per split tells each in which state it starts. Only the splits that start
+    or end inside a quote are gone through again, for the pieces of the records that they share.
     """
 
     def state_after(text: Column) -> Column:
         state = F.when(text.rlike(_WHOLE_RECORD), 0).when(text.rlike(_OPEN_RECORD), 1)
         return F.when(F.col("record").contains('"'), state)
 
-    tasks = task_count(lines)
+    # With fewer tasks than the session gives a join, Spark may shuffle the lines a second time.
+    tasks = max(task_count(lines), shuffle_partitions(lines.sparkSession))
     tried = computed_once(
         lines.withColumn("place", F.monotonically_increasing_id()),
         if_closed=state_after(F.col("record")),
@@ -190,15 +230,22 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
     effects = {"settles": (F.col("last.settles") + since) % 2, "flips": since % 2 == 1}
     across = Window.partitionBy("file").orderBy("split")
     entered = _with_states(splits.withColumns(effects), across, F.lit(0))
-    entries = entered.select("file", "split", F.col("before").alias("entry"))
+    states = F.col("before").alias("entry"), F.col("after").alias("exit")
+    entries = entered.select("file", "split", *states)
 
     within = Window.partitionBy("file", "split").orderBy("place")
     placed = lines.repartition(tasks, "file", "split")
-    stated = _with_states(placed.join(entries, ["file", "split"]), within, F.col("entry"))
-    pieces = _glued(stated, ["file", "split"], ["place"])
+
+    def pieces_of(chosen: DataFrame) -> DataFrame:
+        # A task has only a few splits, so it looks their entries up instead of sorting its lines.
+        joined = placed.join(chosen.hint("shuffle_hash"), ["file", "split"])
+        return _glued(_with_states(joined, within, F.col("entry")), ["file", "split"], ["place"])
+
     is_cut = F.col("before") + F.col("after") > 0
-    mended = _glued(pieces.where(is_cut), ["file"], ["split", "place"])
-    records = pieces.where(~is_cut).select("file", "record").union(mended.select("file", "record"))
+    whole = pieces_of(entries).where(~is_cut)
+    cut = pieces_of(entries.where(F.col("entry") + F.col("exit") > 0)).where(is_cut)
+    mended = _glued(cut, ["file"], ["split", "place"])
+    records = whole.select("file", "record").union(mended.select("file", "record"))
     return records.withColumn("record", F.regexp_replace("record", r"\r\z", ""))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.datasets import Dataset
-from yearloom.frames import column_named, union_all
+from yearloom.frames import column_named
 from yearloom.functions.cells import CellReader, count_of, filled_count, whole_number
 from yearloom.functions.labels import null_if_empty
 from yearloom.functions.once import replaced_once
@@ -30,7 +30,8 @@ class Sheet:
 
     The years always come from the header, so a new year needs no change of code or settings.
     The rows are opened only when they are first needed, which most monthly runs never come to.
-    A sheet whose files do not all have the same years lists them as its ``parts``.
+    A sheet whose files do not all have the same years lists them as its ``parts``, and
+    ``open_frame`` then gives the number of each row's part as ``csv_files.LAYOUT_NO``.
     """
 
     dataset: Dataset
@@ -58,6 +59,10 @@ class Sheet:
     @cached_property
     def frame(self) -> DataFrame:
         """The wide rows."""
+        return self._opened.drop(csv_files.LAYOUT_NO) if self.parts else self._opened
+
+    @cached_property
+    def _opened(self) -> DataFrame:
         return self.open_frame()
 
     @property
@@ -101,17 +106,20 @@ class Sheet:
         and would read and expand every column.
         """
         chosen = self.years if years is None else sorted(years)
+        serial = self.serial
         if self.parts:
-            return union_all(part.cells(set(chosen) & set(part.years)) for part in self.parts)
+            chosen = sorted(set(chosen) & set(self.years))
+            serial = self._by_part(lambda part: part.serial).alias("sl_no")
         if not chosen:
             return self.cells(self.years[:1]).limit(0)
         cells = F.posexplode(F.array(*map(self.cell, chosen))).alias("_index", "_cell")
-        return self.frame.select(self.serial, self.label, cells).select(
-            "sl_no",
-            F.get(year_array(chosen), "_index").alias("year"),
-            "label",
-            F.col("_cell").alias("cell"),
-        )
+        year = F.get(year_array(chosen), "_index")
+        if self.parts:
+            long = self._opened.select(serial, self.label, csv_files.LAYOUT_NO, cells)
+            long = long.where(self._has_year(year))
+        else:
+            long = self._opened.select(serial, self.label, cells)
+        return long.select("sl_no", year.alias("year"), "label", F.col("_cell").alias("cell"))
 
     def read_cells(self, years: Iterable[int] | None, read_cell: CellReader) -> DataFrame:
         """:meth:`cells` with the ``figure`` of each, and with empty labels as null."""
@@ -132,6 +140,13 @@ class Sheet:
             *(whole_number(self.cell(year)).alias(self.year_columns[year]) for year in self.years),
         )
 
+    def _by_part(self, value: Callable[[Sheet], Column]) -> Column:
+        return F.get(F.array(*map(value, self.parts)), csv_files.LAYOUT_NO)
+
+    def _has_year(self, year: Column) -> Column:
+        """Whether the header of a row's own file has the year."""
+        return F.array_contains(self._by_part(lambda part: year_array(part.years)), year)
+
 
 def read_sheet(
     spark: SparkSession,
@@ -156,12 +171,19 @@ def read_sheet(
             raise UnusableSheet(f"{layout.first_file} lacks {sorted(lacking)}, unlike other files")
     if not years:
         raise UnusableSheet(f"{path} has no year column")
-    parts = [_sheet_of(layout, dataset) for layout in layouts if year_positions(layout.header)]
+    first, *others = (layout for layout in layouts if year_positions(layout.header))
+    parts = [_sheet_of(layout, dataset) for layout in (first, *others)]
+    years_differ = any(set(part.years) != years for part in parts)
+
+    def open_frame() -> DataFrame:
+        rows = first.read(*others)
+        return rows if years_differ else rows.drop(csv_files.LAYOUT_NO)
+
     return replace(
         parts[0],
-        open_frame=lambda: union_all(part.frame for part in parts),
+        open_frame=open_frame,
         year_columns={year: name for part in parts for year, name in part.year_columns.items()},
-        parts=tuple(parts) if any(set(part.years) != years for part in parts) else (),
+        parts=tuple(parts) if years_differ else (),
     )
 
 
