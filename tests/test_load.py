@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import uuid
-from dataclasses import replace
+from dataclasses import astuple, replace
 from pathlib import Path
 from unittest.mock import patch
 
@@ -35,6 +35,7 @@ from yearloom import (
     load_missing_years,
     read_sheet,
 )
+from yearloom.functions.cells import count_of
 from yearloom.operators.tally import differing_years, tally_years
 from yearloom.plans.load import APPENDED, PARQUET_WRITTEN, RAW_WRITTEN
 
@@ -192,6 +193,27 @@ def test_a_fresh_load_reads_the_sheet_once(spark, sheet, lake):
     assert rows_read.value == len(CELLS)
 
 
+@pytest.mark.parametrize("fill", [0, 7, None])
+def test_a_load_tallies_odd_and_repeated_rows_as_their_cells_would_be(spark, lake, fill):
+    rows = [*CELLS, *CELLS, (None, None, None, None), ("NA", "", " 2 ", "1,012")]
+    wide = sheet_of(spark, YEARS, rows).frame.selectExpr("*", "'a' AS note", "'b' AS note")
+    sheet = Sheet.of(wide.withColumn("sl_no", wide.sl_no % 2), ACCIDENTS)
+    loaded = load_missing_years(sheet, lake, fill=fill)
+    expected = tally_years(sheet.figures(YEARS, count_of), fill)
+    assert [astuple(loaded[year]) for year in YEARS] == [astuple(expected[year]) for year in YEARS]
+    assert [(tally.rows, tally.gaps) for tally in loaded.values()] == [(8, 2), (8, 3), (8, 4)]
+
+
+def test_a_year_that_a_file_lacks_is_neither_a_row_nor_a_gap(spark, lake, tmp_path):
+    write_text(tmp_path / "sheet/a.csv", "Sl. No.,States/UTs,2019\n1,Alpha,1\n2,,NA\n")
+    write_text(tmp_path / "sheet/b.csv", "No,States/UTs,2020,2019\n3,Beta,,4\n")
+    write_text(tmp_path / "sheet/c.csv", "NO,States/UTs,2021\n")
+    sheet = read_sheet(spark, str(tmp_path / "sheet"), ACCIDENTS, partial_years=True)
+    loaded = load_missing_years(sheet, lake)
+    report = {year: (tally.rows, tally.total, tally.gaps) for year, tally in loaded.items()}
+    assert report == {2019: (3, 5, 1), 2020: (1, 0, 1)}
+
+
 def test_another_tools_folder_is_replaced_as_a_whole(spark, tmp_path):
     lake = Lake(spark, str(tmp_path), folders={"state": "roads"}, tables={"state": "db/crashes"})
     write_text(tmp_path / "roads/raw/2020/2020.csv", "y,l,c\n2020,Alpha,1\nFY20,Bad,2\n")

@@ -85,6 +85,16 @@ def test_a_load_never_sorts_its_cells_by_year(spark, lake):
     assert bag(lake.table(ACCIDENTS).rows()) == {(2020, "North", 1): 50, (2021, "North", 2): 50}
 
 
+def test_a_load_tallies_wide_rows_and_reads_only_the_missing_years(spark, lake, tmp_path):
+    row = 1, "North", *["3"] * 14, "note"
+    sheet = Tables(spark, write_tables(tmp_path, {"accident_sheet": [row]})).sheet(ACCIDENTS)
+    lake.table(ACCIDENTS).append(sheet.figures(sheet.years[:-2]))
+    assert list(load_missing_years(sheet, lake)) == [2023, 2024]
+    (plan,) = (plan for plan in plans_of_writes(spark, lake.root) if "CollectMetrics" in plan)
+    assert plan.index("Generate") < plan.index("CollectMetrics") < plan.index("Scan parquet")
+    assert "ReadSchema: struct<states_uts:string,y2023:string,y2024:string>" in plan
+
+
 def test_a_merge_compares_figures_in_as_many_tasks_as_its_text_needs(spark, tmp_path):
     first = [noted_edition(no, 500_000) for no in range(40)]
     later = [(100 + no, *noted_edition(no, 500_000, "2025-01-05")[1:]) for no in range(20, 60)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 # Sums of 16-bit pieces of a hash cannot overflow, and cost far less than one sum of decimals.
 _PIECES = range(0, 64, 16)
-_HASH_TERMS = [f"shiftright(_hash, {bit}) & 65535" for bit in _PIECES]
-_TERMS = "1", "_filled", "int(figure IS NULL)", *_HASH_TERMS
 
 
 @dataclass(frozen=True)
@@ -39,30 +37,41 @@ class YearsNotLanded(RuntimeError):
 
 def tally_years(rows: DataFrame, fill: int | None = None) -> dict[int, Tally]:
     """Tally ``year, label, figure`` rows of a known set of years, reading nulls as ``fill``."""
-    sums = (F.expr(f"sum({term})") for term in _TERMS)
-    totals = rows.withColumns(_measures(fill)).groupBy("year").agg(*sums).collect()
+    sums = (F.expr(f"sum({term})") for term in _terms("figure"))
+    measured = rows.withColumns(_measures("label", "figure", fill))
+    totals = measured.groupBy("year").agg(*sums).collect()
     in_order = sorted(totals, key=lambda row: (row.year is None, row.year))
     return {year: _tally_of(*sums) for year, *sums in in_order}
 
 
 def observe_years(
-    rows: DataFrame, years: Collection[int], fill: int | None = None
+    rows: DataFrame,
+    label: Column,
+    figures: Mapping[int, Column],
+    has_year: Callable[[Column], Column],
+    fill: int | None = None,
 ) -> tuple[DataFrame, Callable[[], dict[int, Tally]]]:
     """The same rows, and a function that gives their tallies once they have been written.
 
+    A row counts for each year that it has, with that year's entry of ``figures``. An observation
+    cannot group, so every row passes the sums of all years: observe wide rows, not their cells.
+
     Write them without a further shuffle: Spark counts only a job's last stage exactly once.
     """
 
     def sums_of(year: int) -> Column:
-        sums = (f"sum(if(year = {year}, {term}, NULL))" for term in _TERMS)
+        sums = (f"sum(if(_has{year}, {term}, NULL))" for term in _terms(f"_figure{year}"))
         return F.expr(f"array({', '.join(sums)})").alias(str(year))
 
     def tallies() -> dict[int, Tally]:
         return {int(year): _tally_of(*sums) for year, sums in seen.get.items() if sums[0]}
 
-    seen = Observation()
-    watched = rows.withColumns(_measures(fill)).observe(seen, *map(sums_of, sorted(years)))
-    return watched.select(rows.columns), tallies
+    read, measures, seen = {"_label": label}, {}, Observation()
+    for year, figure in figures.items():
+        read |= {f"_has{year}": has_year(F.lit(year)), f"_figure{year}": figure}
+        measures |= _measures("_label", f"_figure{year}", fill)
+    measured = rows.withColumns(read).withColumns(measures)
+    return measured.observe(seen, *map(sums_of, sorted(figures))).drop(*read, *measures), tallies
 
 
 def differing_years(expected: Mapping[int, Tally], found: Mapping[int, Tally]) -> list[int]:
@@ -78,9 +87,16 @@ def confirm_landed(expected: Mapping[int, Tally], rows: DataFrame, place: str) -
     return found
 
 
-def _measures(fill: int | None) -> dict[str, Column]:
-    filled = F.coalesce(F.col("figure"), F.lit(fill).cast("int"))
-    return {"_filled": filled, "_hash": F.xxhash64(F.col("label").isNull(), "label", filled)}
+def _measures(label: str, figure: str, fill: int | None) -> dict[str, Column]:
+    filled = F.coalesce(F.col(figure), F.lit(fill).cast("int"))
+    hashed = F.xxhash64(F.col(label).isNull(), label, filled)
+    return {f"_filled_{figure}": filled, f"_hash_{figure}": hashed}
+
+
+def _terms(figure: str) -> list[str]:
+    """What a tally adds up for a column of figures and its :func:`_measures`."""
+    pieces = (f"shiftright(_hash_{figure}, {bit}) & 65535" for bit in _PIECES)
+    return ["1", f"_filled_{figure}", f"int({figure} IS NULL)", *pieces]
 
 
 def _tally_of(rows: int, total: int | None, gaps: int, *pieces: int) -> Tally:

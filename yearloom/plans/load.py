@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from yearloom.functions.cells import CellReader, count_of, filling, whole_number, without_markers
 from yearloom.functions.years import proper_year
 from yearloom.operators.staged import accepted_rows, judge_lines
-from yearloom.operators.tally import Tally, observe_years, tally_years
+from yearloom.operators.tally import Tally, tally_years
 from yearloom.plans.landing import land_years, recheck_pending
 from yearloom.session import in_parallel, written_unsorted
 from yearloom.sources.csv_files import reporting_broken_quoting
@@ -63,8 +63,7 @@ def load_missing_years(
         return tally_years(sheet.figures(set(years) & set(sheet.years), read_cell), fill)
 
     def stage(years: list[int]) -> dict[int, Tally]:
-        cells = written_unsorted(sheet.read_cells(years, read_cell))
-        cells, tallies = observe_years(cells, years, fill)
+        cells, tallies = sheet.observed_cells(years, read_cell, fill)
         raw.write(cells.withColumn("cell", without_markers(F.col("cell"))))
         on_step(RAW_WRITTEN, years)
         return tallies()

@@ -58,13 +58,14 @@ def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     return session.range(0).drop("id").limit(0).unionByName(rows, allowMissingColumns=True)
 
 
-def written_unsorted(rows: DataFrame) -> DataFrame:
+def written_unsorted(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """The same rows, for a partitioned write in which a task keeps a file open in each folder.
 
     Left alone, a task first sorts all its rows by folder, which takes many times the memory of
-    its input. Only an observation that is added after this call sees the write.
+    its input. Only an observation that is added after this call sees the write, and further
+    ``settings`` hold for that write alone.
     """
-    return in_session(rows, with_settings(rows.sparkSession, _OPEN_FILES))
+    return in_session(rows, with_settings(rows.sparkSession, {**_OPEN_FILES, **(settings or {})}))
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -15,10 +15,15 @@ from yearloom.functions.cells import CellReader, count_of, filled_count, whole_n
 from yearloom.functions.labels import null_if_empty
 from yearloom.functions.once import replaced_once
 from yearloom.functions.years import year_array, year_positions
+from yearloom.operators.tally import Tally, observe_years
+from yearloom.session import written_unsorted
 from yearloom.sources import csv_files
 
 SERIAL_HEADER = "Sl. No."
 
+# The JVM does not compile a longer method than this, which Spark would generate for a wide row.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 class UnusableSheet(ValueError):
     """A header lacks the label column or has no year, or the files disagree about the years."""
@@ -126,6 +131,22 @@ class Sheet:
         read = {"label": null_if_empty(F.col("label")), "figure": read_cell(F.col("cell"))}
         return self.cells(years).withColumns(read)
 
+    def observed_cells(
+        self, years: Collection[int], read_cell: CellReader, fill: int | None
+    ) -> tuple[DataFrame, Callable[[], dict[int, Tally]]]:
+        """:meth:`read_cells` to be written by year, and a function for their tallies afterwards.
+
+        The tallies are taken before the reshape, where a cell meets the sums of its own year only.
+        """
+        used = [self.label_column, csv_files.LAYOUT_NO, *map(self.year_columns.get, years)]
+        used += [sheet.serial_column for sheet in (self, *self.parts)]
+        unused = (name for name in self._opened.columns if name.lower() not in map(str.lower, used))
+        rows = written_unsorted(self._opened.drop(*unused), _SHORT_METHODS)
+        label = null_if_empty(column_named(self.label_column))
+        figures = {year: read_cell(self.cell(year)) for year in years}
+        watched, tallies = observe_years(rows, label, figures, self._has_year, fill)
+        return replace(self, open_frame=lambda: watched).read_cells(years, read_cell), tallies
+
     def figures(
         self, years: Iterable[int] | None = None, read_cell: CellReader = filled_count
     ) -> DataFrame:
@@ -145,6 +166,8 @@ class Sheet:
 
     def _has_year(self, year: Column) -> Column:
         """Whether the header of a row's own file has the year."""
+        if not self.parts:
+            return F.lit(True)
         return F.array_contains(self._by_part(lambda part: year_array(part.years)), year)
 
 
