@@ -6,11 +6,16 @@ import re
 
 import pytest
 
-from tests.support import assert_leaves_only_its_result, final_plan
+from tests.support import (
+    assert_leaves_only_its_result,
+    assert_matches_sql,
+    final_plan,
+    write_tables,
+)
 from yearloom import ACCIDENTS
 from yearloom.operators.deliveries import file_cells, usable_files
 from yearloom.operators.staged import accepted_rows, judge_lines, parse_lines
-from yearloom.queries import audits, estimates, inbox, inspection, reports
+from yearloom.queries import audits, estimates, inbox, inspection, loads, reports
 from yearloom.queries.tables import Tables
 
 
@@ -56,6 +61,25 @@ def test_the_preview_neither_sorts_the_sheet_nor_reads_all_its_cells(tables):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(sl_no,", plan)
 
 
+def test_the_report_on_a_lake_scans_only_the_kept_years_of_its_table(spark, tmp_path):
+    # The null, repeated and broken rows are made up for this test.
+    labels = ["North", "North", "", None]
+    objects = {2011: ["2011,North,1", " ", "broken"], 2012: ["2012,Old,9"], 1999: []}
+    rows = {
+        "accident_sheet": [(1, label, "1", "4e9", *[None] * 13) for label in labels],
+        "stored_accidents": [(2011, None, 5), (2011, None, 5), (2011, "", None), (None, "x", 1)],
+        "staged_lines": [
+            (year, line_no, "state", year, line)
+            for year, lines in objects.items()
+            for line_no, line in enumerate(["year,label,figure", *lines], start=1)
+        ],
+    }
+    report = loads.load_into_existing_lake(spark, write_tables(tmp_path, rows))
+    assert_matches_sql(report, loads.LOAD_INTO_EXISTING_LAKE_SQL, str(tmp_path))
+    assert set(re.findall(r"/year=(\w+)/", " ".join(report.inputFiles()))) == {"2011"}
+    assert "SortAggregate" not in final_plan(report)
+
+
 @pytest.mark.parametrize(
     ("query", "scans", "shuffles"),
     [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from yearloom.datasets import ACCIDENTS, FATALITIES, Dataset
 from yearloom.frames import small_frame, union_all
+from yearloom.operators.tally import Tally
 from yearloom.plans.load import APPENDED, PARQUET_WRITTEN, RAW_WRITTEN, backfill, load_missing_years
 from yearloom.quality.reconcile import year_totals
 from yearloom.queries import sql
@@ -149,26 +150,26 @@ def load_into_existing_lake(
             lambda: tables.copy_stored(dataset, lake),
             lambda: raw.add_objects(tables.lines().where(F.col("dataset") == dataset.name)),
         )
-        actions = dict.fromkeys(raw.folders(), "kept")
+        existed = list(raw.folders())
         loaded = load_missing_years(tables.sheet(dataset), lake, table)
-        actions |= {year: "replaced" if year in actions else "created" for year in loaded}
-        listed = [
-            (year, folder.removeprefix(f"{lake.root}/"), actions[year])
-            for year, folder in raw.folders().items()
-        ]
-        stored = table.rows(actions).withColumnRenamed("figure", "table_total")
+        kept = raw.folders().keys() - loaded.keys()
+        # The load has just read its years back from the table's files. Only the others are scanned.
+        tallies = dict.fromkeys(kept, Tally()) | loaded
+        listed = [(year, tally.rows, tally.total) for year, tally in tallies.items()]
+        stored = table.rows(kept).withColumnRenamed("figure", "table_total")
         sides = (
-            small_frame(spark, listed, "year int, folder string, action string"),
+            small_frame(spark, listed, "year int, table_rows bigint, table_total bigint"),
             raw.read(loaded).select("folder_year", F.lit(1)).toDF("year", "raw_rows"),
-            raw.line_counts(actions.keys() - loaded.keys()).toDF("year", "raw_rows"),
+            raw.line_counts(kept).toDF("year", "raw_rows"),
             stored.withColumn("table_rows", F.lit(1)),
         )
-        names, counts = ("folder", "action"), ("raw_rows", "table_rows", "table_total")
-        years = union_all(sides).groupBy("year", *names).agg(*(F.sum(n).alias(n) for n in counts))
-        return years.groupBy("year").agg(
-            *(F.max(name).alias(name) for name in names),
-            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
-        )
+        counts, year = ("raw_rows", "table_rows", "table_total"), F.col("year")
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in counts)
+        years = union_all(sides).groupBy(year).agg(*sums)
+        folder = F.concat_ws("/", F.lit(raw.root.removeprefix(f"{lake.root}/")), year)
+        written = F.when(year.isin(existed), "replaced").otherwise("created")
+        action = F.when(year.isin(list(loaded)), written).otherwise("kept")
+        return years.select(year, folder.alias("folder"), action.alias("action"), *counts)
 
     return per_dataset(spark, load)
 
